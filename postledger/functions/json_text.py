@@ -134,7 +134,7 @@ def json_type(value: Column) -> Column:
 
 def _unmark(structure: Column) -> Column:
     """The JSON text of an array or object without the marks on the strings inside it."""
-    return F.regexp_replace(structure, rf'"(?<!\\"){re.escape(_MARK)}', '"')
+    return F.regexp_replace(structure, rf'"(?<!\\"){re.escape(_MARK)}(?!{_REST_OF_KEY})', '"')
 
 
 def json_source(value: Column) -> Column:

@@ -33,7 +33,7 @@ def export_shards(daily: DataFrame, folder: str) -> None:
 
     with files.staging_folder(f"{folder}/_staging") as stage:
         writer = clustered(rows, "day").write.partitionBy("day")
-        writer.options(**_JSON_OPTIONS).json(f"{stage}/days")
+        writer.options(ignoreNullFields=False, **_JSON_OPTIONS).json(f"{stage}/days")
 
         def put_in_place(draft_name: str) -> None:
             draft = f"{stage}/days/{draft_name}"

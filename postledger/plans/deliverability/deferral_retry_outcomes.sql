@@ -7,7 +7,7 @@ WITH deferrals AS (
     GROUP BY sg_message_id
 ), endings AS (
     SELECT attempts, coalesce(event, 'unresolved') AS outcome,
-           epoch(timestamp) - epoch(deferred_at) AS wait
+           (epoch_us(timestamp) - epoch_us(deferred_at)) / 1e6 AS wait
     FROM deferrals d LEFT JOIN mail_events_daily e
       ON e.sg_message_id = d.sg_message_id AND timestamp >= deferred_at
      AND event IN ('delivered', 'bounce', 'dropped')

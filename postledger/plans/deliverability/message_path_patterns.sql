@@ -8,7 +8,7 @@ WITH steps AS (
     GROUP BY sg_message_id, event
 ), messages AS (
     SELECT string_agg(event, '>' ORDER BY first_at, rank) AS path,
-           epoch(max(last_at)) - epoch(min(first_at)) AS span
+           (epoch_us(max(last_at)) - epoch_us(min(first_at))) / 1e6 AS span
     FROM steps
     GROUP BY sg_message_id
 )

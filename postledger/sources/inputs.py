@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from postledger.sources import schemas
 from postledger.sources.files import Files
+from postledger.sources.sliced_table import daily_table
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -42,6 +43,13 @@ def read_batch_stream(
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
+def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    """Typed events from plain files or from a table partitioned by ``event_date``."""
+    if Files(spark).names(path, "event_date=*"):
+        return daily_table(spark, path).read()
+    return spark.read.schema(schemas.DAILY_EVENTS).parquet(path)
+
+
 def batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """``mail_batches``: one row per queue delivery of a batch."""
     return read_batches(spark, f"{data_dir}/mail_batches.parquet")
@@ -59,7 +67,7 @@ def batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """``mail_events_daily``: one typed row per event."""
-    return spark.read.schema(schemas.DAILY_EVENTS).parquet(f"{data_dir}/mail_events_daily.parquet")
+    return read_daily(spark, f"{data_dir}/mail_events_daily.parquet")
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
