@@ -10,7 +10,7 @@
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -62,7 +62,7 @@ def _parse_whole(text: Column, data_type: str, seal: str) -> Column:
         reached_seal = (F.size(parts) == 2) & F.get(parts, 1).cast("string").contains(_SEAL)
         return F.when(wrapper["damaged"].isNull() & reached_seal, F.get(parts, 0))
 
-    # Passing the parsed value through a lambda keeps Spark from parsing once per use.
+    # Passing the parsed value through a lambda keeps Spark from parsing once per mention.
     return F.get(F.transform(F.array(parsed), unseal), 0)
 
 
@@ -98,11 +98,6 @@ def array_records(marked: Column, keys: Sequence[str]) -> Column:
     return F.coalesce(objects_only, mixed)
 
 
-def object_members(marked: Column) -> Column:
-    """A JSON object as a map from keys to marked values; null for other values."""
-    return F.when(marked.startswith("{"), F.from_json(marked, "map<string,string>"))
-
-
 def scalar_text(value: Column) -> Column:
     """The text of a marked string, number or boolean; null for arrays and objects."""
     return F.when(~F.substring(value, 1, 1).isin("[", "{"), value).when(
@@ -127,11 +122,17 @@ def json_type(value: Column) -> Column:
         .when(is_array(value), "array")
         .when(value.startswith("{"), "object")
         .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(r"\A[-0-9]"), "number")
+        .when(F.substring(value, 1, 1).isin(*"-0123456789"), "number")
         .otherwise("string")
     )
 
 
+def member_types(marked: Column) -> Column:
+    """The top-level ``key`` and ``json_type`` (as ``value``) of each member of a marked object."""
+    members = F.when(marked.startswith("{"), F.from_json(marked, "map<string,string>"))
+    return F.map_entries(F.transform_values(members, lambda _, value: json_type(value)))
+
+
 def _unmark(structure: Column) -> Column:
     """The JSON text of an array or object without the marks on the strings inside it."""
     return F.regexp_replace(structure, rf'"(?<!\\"){re.escape(_MARK)}(?!{_REST_OF_KEY})', '"')

@@ -88,18 +88,24 @@ def event_copies(batches: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Da
 
 
 def payload_elements(batches: DataFrame) -> DataFrame:
-    """One row per payload element: the batch's other columns, ``position`` and its JSON text."""
+    """One row per payload element: the batch's other columns, ``position`` and the element.
+
+    ``element`` is its JSON text, and ``marked`` is the form that ``json_text`` looks into.
+    """
     carried = [name for name in batches.columns if name != "data"]
     elements = json_text.array_elements(json_text.mark_all_types(payload_text()))
-    sources = F.transform(elements, json_text.json_source)
-    return batches.select(*carried, F.posexplode(sources).alias("position", "element"))
+    exploded = batches.select(*carried, F.posexplode(elements).alias("position", "marked"))
+    return exploded.withColumn("element", json_text.json_source(F.col("marked")))
 
 
 def with_element_record(elements: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The rows of ``payload_elements`` with the ``record`` that ``typed_field`` reads."""
-    record = json_text.object_record(json_text.mark_structures(F.col("element")), fields)
-    # Filters are not pushed through a generator, so each element is parsed once.
-    return elements.withColumn("record", F.explode(F.array(record)))
+    return _with_parsed(elements, "record", json_text.object_record(F.col("marked"), fields))
+
+
+def _with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column through a generator, which keeps later filters from parsing it again."""
+    return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
 def classify_payloads(batches: DataFrame) -> DataFrame:
@@ -117,8 +123,7 @@ def classify_payloads(batches: DataFrame) -> DataFrame:
         .when(json_text.is_one_value(payload_text()), "not_array")
         .otherwise("malformed")
     )
-    # Filters are not pushed through a generator, so each payload is parsed once.
-    sized = batches.withColumn("elements", F.explode(F.array(size)))
+    sized = _with_parsed(batches, "elements", size)
     return sized.withColumns({"payload_class": payload_class, "elements": F.zeroifnull(elements)})
 
 

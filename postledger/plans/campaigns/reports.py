@@ -31,6 +31,7 @@ ENGAGEMENT_COLUMNS = ("open_count", "click_count", "open_uu", "click_uu")
 PERIOD_END = "pediod_date"
 
 _CAMPAIGN = [CAMPAIGN_ID, CAMPAIGN_NAME]
+_SERIES = [CAMPAIGN_ID, "event", "url_path"]
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -50,38 +51,29 @@ def type_grid(events: DataFrame, types: Sequence[str] = GRID_TYPES) -> DataFrame
     )
 
 
-def _with_running_totals(matches: DataFrame) -> DataFrame:
-    """Count matches per series and day, with the events and recipients of the series so far.
+def activity_by_date(engagements: DataFrame, *, daily_uu: bool = False) -> DataFrame:
+    """Reduce opens or clicks to one row per series and date, from which all reports follow.
 
-    A recipient adds to the running number of recipients on their first day only. That turns the
-    running distinct count into a running sum, and no window holds more than a row per day.
+    ``newcomers`` counts the recipients whose first event of the series is on that date. Summed up
+    to any date they give the exact number of recipients so far. Campaigns are therefore joined to
+    this small table and never to single events, however many names an id has.
     """
-    series, day = [CAMPAIGN_ID, "event", "url_path"], ["date", "days"]
-    per_recipient = matches.groupBy(*series, "email", *day).agg(
-        F.sum("matches").alias("count"), F.min("url_query").alias("url_query")
+    by_date = [*_SERIES, "date", "email"] if daily_uu else [*_SERIES, "date"]
+    groups = engagements.groupingSets([by_date, [*_SERIES, "email"]], *_SERIES, "date", "email").agg(
+        F.count("*").alias("count"),
+        F.min("date").alias("first_date"),
+        F.min("url_query").alias("least_query"),
+        F.max("url_query").alias("greatest_query"),
     )
-    is_first_day = F.row_number().over(Window.partitionBy(*series, "email").orderBy(*day)) == 1
-    per_day = (
-        per_recipient.withColumn("newcomer", F.when(is_first_day, F.col("email")))
-        .groupBy(*series, *day)
-        .agg(
-            F.min("url_query").alias("url_query"),
-            F.sum("count").alias("count"),
-            F.count("email").alias("uu"),
-            F.count("newcomer").alias("newcomers"),
-        )
-    )
-    # A range frame, as one date has several rows where an id was issued on several days.
-    so_far = Window.partitionBy(*series).orderBy("date")
-    return per_day.select(
-        *series,
-        "url_query",
-        *day,
-        "count",
-        "uu",
-        F.sum("count").over(so_far).alias("total_count"),
-        F.sum("newcomers").over(so_far).alias("total_uu"),
+    is_dated = F.col("date").isNotNull()
+    activity = groups.groupBy(*_SERIES, "first_date").agg(
+        F.sum(F.when(is_dated, F.col("count"))).alias("count"),
+        F.min(F.when(is_dated, F.col("least_query"))).alias("least_query"),
+        F.max(F.when(is_dated, F.col("greatest_query"))).alias("greatest_query"),
+        F.count(F.when(is_dated, F.col("email"))).alias("uu"),
+        F.count(F.when(~is_dated, F.col("email"))).alias("newcomers"),
     )
+    return activity.withColumnRenamed("first_date", "date")
 
 
 class CampaignReports:
@@ -89,16 +81,16 @@ class CampaignReports:
 
     def __init__(self, daily: DataFrame, settings: ReportSettings) -> None:
         self._settings = settings
-        self._events = settings.window(daily)
-        sent = type_grid(self._events, SUMMARY_TYPES).where(F.col("processed").isNotNull())
-        self._campaigns = measure(sent)
+        events = settings.window(daily)
+        self._campaigns = measure(type_grid(events, SUMMARY_TYPES).dropna(subset="processed"))
+        self._engagements = events.where(is_event(*ENGAGEMENTS)).withColumns(
+            {"url_path": url_path(), "url_query": url_query()}
+        )
 
     def engagement_events(self) -> DataFrame:
         """Each open and click, once for every campaign that it counts for."""
-        repeated = self._matches(*ENGAGEMENTS).select(
-            "*", F.explode(F.sequence(F.lit(1), "matches"))
-        )
-        return repeated.select(
+        issues = self._campaigns.for_join.select(CAMPAIGN_ID, "issue_date")
+        return self._attributed(self._engagements, issues).select(
             *_CAMPAIGN,
             *("issue_date", "email", "days", "date", "timestamp", "event"),
             *("url", "url_path", "url_query"),
@@ -106,22 +98,16 @@ class CampaignReports:
 
     def engagement_totals(self) -> DataFrame:
         """Per campaign id and for opens and clicks: their number and their unique recipients."""
-        return (
-            self._matches(*ENGAGEMENTS)
-            .groupBy(CAMPAIGN_ID, "event")
-            .agg(F.sum("matches").alias("count"), F.count_distinct("email").alias("uu"))
-        )
+        return self._totals(self._by_type()).drop("url_path", "url_query")
 
     def summary(self) -> DataFrame:
         """One row per campaign. Absent delivery counts are 0; absent engagement stays null."""
-        engagement = self.engagement_totals().groupBy(CAMPAIGN_ID)
-        engagement = engagement.agg(
-            *(
-                F.max(F.when(is_event(event), F.col(figure))).alias(f"{event}_{figure}")
-                for figure in ("count", "uu")
-                for event in ENGAGEMENTS
-            )
+        figures = (
+            F.max(F.when(is_event(event), F.col(figure))).alias(f"{event}_{figure}")
+            for figure in ("count", "uu")
+            for event in ENGAGEMENTS
         )
+        engagement = self.engagement_totals().groupBy(CAMPAIGN_ID).agg(*figures)
         return (
             self._with_period(self._campaigns.rows.join(engagement, CAMPAIGN_ID, "left"))
             .select(
@@ -136,18 +122,15 @@ class CampaignReports:
 
     def daily_totals(self) -> DataFrame:
         """Opens and clicks per campaign id and day, with running totals."""
-        no_link = {"url_path": F.lit(""), "url_query": F.lit(None)}
-        totals = _with_running_totals(self._matches(*ENGAGEMENTS).withColumns(no_link))
-        return totals.withColumn("url_query", F.lit(""))
+        return self._running_totals(self._by_type())
 
     def daily_click_totals(self) -> DataFrame:
         """Clicks per campaign id, link and day, with running totals."""
-        clicks = self._matches("click").withColumn("event", F.lit("click_detail"))
-        return _with_running_totals(clicks)
+        return self._running_totals(self._by_link())
 
     def detail(self) -> DataFrame:
         """Both kinds of daily totals, under every campaign of their id."""
-        totals = self.daily_totals().unionByName(self.daily_click_totals())
+        totals = self._running_totals(self._by_type().union(self._by_link()))
         return (
             self._with_campaigns(totals)
             .select("issue_date", *_CAMPAIGN, *totals.drop(CAMPAIGN_ID).columns)
@@ -156,17 +139,8 @@ class CampaignReports:
 
     def click_ranking(self) -> DataFrame:
         """All of each campaign's links, the most clicked first."""
-        links = (
-            self._matches("click")
-            .groupBy(CAMPAIGN_ID, "url_path")
-            .agg(
-                F.max("url_query").alias("url_query"),
-                F.sum("matches").alias("count"),
-                F.count_distinct("email").alias("uu"),
-            )
-        )
         return (
-            self._with_period(self._with_campaigns(links))
+            self._with_period(self._with_campaigns(self._totals(self._by_link())))
             .select(
                 *("issue_date", "target_last_date", "days"),
                 *_CAMPAIGN,
@@ -175,18 +149,60 @@ class CampaignReports:
             .orderBy("issue_date", CAMPAIGN_NAME, F.desc("count"), F.desc("uu"))
         )
 
-    def _matches(self, *types: str) -> DataFrame:
-        """Events with each issue date of their id that they count for.
+    def _by_type(self) -> DataFrame:
+        """Engagement as one series of opens and one of clicks per campaign id."""
+        return self._engagements.withColumns({"url_path": F.lit(""), "url_query": F.lit("")})
 
-        ``matches`` is the number of names issued on that date. Events from before it count too.
-        """
-        issues = self._campaigns.for_join.groupBy(CAMPAIGN_ID, "issue_date")
+    def _by_link(self) -> DataFrame:
+        """Clicks as one series per campaign id and link."""
+        return self._engagements.where(is_event("click")).withColumn("event", F.lit("click_detail"))
+
+    def _attributed(self, dated: DataFrame, issues: DataFrame) -> DataFrame:
+        """Rows with each issue of their id that they count for, even if they precede it."""
         return (
-            self._events.where(is_event(*types))
-            .join(issues.agg(F.count("*").alias("matches")), CAMPAIGN_ID)
+            dated.join(issues, CAMPAIGN_ID)
             .withColumn("days", F.datediff("date", "issue_date").cast("bigint"))
             .where(F.col("days") <= self._settings.period_days)
-            .withColumns({"url_path": url_path(), "url_query": url_query()})
+        )
+
+    def _attributed_activity(self, activity: DataFrame) -> DataFrame:
+        """Activity per issue date, with ``count`` multiplied by the names issued on that date.
+
+        A date that counts for any issue counts for the last, so only that keeps its newcomers.
+        """
+        of_id = Window.partitionBy(CAMPAIGN_ID)
+        issues = (
+            self._campaigns.for_join.groupBy(CAMPAIGN_ID, "issue_date")
+            .agg(F.count("*").alias("names"))
+            .withColumn("is_last", F.col("issue_date") == F.max("issue_date").over(of_id))
+        )
+        return self._attributed(activity, issues).withColumns(
+            {
+                "count": F.col("count") * F.col("names"),
+                "newcomers": F.when(F.col("is_last"), F.col("newcomers")).otherwise(0),
+            }
+        )
+
+    def _totals(self, engagements: DataFrame) -> DataFrame:
+        return (
+            self._attributed_activity(activity_by_date(engagements))
+            .groupBy(*_SERIES)
+            .agg(
+                F.max("greatest_query").alias("url_query"),
+                F.sum("count").alias("count"),
+                F.sum("newcomers").alias("uu"),
+            )
+        )
+
+    def _running_totals(self, engagements: DataFrame) -> DataFrame:
+        # A range frame, as one date has several rows where an id was issued on several days.
+        so_far = Window.partitionBy(*_SERIES).orderBy("date")
+        return self._attributed_activity(activity_by_date(engagements, daily_uu=True)).select(
+            *_SERIES,
+            F.col("least_query").alias("url_query"),
+            *("date", "days", "count", "uu"),
+            F.sum("count").over(so_far).alias("total_count"),
+            F.sum("newcomers").over(so_far).alias("total_uu"),
         )
 
     def _with_campaigns(self, rows: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ class RollingTotals:
     @property
     def last_day(self) -> date | None:
         """The newest day that the totals include; None while there are no totals."""
-        return max(map(date.fromisoformat, self._progress.finished()), default=None)
+        return max(self._days(), default=None)
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -88,15 +88,19 @@ class RollingTotals:
         for entering in days_through(reached + DAY, day):
             self._advance(daily, entering)
 
+    def _days(self) -> list[date]:
+        return [date.fromisoformat(step) for step in self._progress.finished()]
+
     def _start(self, daily: DataFrame, day: date) -> None:
-        self._tallies.overwrite(_tallies(daily, day - self._lookback, day))
-        self._totals.load(_totals(self._tallies.read()))
+        self._tallies.replace(_tallies(daily, day - self._lookback, day), [day])
+        self._totals.load(_totals(self._tallies.read([day])))
         self._progress.record(day)
 
     def _advance(self, daily: DataFrame, entering: date) -> None:
         leaving = entering - self._lookback - DAY
         self._tallies.replace(_tallies(daily, entering, entering), [entering])
-        tallies = self._tallies.read(days_through(leaving, entering))
+        current = [added_on for added_on in self._days() if added_on >= leaving]
+        tallies = self._tallies.read([*current, entering])
         day = F.col("event_date")
         touched = measure(tallies.where(day.isin(entering, leaving)).select(*_GROUP).distinct())
         fresh = _totals(tallies.where(day > leaving).join(touched.for_join, _GROUP, "left_semi"))

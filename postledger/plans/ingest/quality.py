@@ -55,18 +55,17 @@ def faulty_elements(batches: DataFrame) -> DataFrame:
     typed = with_element_record(elements, fields).select(
         "*", *(typed_field(F.col("record"), name) for name in fields)
     )
-    object_rules = names_where(
-        missing_id=F.col(EVENT_ID).isNull(),
-        bad_timestamp=F.col("timestamp").isNull(),
-        future_timestamp=F.col("timestamp") > plus("publish_time", CLOCK_TOLERANCE),
-        bad_integer=_is_unconvertible(CAMPAIGN_ID) | _is_unconvertible(ACCOUNT_ID),
-        unknown_event=F.col("event").isNull() | ~is_event(*EVENT_TYPES),
-        bad_email=F.col("email").isNull() | ~F.col("email").contains("@"),
-    )
-    rules = F.when(F.col("record").isNull(), F.lit(["not_object"])).otherwise(object_rules)
-    return typed.select("message_id", "position", "element", rules.alias("rules")).where(
-        F.size("rules") > 0
-    )
+    broken = {
+        "missing_id": F.col(EVENT_ID).isNull(),
+        "bad_timestamp": F.col("timestamp").isNull(),
+        "future_timestamp": F.col("timestamp") > plus("publish_time", CLOCK_TOLERANCE),
+        "bad_integer": _is_unconvertible(CAMPAIGN_ID) | _is_unconvertible(ACCOUNT_ID),
+        "unknown_event": F.col("event").isNull() | ~is_event(*EVENT_TYPES),
+        "bad_email": F.col("email").isNull() | ~F.col("email").contains("@"),
+    }
+    rules = F.when(F.col("record").isNull(), F.lit(["not_object"])).otherwise(names_where(**broken))
+    faulty = typed.where(F.greatest(*broken.values()))
+    return faulty.select("message_id", "position", "element", rules.alias("rules"))
 
 
 def key_census(batches: DataFrame) -> DataFrame:
@@ -75,24 +74,22 @@ def key_census(batches: DataFrame) -> DataFrame:
     ``extracted`` is false for the keys that the daily table leaves behind.
     """
     elements = payload_elements(batches.select("publish_time", "data"))
-    members = json_text.object_members(json_text.mark_all_types(F.col("element")))
     objects = with_element_record(elements, ["event"]).select(
-        "publish_time", typed_field(F.col("record"), "event"), members.alias("members")
+        "publish_time",
+        typed_field(F.col("record"), "event"),
+        json_text.member_types(F.col("marked")).alias("shape"),
     )
     # Events of one type share a few shapes, so shapes are counted before they are taken apart.
-    shape = F.transform(
-        F.array_distinct(F.map_keys("members")),
-        lambda key: F.struct(
-            key.alias("json_key"), json_text.json_type(F.col("members")[key]).alias("json_type")
-        ),
-    )
-    shapes = objects.groupBy("event", shape.alias("shape")).agg(
+    shapes = objects.groupBy("event", "shape").agg(
         F.count("*").alias("copies"),
         F.min("publish_time").alias("first_seen"),
         F.max("publish_time").alias("last_seen"),
     )
+    first_of_each_key = F.filter(
+        "shape", lambda member, index: F.array_position("shape.key", member["key"]) == index + 1
+    )
     return (
-        shapes.select("*", F.inline("shape"))
+        shapes.select("*", F.inline(first_of_each_key).alias("json_key", "json_type"))
         .groupBy("event", "json_key", "json_type")
         .agg(
             F.sum("copies").alias("copies"),

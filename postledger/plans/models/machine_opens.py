@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postledger.functions.events import ENGAGEMENTS, count_of, has, is_event
 from postledger.functions.times import time_between
-from postledger.operators.joins import lookup
+from postledger.operators.joins import lookup, measure
 from postledger.operators.messages import first_deliveries
 from postledger.sources import inputs
 from postledger.sources.files import Files
@@ -50,7 +50,7 @@ def observed_events(daily: DataFrame) -> DataFrame:
     clients = events.groupBy("client").agg(
         F.round(promptness * (CLIENT_KINDS - 1)).cast("int").alias("client_kind")
     )
-    return lookup(events, clients, ["client"]).drop("client")
+    return lookup(events, measure(clients).for_join, ["client"]).drop("client")
 
 
 def _machine_probabilities(opens: np.ndarray) -> np.ndarray:

@@ -1,11 +1,15 @@
 """Append-only tables fed by the stream. Spark's file sink writes each row exactly once."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postledger.functions.shipping import ship_with_tasks
 from postledger.functions.times import as_interval, utc_date
 from postledger.operators.payloads import timely_copies
 from postledger.sources import inputs
@@ -14,6 +18,8 @@ from postledger.sources.sliced_table import SlicedTable, raw_table
 from postledger.sources.workspace import new_folder
 from postledger.streaming.runner import StreamRun
 
+ship_with_tasks(__name__)
+
 FEED_FIELDS = (EVENT_ID, MESSAGE_ID, "timestamp", "event", "email", "url", CAMPAIGN_ID)
 FEED_SCHEMA = StructType(
     [DAILY_EVENTS[name] for name in (*FEED_FIELDS, "publish_time", "event_date")]
@@ -27,6 +33,12 @@ def land_batches(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     run.execute(writer.option("path", table_path))
 
 
+def _one_copy_per_id(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slab in slabs:
+        _, firsts = np.unique(slab[EVENT_ID].dictionary_encode().indices, return_index=True)
+        yield slab.take(firsts)
+
+
 def feed_events(
     batches: DataFrame, table_path: str, run: StreamRun, remember: timedelta | None = None
 ) -> None:
@@ -37,6 +49,9 @@ def feed_events(
     """
     copies = timely_copies(batches, FEED_FIELDS).where(F.col(EVENT_ID).isNotNull())
     copies = copies.withColumn("event_date", utc_date("timestamp")).select(*FEED_SCHEMA.names)
+    # Streaming deduplication combines nothing before its shuffle, so a flood of copies of one id
+    # would all go to one task.
+    copies = copies.mapInArrow(_one_copy_per_id, FEED_SCHEMA)
     if remember is None:
         events = copies.dropDuplicates([EVENT_ID])
     else:

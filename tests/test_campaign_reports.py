@@ -102,7 +102,8 @@ def test_reports_read_only_the_slices_and_columns_they_need(spark, tmp_path):
     plan = executed_plan(CampaignReports(table.read(), DEFAULT_SETTINGS).summary())
     assert re.search(r"PartitionFilters: \[[^\]]*event_date[^\]]*2023-06-27", plan)
     assert "PushedFilters: [In(event, [click,open])" in plan
-    assert "useragent" not in plan and "url" not in plan
+    needed = "struct<timestamp:timestamp,event:string,email:string,marketing_campaign_id:bigint>"
+    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {needed}
 
 
 def test_rolling_totals_need_only_the_entering_day_and_survive_a_stop(spark, tmp_path):
