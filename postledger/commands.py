@@ -142,7 +142,9 @@ def advance_totals(
     lookback_days: int = DEFAULT_SETTINGS.lookback_days,
 ) -> None:
     """Start the rolling campaign totals, or move them forward to a day."""
-    RollingTotals(spark, totals, lookback_days).advance_to(inputs.read_daily(spark, daily), last_day)
+    RollingTotals(spark, totals, lookback_days).advance_to(
+        inputs.read_daily(spark, daily), last_day
+    )
 
 
 def load_statuses(
@@ -179,11 +181,17 @@ def erase_daily(
 
 
 def erase_raw(
-    spark: SparkSession, before: datetime, requests: str, raw: str, cleaned: str, unreadable: str
+    spark: SparkSession,
+    before: datetime,
+    requests: str,
+    raw: str,
+    unreadable: str,
+    cleaned: str = "",
 ) -> DataFrame:
-    """Copy the raw table without the people who asked for it before an instant."""
-    due = _requests(spark, requests, before)
-    return erasure.erase_from_payloads(_batches(spark, raw), due, cleaned, unreadable)
+    """Cut the people who asked for it out of the raw table, or out of a cleaned copy of it."""
+    batches, due = _batches(spark, raw), _requests(spark, requests, before)
+    target = cleaned or raw
+    return erasure.erase_from_payloads(batches, due, target, unreadable, in_place=target == raw)
 
 
 def export_shards(spark: SparkSession, daily: str, folder: str) -> None:

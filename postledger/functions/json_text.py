@@ -10,7 +10,7 @@
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -44,7 +44,9 @@ def _mark(text: Column, starts: str) -> Column:
 
 def mark_structures(text: Column) -> Column:
     """Mark the strings that look like arrays or objects, which is enough for ``scalar_text``."""
-    return _mark(text, _LIKE_STRUCTURE)
+    # Such strings are rare, and plain searches rule them out much faster than the pattern does.
+    possible = F.greatest(*map(text.contains, ('"[', '"{', r"\u005", r"\u007")))
+    return F.when(possible, _mark(text, _LIKE_STRUCTURE)).otherwise(text)
 
 
 def mark_all_types(text: Column) -> Column:

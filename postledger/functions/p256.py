@@ -1,7 +1,7 @@
 """ECDSA verification on the NIST P-256 curve with SHA-256 (FIPS 186-4, section 6.4).
 
-Spark has no expression for this, so it runs in Python inside tasks. Only public values are
-involved, so nothing here needs to run in constant time.
+Spark has no expression for this. Tasks use OpenSSL where their machine has it, and this arithmetic
+elsewhere. Only public values are involved, so nothing here needs to run in constant time.
 """
 
 import base64
@@ -24,7 +24,8 @@ Point = tuple[int, int] | None
 Multiples = list[list[Point]]
 
 
-def _base64(text: str) -> bytes:
+def from_base64(text: str) -> bytes:
+    """The bytes of strict base64 text; none for any other text."""
     try:
         return base64.b64decode(text, validate=True)
     except ValueError:
@@ -33,7 +34,7 @@ def _base64(text: str) -> bytes:
 
 def decode_key(text: str) -> Point:
     """The point in a base64 SubjectPublicKeyInfo, or None unless it lies on the curve."""
-    der = _base64(text)
+    der = from_base64(text)
     if len(der) != len(KEY_HEADER) + 64 or not der.startswith(KEY_HEADER):
         return None
     x, y = int.from_bytes(der[-64:-32]), int.from_bytes(der[-32:])
@@ -47,7 +48,7 @@ def _der(tag: int, content: bytes) -> bytes:
 
 def decode_signature(text: str) -> tuple[int, int] | None:
     """The numbers r and s of a base64 signature, or None unless it is strict DER and in range."""
-    der = _base64(text)
+    der = from_base64(text)
     if len(der) < 8:
         return None
     r_end = 4 + der[3]

@@ -37,7 +37,9 @@ def write_filter(rows: DataFrame, column: str, path: str) -> None:
         F.bit_or(_bits(column, BITS_PER_VALUE)).alias("bits")
     )
     table.write.mode("overwrite").parquet(path)
-    Files(rows.sparkSession).write_json(f"{path}/{_SHAPE}", {"words": words, "bits": BITS_PER_VALUE})
+    Files(rows.sparkSession).write_json(
+        f"{path}/{_SHAPE}", {"words": words, "bits": BITS_PER_VALUE}
+    )
 
 
 def with_membership(rows: DataFrame, column: str, path: str, result: str) -> DataFrame:

@@ -54,7 +54,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("as_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("as_child").alias("is_child"), F.count("*").alias("edges"))
+    roles = ends.groupBy("end").agg(
+        F.max("as_child").alias("is_child"), F.count("*").alias("edges")
+    )
     return roles.where("is_child = 1 AND edges > 1").isEmpty()
 
 

@@ -75,7 +75,9 @@ def _carried_over(ranged: DataFrame, keys: Sequence[str], columns: Sequence[_Run
         F.struct(*(c.aggregate(c.value).alias(c.name) for c in columns)).alias("_part")
     )
     earlier = Window.partitionBy(*keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = F.struct(*(c.aggregate(f"_part.{c.name}").over(earlier).alias(c.name) for c in columns))
+    totals = F.struct(
+        *(c.aggregate(f"_part.{c.name}").over(earlier).alias(c.name) for c in columns)
+    )
     continues = F.count("*").over(earlier) > 0
     return parts.select(_RANGE, *keys, F.when(continues, totals).alias("_carried")).where(
         F.col("_carried").isNotNull()

@@ -39,7 +39,7 @@ def pagerank(
     tolerance: float = 1e-10,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Each distinct ``node`` with its ``score``, for edges of ``source``, ``target`` and ``weight``.
+    """The ``score`` of each distinct ``node``, for edges of ``source``, ``target`` and ``weight``.
 
     A node without outgoing edges always jumps. Scores sum to 1, and passes go on until they change
     by less than ``tolerance`` in total.
@@ -78,5 +78,7 @@ def pagerank(
             return settled.select("node", (F.col("score") / total).alias("score"))
         # At the solution as much score leaks away as the jumps put in. Enforcing that balance
         # removes the part of the error that fades most slowly.
-        scores = settled.select("node", "leak", (F.col("score") * node_count / leaked).alias("score"))
+        scores = settled.select(
+            "node", "leak", (F.col("score") * node_count / leaked).alias("score")
+        )
     raise RuntimeError(f"PageRank did not settle within {MAX_PASSES} passes")

@@ -64,7 +64,8 @@ def payload_records(
     carried = [name for name in batches.columns if name != "data"]
     mark = json_text.mark_all_types if keep_types else json_text.mark_structures
     return (
-        batches.select(*carried, mark(payload_text()).alias("marked"))
+        batches.select(*carried, payload_text().alias("text"))
+        .select(*carried, mark(F.col("text")).alias("marked"))
         .select(*carried, json_text.array_records(F.col("marked"), fields).alias("records"))
         .withColumn("readable", F.col("records").isNotNull())
         .select(*carried, "readable", F.posexplode_outer("records").alias("position", "record"))

@@ -6,14 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postledger.functions import p256
+from postledger.functions import openssl, p256
 from postledger.functions.shipping import ship_with_tasks
 
 ACCEPTED = "accepted"
 MISSING_HEADER = "missing_header"
 BAD_SIGNATURE = "bad_signature"
 
-ship_with_tasks(__name__, p256.__name__)
+ship_with_tasks(__name__, openssl.__name__, p256.__name__)
 
 
 def is_complete_post() -> Column:
@@ -25,7 +25,7 @@ def is_complete_post() -> Column:
 def _check_signatures(
     batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]],
 ) -> Iterator[pa.Array]:
-    verifier = p256.Verifier()
+    verifier = openssl.find_verifier() or p256.Verifier()
     for batch in batches:
         keys, signatures, digests = (column.to_pylist() for column in batch)
         rows_by_key: dict[str, list[int]] = {}

@@ -27,7 +27,9 @@ def _sampling_plan(min_size: int, min_jaccard: float, miss_rate: float) -> tuple
 
 def _samples(items: Column, size: int, count: int) -> Column:
     def sample(seed: Column) -> Column:
-        shuffled = F.transform(items, lambda item: F.struct(F.xxhash64(seed, item), item.alias("x")))
+        shuffled = F.transform(
+            items, lambda item: F.struct(F.xxhash64(seed, item), item.alias("x"))
+        )
         return F.xxhash64(F.sort_array(F.slice(F.sort_array(shuffled), 1, size)["x"]))
 
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(count)), sample))

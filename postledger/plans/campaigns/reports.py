@@ -59,7 +59,8 @@ def activity_by_date(engagements: DataFrame, *, daily_uu: bool = False) -> DataF
     this small table and never to single events, however many names an id has.
     """
     by_date = [*_SERIES, "date", "email"] if daily_uu else [*_SERIES, "date"]
-    groups = engagements.groupingSets([by_date, [*_SERIES, "email"]], *_SERIES, "date", "email").agg(
+    by_recipient = [*_SERIES, "email"]
+    groups = engagements.groupingSets([by_date, by_recipient], *_SERIES, "date", "email").agg(
         F.count("*").alias("count"),
         F.min("date").alias("first_date"),
         F.min("url_query").alias("least_query"),

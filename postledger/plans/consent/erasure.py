@@ -67,12 +67,18 @@ def erase_from_daily(table: SlicedTable, requests: DataFrame, receipts_path: str
 
 
 def erase_from_payloads(
-    batches: DataFrame, requests: DataFrame, cleaned_path: str, unreadable_path: str
+    batches: DataFrame,
+    requests: DataFrame,
+    cleaned_path: str,
+    unreadable_path: str,
+    *,
+    in_place: bool = False,
 ) -> DataFrame:
-    """Copy the raw table without the elements of ``due_requests``; return ``removed`` per batch.
+    """Write the batches without the elements of ``due_requests``; return ``removed`` per batch.
 
     Every other byte of every element stays as it is. Payloads that cannot be parsed may still name
-    a person; they are copied unchanged and listed at ``unreadable_path`` for inspection.
+    a person; they are kept unchanged and listed at ``unreadable_path`` for inspection. If the
+    batches are the table at ``cleaned_path``, ``in_place`` rewrites only the days that change.
     """
     records = payload_records(batches.select(*_BATCH, "data"), ["email"])
     elements = with_typed_fields(records.withColumn("unreadable", ~F.col("readable")), ["email"])
@@ -86,10 +92,12 @@ def erase_from_payloads(
     findings.where("unreadable").select(*_BATCH).write.mode("overwrite").parquet(unreadable_path)
 
     cuts = findings.where(~F.col("unreadable"))
-    edited = lookup(batches, cuts, _BATCH).withColumn("data", without_elements("data", "positions"))
-    cleaned = lookup(batches, cuts, _BATCH, "left_anti").unionByName(edited.select(batches.columns))
+    ingest_date = {"ingest_date": utc_date("pt")}
+    days = slices_of((cuts if in_place else batches).withColumns(ingest_date), "ingest_date")
     table = raw_table(batches.sparkSession, cleaned_path)
-    table.overwrite(cleaned.withColumn("ingest_date", utc_date("pt")))
+    rows = table.read(days) if in_place else batches.withColumns(ingest_date)
+    edited = lookup(rows, cuts, _BATCH).withColumn("data", without_elements("data", "positions"))
+    table.replace(lookup(rows, cuts, _BATCH, "left_anti").union(edited.select(rows.columns)), days)
     return cuts.select(*_BATCH, F.size("positions").cast("bigint").alias("removed"))
 
 

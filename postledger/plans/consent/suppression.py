@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.addresses import address
-from postledger.functions.events import OPT_OUTS, is_event, is_hard_bounce
+from postledger.functions.events import OPT_OUTS, count_of, is_event, is_hard_bounce
 from postledger.operators.bloom import with_membership, write_filter
 from postledger.operators.joins import lookup
 from postledger.operators.ordered import as_of_join
@@ -95,6 +95,41 @@ def deliveries_after_opt_out(daily: DataFrame) -> DataFrame:
     return as_of_join(offending, opt_outs, ["address"], "delivered_at", "opted_out_at", strict=True)
 
 
+def opt_outs_by_campaign(daily: DataFrame) -> DataFrame:
+    """Per campaign: the addresses it reached, and those whose last campaign mail it was.
+
+    An address is charged to the last campaign delivered at or before its first opt-out, since the
+    opt-out itself may name none. The greater id wins a tie, and so does a complaint.
+    """
+    events = daily.withColumn("address", address()).dropna(subset="address")
+    mail = events.where(is_event("delivered")).dropna(subset=CAMPAIGN_ID)
+    first_opt_outs = (
+        events.where(is_event(*OPT_OUTS))
+        .groupBy("address")
+        .agg(F.min(F.struct("timestamp", "event")).alias("opt_out"))
+    )
+    losses = (
+        lookup(mail, first_opt_outs, ["address"])
+        .where(F.col("timestamp") <= F.col("opt_out.timestamp"))
+        .groupBy("address", F.col("opt_out.event").alias("event"))
+        .agg(F.max_by(CAMPAIGN_ID, F.struct("timestamp", CAMPAIGN_ID)).alias(CAMPAIGN_ID))
+        .groupBy(CAMPAIGN_ID)
+        .agg(F.count("*").alias("lost"), count_of("spamreport").alias("complained"))
+    )
+    return (
+        mail.groupBy(CAMPAIGN_ID)
+        .agg(F.count_distinct("address").alias("reached"))
+        .join(losses, CAMPAIGN_ID, "left")
+        .fillna(0, ["lost", "complained"])
+        .withColumn("loss_rate", F.col("lost") / F.col("reached"))
+    )
+
+
+def opt_out_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many recipients each campaign cost through unsubscribes and complaints."""
+    return opt_outs_by_campaign(inputs.daily_events(spark, data_dir))
+
+
 def suppression_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the list from history, update it from the raw table and tell how each row changed."""
     path = new_folder(spark, "suppression-list")

@@ -1,4 +1,4 @@
-"""Exchange the daily table with tools that expect one date-suffixed folder of JSON lines per day."""
+"""Exchange the daily table as one date-suffixed folder of JSON lines per day."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date

@@ -10,5 +10,7 @@ WITH failures AS (
 SELECT event, template, count(*) AS events, count(DISTINCT email) AS recipients,
        first(status ORDER BY frequency DESC, status) AS top_status,
        count(*) / sum(count(*)) OVER (PARTITION BY event) AS share
-FROM (SELECT *, count(status) OVER (PARTITION BY event, template, status) AS frequency FROM failures)
+FROM (
+    SELECT *, count(status) OVER (PARTITION BY event, template, status) AS frequency FROM failures
+)
 GROUP BY event, template

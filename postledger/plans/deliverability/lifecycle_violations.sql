@@ -1,5 +1,6 @@
 WITH messages AS (
-    SELECT sg_message_id, list(event) AS types, count(*) AS events, min(timestamp) AS first_event_at,
+    SELECT sg_message_id, list(event) AS types, count(*) AS events,
+           min(timestamp) AS first_event_at,
            min(timestamp) FILTER (event = 'delivered')
                < min(timestamp) FILTER (event = 'processed') AS reversed
     FROM mail_events_daily

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.functions.addresses import mask_addresses
+from postledger.functions.addresses import address, mask_addresses
 from postledger.functions.events import is_event
 from postledger.operators.joins import lookup
 from postledger.sources import inputs
@@ -42,6 +42,36 @@ def failure_templates(daily: DataFrame) -> DataFrame:
     )
 
 
+def soft_bouncers(daily: DataFrame) -> DataFrame:
+    """Addresses with temporary bounces since their last delivery, and on how many days.
+
+    A temporary bounce suppresses nothing, yet a mailbox that stays full for weeks is as good as
+    gone, and mailing it harms the sender's reputation.
+    """
+    events = daily.withColumn("address", address()).dropna(subset="address")
+    deliveries = (
+        events.where(is_event("delivered"))
+        .groupBy("address")
+        .agg(F.max("timestamp").alias("last_delivered_at"))
+    )
+    bounces = events.where(is_event("bounce") & F.col("status").startswith("4"))
+    return (
+        lookup(bounces, deliveries, ["address"], "left")
+        .where(F.coalesce(F.col("timestamp") > F.col("last_delivered_at"), F.lit(True)))
+        .groupBy("address", "last_delivered_at")
+        .agg(
+            F.count_distinct("event_date").alias("bounce_days"),
+            F.min("timestamp").alias("bouncing_since"),
+            F.max_by("status", F.struct("timestamp", "status")).alias("last_status"),
+        )
+    )
+
+
+def soft_bounce_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that keep bouncing temporarily, as candidates for list cleaning."""
+    return soft_bouncers(inputs.daily_events(spark, data_dir))
+
+
 def bounce_reason_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounce and drop reasons reduced to templates and counted."""
     return failure_templates(inputs.daily_events(spark, data_dir))

@@ -70,7 +70,9 @@ def weekly_top_links(daily: DataFrame, places: int = 10, zone: str = REPORT_ZONE
         ranked.where(F.col("place") <= places)
         .join(totals, "week_start")
         .join(week_before, ["week_start", "url_path"], "left")
-        .select("week_start", "place", "url_path", "click_count", "click_uu", share, "previous_place")
+        .select(
+            "week_start", "place", "url_path", "click_count", "click_uu", share, "previous_place"
+        )
     )
 
 

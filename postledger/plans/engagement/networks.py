@@ -30,7 +30,9 @@ def address_clusters(batches: DataFrame, gateway_above: int = 20) -> DataFrame:
         .agg(F.min("address").alias("anchor"), F.count("*").alias("addresses"))
         .where(F.col("addresses").between(2, gateway_above))
     )
-    components = connected_components(lookup(sightings, anchors, ["ip"]).select("address", "anchor"))
+    components = connected_components(
+        lookup(sightings, anchors, ["ip"]).select("address", "anchor")
+    )
     sizes = components.groupBy("component").agg(F.count("*").alias("others"))
     members = (
         sightings.select(F.col("address").alias("node"))

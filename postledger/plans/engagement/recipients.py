@@ -56,12 +56,12 @@ def engagement_profiles(daily: DataFrame, inactive_after: int = 5) -> DataFrame:
 
 def retention_by_cohort(daily: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     """Of the recipients first reached in each month, the share that engages in each later month."""
-    month = F.col("month")
+    month, reaches = F.col("month"), is_event("delivered") & F.col("email").isNotNull()
     recipients = (
         daily.withColumn("month", F.trunc(local_date("timestamp", zone), "month"))
         .groupBy("email")
         .agg(
-            F.min(F.when(is_event("delivered") & F.col("email").isNotNull(), month)).alias("cohort"),
+            F.min(F.when(reaches, month)).alias("cohort"),
             F.collect_set(F.when(is_event(*ENGAGEMENTS), month)).alias("active_months"),
             F.max(month).alias("last_month"),
         )
@@ -69,7 +69,9 @@ def retention_by_cohort(daily: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
     # The extra null month counts every recipient once, and so gives the size of the cohort.
     months = F.explode(F.array_append("active_months", F.lit(None).cast("date")))
     counts = materialize(
-        recipients.select(F.col("cohort").alias("cohort_month"), "last_month", months.alias("month"))
+        recipients.select(
+            F.col("cohort").alias("cohort_month"), "last_month", months.alias("month")
+        )
         .groupBy("cohort_month", F.months_between(month, "cohort_month").cast("int").alias("since"))
         .agg(F.count("*").alias("recipients"), F.max("last_month").alias("last_month"))
     )

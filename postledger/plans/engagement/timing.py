@@ -99,7 +99,9 @@ def reactions_by_mail_load(daily: DataFrame, span: timedelta = timedelta(hours=1
         )
     )
     return (
-        running(instants, ["email"], ["time"], sums={"prior_messages": "step"}, include_current=False)
+        running(
+            instants, ["email"], ["time"], sums={"prior_messages": "step"}, include_current=False
+        )
         .where(F.col("messages") > 0)
         .groupBy("prior_messages")
         .agg(*(F.sum(name).alias(name) for name in ("messages", *_REACTIONS)))

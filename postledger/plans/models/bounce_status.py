@@ -46,7 +46,7 @@ def fit_bounce_status(bounces: DataFrame, model_path: str) -> None:
     is_word = F.col("token").isNotNull()
     evidence = F.log1p(F.col("count") / SMOOTHING).alias("evidence")
     tokens = counts.where(is_word).select("token", "status", evidence)
-    tokens.write.mode("overwrite").parquet(f"{model_path}/tokens")
+    tokens.write.parquet(f"{model_path}/tokens")
 
     words = F.sum(F.when(is_word, F.col("count")).otherwise(0))
     vocabulary = overall(counts, F.count_distinct("token"))
@@ -54,11 +54,14 @@ def fit_bounce_status(bounces: DataFrame, model_path: str) -> None:
         F.log(F.sum(F.when(~is_word, F.col("count")))).alias("prior"),
         F.log(words / SMOOTHING + vocabulary).alias("token_cost"),
     )
-    statuses.write.mode("overwrite").parquet(f"{model_path}/statuses")
+    statuses.write.parquet(f"{model_path}/statuses")
 
 
 def predict_bounce_status(bounces: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_status``. A reason without any known token gets the most common status."""
+    """Add ``predicted_status``: the likeliest of the statuses seen with one of the reason's tokens.
+
+    A reason without any known token gets the most common status.
+    """
     reader = bounces.sparkSession.read
     tokens = reader.schema("token string, status string, evidence double").parquet(
         f"{model_path}/tokens"
@@ -67,7 +70,9 @@ def predict_bounce_status(bounces: DataFrame, model_path: str) -> DataFrame:
         f"{model_path}/statuses"
     )
     # Reasons differ mostly in addresses and numbers, so there are few sets of tokens to score.
-    worded = bounces.withColumn("tokens", _tokens()).withColumn("wording", F.md5(F.to_json("tokens")))
+    worded = bounces.withColumn("tokens", _tokens()).withColumn(
+        "wording", F.md5(F.to_json("tokens"))
+    )
     score = F.col("prior") + F.col("evidence") - F.col("known") * F.col("token_cost")
     hits = lookup(
         worded.select("wording", F.explode("tokens").alias("token")).distinct(), tokens, ["token"]

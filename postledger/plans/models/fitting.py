@@ -1,6 +1,6 @@
 """What the models share: their default dates and a logistic regression over column expressions.
 
-Every model is fitted on events before a cut-off and saved, and scoring always loads the saved one.
+Each fit is saved to a new folder, so none replaces another, and scoring always loads a saved one.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ def fit_logistic(
     rows = materialize(rows.union(local_frame(rows.sparkSession, prior, schema)))
     estimator = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5)
     model = estimator.fit(rows.withColumn("features", array_to_vector("features")))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
 
 
 class Logistic:

@@ -31,19 +31,18 @@ _TINY = 1e-12
 
 
 def observed_events(daily: DataFrame) -> DataFrame:
-    """Deliveries, opens and clicks of delivered messages; opens have ``delay`` and ``client_kind``."""
+    """Delivered messages' deliveries, opens and clicks, with ``delay`` and ``client_kind``."""
     seconds = F.greatest(time_between("delivered_at", "timestamp"), F.lit(1.0))
     delay = F.least(F.floor(F.log2(seconds)), F.lit(DELAY_CLASSES - 1)).cast("int")
     client = F.xxhash64(F.regexp_replace("useragent", "[0-9]+", "#"))
-    relevant = daily.where(is_event("delivered", *ENGAGEMENTS))
+    deliveries = first_deliveries(daily.where(is_event("delivered")))
+    relevant = daily.where(is_event("delivered", *ENGAGEMENTS)).select(
+        MESSAGE_ID, "event", "timestamp", client.alias("client")
+    )
     events = materialize(
-        lookup(
-            relevant.select(MESSAGE_ID, "event", "timestamp", client.alias("client")),
-            first_deliveries(daily.where(is_event("delivered"))),
-            [MESSAGE_ID],
-        ).select(
-            MESSAGE_ID, CAMPAIGN_ID, "event", "client", F.when(is_event("open"), delay).alias("delay")
-        )
+        lookup(relevant, deliveries, [MESSAGE_ID])
+        .withColumn("delay", F.when(is_event("open"), delay))
+        .select(MESSAGE_ID, CAMPAIGN_ID, "event", "client", "delay")
     )
     # The two extra opens keep a client that was seen once, promptly, from looking like a machine.
     promptness = F.count_if(F.col("delay") <= PROMPT_CLASS) / (F.count("delay") + 2)

@@ -33,7 +33,7 @@ def section(path: Column | str) -> Column:
 
 
 def recommend_links(daily: DataFrame, cut_off: datetime, places: int = 10) -> DataFrame:
-    """For each recipient with clicks before the cut-off, their best unclicked links by ``place``."""
+    """For everyone who clicked before the cut-off, their best unclicked links by ``place``."""
     weight = F.pow(0.5, time_between(F.max("timestamp"), F.lit(cut_off), HALF_LIFE))
     clicked = materialize(
         link_clicks(daily)

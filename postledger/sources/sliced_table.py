@@ -11,7 +11,7 @@ partition overwrite does the replacing. Two things are added to it:
 A table takes one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,17 @@ from postledger.sources.workspace import as_schema, local_frame
 
 _READY = "slices.json"
 _APPLIED = "applied.json"
+_NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _names(slices: Collection) -> set[str]:
+    """Slice values as they stand in folder names."""
+    return {_NULL_SLICE if value is None else str(value) for value in slices}
 
 
 def slices_of(rows: DataFrame, column: str) -> list:
     """The distinct values of a slice column: one per day or bucket, however many rows there are."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+    return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 def clustered(rows: DataFrame, column: str) -> DataFrame:
@@ -61,13 +67,13 @@ class SlicedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be read from the table."""
-        self._finish_stages()
+        self._begin_write()
         writer = self._writer(self._cluster(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their slices without touching any stored file."""
-        self._finish_stages()
+        self._begin_write()
         self._writer(self._cluster(rows)).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, slices: Collection) -> None:
@@ -75,7 +81,7 @@ class SlicedTable:
 
         The rows must lie in these slices. They may be computed from the table itself.
         """
-        self._finish_stages()
+        self._begin_write()
         if not slices:
             return
         # Rows for a single slice already go to a single folder, so they need no shuffle.
@@ -85,7 +91,7 @@ class SlicedTable:
             return
         with self._files.staging_folder(self._pending) as stage:
             rows.sortWithinPartitions(self.column).write.parquet(f"{stage}/rows")
-            self._files.write_json(f"{stage}/{_READY}", sorted(map(str, slices)))
+            self._files.write_json(f"{stage}/{_READY}", sorted(_names(slices)))
             self._apply(stage)
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
@@ -97,14 +103,17 @@ class SlicedTable:
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.column}={value}"
 
+    def _slice_name(self) -> Column:
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(_NULL_SLICE))
+
     def _is_among(self, slices: Collection) -> Column:
-        return F.col(self.column).cast("string").isin([*map(str, slices)]).eqNullSafe(True)
+        return self._slice_name().isin(sorted(_names(slices)))
 
     def _stored(self) -> set[str]:
         return {name.partition("=")[2] for name in self._files.names(self.path, f"{self.column}=*")}
 
     def _stored_among(self, slices: Collection) -> set[str]:
-        return self._stored() & {*map(str, slices)}
+        return self._stored() & _names(slices)
 
     def _read_folders(self, slices: Collection | None) -> DataFrame:
         present = self._stored() if slices is None else self._stored_among(slices)
@@ -120,10 +129,10 @@ class SlicedTable:
     def _overwrite_slices(self, rows: DataFrame, slices: Collection) -> None:
         replaced = self._stored_among(slices)
         written = Observation()
-        observed = rows.observe(written, F.collect_set(self.column).alias("slices"))
+        observed = rows.observe(written, F.collect_set(self._slice_name()).alias("slices"))
         writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        for value in replaced - {*map(str, written.get["slices"])}:
+        for value in replaced - set(written.get["slices"]):
             nothing = local_frame(self.spark, [], self.schema).drop(self.column)
             nothing.write.mode("overwrite").parquet(self._folder(value))
 
@@ -135,7 +144,9 @@ class SlicedTable:
         self._overwrite_slices(self._read_stage(stage), self._files.read_json(f"{stage}/{_READY}"))
         self._files.publish(f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
-    def _finish_stages(self) -> None:
+    def _begin_write(self) -> None:
+        if self._files.exists(f"{self.path}/_spark_metadata"):
+            raise ValueError(f"{self.path} is kept by a stream; readers would ignore other writes")
         for stage in self._unfinished_stages():
             self._apply(stage)
 

@@ -20,7 +20,7 @@ from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID, MESSAGE_ID
 from postledger.sources.sliced_table import SlicedTable, slices_of
 from postledger.sources.workspace import materialize, new_folder
-from postledger.streaming.runner import StreamRun
+from postledger.streaming.runner import StreamRun, for_each_batch
 
 MATCH_WINDOW = 7 * DAY
 
@@ -48,7 +48,7 @@ def match_new_events(events: DataFrame, table_path: str) -> None:
     """Take in one micro-batch of clicks and deliveries. Taking it in again changes nothing."""
     matches = _match_table(events.sparkSession, table_path)
     deliveries = _delivery_table(events.sparkSession, table_path)
-    events = materialize(events.distinct().withColumn("day", utc_date("timestamp")))
+    events = events.withColumn("day", utc_date("timestamp"))
 
     new_deliveries = events.where(is_event("delivered"))
     deliveries.append(new_deliveries.withColumnRenamed("timestamp", "delivered_at"))
@@ -86,7 +86,7 @@ def match_clicks(batches: DataFrame, table_path: str, run: StreamRun) -> None:
         .where(is_event("click", "delivered") & F.col(MESSAGE_ID).isNotNull())
         .select(*fields)
     )
-    run.execute(events.writeStream.foreachBatch(lambda new, _: match_new_events(new, table_path)))
+    run.execute(for_each_batch(events, lambda new, _: match_new_events(new, table_path)))
 
 
 def read_click_matches(spark: SparkSession, table_path: str) -> DataFrame:

@@ -69,7 +69,7 @@ def _window_table(spark: SparkSession, path: str) -> SlicedTable:
 def watch_bounces(
     batches: DataFrame, table_path: str, run: StreamRun, disorder: timedelta = DEFAULT_DISORDER
 ) -> None:
-    """Keep each recipient domain's attempts and bounces per sliding hour, with an ``alert`` flag."""
+    """Keep each domain's attempts and bounces per sliding hour, with an ``alert`` flag."""
     attempts = (
         timely_copies(batches, [EVENT_ID, "event", "email"])
         .where(is_event("delivered", "bounce"))
@@ -84,7 +84,9 @@ def watch_bounces(
         attempts,
         keys=["domain", "window_start", "day"],
         period_start=day_start("day"),
-        counted={"attempts": F.col(EVENT_ID), "bounces": F.when(is_event("bounce"), F.col(EVENT_ID))},
+        counted={
+            "attempts": F.col(EVENT_ID), "bounces": F.when(is_event("bounce"), F.col(EVENT_ID))
+        },
         derived={
             "bounce_rate": bounces / total,
             "alert": (bounces >= ALERT_MIN_BOUNCES) & (bounces * 100 >= total * ALERT_PERCENT),

@@ -14,8 +14,8 @@ from postledger.operators.payloads import event_copies, first_copies, ingest_day
 from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, daily_table, slices_of
-from postledger.sources.workspace import materialize, new_folder
-from postledger.streaming.runner import StreamRun
+from postledger.sources.workspace import new_folder
+from postledger.streaming.runner import StreamRun, for_each_batch
 
 _EVENT_KEY = ["event_date", EVENT_ID]
 
@@ -40,7 +40,6 @@ def _affected_days(new_copies: DataFrame, daily: SlicedTable) -> list:
 def refresh_slices(new_copies: DataFrame, table_path: str) -> None:
     """Take in one micro-batch of copies. Taking it in again changes nothing."""
     spark = new_copies.sparkSession
-    new_copies = materialize(new_copies)
     daily = daily_table(spark, table_path)
     copies = SlicedTable(spark, f"{table_path}/_state/copies", new_copies.schema, "ingest_date")
     copies.append(new_copies)
@@ -54,8 +53,8 @@ def refresh_slices(new_copies: DataFrame, table_path: str) -> None:
 def refresh_daily(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Maintain the daily table at ``table_path`` from a stream of batches."""
     copies = event_copies(batches.select("message_id", "publish_time", "pt", "data"))
-    writer = copies.withColumn("ingest_date", ingest_day()).writeStream
-    run.execute(writer.foreachBatch(lambda new_copies, _: refresh_slices(new_copies, table_path)))
+    copies = copies.withColumn("ingest_date", ingest_day())
+    run.execute(for_each_batch(copies, lambda new, _: refresh_slices(new, table_path)))
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:

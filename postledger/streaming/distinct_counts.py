@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from postledger.functions.times import DAY, as_interval
 from postledger.sources.sliced_table import SlicedTable, slices_of
-from postledger.sources.workspace import materialize
+from postledger.streaming.runner import for_each_batch
 
 # How long after batches published later a batch may still reach the stream.
 DEFAULT_DISORDER = timedelta(days=14)
@@ -53,14 +53,14 @@ def count_distinct_into(
         )
     )
 
-    def add_new_values(touched: DataFrame, batch_id: int) -> None:
+    def count_new_values(touched: DataFrame) -> DataFrame:
         is_new, counter = F.col("is_new"), F.col("counter")
-        gains = materialize(
-            touched.groupBy(*keys).agg(
-                *(F.count_if(is_new & (counter == i)).alias(name) for i, name in enumerate(counted)),
-                F.max("last_event_at").alias("last_event_at"),
-            )
+        return touched.groupBy(*keys).agg(
+            *(F.count_if(is_new & (counter == i)).alias(name) for i, name in enumerate(counted)),
+            F.max("last_event_at").alias("last_event_at"),
         )
+
+    def add_to_table(gains: DataFrame, batch_id: int) -> None:
         slices = slices_of(gains, table.column)
         before = table.read(slices)
         # A slice is replaced at once, so one that bears this batch's id already has its gains.
@@ -78,4 +78,4 @@ def count_distinct_into(
         )
         table.replace(after, set(slices) - set(done))
 
-    return sightings.writeStream.outputMode("update").foreachBatch(add_new_values)
+    return for_each_batch(sightings, add_to_table, condense=count_new_values)

@@ -1,9 +1,14 @@
 """Running a stream: once over what has arrived, or continuously."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postledger.sources.files import Files
+from postledger.sources.workspace import shared_folder
+
 _CHECK_EVERY_SECONDS = 10
 
 
@@ -18,7 +23,29 @@ def _refuse_dropped_rows(query: StreamingQuery) -> None:
         for operator in progress.stateOperators
     )
     if dropped:
-        raise LateDataError(f"{dropped} rows came too far out of order; rebuild with more allowance")
+        raise LateDataError(f"{dropped} rows came too late; rebuild with a longer disorder")
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataStreamWriter:
+    """A writer that passes the new or changed rows of each micro-batch, and its id, to ``handle``.
+
+    The rows go through a short-lived table, after ``condense`` if that is given. They are thus
+    computed once, and are handled in the caller's session, which unlike that of a stateful stream
+    has adaptive execution to split hot keys.
+    """
+    spark = stream.sparkSession
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        rows = condense(batch) if condense else batch
+        with Files(spark).staging_folder(shared_folder(spark)) as folder:
+            rows.write.parquet(f"{folder}/rows")
+            handle(spark.read.schema(rows.schema).parquet(f"{folder}/rows"), batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(hand_over)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, slices_of
 from postledger.sources.workspace import materialize, new_folder
-from postledger.streaming.runner import StreamRun
+from postledger.streaming.runner import StreamRun, for_each_batch
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -67,8 +67,7 @@ def extend_sessions(new_events: DataFrame, table_path: str) -> None:
     """Take in one micro-batch of opens and clicks. Taking it in again changes nothing."""
     sessions = _session_table(new_events.sparkSession, table_path)
     events = _event_table(new_events.sparkSession, table_path)
-    new_events = materialize(new_events.distinct().withColumn("day", utc_date("timestamp")))
-    events.append(new_events)
+    events.append(new_events.withColumn("day", utc_date("timestamp")))
 
     arrivals = new_events.select("email", F.col("timestamp").alias("since"))
     reach = arrivals.withColumn("since", plus("since", -SESSION_GAP))
@@ -84,7 +83,7 @@ def extend_sessions(new_events: DataFrame, table_path: str) -> None:
 def track_sessions(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Maintain the table of sessions from a stream of batches."""
     events = timely_copies(batches, _FIELDS).where(is_event(*ENGAGEMENTS)).select(*_FIELDS).dropna()
-    run.execute(events.writeStream.foreachBatch(lambda new, _: extend_sessions(new, table_path)))
+    run.execute(for_each_batch(events, lambda new, _: extend_sessions(new, table_path)))
 
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from postledger.sources import inputs
 from postledger.sources.schemas import MESSAGE_ID
 from postledger.sources.sliced_table import SlicedTable, slices_of
 from postledger.sources.workspace import materialize, new_folder
-from postledger.streaming.runner import StreamRun
+from postledger.streaming.runner import StreamRun, for_each_batch
 
 PATIENCE = timedelta(hours=6)
 
@@ -59,7 +59,6 @@ def update_pending(milestones: DataFrame, table_path: str) -> None:
     """Take in the milestones that one micro-batch touched. Doing so again changes nothing."""
     pending = _pending_table(milestones.sparkSession, table_path)
     deferrals = _deferral_table(milestones.sparkSession, table_path)
-    milestones = materialize(milestones)
     clock = overall(milestones, F.max("published_at"))
     deadline = plus("processed_at", PATIENCE)
 
@@ -96,8 +95,8 @@ def update_pending(milestones: DataFrame, table_path: str) -> None:
 
 def watch_stuck_messages(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Maintain the table of messages without a timely outcome from a stream of batches."""
-    writer = _milestones(batches).writeStream.outputMode("update")
-    run.execute(writer.foreachBatch(lambda touched, _: update_pending(touched, table_path)))
+    milestones = _milestones(batches)
+    run.execute(for_each_batch(milestones, lambda touched, _: update_pending(touched, table_path)))
 
 
 def read_stuck_messages(spark: SparkSession, table_path: str) -> DataFrame:

@@ -90,7 +90,12 @@ def _daily_rows(draw: random.Random) -> list[dict]:
     for fields in _events(draw, [*STORED_DAYS, RAW_DAYS[0]], messages=400):
         time = fields.pop("timestamp") + timedelta(microseconds=draw.choice([0] * 9 + [1]))
         by_key[time.date(), fields["sg_event_id"]] = event(fields.pop("event"), time, **fields)
-    return list(by_key.values())
+    full_mailbox = [
+        event("bounce", day, email=email, status="4.2.2")
+        for day in ("2024-05-20", "2024-05-20 09:00", "2024-06-30")
+        for email in ("full@mail.example", EMAILS[0])
+    ]
+    return [*by_key.values(), *full_mailbox]
 
 
 def _element(draw: random.Random, fields: dict) -> object:
@@ -103,9 +108,13 @@ def _element(draw: random.Random, fields: dict) -> object:
         "ip": draw.choice(["", None, "gateway", *(f"192.0.2.{draw.randrange(3000)}",) * 2]),
     }
     if draw.random() < 0.2:
-        odd = [" 7", "007", "-0", "1e3", 1.5, 2**63, -1, 0, 253402300800, True, "true", [1], {"a": 1}]
+        odd = [
+            " 7", "007", "-0", "1e3", 1.5, 2**63, -1, 0, 253402300800, True, "true", [1], {"a": 1}
+        ]
         written[draw.choice(list(written))] = draw.choice(odd)
-    return {key: value for key, value in written.items() if value is not None or draw.random() < 0.5}
+    return {
+        key: value for key, value in written.items() if value is not None or draw.random() < 0.5
+    }
 
 
 def _batch_rows(draw: random.Random) -> list[dict]:

@@ -46,7 +46,9 @@ def event(kind: str | None, time: str | datetime, **fields) -> dict:
 
 def element(event_id: str | None, kind: str, time: str | datetime, **fields) -> dict:
     """An event as it stands in a payload."""
-    return {"sg_event_id": event_id, "event": kind, "timestamp": int(at(time).timestamp()), **fields}
+    return {
+        "sg_event_id": event_id, "event": kind, "timestamp": int(at(time).timestamp()), **fields
+    }
 
 
 def _payload(content: list | bytes | None) -> bytes | None:

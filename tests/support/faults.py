@@ -19,6 +19,8 @@ def stopped_at(owner: object, method: str, call: int = 1, after: bool = False) -
             original(*arguments, **keywords)
         raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(owner, method, stopping)
         yield

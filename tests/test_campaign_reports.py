@@ -75,7 +75,9 @@ def test_an_id_sent_under_two_names_counts_its_clicks_twice(spark):
     made = reports_on(spark, may("processed", 1), may("processed", 2, name="renamed"), *clicks)
     assert values(made.summary(), "click_count", "click_uu") == 2 * [(4, 1)]
     assert values(made.click_ranking(), "url_path", "url_query", "count") == 2 * [("x", "2", 4)]
-    by_day = values(made.daily_click_totals(), "url_query", "days", "count", "total_count", "total_uu")
+    by_day = values(
+        made.daily_click_totals(), "url_query", "days", "count", "total_count", "total_uu"
+    )
     assert by_day == [("1", 1, 1, 2, 1), ("1", 2, 1, 2, 1), ("2", 2, 1, 4, 1), ("2", 3, 1, 4, 1)]
 
 
@@ -107,8 +109,12 @@ def test_reports_read_only_the_slices_and_columns_they_need(spark, tmp_path):
 
 
 def test_rolling_totals_need_only_the_entering_day_and_survive_a_stop(spark, tmp_path):
-    history = [(1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (2, 1, "a"), (1, 4, "c"), (3, 4, None), (4, 3, "a")]
-    daily = daily_frame(spark, [may("open", day, campaign=c, email=mail) for c, day, mail in history])
+    history = [
+        (1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (2, 1, "a"), (1, 4, "c"), (3, 4, None), (4, 3, "a")
+    ]
+    daily = daily_frame(
+        spark, [may("open", day, campaign=c, email=mail) for c, day, mail in history]
+    )
     totals = RollingTotals(spark, str(tmp_path), lookback_days=2)
     totals.advance_to(daily, date(2024, 5, 3))
 

@@ -39,9 +39,10 @@ def test_a_day_of_operations(spark, run, tmp_path):
     posts = "--deliveries {data}/webhook_deliveries.parquet --keys {data}/webhook_keys.parquet"
     raw, daily = "--raw {out}/raw", "--daily {out}/daily"
     requests = "--before 2024-06-10 --requests {data}/erasure_requests.parquet"
+    source = "--source {data}/mail_batches.parquet"
     days = "--first-day 2024-06-03 --last-day 2024-06-04"
     steps = [
-        ("stream --into raw --source {data}/mail_batches.parquet", "--table raw --progress landing"),
+        (f"stream --into raw {source}", "--table raw --progress landing"),
         (f"ingest {posts}", "--raw landed --rejected rejected"),
         (f"build-daily --job lastday --run-time 2024-06-08T08:00 {raw}", "--daily daily"),
         (f"replay-builds --runs {{data}}/build_runs.parquet {raw} {daily}", "--progress runs"),

@@ -13,7 +13,16 @@ from postledger.plans.daily.build import Build, BuildReport, build_slice, events
 from postledger.sources import inputs, schemas
 from postledger.sources.progress import Progress
 from postledger.sources.sliced_table import SlicedTable, daily_table, raw_table
-from tests.support.builders import at, batch, batch_frame, daily_frame, data_files, element, event, frame
+from tests.support.builders import (
+    at,
+    batch,
+    batch_frame,
+    daily_frame,
+    data_files,
+    element,
+    event,
+    frame,
+)
 from tests.support.faults import stopped_at
 from tests.support.results import assert_same_rows, executed_plan, rows, values
 
@@ -73,7 +82,9 @@ def test_the_morning_build_takes_what_came_by_eight(spark):
 
 
 def test_a_build_prunes_ingest_days_and_shuffles_once(spark, tmp_path):
-    batches = [arrival("2024-06-07", "a"), arrival("2024-06-08", "b"), arrival("2024-06-08", "c", pt=None)]
+    batches = [
+        arrival("2024-06-07", "a"), arrival("2024-06-08", "b"), arrival("2024-06-08", "c", pt=None)
+    ]
     raw = batch_frame(spark, batches).withColumn("ingest_date", utc_date("pt"))
     raw_table(spark, str(tmp_path)).overwrite(raw)
     events = events_of_build(inputs.read_batches(spark, str(tmp_path)), TODAY)
@@ -85,7 +96,9 @@ def test_a_build_prunes_ingest_days_and_shuffles_once(spark, tmp_path):
 
 def test_the_listing_is_ordered_and_takes_other_test_addresses(spark):
     listed = [("open", "12:00", "a@x"), (None, "13:00", "b@x"), ("open", "11:00", "c@x")]
-    elements = [element(mail, kind, f"2024-06-08 {time}", email=mail) for kind, time, mail in listed]
+    elements = [
+        element(mail, kind, f"2024-06-08 {time}", email=mail) for kind, time, mail in listed
+    ]
     batches = batch_frame(spark, [batch("2024-06-08 14:00", elements)])
 
     def hours(test_addresses):
@@ -97,7 +110,11 @@ def test_the_listing_is_ordered_and_takes_other_test_addresses(spark):
 
 
 def test_replay_resumes_with_the_runs_still_due(spark, table, progress):
-    log = [(5, "today", "2024-06-07 09:00"), (4, "lastday", "2024-06-08 08:00"), (3, "today", "2024-06-08")]
+    log = [
+        (5, "today", "2024-06-07 09:00"),
+        (4, "lastday", "2024-06-08 08:00"),
+        (3, "today", "2024-06-08"),
+    ]
     runs = [{"run_id": number, "job": job, "run_time": at(time)} for number, job, time in log]
     runs = frame(spark, runs, schemas.BUILD_RUNS)
     batches = batch_frame(spark, [arrival("2024-06-07 20:00", "evening")])
@@ -124,7 +141,9 @@ def test_merge_only_appends_and_only_once(spark, table):
     added = repair.merge_new_events(batch_frame(spark, copies), table)
     after = data_files(table.path)
     assert values(added, "sg_event_id") == ["new", "old7"]
-    assert before < after and {file.parent.name for file in after - before} == {"event_date=2024-06-06"}
+    assert before < after and {file.parent.name for file in after - before} == {
+        "event_date=2024-06-06"
+    }
     assert repair.merge_new_events(batch_frame(spark, copies), table).isEmpty()
     assert data_files(table.path) == after
 
@@ -140,7 +159,9 @@ def test_shards_survive_the_trip_through_json(spark, awkward_dir, tmp_path):
 def test_a_second_export_replaces_only_its_days(spark, table, tmp_path):
     folder = tmp_path / "shards"
     shards.export_shards(table.read(), str(folder))
-    shards.export_shards(daily_frame(spark, [event("open", "2024-06-07", sg_event_id="new")]), str(folder))
+    shards.export_shards(
+        daily_frame(spark, [event("open", "2024-06-07", sg_event_id="new")]), str(folder)
+    )
     read = shards.read_shards(spark, str(folder), june(7), june(8))
     assert values(read, "sg_event_id") == ["new", "old8"]
     assert len(read.inputFiles()) == 2

@@ -88,22 +88,27 @@ def test_suppression_filter_flags_every_suppressed_address_and_few_others(spark,
         SELECT lower(trim(email, ' ')) AS address, count(DISTINCT sg_message_id) AS messages,
                coalesce(bool_or(lower(trim(email, ' ')) IN (
                    SELECT lower(trim(email, ' ')) FROM mail_events_daily
-                   WHERE event IN ('spamreport', 'unsubscribe') OR event = 'bounce' AND status ^@ '5'
+                   WHERE event IN ('spamreport', 'unsubscribe')
+                      OR event = 'bounce' AND status ^@ '5'
                )), false) AS flagged
         FROM {COPIES} WHERE event = 'processed' AND address <> '' GROUP BY address
     """
     found, expected = approx_suppression_filter(spark, data_dir).toArrow(), sql(data_dir, exact)
     assert mapping(found, "address", "messages") == mapping(expected, "address", "messages")
-    flagged, suppressed = ({r["address"] for r in rows(t) if r["flagged"]} for t in (found, expected))
+    flagged, suppressed = (
+        {r["address"] for r in rows(t) if r["flagged"]} for t in (found, expected)
+    )
     assert suppressed <= flagged
     assert len(flagged - suppressed) <= 0.01 * (found.num_rows - len(suppressed)) + 3
 
 
 def test_a_stored_filter_is_small_and_holds_only_numbers(spark, tmp_path):
-    texts = spark.range(130_000).selectExpr("id < 30000 AS stored", "concat(id, '@x.example') AS text")
+    texts = spark.range(130_000).selectExpr(
+        "id < 30000 AS stored", "concat(id, '@x.example') AS text"
+    )
     write_filter(texts.where("stored"), "text", str(tmp_path))
-    hits = with_membership(texts, "text", str(tmp_path), "hit").where("hit").groupBy("stored").count()
-    counts = mapping(hits, "stored", "count")
+    hits = with_membership(texts, "text", str(tmp_path), "hit").where("hit")
+    counts = mapping(hits.groupBy("stored").count(), "stored", "count")
     assert counts[True] == 30_000 and counts[False] < 300
     words = pq.read_table(tmp_path)
     assert words.num_rows <= 10_001 and set(map(str, words.schema.types)) == {"int64"}

@@ -26,7 +26,9 @@ def solve_pagerank(nodes, weights):
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
     jumps = np.full(len(nodes), 0.15 / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps), strict=True))
+    return dict(
+        zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, jumps), strict=True)
+    )
 
 
 def flood(edges):
@@ -42,7 +44,9 @@ def flood(edges):
 def test_pagerank_reaches_the_fixed_point_with_any_number_of_blocks(spark, rows_per_block):
     draw = random.Random(0)
     nodes = [f"n{number}" for number in range(50)]
-    weights = Counter((draw.choice(nodes[:35]), draw.choice(nodes[:45] + 20 * ["n0"])) for _ in range(400))
+    weights = Counter(
+        (draw.choice(nodes[:35]), draw.choice(nodes[:45] + 20 * ["n0"])) for _ in range(400)
+    )
     scores = pagerank(
         local_frame(spark, [(node,) for node in nodes], "node string"),
         local_frame(
@@ -52,7 +56,9 @@ def test_pagerank_reaches_the_fixed_point_with_any_number_of_blocks(spark, rows_
         ),
         rows_per_block=rows_per_block,
     )
-    assert mapping(scores, "node", "score") == pytest.approx(solve_pagerank(nodes, weights), abs=1e-9)
+    assert mapping(scores, "node", "score") == pytest.approx(
+        solve_pagerank(nodes, weights), abs=1e-9
+    )
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])

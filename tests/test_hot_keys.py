@@ -47,8 +47,12 @@ def test_running_values_equal_a_plain_window(spark, keys, include_current):
 
 
 def test_running_spreads_one_group_over_several_tasks(spark):
-    numbered = running(spark.range(1000).withColumn("key", F.lit(1)), ["key"], ["id"], sums={"n": "id"})
-    assert len({row["task"] for row in rows(numbered.withColumn("task", F.spark_partition_id()))}) > 1
+    numbered = running(
+        spark.range(1000).withColumn("key", F.lit(1)), ["key"], ["id"], sums={"n": "id"}
+    )
+    assert len(
+        {row["task"] for row in rows(numbered.withColumn("task", F.spark_partition_id()))}
+    ) > 1
 
 
 @pytest.mark.parametrize("strict", [True, False])
@@ -95,18 +99,26 @@ def test_lookup_in_an_aggregate_of_the_same_rows_splits_the_hot_key(spark, confi
         }
     )
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    facts = spark.range(0, 100_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    facts = spark.range(0, 100_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("x")
+    )
     least = facts.groupBy("key").agg(F.min("x").alias("least"))
-    above = lookup(facts, least, ["key"]).groupBy("key").agg(F.count_if(F.col("x") > F.col("least")))
+    above = lookup(facts, least, ["key"]).groupBy("key").agg(
+        F.count_if(F.col("x") > F.col("least"))
+    )
     assert "skew=true" in executed_plan(above)
 
 
 def test_many_to_many_equals_a_plain_join_and_spreads_one_key(spark):
     left = local_frame(spark, [(key, n) for key in KEYS for n in range(7)], "key string, l int")
-    right = local_frame(spark, [(key, n) for key in KEYS[:-1] for n in range(5)], "key string, r int")
+    right = local_frame(
+        spark, [(key, n) for key in KEYS[:-1] for n in range(5)], "key string, r int"
+    )
     tiled = many_to_many(left, right, ["key"], tile_rows=8)
     assert_same_rows(tiled, left.join(right, "key"))
-    assert len(set(values(tiled.where("key = 'hot'").select(F.spark_partition_id().alias("t")), "t"))) > 1
+    assert len(
+        set(values(tiled.where("key = 'hot'").select(F.spark_partition_id().alias("t")), "t"))
+    ) > 1
 
 
 def test_a_measured_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):

@@ -70,8 +70,9 @@ def test_every_post_is_landed_unchanged_or_rejected(spark, data_dir):
 
 
 def test_hourly_triage(spark, data_dir):
+    whole_hour = {"minute": 0, "second": 0, "microsecond": 0}
     expected = Counter(
-        (row["endpoint"], row["received_at"].replace(minute=0, second=0, microsecond=0), row["verdict"])
+        (row["endpoint"], row["received_at"].replace(**whole_hour), row["verdict"])
         for row in judged_posts(data_dir)
     )
     for row in rows(webhook.delivery_triage_hourly(spark, data_dir)):
@@ -97,7 +98,8 @@ def test_ingest_resumes_without_landing_anything_twice(spark, keys, tmp_path):
     for _ in range(2):
         webhook.ingest_deliveries(frame(spark, posts, schemas.DELIVERIES), keys, *paths)
 
-    assert values(raw_table(spark, paths[0]).read([date(2024, 6, 8)]), "data") == [b"later", b"\xff"]
+    landed = raw_table(spark, paths[0]).read([date(2024, 6, 8)])
+    assert values(landed, "data") == [b"later", b"\xff"]
     (rejected,) = rows(webhook.rejected_table(spark, paths[1]).read().drop("ingest_date"))
     assert rejected == posts[1] | {"verdict": "bad_signature"}
 
@@ -114,17 +116,24 @@ def test_lost_posts(spark, data_dir):
     known = set(sql(data_dir, statement("parse_events"))["sg_event_id"].to_pylist()) | {None}
     expected = []
     for row in accepted_posts(data_dir):
-        delays = [b["publish_time"] - row["received_at"] for b in batches if b["data"] == row["body"]]
+        delays = [
+            b["publish_time"] - row["received_at"] for b in batches if b["data"] == row["body"]
+        ]
         if not any(timedelta(0) <= delay <= timedelta(seconds=60) for delay in delays):
             alone = batch_frame(spark, [batch(NOW, row["body"])])
-            ids = values(sql(data_dir, statement("parse_events"), mail_batches=alone), "sg_event_id")
-            expected.append((row["delivery_id"], row["received_at"], len(ids), len(set(ids) - known)))
+            ids = values(
+                sql(data_dir, statement("parse_events"), mail_batches=alone), "sg_event_id"
+            )
+            expected.append(
+                (row["delivery_id"], row["received_at"], len(ids), len(set(ids) - known))
+            )
     found = webhook_audit.lost_batch_reconciliation(spark, data_dir)
     assert expected and values(found, *found.columns) == sorted(expected)
 
 
 def test_recovered_posts_are_no_longer_lost_once_landed(spark, keys, tmp_path):
-    posts, batches = frame(spark, [post(1, NOW, b"[1]")], schemas.DELIVERIES), batch_frame(spark, [])
+    posts = frame(spark, [post(1, NOW, b"[1]")], schemas.DELIVERIES)
+    batches = batch_frame(spark, [])
     assert webhook_audit.recover_lost_posts(posts, keys, batches, f"{tmp_path}/first").count() == 1
     recovered = inputs.read_batches(spark, f"{tmp_path}/first")
     assert webhook_audit.recover_lost_posts(posts, keys, recovered, f"{tmp_path}/second").isEmpty()
@@ -161,10 +170,10 @@ def test_compaction_publishes_only_checked_tables(spark, tmp_path):
 def test_chain_equals_its_stages_done_in_sql(spark, data_dir):
     accepted = sorted(accepted_posts(data_dir), key=lambda row: row["delivery_id"])
     landed = batch_frame(spark, [batch(row["received_at"], row["body"]) for row in accepted])
-    morning_build = statement("daily_build_lastday").replace("06-08", "<run>").replace("06-07", "<day>")
+    build = statement("daily_build_lastday").replace("06-08", "<run>").replace("06-07", "<day>")
     events = []
     for day in range(7, 11):
-        dated = morning_build.replace("<run>", f"06-{day + 1:02}").replace("<day>", f"06-{day:02}")
+        dated = build.replace("<run>", f"06-{day + 1:02}").replace("<day>", f"06-{day:02}")
         events += rows(sql(data_dir, dated, mail_batches=landed))
     summary = statement("campaign_summary").replace("2024-05-28", "2024-06-10")
     expected = sql(data_dir, summary, mail_events_daily=daily_frame(spark, events))

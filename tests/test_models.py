@@ -39,7 +39,9 @@ def area_under_curve(result, score, label):
 
 
 def cut_off_at(instant, data_dir, folder):
-    events = [row for row in read_table(data_dir, "mail_events_daily") if row["timestamp"] < instant]
+    events = [
+        row for row in read_table(data_dir, "mail_events_daily") if row["timestamp"] < instant
+    ]
     return write_folder(folder, mail_events_daily=events)
 
 
@@ -49,8 +51,10 @@ def test_open_propensity_ranks_opened_mail_higher(spark, data_dir):
                count(*) FILTER (event = 'open' AND timestamp
                    BETWEEN delivered_at AND delivered_at + INTERVAL 168 HOUR) > 0 AS opened
         FROM (SELECT *, min(timestamp) FILTER (event = 'delivered')
-                            OVER (PARTITION BY sg_message_id) AS delivered_at FROM mail_events_daily)
-        WHERE sg_message_id IS NOT NULL AND delivered_at >= {CUT_OFF} AND delivered_at < '2024-05-25'
+                            OVER (PARTITION BY sg_message_id) AS delivered_at
+              FROM mail_events_daily)
+        WHERE sg_message_id IS NOT NULL
+          AND delivered_at >= {CUT_OFF} AND delivered_at < '2024-05-25'
         GROUP BY ALL
     """
     scored = open_propensity.open_propensity_model(spark, data_dir).toArrow()
@@ -117,7 +121,8 @@ def test_segments_explain_most_of_the_variance(spark, data_dir):
 def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
     judgement = f"""
         WITH clicks AS (
-            SELECT DISTINCT email, split_part(url, '?', 1) AS url_path, timestamp < {CUT_OFF} AS past
+            SELECT DISTINCT email, split_part(url, '?', 1) AS url_path,
+                            timestamp < {CUT_OFF} AS past
             FROM mail_events_daily WHERE event = 'click' AND email IS NOT NULL AND url_path <> ''
         ), training AS (
             SELECT * FROM clicks WHERE past
@@ -137,7 +142,8 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
                (SELECT count(*) - count(DISTINCT (email, url_path)) FROM recommended),
                (SELECT count(DISTINCT email) FROM later),
                (SELECT count(DISTINCT email) FROM later WHERE place <= 10),
-               (SELECT count(DISTINCT email) FROM later SEMI JOIN recommended USING (email, url_path))
+               (SELECT count(DISTINCT email) FROM later
+                SEMI JOIN recommended USING (email, url_path))
     """
     recommended = recommendations.link_recommendations(spark, data_dir)
     strays, complete, repeats, testable, popular_hits, hits = sql_row(
@@ -178,12 +184,14 @@ def test_personal_hours_beat_one_hour_for_everybody(spark, data_dir):
     readings = f"""
         SELECT email, min(timestamp) < {CUT_OFF} AS past,
                hour(timezone('Asia/Tokyo', min(timestamp))) AS hour
-        FROM mail_events_daily WHERE event = 'open' AND email IS NOT NULL AND sg_message_id IS NOT NULL
+        FROM mail_events_daily
+        WHERE event = 'open' AND email IS NOT NULL AND sg_message_id IS NOT NULL
         GROUP BY email, sg_message_id
     """
     found = send_hour.send_hour_model(spark, data_dir).toArrow()
     table = sql(data_dir, readings).to_pandas()
-    assert mapping(found, "email", "readings") == table[table["past"]]["email"].value_counts().to_dict()
+    past_readings = table[table["past"]]["email"].value_counts()
+    assert mapping(found, "email", "readings") == past_readings.to_dict()
     later = table[~table["past"]].merge(found.to_pandas(), on="email")
 
     def hits(hours):
@@ -196,7 +204,7 @@ def test_personal_hours_beat_one_hour_for_everybody(spark, data_dir):
 def test_open_forecasts_are_close(spark, data_dir):
     openers = f"""
         SELECT marketing_campaign_id, launched_at,
-               count(DISTINCT opener) FILTER (timestamp < launched_at + INTERVAL 24 HOUR) AS early_uu,
+               count(DISTINCT opener) FILTER (timestamp < launched_at + INTERVAL 1 DAY) AS early_uu,
                count(DISTINCT opener) FILTER (timestamp < launched_at + INTERVAL 7 DAY) AS final_uu
         FROM (
             SELECT *, min(timestamp) FILTER (event = 'processed')
@@ -220,7 +228,9 @@ def test_machine_opens_are_found_without_knowing_any_client_by_name(spark, sampl
     machine_opens.fit_machine_opens(events, str(tmp_path))
 
     def machine_share(opens):
-        observed = machine_opens.observed_events(daily.where(opens | (F.col("event") == "delivered")))
+        observed = machine_opens.observed_events(
+            daily.where(opens | (F.col("event") == "delivered"))
+        )
         scored = machine_opens.with_machine_probability(observed, str(tmp_path))
         return scored.agg(F.avg("machine_probability")).first()[0]
 
@@ -239,7 +249,9 @@ def test_open_rates_are_corrected_only_where_machines_opened(spark, tmp_path):
         if number % 8 < 2:
             later = start + timedelta(seconds=draw.lognormvariate(9, 1.5))
             events.append(event("open", later, useragent=draw.choice([None, "Reader"]), **message))
-    found = machine_opens.machine_open_scoring(spark, write_folder(tmp_path, mail_events_daily=events))
+    found = machine_opens.machine_open_scoring(
+        spark, write_folder(tmp_path, mail_events_daily=events)
+    )
     assert mapping(found, "marketing_campaign_id", "open_rate") == {0: 0.25, 1: 1.0}
     assert values(found, "human_open_rate") == pytest.approx([0.25, 0.25], abs=0.02)
 
@@ -266,7 +278,8 @@ def test_frequency_advice_recovers_a_planted_fatigue(spark, tmp_path):
     assert advice[~keen]["extra_clicks"].mean() < 0.03
     assert advice["extra_opt_outs"].mean() == pytest.approx(0.001 * (3.5**2 - 2.5**2), rel=0.6)
     assert (advice[left]["weekly_cap"] == 0).all()
-    assert advice[keen & ~left]["weekly_cap"].median() > advice[~keen & ~left]["weekly_cap"].median()
+    caps = advice["weekly_cap"]
+    assert caps[keen & ~left].median() > caps[~keen & ~left].median()
 
 
 def test_frequency_advice_covers_every_recipient(spark, awkward_dir):
@@ -285,5 +298,7 @@ def test_one_sided_history_still_gives_probabilities(spark, tmp_path):
     ]
     messages = open_propensity.messages_with_history(daily_frame(spark, events))
     open_propensity.fit_open_propensity(messages, DEFAULT_CUT_OFF, str(tmp_path / "model"))
-    scores = values(open_propensity.score_open_propensity(messages, str(tmp_path / "model")), "score")
+    scores = values(
+        open_propensity.score_open_propensity(messages, str(tmp_path / "model")), "score"
+    )
     assert len(scores) == 3 and all(0 < score < 0.5 for score in scores)

@@ -65,8 +65,12 @@ def integer_field(item, key):
 def damaged_batches():
     """The tricky payloads, and thousands of copies with a few bytes put in or taken out."""
     draw = random.Random(0)
-    scraps = [b"", b"", b'"', b"\\", b"[", b"]", b"{", b"}", b",", b":", b"\n", b"'", b"NaN", b"],["]
-    payloads = [*TRICKY, b"[1],[2]", b"[1]]}", b"[['a']]", b"[NaN]", b"[1,]", b"\xef\xbb\xbf[1]", b"1"]
+    scraps = [
+        b"", b"", b'"', b"\\", b"[", b"]", b"{", b"}", b",", b":", b"\n", b"'", b"NaN", b"],["
+    ]
+    payloads = [
+        *TRICKY, b"[1],[2]", b"[1]]}", b"[['a']]", b"[NaN]", b"[1,]", b"\xef\xbb\xbf[1]", b"1"
+    ]
     for _ in range(6000):
         data = draw.choice(TRICKY)
         for _ in range(draw.randint(1, 2)):
@@ -132,7 +136,9 @@ def test_element_texts_keep_their_values(spark, damaged_batches):
 
 
 def test_exploding_a_raw_table_loses_nothing(spark, sample_dir):
-    check_elements_survive(explode_batches(spark, sample_dir), read_table(sample_dir, "mail_batches"))
+    check_elements_survive(
+        explode_batches(spark, sample_dir), read_table(sample_dir, "mail_batches")
+    )
 
 
 def test_repeated_keys_do_not_make_a_payload_unreadable(spark):
@@ -159,10 +165,11 @@ def test_first_copy_is_decided_by_time_then_message_then_position_then_ingest_da
     def copy(event_id, label):
         return element(event_id, "open", NOW, url=label)
 
+    without_id = [copy(None, "first"), copy(None, "late")]
     batches = [
         batch("2024-06-08 12:01", [copy("time", "late"), copy(None, "late")], message_id="0"),
         batch(NOW, [copy("message", "late"), copy("time", "first")], message_id="9"),
-        batch(NOW, [copy(None, "first"), copy(None, "late"), copy("message", "first")], message_id="10"),
+        batch(NOW, [*without_id, copy("message", "first")], message_id="10"),
         batch(NOW, [copy("day", "late")], message_id="x"),
         batch(NOW, [copy("day", "first")], message_id="x", pt=None),
     ]

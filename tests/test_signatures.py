@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from postledger.functions import p256
+from postledger.functions import openssl, p256
 from postledger.operators.signatures import with_verdict
 from postledger.sources import schemas
 from tests.support import signing
@@ -15,15 +15,25 @@ from tests.support.results import mapping
 NOW = "2024-06-08 12:00"
 MESSAGE = b"1717848000[]"
 SECRET = signing.SECRETS["north"]
+KEY = signing.public_key(SECRET)
 R, S = signing.sign(SECRET, MESSAGE)
 DER = base64.b64decode(signing.encode_signature(R, S))
 
 
-def verifies(signature: str, message: bytes = MESSAGE, key: str = signing.public_key(SECRET)) -> bool:
-    return p256.Verifier().verify(key, [signature], [hashlib.sha256(message).digest()])[0]
+@pytest.fixture(params=[p256.Verifier, openssl.find_verifier])
+def verifier(request):
+    return request.param() or pytest.skip("this machine has no OpenSSL library")
 
 
-def test_the_vector_of_rfc_6979_verifies():
+@pytest.fixture
+def verifies(verifier):
+    def check(signature, message=MESSAGE, key=KEY):
+        return verifier.verify(key, [signature], [hashlib.sha256(message).digest()])[0]
+
+    return check
+
+
+def test_the_vector_of_rfc_6979_verifies(verifies):
     x = 0x60FED4BA255A9D31C961EB74C6356D68C049B8923B61FA6CE669622E60F29FB6
     y = 0x7903FE1008B8BC99A41AE9E95628BC64F2F1B20C2D7E9F5177A3C294D4462299
     r = 0xEFD48B2AACB6A8FD1140DD9CD45E81D69D2C877B56AAF991C34D0EA84EAF3716
@@ -33,7 +43,7 @@ def test_the_vector_of_rfc_6979_verifies():
     assert not verifies(signing.encode_signature(r, s), b"sample.", key)
 
 
-def test_both_forms_of_s_are_valid():
+def test_both_forms_of_s_are_valid(verifies):
     assert verifies(signing.encode_signature(R, S))
     assert verifies(signing.encode_signature(R, p256.ORDER - S))
 
@@ -49,24 +59,25 @@ def test_both_forms_of_s_are_valid():
         signing.encode_signature(R, S) + "\n",
         base64.b64encode(DER + b"\0").decode(),
         base64.b64encode(DER[:-1]).decode(),
+        base64.b64encode(b"\x30\x81" + DER[1:]).decode(),
         base64.b64encode(b"\x31" + DER[1:]).decode(),
     ],
 )
-def test_damaged_signatures_are_invalid(signature):
+def test_damaged_signatures_are_invalid(verifies, signature):
     assert not verifies(signature)
 
 
-def test_a_key_off_the_curve_verifies_nothing():
+def test_a_key_off_the_curve_verifies_nothing(verifies):
     off_curve = base64.b64encode(p256.KEY_HEADER + bytes(63) + b"\1").decode()
     assert p256.decode_key(off_curve) is None
     assert not verifies(signing.encode_signature(R, S), key=off_curve)
 
 
-def test_a_signature_that_leads_to_infinity_does_not_disturb_its_neighbours():
+def test_a_signature_that_leads_to_infinity_does_not_disturb_its_neighbours(verifier):
     digest = hashlib.sha256(MESSAGE).digest()
     cancelling_r = -int.from_bytes(digest) * pow(SECRET, -1, p256.ORDER) % p256.ORDER
     signatures = [signing.encode_signature(r, S) for r in (R, cancelling_r, R)]
-    answers = p256.Verifier().verify(signing.public_key(SECRET), signatures, 3 * [digest])
+    answers = verifier.verify(KEY, signatures, 3 * [digest])
     assert answers == [True, False, True]
 
 

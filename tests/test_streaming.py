@@ -27,7 +27,9 @@ STREAMS = {
     "stream_campaign_counters": (counters.count_campaign_events, counters.read_campaign_counters),
     "stream_bounce_alerts": (counters.watch_bounces, counters.read_bounce_windows),
     "stream_click_delivery_match": (click_matching.match_clicks, click_matching.read_click_matches),
-    "stream_stuck_messages": (stuck_messages.watch_stuck_messages, stuck_messages.read_stuck_messages),
+    "stream_stuck_messages": (
+        stuck_messages.watch_stuck_messages, stuck_messages.read_stuck_messages
+    ),
     "stream_engagement_sessions": (sessions.track_sessions, sessions.read_sessions),
 }
 
@@ -83,7 +85,9 @@ def test_a_landed_table_is_a_source_for_other_streams(spark, awkward_dir, tmp_pa
     landing.land_batches(inputs.batch_stream(spark, awkward_dir), raw, StreamRun(f"{raw}-progress"))
     landed = inputs.read_batch_stream(spark, raw)
     daily_refresh.refresh_daily(landed, daily, StreamRun(f"{daily}-progress"))
-    assert_same_rows(inputs.read_daily(spark, daily), sql(awkward_dir, statement("stream_daily_refresh")))
+    assert_same_rows(
+        inputs.read_daily(spark, daily), sql(awkward_dir, statement("stream_daily_refresh"))
+    )
 
 
 def check_one_timely_copy_per_id(found, data_dir):
@@ -106,7 +110,9 @@ def test_the_feed_remembers_ids_across_restarts(spark, awkward_dir, tmp_path):
 def test_the_feed_can_forget_old_ids(spark, tmp_path):
     feed = Feed(spark, tmp_path, landing.feed_events, landing.read_feed)
     for day, event_id in [("01", "a"), ("02", "a"), ("20", "b"), ("21", "a")]:
-        found = feed.send(single("open", f"2024-06-{day}", event_id=event_id), remember=timedelta(3))
+        found = feed.send(
+            single("open", f"2024-06-{day}", event_id=event_id), remember=timedelta(3)
+        )
     assert values(found, "sg_event_id") == ["a", "a", "b"]
 
 

@@ -62,6 +62,12 @@ def test_a_staged_replacement_shows_whole_and_the_next_write_finishes_it(spark,
     assert values(spark.read.parquet(table.path), "name") == ["c", "new", "next", "other"]
 
 
+def test_a_table_kept_by_a_file_sink_takes_no_other_writes(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="kept by a stream"):
+        SlicedTable(spark, str(tmp_path), SCHEMA, "day").append(local_frame(spark, [], SCHEMA))
+
+
 def test_keyed_table_inserts_replaces_and_deletes(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     keyed.load(local_frame(spark, [(key, 0) for key in range(40)], "key int, value int"), buckets=9)
