@@ -1,6 +1,6 @@
 """Cutting elements out of JSON arrays without rewriting the others.
 
-Spark's JSON functions write a value out anew, which rounds long fractions and repairs invalid
+Spark's JSON functions write a value out anew, which shortens long fractions and repairs invalid
 bytes. Erasure must leave other people's events as they were, so it cuts the original text.
 """
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postledger.functions.events import ENGAGEMENTS, is_event
 from postledger.functions.links import url_path, url_query
-from postledger.operators.joins import measure
+from postledger.operators.joins import lookup, measure
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS, ReportSettings
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, CAMPAIGN_NAME
@@ -84,8 +84,10 @@ class CampaignReports:
         self._settings = settings
         events = settings.window(daily)
         self._campaigns = measure(type_grid(events, SUMMARY_TYPES).dropna(subset="processed"))
-        self._engagements = events.where(is_event(*ENGAGEMENTS)).withColumns(
-            {"url_path": url_path(), "url_query": url_query()}
+        self._engagements = (
+            events.where(is_event(*ENGAGEMENTS))
+            .where(F.col(CAMPAIGN_ID).isNotNull())
+            .withColumns({"url_path": url_path(), "url_query": url_query()})
         )
 
     def engagement_events(self) -> DataFrame:
@@ -161,7 +163,7 @@ class CampaignReports:
     def _attributed(self, dated: DataFrame, issues: DataFrame) -> DataFrame:
         """Rows with each issue of their id that they count for, even if they precede it."""
         return (
-            dated.join(issues, CAMPAIGN_ID)
+            lookup(dated, issues, [CAMPAIGN_ID])
             .withColumn("days", F.datediff("date", "issue_date").cast("bigint"))
             .where(F.col("days") <= self._settings.period_days)
         )

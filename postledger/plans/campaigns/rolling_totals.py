@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.times import DAY, days_through
-from postledger.operators.joins import measure
+from postledger.operators.joins import lookup, measure
 from postledger.operators.upserts import KeyedTable
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS
 from postledger.sources import inputs
@@ -103,7 +103,7 @@ class RollingTotals:
         tallies = self._tallies.read([*current, entering])
         day = F.col("event_date")
         touched = measure(tallies.where(day.isin(entering, leaving)).select(*_GROUP).distinct())
-        fresh = _totals(tallies.where(day > leaving).join(touched.for_join, _GROUP, "left_semi"))
+        fresh = _totals(lookup(tallies.where(day > leaving), touched.for_join, _GROUP, "left_semi"))
         changes = touched.rows.join(fresh, _GROUP, "left")
         self._totals.upsert(changes.withColumn("gone", F.col("events").isNull()), deleted="gone")
         self._progress.record(entering)

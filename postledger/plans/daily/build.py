@@ -109,10 +109,10 @@ def build_slice(batches: DataFrame, table: SlicedTable, build: Build) -> BuildRe
     The report is counted on the way, without a second pass. Tasks that are computed again after an
     executor was lost can make it too high.
     """
-    scanned = build.scan(batches)
-    if scanned.isEmpty():
-        table.replace(table.read([]), [build.day])
-        return BuildReport(build.day)
+    # Spark discards the counts of a stage that turns out no rows. So there is always one batch
+    # without events, and such batches pass the shuffle as a group of their own.
+    eventless = local_frame(batches.sparkSession, [(b"[]",)], "data binary")
+    scanned = build.scan(batches).unionByName(eventless, allowMissingColumns=True)
 
     record = F.col("record")
     unconverted = sum(
@@ -126,8 +126,6 @@ def build_slice(batches: DataFrame, table: SlicedTable, build: Build) -> BuildRe
         F.count_if(~F.col("readable")).alias("unreadable_payloads"),
         unconverted.alias("unreadable_integers"),
     )
-    # Batches without events pass the shuffle as one group of their own, because Spark discards the
-    # counts of a stage that turns out no rows. Having no timestamp, they end at the day filter.
     copies = with_typed_fields(records, EVENT_FIELDS)
     events = first_copies(copies, [EVENT_ID, F.col("position").isNull()])
     table.replace(_on_day(events, build.day), [build.day])

@@ -6,47 +6,59 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.functions.events import ENGAGEMENTS, is_event
+from postledger.functions.events import ENGAGEMENTS, OPT_OUTS, is_event
 from postledger.functions.times import DAY, time_between
-from postledger.plans.models.fitting import DEFAULT_CUT_OFF, Logistic, fit_logistic
+from postledger.plans.models.fitting import DEFAULT_CUT_OFF, Logistic, fit_logistic, log_odds
 from postledger.sources import inputs
+from postledger.sources.schemas import MESSAGE_ID
 from postledger.sources.workspace import new_folder
 
 RECENT_DAYS = 90
 HORIZON_DAYS = 60
-HABIT_DAYS = 180
 TRAINING_SNAPSHOTS = 4
 SNAPSHOT_SPACING = 30 * DAY
 
 
 def snapshots(daily: DataFrame, instants: Sequence[datetime]) -> DataFrame:
     """Per instant and then recently engaged recipient: their habits, and if they then churned."""
-    age, engaged, delivered = F.col("age"), is_event(*ENGAGEMENTS), is_event("delivered")
-    past = age > 0
-    recent = past & (age <= RECENT_DAYS)
-    return (
-        daily.where((engaged | delivered) & F.col("email").isNotNull())
-        .where(F.col("timestamp") >= min(instants) - HABIT_DAYS * DAY)
+    age = F.col("age")
+
+    def days_since(*types: str) -> Column:
+        return F.min(F.when(is_event(*types) & (age > 0), age))
+
+    messages = (
+        daily.where(is_event("delivered", *ENGAGEMENTS, *OPT_OUTS) & F.col("email").isNotNull())
         .withColumn("instant", F.explode(F.lit(list(instants))))
         .withColumn("age", time_between("timestamp", "instant", DAY))
-        .where((age > -HORIZON_DAYS) & (age <= HABIT_DAYS))
-        .groupBy("email", "instant")
+        .where(age > -HORIZON_DAYS)
+        .groupBy("email", "instant", MESSAGE_ID)
+        .agg(
+            days_since("delivered").alias("delivered"),
+            days_since(*ENGAGEMENTS).alias("engaged"),
+            days_since(*OPT_OUTS).alias("opted_out"),
+            F.bool_or(is_event(*ENGAGEMENTS) & (age <= 0)).alias("stayed"),
+        )
+    )
+    return (
+        messages.groupBy("email", "instant")
         .agg(
-            F.count_if(past & engaged).alias("engagements"),
-            F.count_if(past & delivered).alias("deliveries"),
-            F.count_if(recent & engaged).alias("recent_engagements"),
-            F.count_if(recent & delivered).alias("recent_deliveries"),
-            F.min(F.when(past & engaged, age)).alias("idle_days"),
-            F.max(F.when(past & engaged, age)).alias("known_days"),
-            (F.count_if(~past & engaged) == 0).alias("churned"),
+            *(F.count(name).alias(name) for name in ("delivered", "engaged", "opted_out")),
+            F.count_if(F.col("delivered") <= RECENT_DAYS).alias("recently_delivered"),
+            F.count_if(F.col("engaged") <= RECENT_DAYS).alias("recently_engaged"),
+            F.min("engaged").alias("idle_days"),
+            (~F.bool_or("stayed")).alias("churned"),
         )
-        .where(F.col("recent_engagements") > 0)
+        .where(F.col("recently_engaged") > 0)
     )
 
 
 def _features() -> list[Column]:
-    counts = ("engagements", "deliveries", "recent_engagements", "recent_deliveries", "idle_days")
-    return [*map(F.log1p, counts), F.log1p(F.col("known_days") - F.col("idle_days"))]
+    return [
+        log_odds(F.col("engaged"), F.col("delivered")),
+        log_odds(F.col("recently_engaged"), F.col("recently_delivered")),
+        *map(F.log1p, ("delivered", "recently_delivered", "idle_days")),
+        (F.col("opted_out") > 0).cast("double"),
+    ]
 
 
 def fit_churn(daily: DataFrame, cut_off: datetime, model_path: str) -> None:

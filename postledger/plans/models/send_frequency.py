@@ -63,19 +63,20 @@ def frequency_advice(
     """Per recipient: the weekly effect of one mail more than usual, and the best weekly cap.
 
     The cap maximises expected clicks less ``opt_out_cost`` clicks per opt-out. It is 0 for people
-    who have opted out and at least 1 for all others.
+    who have opted out. For all others it is at least 1, and at most one more than they usually get,
+    because history says little about frequencies far beyond that.
     """
     clicks, opt_outs = (Logistic(f"{model_path}/{name}") for name in _MODELLED)
 
     def per_week(model: Logistic, mails: Column) -> Column:
         return mails * model.probability(_features(mails))
 
+    usual = F.col("weekly_mails")
     values = F.transform(
-        F.sequence(F.lit(1), F.lit(highest_cap)),
+        F.sequence(F.lit(1), F.least(F.round(usual) + 1, F.lit(highest_cap)).cast("int")),
         lambda mails: per_week(clicks, mails) - opt_out_cost * per_week(opt_outs, mails),
     )
     best_cap = F.array_position("values", F.array_max("values")).cast("int")
-    usual = F.col("weekly_mails")
     recipients = weeks.groupBy("email").agg(
         F.avg("mails").alias("weekly_mails"),
         *(F.sum(name).alias(f"past_{name}") for name in _COUNTS),

@@ -56,8 +56,11 @@ class SlicedTable:
 
     def read(self, slices: Collection | None = None) -> DataFrame:
         """The whole table, or only the given slices without listing the files of any other."""
-        rows = self._read_folders(slices)
-        for stage in self._unfinished_stages():
+        stages, rows = self._unfinished_stages(), self._read_folders(slices)
+        if stages != self._unfinished_stages():
+            # A replacement began or ended while the folders were being listed.
+            return self.read(slices)
+        for stage in stages:
             replaced = self._files.read_json(f"{stage}/{_READY}")
             staged = self._read_stage(stage)
             if slices is not None:
