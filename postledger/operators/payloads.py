@@ -52,6 +52,11 @@ def typed_field(record: Column, name: str) -> Column:
     return value.alias(name)
 
 
+def is_unconvertible(record: Column, name: str) -> Column:
+    """Whether a field holds a string, number or boolean that ``typed_field`` cannot read."""
+    return json_text.scalar_text(record[name]).isNotNull() & typed_field(record, name).isNull()
+
+
 def payload_records(
     batches: DataFrame, fields: Sequence[str], *, keep_types: bool = False
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from postledger.operators.joins import lookup, measure
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS, ReportSettings
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, CAMPAIGN_NAME
-from postledger.sources.workspace import new_folder, stored
+from postledger.sources.workspace import materialize, new_folder, stored
 
 # The event types that the summary has a column for, and those that only the grid adds.
 SUMMARY_TYPES = ("processed", "delivered", "deferred", "dropped", "bounce")
@@ -30,6 +30,9 @@ ENGAGEMENT_COLUMNS = ("open_count", "click_count", "open_uu", "click_uu")
 # The last day of the attribution period. Consumers of the summary expect this spelling.
 PERIOD_END = "pediod_date"
 
+# The event type under which clicks are counted per link.
+LINK_CLICKS = "click_detail"
+
 _CAMPAIGN = [CAMPAIGN_ID, CAMPAIGN_NAME]
 _SERIES = [CAMPAIGN_ID, "event", "url_path"]
 
@@ -56,7 +59,8 @@ def activity_by_date(engagements: DataFrame, *, daily_uu: bool = False) -> DataF
 
     ``newcomers`` counts the recipients whose first event of the series is on that date. Summed up
     to any date they give the exact number of recipients so far. Campaigns are therefore joined to
-    this small table and never to single events, however many names an id has.
+    this small table and never to single events, however many names an id has. ``uu``, the
+    recipients of the date itself, doubles the work and is counted only with ``daily_uu``.
     """
     by_date = [*_SERIES, "date", "email"] if daily_uu else [*_SERIES, "date"]
     by_recipient = [*_SERIES, "email"]
@@ -89,6 +93,11 @@ class CampaignReports:
             .where(F.col(CAMPAIGN_ID).isNotNull())
             .withColumns({"url_path": url_path(), "url_query": url_query()})
         )
+        self._prepared: DataFrame | None = None
+
+    def prepare_all(self) -> None:
+        """Go through the opens and clicks once now, instead of once for each report."""
+        self._prepared = materialize(self._activity(by_type=True, by_link=True, daily_uu=True))
 
     def engagement_events(self) -> DataFrame:
         """Each open and click, once for every campaign that it counts for."""
@@ -101,7 +110,7 @@ class CampaignReports:
 
     def engagement_totals(self) -> DataFrame:
         """Per campaign id and for opens and clicks: their number and their unique recipients."""
-        return self._totals(self._by_type()).drop("url_path", "url_query")
+        return self._totals(self._activity(by_type=True)).drop("url_path", "url_query")
 
     def summary(self) -> DataFrame:
         """One row per campaign. Absent delivery counts are 0; absent engagement stays null."""
@@ -125,15 +134,15 @@ class CampaignReports:
 
     def daily_totals(self) -> DataFrame:
         """Opens and clicks per campaign id and day, with running totals."""
-        return self._running_totals(self._by_type())
+        return self._running_totals(self._activity(by_type=True, daily_uu=True))
 
     def daily_click_totals(self) -> DataFrame:
         """Clicks per campaign id, link and day, with running totals."""
-        return self._running_totals(self._by_link())
+        return self._running_totals(self._activity(by_link=True, daily_uu=True))
 
     def detail(self) -> DataFrame:
         """Both kinds of daily totals, under every campaign of their id."""
-        totals = self._running_totals(self._by_type().union(self._by_link()))
+        totals = self._running_totals(self._activity(by_type=True, by_link=True, daily_uu=True))
         return (
             self._with_campaigns(totals)
             .select("issue_date", *_CAMPAIGN, *totals.drop(CAMPAIGN_ID).columns)
@@ -143,7 +152,7 @@ class CampaignReports:
     def click_ranking(self) -> DataFrame:
         """All of each campaign's links, the most clicked first."""
         return (
-            self._with_period(self._with_campaigns(self._totals(self._by_link())))
+            self._with_period(self._with_campaigns(self._totals(self._activity(by_link=True))))
             .select(
                 *("issue_date", "target_last_date", "days"),
                 *_CAMPAIGN,
@@ -152,13 +161,16 @@ class CampaignReports:
             .orderBy("issue_date", CAMPAIGN_NAME, F.desc("count"), F.desc("uu"))
         )
 
-    def _by_type(self) -> DataFrame:
-        """Engagement as one series of opens and one of clicks per campaign id."""
-        return self._engagements.withColumns({"url_path": F.lit(""), "url_query": F.lit("")})
-
-    def _by_link(self) -> DataFrame:
-        """Clicks as one series per campaign id and link."""
-        return self._engagements.where(is_event("click")).withColumn("event", F.lit("click_detail"))
+    def _activity(
+        self, *, by_type: bool = False, by_link: bool = False, daily_uu: bool = False
+    ) -> DataFrame:
+        """Activity with a series for opens and one for clicks, a series for each link, or both."""
+        if self._prepared is not None:
+            return self._prepared.where(F.when(is_event(LINK_CLICKS), by_link).otherwise(by_type))
+        types = self._engagements.withColumns({"url_path": F.lit(""), "url_query": F.lit("")})
+        links = self._engagements.where(is_event("click")).withColumn("event", F.lit(LINK_CLICKS))
+        wanted = types.where(F.lit(by_type)).union(links.where(F.lit(by_link)))
+        return activity_by_date(wanted, daily_uu=daily_uu)
 
     def _attributed(self, dated: DataFrame, issues: DataFrame) -> DataFrame:
         """Rows with each issue of their id that they count for, even if they precede it."""
@@ -186,9 +198,9 @@ class CampaignReports:
             }
         )
 
-    def _totals(self, engagements: DataFrame) -> DataFrame:
+    def _totals(self, activity: DataFrame) -> DataFrame:
         return (
-            self._attributed_activity(activity_by_date(engagements))
+            self._attributed_activity(activity)
             .groupBy(*_SERIES)
             .agg(
                 F.max("greatest_query").alias("url_query"),
@@ -197,10 +209,10 @@ class CampaignReports:
             )
         )
 
-    def _running_totals(self, engagements: DataFrame) -> DataFrame:
+    def _running_totals(self, activity: DataFrame) -> DataFrame:
         # A range frame, as one date has several rows where an id was issued on several days.
         so_far = Window.partitionBy(*_SERIES).orderBy("date")
-        return self._attributed_activity(activity_by_date(engagements, daily_uu=True)).select(
+        return self._attributed_activity(activity).select(
             *_SERIES,
             F.col("least_query").alias("url_query"),
             *("date", "days", "count", "uu"),
@@ -227,6 +239,7 @@ def write_reports(daily: DataFrame, settings: ReportSettings, folder: str) -> No
     A DataFrame lists its files once, so all three describe the same state of the daily table.
     """
     reports = CampaignReports(daily, settings)
+    reports.prepare_all()
     reports.summary().write.mode("overwrite").parquet(f"{folder}/summary")
     reports.detail().write.mode("overwrite").parquet(f"{folder}/detail")
     reports.click_ranking().write.mode("overwrite").parquet(f"{folder}/click_ranking")

@@ -15,6 +15,7 @@ from postledger.operators.joins import lookup, measure
 from postledger.operators.payloads import payload_records, with_typed_fields
 from postledger.plans.daily.build import copy_of_daily
 from postledger.sources import inputs
+from postledger.sources.files import Files
 from postledger.sources.schemas import EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, raw_table, slices_of
 from postledger.sources.workspace import materialize, new_folder
@@ -41,11 +42,12 @@ def receipts_table(spark: SparkSession, path: str) -> SlicedTable:
 
 def erase_from_daily(table: SlicedTable, requests: DataFrame, receipts_path: str) -> DataFrame:
     """Rewrite the slices that hold rows of ``due_requests``, and count what each slice lost."""
+    if not Files(table.spark).exists(table.path):
+        raise FileNotFoundError(f"there is no table at {table.path} to erase from")
     addresses = _addresses(requests)
+    events = table.read().withColumn("address", address())
     matches = materialize(
-        lookup(table.read().withColumn("address", address()), addresses, ["address"], "left_semi")
-        .groupBy("event_date", "address")
-        .count()
+        lookup(events, addresses, ["address"], "left_semi").groupBy("event_date", "address").count()
     )
 
     # Receipts come first and are written once, as a rerun could no longer count the rows.
@@ -59,7 +61,7 @@ def erase_from_daily(table: SlicedTable, requests: DataFrame, receipts_path: str
     )
 
     days = slices_of(matches, "event_date")
-    affected = table.read(days).withColumn("address", address())
+    affected = events.where(F.col("event_date").isin(days))
     table.replace(lookup(affected, addresses, ["address"], "left_anti"), days)
     return matches.groupBy("event_date").agg(
         F.sum("count").alias("rows_erased"), F.count("*").alias("addresses_erased")

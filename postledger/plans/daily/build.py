@@ -12,20 +12,18 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.functions import json_text
 from postledger.functions.times import DAY, days_through, midnight, utc_date, utc_day
 from postledger.operators.joins import lookup
 from postledger.operators.payloads import (
-    INTEGER_FIELDS,
     event_copies,
     first_copies,
     ingested_between,
+    is_unconvertible,
     payload_records,
-    typed_field,
     with_typed_fields,
 )
 from postledger.sources import inputs
-from postledger.sources.schemas import DAILY_EVENTS, EVENT_FIELDS, EVENT_ID
+from postledger.sources.schemas import ACCOUNT_ID, CAMPAIGN_ID, DAILY_EVENTS, EVENT_FIELDS, EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, daily_table
 from postledger.sources.workspace import local_frame, new_folder
 
@@ -114,12 +112,8 @@ def build_slice(batches: DataFrame, table: SlicedTable, build: Build) -> BuildRe
     eventless = local_frame(batches.sparkSession, [(b"[]",)], "data binary")
     scanned = build.scan(batches).unionByName(eventless, allowMissingColumns=True)
 
-    record = F.col("record")
-    unconverted = sum(
-        F.count(json_text.scalar_text(record[name])) - F.count(typed_field(record, name))
-        for name in INTEGER_FIELDS
-        if name in EVENT_FIELDS
-    )
+    integers = ("timestamp", CAMPAIGN_ID, ACCOUNT_ID)
+    unconverted = sum(F.count_if(is_unconvertible(F.col("record"), name)) for name in integers)
     counts = Observation()
     records = payload_records(scanned, EVENT_FIELDS).observe(
         counts,

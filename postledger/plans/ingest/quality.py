@@ -1,6 +1,6 @@
 """Checks on payload content: unreadable batches, faulty events and drifting keys."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions import json_text
@@ -10,6 +10,7 @@ from postledger.functions.times import HOUR, plus, utc_date
 from postledger.operators.payloads import (
     UNREADABLE_CLASSES,
     classify_payloads,
+    is_unconvertible,
     payload_elements,
     typed_field,
     with_element_record,
@@ -44,22 +45,19 @@ def validate_payloads(batches: DataFrame, quarantine_path: str) -> DataFrame:
     )
 
 
-def _is_unconvertible(name: str) -> Column:
-    return json_text.scalar_text(F.col("record")[name]).isNotNull() & F.col(name).isNull()
-
-
 def faulty_elements(batches: DataFrame) -> DataFrame:
     """Payload elements that a strict build would fail on or lose, with the ``rules`` they break."""
     fields = [EVENT_ID, "timestamp", "event", "email", CAMPAIGN_ID, ACCOUNT_ID]
     elements = payload_elements(batches.select("message_id", "publish_time", "data"))
+    record = F.col("record")
     typed = with_element_record(elements, fields).select(
-        "*", *(typed_field(F.col("record"), name) for name in fields)
+        "*", *(typed_field(record, name) for name in fields)
     )
     broken = {
         "missing_id": F.col(EVENT_ID).isNull(),
         "bad_timestamp": F.col("timestamp").isNull(),
         "future_timestamp": F.col("timestamp") > plus("publish_time", CLOCK_TOLERANCE),
-        "bad_integer": _is_unconvertible(CAMPAIGN_ID) | _is_unconvertible(ACCOUNT_ID),
+        "bad_integer": is_unconvertible(record, CAMPAIGN_ID) | is_unconvertible(record, ACCOUNT_ID),
         "unknown_event": F.col("event").isNull() | ~is_event(*EVENT_TYPES),
         "bad_email": F.col("email").isNull() | ~F.col("email").contains("@"),
     }

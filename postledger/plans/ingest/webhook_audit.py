@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.times import floor_to, plus, whole_seconds_between
-from postledger.operators.joins import lookup
+from postledger.operators.joins import lookup, measure
 from postledger.operators.ordered import running
 from postledger.operators.payloads import event_copies, payload_records, with_typed_fields
 from postledger.operators.signatures import ACCEPTED, is_complete_post, with_verdict
@@ -37,10 +37,14 @@ def unpublished_posts(
     ).withColumn("step", F.explode(F.array(own_step, plus(own_step, within))))
 
     span = (F.col("received_at"), plus("received_at", within))
-    matched = lookup(probes, published, ["digest", "step"]).where(
-        F.col("first").between(*span) | F.col("last").between(*span)
+    in_span = F.col("first").between(*span) | F.col("last").between(*span)
+    unmatched = measure(
+        lookup(probes, published, ["digest", "step"], "left")
+        .groupBy("delivery_id")
+        .agg(F.count_if(in_span).alias("matches"))
+        .where(F.col("matches") == 0)
     )
-    return deliveries.join(matched, "delivery_id", "left_anti")
+    return deliveries.join(unmatched.for_join, "delivery_id", "left_semi")
 
 
 def recover_lost_posts(
@@ -57,7 +61,9 @@ def recover_lost_posts(
 
     bodies = lost.select("delivery_id", "received_at", F.col("body").alias("data"))
     elements = with_typed_fields(payload_records(bodies, [EVENT_ID]), [EVENT_ID])
-    known = event_copies(batches.select("data"), [EVENT_ID]).groupBy(EVENT_ID).count()
+    sought = measure(elements.select(EVENT_ID).dropna().distinct()).for_join
+    landed = event_copies(batches.select("data"), [EVENT_ID])
+    known = lookup(landed, sought, [EVENT_ID], "left_semi").groupBy(EVENT_ID).count()
     unknown_id = F.when(F.col("count").isNull(), F.col(EVENT_ID))
     return (
         lookup(elements, known, [EVENT_ID], "left")

@@ -49,8 +49,9 @@ class Logistic:
 
     def __init__(self, model_path: str) -> None:
         model = LogisticRegressionModel.load(model_path)
-        self._intercept = model.intercept
-        self._weights = model.coefficients.toArray().tolist()
+        # The last digits depend on the order in which tasks finish; without them scores repeat.
+        self._intercept = round(model.intercept, 6)
+        self._weights = model.coefficients.toArray().round(6).tolist()
 
     def probability(self, features: Sequence[Column]) -> Column:
         """The predicted probability, for the features in the order in which they were fitted."""

@@ -13,7 +13,7 @@ A table takes one writer at a time.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,7 +69,10 @@ class SlicedTable:
         return rows
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. They must not be read from the table."""
+        """Make ``rows`` the table's whole content. They must not be read from the table.
+
+        A folder that holds anything but slices is refused, so a mistyped path destroys nothing.
+        """
         self._begin_write()
         writer = self._writer(self._cluster(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
@@ -90,7 +93,7 @@ class SlicedTable:
         # Rows for a single slice already go to a single folder, so they need no shuffle.
         rows = self._cluster(rows) if len(slices) > 1 else rows.select(*self.schema.names)
         if not self._stored_among(slices):
-            self._overwrite_slices(rows, slices)
+            self._overwrite_slices(rows)
             return
         with self._files.staging_folder(self._pending) as stage:
             rows.sortWithinPartitions(self.column).write.parquet(f"{stage}/rows")
@@ -113,7 +116,13 @@ class SlicedTable:
         return self._slice_name().isin(sorted(_names(slices)))
 
     def _stored(self) -> set[str]:
-        return {name.partition("=")[2] for name in self._files.names(self.path, f"{self.column}=*")}
+        return {name.partition("=")[2] for name in self._checked_folder_names()}
+
+    def _checked_folder_names(self) -> list[str]:
+        names = self._files.names(self.path, "[^_.]*")
+        if self._files.is_file(self.path) or any(n.partition("=")[0] != self.column for n in names):
+            raise ValueError(f"{self.path} is not a table partitioned by {self.column}")
+        return names
 
     def _stored_among(self, slices: Collection) -> set[str]:
         return self._stored() & _names(slices)
@@ -129,27 +138,26 @@ class SlicedTable:
     def _read_stage(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
 
-    def _overwrite_slices(self, rows: DataFrame, slices: Collection) -> None:
-        replaced = self._stored_among(slices)
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self._slice_name()).alias("slices"))
-        writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
+    def _overwrite_slices(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        for value in replaced - set(written.get["slices"]):
-            nothing = local_frame(self.spark, [], self.schema).drop(self.column)
-            nothing.write.mode("overwrite").parquet(self._folder(value))
 
     def _unfinished_stages(self) -> list[str]:
         stages = (f"{self._pending}/{name}" for name in self._files.names(self._pending))
         return [stage for stage in stages if self._files.names(stage, "*.json") == [_READY]]
 
     def _apply(self, stage: str) -> None:
-        self._overwrite_slices(self._read_stage(stage), self._files.read_json(f"{stage}/{_READY}"))
+        rows, slices = self._read_stage(stage), self._files.read_json(f"{stage}/{_READY}")
+        self._overwrite_slices(rows)
+        for name in self._stored_among(slices) - _names(slices_of(rows, self.column)):
+            nothing = local_frame(self.spark, [], self.schema).drop(self.column)
+            nothing.write.mode("overwrite").parquet(self._folder(name))
         self._files.publish(f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
     def _begin_write(self) -> None:
         if self._files.exists(f"{self.path}/_spark_metadata"):
             raise ValueError(f"{self.path} is kept by a stream; readers would ignore other writes")
+        self._checked_folder_names()
         for stage in self._unfinished_stages():
             self._apply(stage)
 

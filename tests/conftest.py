@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from postledger.operators import joins
 from postledger.session import build_session
 from tests.support.awkward_data import awkward_tables
 from tests.support.builders import write_folder
@@ -49,8 +50,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
-    """Plan small inputs like large ones: in several partitions and without automatic broadcasts."""
+def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Plan small inputs like large ones: in several partitions and too big to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     configure(
         {
             "spark.sql.shuffle.partitions": "5",

@@ -11,11 +11,13 @@ from postledger.plans.campaigns.aligned import aligned_summary
 from postledger.plans.campaigns.reports import CampaignReports
 from postledger.plans.campaigns.rolling_totals import RollingTotals
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS, ReportSettings
+from postledger.sources import inputs
 from postledger.sources.progress import Progress
 from postledger.sources.sliced_table import daily_table
+from postledger.statements import statement
 from tests.support.builders import at, daily_frame, data_files, event
 from tests.support.faults import stopped_at
-from tests.support.results import executed_plan, rows, values
+from tests.support.results import assert_same_rows, executed_plan, rows, sql, values
 
 
 def may(kind, day, name="spring", campaign=1, time="00:00", **fields):
@@ -81,6 +83,17 @@ def test_an_id_sent_under_two_names_counts_its_clicks_twice(spark):
     assert by_day == [("1", 1, 1, 2, 1), ("1", 2, 1, 2, 1), ("2", 2, 1, 4, 1), ("2", 3, 1, 4, 1)]
 
 
+def test_reports_written_together_equal_their_statements(spark, awkward_dir, tmp_path):
+    reports.write_reports(inputs.daily_events(spark, awkward_dir), DEFAULT_SETTINGS, str(tmp_path))
+    for table, name in [
+        ("summary", "campaign_summary"),
+        ("detail", "event_detail"),
+        ("click_ranking", "click_ranking"),
+    ]:
+        written = spark.read.parquet(f"{tmp_path}/{table}")
+        assert_same_rows(written, sql(awkward_dir, statement(name)))
+
+
 def test_reports_come_in_reading_order(spark, awkward_dir):
     events_descending = ["open", "click_detail", "click"]
     orders = {

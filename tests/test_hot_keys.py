@@ -123,6 +123,7 @@ def test_many_to_many_equals_a_plain_join_and_spreads_one_key(spark):
 
 def test_a_measured_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     dimension = measure(spark.range(100))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", dimension.size_bytes)
     assert "BroadcastHashJoin" in executed_plan(spark.range(500).join(dimension.for_join, "id"))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", dimension.size_bytes - 1)
     assert "Broadcast" not in executed_plan(spark.range(500).join(dimension.for_join, "id"))

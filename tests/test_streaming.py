@@ -1,6 +1,8 @@
 """Streams end with the same tables however they are cut, ordered, repeated or stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -50,10 +52,10 @@ class Feed:
         return self.read(self.spark, self.table)
 
 
-def single(kind, time, published=None, event_id=None):
+def single(kind, when, published=None, event_id=None):
     """A file with one event of one message, for one recipient of one campaign."""
     fields = {"sg_message_id": "m", "email": "a@x", "marketing_campaign_id": 1}
-    return [batch(published or time, [element(event_id or f"{kind} {time}", kind, time, **fields)])]
+    return [batch(published or when, [element(event_id or f"{kind} {when}", kind, when, **fields)])]
 
 
 def shuffled_files(data_dir, count):
@@ -80,6 +82,29 @@ def test_landing_keeps_every_row_once_across_restarts(spark, awkward_dir, tmp_pa
     assert_same_rows(feed.send(), sql(awkward_dir, statement("raw_landing_stream")))
 
 
+def test_a_continuous_run_takes_in_files_as_they_come(spark, tmp_path):
+    source, table = tmp_path / "source", f"{tmp_path}/table"
+    source.mkdir()
+    stream = inputs.read_batch_stream(spark, str(source))
+    run = StreamRun(f"{tmp_path}/progress", every="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(landing.land_batches, stream, table, run)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for count in (1, 2):
+                write_file(tmp_path / "draft", single("open", "2024-06-08"), schemas.BATCHES)
+                (tmp_path / "draft").rename(source / f"{count}.parquet")
+                # The first wait may end with a look at the folder that began before the rename.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert landing.describe_landed(spark, table).count() == count
+        finally:
+            query.stop()
+    job.result()
+
+
 def test_a_landed_table_is_a_source_for_other_streams(spark, awkward_dir, tmp_path):
     raw, daily = f"{tmp_path}/raw", f"{tmp_path}/daily"
     landing.land_batches(inputs.batch_stream(spark, awkward_dir), raw, StreamRun(f"{raw}-progress"))

@@ -68,6 +68,16 @@ def test_a_table_kept_by_a_file_sink_takes_no_other_writes(spark, tmp_path):
         SlicedTable(spark, str(tmp_path), SCHEMA, "day").append(local_frame(spark, [], SCHEMA))
 
 
+def test_a_folder_with_other_content_is_neither_read_as_empty_nor_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    stranger = SlicedTable(spark, str(tmp_path), SCHEMA, "day")
+    with pytest.raises(ValueError, match="not a table"):
+        stranger.read()
+    with pytest.raises(ValueError, match="not a table"):
+        stranger.overwrite(local_frame(spark, [], SCHEMA))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_keyed_table_inserts_replaces_and_deletes(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
     keyed.load(local_frame(spark, [(key, 0) for key in range(40)], "key int, value int"), buckets=9)
