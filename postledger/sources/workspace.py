@@ -1,5 +1,6 @@
 """The shared folder for checkpoints and intermediate tables, and small helper frames."""
 
+import logging
 import tempfile
 from collections.abc import Iterable, Sequence
 from urllib.parse import urlparse
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

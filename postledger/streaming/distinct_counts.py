@@ -63,8 +63,11 @@ def count_distinct_into(
     def add_to_table(gains: DataFrame, batch_id: int) -> None:
         slices = slices_of(gains, table.column)
         before = table.read(slices)
+        stamps = dict(before.groupBy(table.column).max("batch_id").collect())
+        if any(stamp > batch_id for stamp in stamps.values()):
+            raise RuntimeError(f"{table.path} is ahead of this stream's progress folder")
         # A slice is replaced at once, so one that bears this batch's id already has its gains.
-        done = slices_of(before.where(F.col("batch_id") >= batch_id), table.column)
+        done = [value for value, stamp in stamps.items() if stamp == batch_id]
         after = (
             before.select(*gains.columns)
             .union(gains)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
