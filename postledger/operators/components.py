@@ -7,7 +7,9 @@ also merges the edges of its own partition, so few passes are needed.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,25 +19,41 @@ from postledger.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
+EDGES_PER_MERGE = 1 << 20
 
-def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn one partition's edges into stars by union-find."""
-    parents = {}
 
-    def root(node: object) -> object:
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parent
-        return node
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Link positions pairwise. ``roots`` names the least position linked to each, before and after."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
 
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    nodes = pa.chunked_array(edges.columns).unique().sort()
+    roots = np.arange(len(nodes))
+    unite(roots, *(pc.index_in(ends, nodes).to_numpy() for ends in edges.columns))
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(linked), nodes.take(roots[linked])], schema=edges.schema)
+
+
+def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn one partition's edges into stars, a bounded number at a time."""
+    held, edges = [], 0
     for batch in batches:
-        for ends in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            lesser, greater = sorted(map(root, ends))
-            if lesser != greater:
-                parents[greater] = lesser
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=batch.schema)
+        held.append(batch)
+        edges += len(batch)
+        if edges >= EDGES_PER_MERGE:
+            yield _as_stars(pa.concat_batches(held))
+            held, edges = [], 0
+    if held:
+        yield _as_stars(pa.concat_batches(held))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -35,6 +35,19 @@ class Files:
         system, location = self._locate(f"{folder}/{pattern}")
         return sorted(entry.getPath().getName() for entry in system.globStatus(location) or ())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, as other machines and libraries must spell it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def create_folder(self, path: str) -> str:
+        """Make a folder that must be new or empty, and return its qualified path."""
+        system, location = self._locate(path)
+        if system.exists(location) and len(system.listStatus(location)):
+            raise FileExistsError(path)
+        system.mkdirs(location)
+        return self.qualified(path)
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         system, location = self._locate(path)

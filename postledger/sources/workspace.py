@@ -1,5 +1,6 @@
 """The shared folder for checkpoints and intermediate tables, and small helper frames."""
 
+import atexit
 import logging
 import tempfile
 from collections.abc import Iterable, Sequence
@@ -14,12 +15,14 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.postledger.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -27,15 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and urlparse(configured).path.rstrip("/") + "/" not in (current or ""):
         context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="postledger-"))
+        temporary = tempfile.TemporaryDirectory(prefix="postledger-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused location in the shared folder."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    """An unused location in the shared folder, for something that only this run needs."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+def output_folder(spark: SparkSession, label: str) -> str:
+    """An unused location under ``spark.postledger.output.dir``, for tables, exports and models.
+
+    Without that setting the run counts as a trial, and its results share the fate of its checkpoints.
+    """
+    parent = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
+    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex[:12]}"
     log.info("writing to %s", folder)
     return folder
 
