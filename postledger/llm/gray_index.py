@@ -44,9 +44,9 @@ class GrayIndex:
 
     def links(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of every two codes within the distance, once, in batches of bounded size."""
-        everyone = np.arange(len(self.codes))
-        at_root = np.zeros_like(everyone)
-        pending = [(len(self._levels), everyone, at_root, at_root.astype(np.uint8))]
+        all_but_first = np.arange(1, len(self.codes))
+        at_root = np.zeros_like(all_but_first)
+        pending = [(len(self._levels), all_but_first, at_root, at_root.astype(np.uint8))]
         while pending:
             height, *frontier = pending.pop()
             probes, nodes, _ = frontier
