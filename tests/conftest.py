@@ -63,16 +63,22 @@ def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     )
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables with some 17,000 events."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables with enough events to judge the quality of models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
-"""Stopping a job in the middle."""
+"""Stopping a job in the middle, and taking its shuffle output away."""
 
+import itertools
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -24,3 +26,23 @@ def stopped_at(owner: object, method: str, call: int = 1, after: bool = False) -
     ):
         patch.setattr(owner, method, stopping)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, every_seconds: float) -> Iterator[None]:
+    """Make the scheduler forget all shuffle files at intervals, as it does for a lost executor."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        # The pauses grow, so that a job gets to its end on a machine of any speed.
+        pauses = (every_seconds * 1.1**losses for losses in itertools.count())
+        while not done.wait(next(pauses)):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
