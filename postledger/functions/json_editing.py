@@ -4,9 +4,9 @@ Spark's JSON functions write a value out anew, which shortens long fractions and
 bytes. Erasure must leave other people's events as they were, so it cuts the original text.
 """
 
-import json
 import re
 from collections.abc import Collection
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,21 +16,21 @@ from postledger.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BETWEEN_ELEMENTS = re.compile(r"[\s,]*")
+_STRING_OR_PUNCTUATION = re.compile(rb'"(?:[^"\\]++|\\.)*+"|([\[{])|([\]}])|(,)')
 
 
 def cut_elements(payload: bytes, positions: Collection[int]) -> bytes:
-    """A valid JSON array without the elements at ``positions``."""
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
-    text = payload.decode("utf-8", "surrogateescape")
-    elements = []
-    start = _BETWEEN_ELEMENTS.match(text, text.index("[") + 1).end()
-    while text[start] != "]":
-        _, end = decoder.raw_decode(text, start)
-        elements.append(text[start:end])
-        start = _BETWEEN_ELEMENTS.match(text, end).end()
+    """A valid JSON array, however deeply nested, without the elements at ``positions``."""
+    depth, cuts = 0, []
+    for token in _STRING_OR_PUNCTUATION.finditer(payload):
+        opens, closes, separates = map(bool, token.groups())
+        depth += opens
+        if depth == 1 and (opens or closes or separates):
+            cuts.append(token.start())
+        depth -= closes
+    elements = (payload[start + 1 : end].strip() for start, end in pairwise(cuts))
     kept = (element for position, element in enumerate(elements) if position not in positions)
-    return f"[{','.join(kept)}]".encode("utf-8", "surrogateescape")
+    return b"[" + b",".join(kept) + b"]"
 
 
 def _cut_each(payloads: pa.Array, positions: pa.Array) -> pa.Array:

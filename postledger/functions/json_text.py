@@ -7,29 +7,34 @@
   ``scalar_text``, ``json_type`` and ``json_source`` read such marked values.
 * It stops after the first value and ignores what follows. The text is therefore parsed inside an
   array whose last element, the seal, is reached only if the text is exactly one value.
+
+A text that this fast way rejects, or that holds the number ``-0``, gets a second look by
+``json_splitting``, which has no limits. Both ways stay in the JVM.
 """
 
+import json
 import re
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postledger.functions.json_splitting import (
+    SEAL,
+    STRICT,
+    flat_record,
+    is_one_value,
+    top_level_values,
+)
+from postledger.functions.sharing import once
+
 _MARK = "[}"
-# Drawn at start-up so that no payload can contain it. It never shows in a result.
-_SEAL = uuid4().hex
 
 # How a string starts if it could pass for an array or object, or for any other type.
 _LIKE_STRUCTURE = r"[\[{]|\\u00[57][bB]"
 _LIKE_ANY_TYPE = r'[-0-9\[{\\]|[tf][a-z]{0,4}+["\\]'
 _REST_OF_KEY = r'(?:[^"\\]++|\\.)*+"\s*+:'
-
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
+_NEGATIVE_ZERO = r"-0(?<=[\[:,\s]-0)\s*+[,\]}]"
 
 
 def utf8_text(data: Column) -> Column:
@@ -55,37 +60,50 @@ def mark_all_types(text: Column) -> Column:
 
 
 def _parse_whole(text: Column, data_type: str, seal: str) -> Column:
-    """``text`` as ``data_type``, or null unless it is exactly one JSON value of that type."""
-    sealed = F.concat(F.lit('{"parts":['), text, F.lit(f",{seal}]}}"))
-    parsed = F.from_json(sealed, f"parts array<{data_type}>, damaged string", _STRICT)
+    """``text`` as ``data_type``; null unless it is one value of that type and was read exactly."""
+    sealed = F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(sealed, f"{SEAL} array<{data_type}>, damaged string", STRICT)
 
     def unseal(wrapper: Column) -> Column:
-        parts = wrapper["parts"]
-        reached_seal = (F.size(parts) == 2) & F.get(parts, 1).cast("string").contains(_SEAL)
+        parts = wrapper[SEAL]
+        reached_seal = (F.size(parts) == 2) & F.get(parts, 1).cast("string").contains(SEAL)
         return F.when(wrapper["damaged"].isNull() & reached_seal, F.get(parts, 0))
 
-    # Passing the parsed value through a lambda keeps Spark from parsing once per mention.
-    return F.get(F.transform(F.array(parsed), unseal), 0)
-
-
-def is_one_value(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any type; never null."""
-    listed = array_elements(F.concat(F.lit("["), text, F.lit("]")))
-    return F.array_size(listed).eqNullSafe(1)
+    return F.when(~text.rlike(_NEGATIVE_ZERO), once(parsed, unseal))
 
 
 def array_elements(marked: Column) -> Column:
     """The elements of a JSON array as marked values; null if the text is anything else."""
-    return _parse_whole(marked, "array<string>", f'["{_SEAL}"]')
+
+    def elements(text: Column) -> Column:
+        split = F.when(text.rlike(r"\A\s*+\[") & is_one_value(text), top_level_values(text))
+        return F.coalesce(_parse_whole(text, "array<string>", f'["{SEAL}"]'), split)
+
+    return once(marked, elements)
+
+
+def _members(marked: Column) -> Column:
+    """The ``key`` and marked ``value`` of each member; null if the marked value is no object."""
+
+    def paired(values: Column) -> Column:
+        pairs = F.transform(
+            values, lambda key, at: F.struct(key.alias("key"), F.get(values, at + 1).alias("value"))
+        )
+        return F.filter(pairs, lambda _, at: at % 2 == 0)
+
+    parsed = _parse_whole(marked, "map<string,string>", f'{{"":"{SEAL}"}}')
+    split = once(top_level_values(marked), paired)
+    return F.when(marked.startswith("{"), F.coalesce(F.map_entries(parsed), split))
 
 
 def _record_type(keys: Sequence[str]) -> str:
-    return "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
+    return "struct<" + ",".join(f"`{key.replace('`', '``')}`:string" for key in keys) + ">"
 
 
 def object_record(marked: Column, keys: Sequence[str]) -> Column:
     """The marked values of some top-level keys, as a struct; null if the value is no object."""
-    return F.when(marked.startswith("{"), F.from_json(marked, _record_type(keys)))
+    wanted = F.filter(_members(marked), lambda member: member["key"].isin(*keys))
+    return flat_record(wanted, _record_type(keys))
 
 
 def array_records(marked: Column, keys: Sequence[str]) -> Column:
@@ -93,9 +111,8 @@ def array_records(marked: Column, keys: Sequence[str]) -> Column:
 
     An array of objects is read in a single pass. Only other texts are split into elements first.
     """
-    objects_only = _parse_whole(
-        marked, f"array<{_record_type(keys)}>", f'[{{"{keys[0]}":"{_SEAL}"}}]'
-    )
+    seal = json.dumps([{keys[0]: SEAL}])
+    objects_only = _parse_whole(marked, f"array<{_record_type(keys)}>", seal)
     mixed = F.transform(array_elements(marked), lambda element: object_record(element, keys))
     return F.coalesce(objects_only, mixed)
 
@@ -131,8 +148,9 @@ def json_type(value: Column) -> Column:
 
 def member_types(marked: Column) -> Column:
     """The top-level ``key`` and ``json_type`` (as ``value``) of each member of a marked object."""
-    members = F.when(marked.startswith("{"), F.from_json(marked, "map<string,string>"))
-    return F.map_entries(F.transform_values(members, lambda _, value: json_type(value)))
+    return F.transform(
+        _members(marked), lambda member: member.withField("value", json_type(member["value"]))
+    )
 
 
 def _unmark(structure: Column) -> Column:

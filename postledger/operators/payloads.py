@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postledger.functions import json_text
+from postledger.functions.json_splitting import is_one_value
 from postledger.functions.times import DAY, midnight, utc_date
 from postledger.sources.schemas import ACCOUNT_ID, CAMPAIGN_ID, EVENT_FIELDS, EVENT_ID
 
@@ -22,6 +23,9 @@ MAX_EPOCH_SECONDS = 253_402_300_799
 
 UNREADABLE_CLASSES = ("missing", "malformed", "not_array")
 
+# Of several copies, the first is the least in these columns.
+ARRIVAL_ORDER = ("publish_time", "message_id", "position", "pt")
+
 
 def ingested_between(batches: DataFrame, first: date, last: date) -> DataFrame:
     """Batches of the ingest days ``first`` through ``last``, and those not yet given a day."""
@@ -126,7 +130,7 @@ def classify_payloads(batches: DataFrame) -> DataFrame:
         F.when(elements > 0, "ok")
         .when(elements == 0, "empty")
         .when(F.col("data").isNull(), "missing")
-        .when(json_text.is_one_value(payload_text()), "not_array")
+        .when(is_one_value(payload_text()), "not_array")
         .otherwise("malformed")
     )
     sized = _with_parsed(batches, "elements", size)
@@ -139,7 +143,7 @@ def first_copies(copies: DataFrame, keys: Sequence[Column | str] = (EVENT_ID,))
     Spark applies the limit on both sides of the shuffle, so even a key that holds most of the rows
     sends only one row per task.
     """
-    arrival = Window.partitionBy(*keys).orderBy("publish_time", "message_id", "position", "pt")
+    arrival = Window.partitionBy(*keys).orderBy(*ARRIVAL_ORDER)
     ranked = copies.withColumn("arrival_rank", F.row_number().over(arrival))
     return ranked.where(F.col("arrival_rank") == 1).drop("arrival_rank")
 

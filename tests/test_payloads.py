@@ -161,6 +161,49 @@ def test_a_long_value_is_read_whole(spark):
     assert values(event_copies(batches), "reason") == [reason]
 
 
+def test_a_text_cannot_break_out_of_the_wrapper_it_is_parsed_in(spark):
+    forged = [b'[]],"parts":[[{"sg_event_id":"forged"}]', b'[1],"":[2]', b'[1]],"":[[2]']
+    batches = batch_frame(spark, [batch(NOW, data) for data in forged])
+    assert event_copies(batches).isEmpty()
+    assert values(classify_payloads(batches), "payload_class") == 3 * ["malformed"]
+
+
+def test_no_size_of_number_key_string_or_nesting_costs_a_payload_its_events(spark):
+    deep, long_key = 20_000 * "[" + 20_000 * "]", 50_001 * "k"
+    members = [
+        f'"attempt":{1001 * "7"}', f'"x":{deep}', f'"{long_key}":1', f'"x":"{20_000_001 * "s"}"'
+    ]
+    texts = [f'[{{"url":"a"}}, {{{member},"url":"[b"}} ,null,{{"url":"c"}}]' for member in members]
+    batches = batch_frame(spark, [batch(NOW, text.encode()) for text in texts])
+    assert values(classify_payloads(batches), "payload_class", "elements") == 4 * [("ok", 4)]
+    copies = event_copies(batches).toArrow()
+    assert Counter(values(copies, "position", "url")) == dict.fromkeys(
+        enumerate(["a", "[b", None, "c"]), 4
+    )
+    assert values(copies, "attempt")[0] == 1001 * "7"
+    assert values(key_census(batches), "json_key", "json_type") == [
+        ("attempt", "number"), (long_key, "number"), ("url", "string"), ("x", "array"), ("x", "string")
+    ]
+    assert cut_elements(texts[1].encode(), {0, 2, 3}) == f'[{{"x":{deep},"url":"[b"}}]'.encode()
+
+    unbalanced = batch_frame(spark, [batch(NOW, f"[{deep[:-1]}}}]".encode())])
+    assert values(classify_payloads(unbalanced), "payload_class") == ["malformed"]
+
+
+def test_negative_zero_keeps_its_sign_and_the_other_fields_their_values(spark, damaged_batches):
+    opening = b'[{"attempt": -0 ,"sg_user_id":-0},'
+    made = [row | {"data": opening + row["data"][1:]} for row in damaged_batches[:1500]]
+    copies = event_copies(batch_frame(spark, made), ["attempt", "sg_user_id", "email"]).toArrow()
+    assert {row[1:] for row in values(copies, "position", "attempt", "sg_user_id") if not row[0]} == {
+        ("-0", 0)
+    }
+    assert Counter(values(copies, "message_id", "position", "email")) == Counter(
+        (row["message_id"], position, text_field(item, "email"))
+        for row in made
+        for position, item in enumerate(elements_of(row["data"]))
+    )
+
+
 def test_first_copy_is_decided_by_time_then_message_then_position_then_ingest_day(spark):
     def copy(event_id, label):
         return element(event_id, "open", NOW, url=label)
