@@ -1,35 +1,54 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by joins and aggregates, the same way at every size.
 
-PageRank is, up to scale, the solution of ``score = 1 + damping * inflow``. Nodes are hashed into
-blocks of bounded size. In each pass Spark moves score along the edges between blocks, and each task
-then settles the edges inside its own block, which saves many short Spark jobs.
+PageRank is, up to scale, the solution of ``score = 1 + damping * inflow``. The edges are partitioned
+once by their source and never move again; each step shuffles only partial sums per node. A node with
+very many edges has them in several slots, each of which gets its own copy of the score.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postledger.functions.shipping import ship_with_tasks
 from postledger.operators.joins import lookup
 from postledger.sources.workspace import materialize
 
-ship_with_tasks(__name__)
+EDGES_PER_SLOT = 500_000
+STEPS_PER_CHECKPOINT = 8
+MAX_CHECKPOINTS = 200
 
-ROWS_PER_BLOCK = 1_000_000
-MAX_PASSES = 500
+_PLACE = ["node", "slot"]
 
 
-def _settle_block(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-    index = pd.Index(nodes["node"])
-    sources, targets = index.get_indexer(edges["node"]), index.get_indexer(edges["target"])
-    shares, base = edges["share"].to_numpy(), nodes["base"].to_numpy()
-    score = wave = base
-    while wave.sum() > 1e-15 * score.sum():
-        wave = np.bincount(targets, wave[sources] * shares, len(nodes))
-        score = score + wave
-    change = np.abs(score - nodes["score"])
-    return nodes[["node", "leak"]].assign(score=score, change=change)
+def _each_slot() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot")
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each place passes to a target, with the target's details.
+
+    Every node also has a flow without a share to itself, which keeps it in each step's result.
+    """
+    moving = lookup(edges, nodes, ["node"]).select(
+        "node",
+        F.pmod(F.xxhash64("target"), "slots").alias("slot"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    staying = nodes.select("node", F.lit(0), "node", F.lit(None))
+    targets = nodes.select(F.col("node").alias("target"), "slots", "leak")
+    return lookup(moving.union(staying), targets, ["target"])
+
+
+def _step(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    sent = flows.join(scores.select(*_PLACE, "score").hint("shuffle_hash"), _PLACE)
+    return (
+        sent.select(F.col("target").alias("node"), _each_slot(), "leak", "share", "score")
+        .groupBy(*_PLACE)
+        .agg(
+            (1 + F.zeroifnull(F.sum(F.col("share") * F.col("score")))).alias("score"),
+            F.sum(F.when(F.col("share").isNull(), F.col("score"))).alias("before"),
+            F.max("leak").alias("leak"),
+        )
+    )
 
 
 def pagerank(
@@ -37,48 +56,41 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    edges_per_slot: int = EDGES_PER_SLOT,
 ) -> DataFrame:
     """The ``score`` of each distinct ``node``, for edges of ``source``, ``target`` and ``weight``.
 
-    A node without outgoing edges always jumps. Scores sum to 1, and passes go on until they change
+    A node without outgoing edges always jumps. Scores sum to 1, and steps go on until they change
     by less than ``tolerance`` in total.
     """
     edges = edges.withColumnRenamed("source", "node")
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    flows = materialize(lookup(edges, outgoing, ["node"]).select("node", "target", share))
-    leak = F.nvl2("outgoing", F.lit(1 - damping), F.lit(1.0)).alias("leak")
-    scores = materialize(
-        nodes.join(outgoing, "node", "left").select("node", leak, F.lit(1.0).alias("score"))
+    outgoing = edges.groupBy("node").agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / edges_per_slot).alias("slots")
     )
-    node_count = scores.count()
-    blocks = (node_count + flows.count()) // rows_per_block + 1
-
-    def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), blocks)
-
-    is_inside = block("node") == block("target")
-    for _ in range(MAX_PASSES):
-        inflow = (
-            lookup(flows.where(~is_inside), scores, ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-        )
-        based = scores.join(inflow, "node", "left").withColumn("base", 1 + F.zeroifnull("inflow"))
-        settled = materialize(
-            based.groupBy(block("node"))
-            .cogroup(flows.where(is_inside).groupBy(block("node")))
-            .applyInPandas(_settle_block, f"{scores.schema.toDDL()}, change double")
-        )
-        total, leaked, change = settled.agg(
-            F.sum("score"), F.sum(F.col("score") * F.col("leak")), F.sum("change")
-        ).first()
-        if blocks == 1 or change <= tolerance * total:
-            return settled.select("node", (F.col("score") / total).alias("score"))
-        # At the solution as much score leaks away as the jumps put in. Enforcing that balance
-        # removes the part of the error that fades most slowly.
-        scores = settled.select(
-            "node", "leak", (F.col("score") * node_count / leaked).alias("score")
-        )
-    raise RuntimeError(f"PageRank did not settle within {MAX_PASSES} passes")
+    leak = F.nvl2("outgoing", F.lit(1 - damping), F.lit(1.0))
+    nodes = nodes.join(outgoing, "node", "left").fillna(1, ["slots"]).withColumn("leak", leak)
+    nodes = materialize(nodes)
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    flows = materialize(_flows(nodes, edges, damping)).repartition(partitions, *_PLACE).persist()
+
+    scores, score = nodes.select("node", _each_slot(), F.lit(1.0).alias("score")), F.col("score")
+    try:
+        for _ in range(MAX_CHECKPOINTS):
+            for _ in range(STEPS_PER_CHECKPOINT):
+                scores = _step(flows, scores)
+            scores = materialize(scores)
+            once_each = scores.where("slot = 0")
+            count, total, leaked, change = once_each.agg(
+                F.count("*"),
+                F.sum(score),
+                F.sum(score * F.col("leak")),
+                F.sum(F.abs(score - F.col("before"))),
+            ).first()
+            if not count or change <= tolerance * total:
+                return once_each.select("node", (score / total).alias("score"))
+            # At the solution as much score leaks away as the jumps put in. Enforcing that balance
+            # removes the part of the error that fades most slowly.
+            scores = scores.withColumn("score", score * count / leaked)
+    finally:
+        flows.unpersist()
+    raise RuntimeError(f"PageRank did not settle in {MAX_CHECKPOINTS * STEPS_PER_CHECKPOINT} steps")

@@ -40,8 +40,8 @@ def flood(edges):
     return groups
 
 
-@pytest.mark.parametrize("rows_per_block", [10_000, 100])
-def test_pagerank_reaches_the_fixed_point_with_any_number_of_blocks(spark, rows_per_block):
+@pytest.mark.parametrize("edges_per_slot", [10_000, 3])
+def test_pagerank_reaches_the_fixed_point_however_edges_are_split(spark, edges_per_slot):
     draw = random.Random(0)
     nodes = [f"n{number}" for number in range(50)]
     weights = Counter(
@@ -54,7 +54,7 @@ def test_pagerank_reaches_the_fixed_point_with_any_number_of_blocks(spark, rows_
             [(*edge, weight) for edge, weight in weights.items()],
             "source string, target string, weight bigint",
         ),
-        rows_per_block=rows_per_block,
+        edges_per_slot=edges_per_slot,
     )
     assert mapping(scores, "node", "score") == pytest.approx(
         solve_pagerank(nodes, weights), abs=1e-9
