@@ -9,6 +9,9 @@ instead, one of which must occur intact, and nearly in place, in any match.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postledger.operators.joins import many_to_many
+from postledger.sources.workspace import materialize
+
 LONGEST_FOR_DELETIONS = 48
 
 
@@ -48,10 +51,10 @@ def _possible_piece_keys(text: Column, distance: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(offsets, for_length)))
 
 
-def near_matches(
+def candidate_pairs(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int
 ) -> DataFrame:
-    """Distinct pairs of rows whose texts are within ``max_distance``, with their ``distance``."""
+    """Pairs of rows that share a key. Those of one key, such as a common ending, span many tasks."""
     sought, offered = F.col(left_text), F.col(right_text)
     left_keys = F.when(
         F.length(sought) <= LONGEST_FOR_DELETIONS, _deletion_keys(sought, max_distance)
@@ -64,11 +67,16 @@ def near_matches(
     )
     keyed_left = left.withColumn("_key", F.explode(left_keys))
     keyed_right = right.withColumn("_key", F.explode(F.flatten(F.array_compact(right_keys))))
-    # Spark's size estimates ignore the hundreds of keys per row, so a broadcast is ruled out.
+    return many_to_many(materialize(keyed_left), materialize(keyed_right), ["_key"]).drop("_key")
+
+
+def near_matches(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int
+) -> DataFrame:
+    """Distinct pairs of rows whose texts are within ``max_distance``, with their ``distance``."""
     return (
-        keyed_left.join(keyed_right.hint("merge"), "_key")
-        .drop("_key")
-        .withColumn("distance", F.levenshtein(sought, offered, max_distance))
+        candidate_pairs(left, left_text, right, right_text, max_distance)
+        .withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
         .where(F.col("distance") >= 0)
         .distinct()
     )

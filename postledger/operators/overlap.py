@@ -4,20 +4,22 @@ With one row of zeros and ones per member, all intersection sizes are the matrix
 task multiplies its own slab of members and emits only the non-zero cells, already summed.
 
 One member that is in nearly every set, such as a monitoring mailbox, would make every cell
-non-zero. Such hubs are kept out of the product. Sets with the same hubs form a class, and hubs are
-counted between classes. Of the sets in a class that share nothing else with a given set, the
-smallest are the most similar to it, so only those few have to be considered.
+non-zero. Such hubs are kept out of the product, which then gives each set a bar: the index of its
+last place without them. A pair that would miss the bar even if it shared every hub it can is dropped,
+and hubs are counted for the few others. Only a set whose hubs alone could reach its bar is compared
+with sets that share nothing else. For that, sets with the same hubs form a class, of which only the
+smallest few can place.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postledger.functions.shipping import ship_with_tasks
-from postledger.operators.joins import lookup, measure
+from postledger.operators.joins import lookup, many_to_many, measure
 from postledger.sources.workspace import materialize
 
 ship_with_tasks(__name__)
@@ -25,6 +27,7 @@ ship_with_tasks(__name__)
 HUB_SETS = 256
 _SLAB_COLUMNS = 1024
 _PAIR = ["set_id", "other_id"]
+_CLASS_PAIR = ["class", "other_class"]
 
 
 def _multiply(slab: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -60,56 +63,94 @@ def _intersections(matrix_rows: DataFrame) -> DataFrame:
 
 
 def _as_other(sets: DataFrame) -> DataFrame:
-    names = {"set_id": "other_id", "size": "other_size", "hub_class": "other_class"}
-    return sets.withColumnsRenamed(names)
+    return sets.toDF(*("other_id" if name == "set_id" else f"other_{name}" for name in sets.columns))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    different = pairs.where("set_id != other_id")
+    return lookup(lookup(different, sets, ["set_id"]), _as_other(sets), ["other_id"])
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _best(pairs: DataFrame, sizes: DataFrame, places: int) -> DataFrame:
+    best_first = Window.partitionBy("set_id").orderBy(F.desc("jaccard"), "other_id")
+    return (
+        _with_sets(pairs, sizes)
+        .withColumn("jaccard", _jaccard(F.col("shared")))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .select("set_id", "place", "other_id", "shared", "jaccard")
+    )
 
 
 def _hub_classes(hub_memberships: DataFrame) -> DataFrame:
-    """Each set that has hubs, with the least id among the sets that have just the same ones."""
+    """Each set's number of ``hubs``, if any, and the least id of the sets with just the same ones."""
     fingerprint = F.array(*(F.bit_xor(F.xxhash64("member", F.lit(seed))) for seed in range(2)))
-    sets = hub_memberships.groupBy("set_id").agg(fingerprint.alias("hubs"))
-    classes = sets.groupBy("hubs").agg(F.min("set_id").alias("hub_class"))
-    return materialize(lookup(sets, classes, ["hubs"]).drop("hubs"))
-
-
-def _hubs_between_classes(hub_memberships: DataFrame, classes: DataFrame, chunk: int) -> DataFrame:
-    """Count shared hubs per pair of classes, cutting each hub's long row into chunks."""
-    rows = hub_memberships.join(classes.where("set_id = hub_class"), "set_id", "left_semi")
-    lengths = rows.groupBy("member").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
-    chunks = (
-        lookup(rows, lengths, ["member"])
-        .groupBy("member", F.pmod(F.xxhash64("set_id"), "chunks"))
-        .agg(F.collect_list("set_id").alias("sets"))
-        .select("member", "sets")
-    )
-    blocks = chunks.join(chunks.withColumnRenamed("sets", "others"), "member").drop("member")
+    sets = hub_memberships.groupBy("set_id").agg(fingerprint.alias("kind"), F.count("*").alias("hubs"))
+    classes = sets.groupBy("kind").agg(F.min("set_id").alias("class"))
+    return lookup(sets, classes, ["kind"]).drop("kind")
+
+
+def _hubs_with_all_classes(hubs: DataFrame, classes: DataFrame, chunk: int) -> DataFrame:
+    """The hubs that some classes share with every other, cutting each hub's long row into chunks."""
+
+    def chunks(rows: DataFrame, name: str) -> DataFrame:
+        lengths = rows.groupBy("member").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
+        return (
+            lookup(rows, lengths, ["member"])
+            .groupBy("member", F.pmod(F.xxhash64("class"), "chunks"))
+            .agg(F.collect_list("class").alias(name))
+            .select("member", name)
+        )
+
+    own = hubs.join(classes, "class", "left_semi")
+    blocks = chunks(own, "sets").join(chunks(hubs, "others"), "member").drop("member")
     spread_out = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism)
-    return materialize(_intersections(spread_out).toDF("hub_class", "other_class", "hubs"))
+    return materialize(_intersections(spread_out).toDF(*_CLASS_PAIR, "shared_hubs"))
+
+
+def _hubs_of_pairs(hubs: DataFrame, class_pairs: DataFrame) -> DataFrame:
+    """The hubs that some pairs of classes share."""
+    tried = many_to_many(materialize(class_pairs), hubs, ["class"])
+    shared = tried.join(hubs.toDF("other_class", "member"), ["other_class", "member"], "left_semi")
+    return shared.groupBy(*_CLASS_PAIR).agg(F.count("*").alias("shared_hubs"))
 
 
 def _add_hubs(
     pairs: DataFrame, hub_memberships: DataFrame, sizes: DataFrame, places: int, chunk: int
 ) -> DataFrame:
-    """Add shared hubs to the counts of ``pairs``, and the pairs that can place by hubs alone."""
-    classes = _hub_classes(hub_memberships)
-    between = _hubs_between_classes(hub_memberships, classes, chunk)
-    by_size = Window.partitionBy("hub_class").orderBy("size", "set_id")
-    smallest = (
-        classes.join(sizes, "set_id")
-        .withColumn("rank", F.row_number().over(by_size))
-        .where(F.col("rank") <= places + 1)
+    """The pairs that can place once hubs count too, with all that they share."""
+    bars = _best(pairs, sizes, places).where(F.col("place") == places)
+    sets = materialize(
+        sizes.join(_hub_classes(hub_memberships), "set_id", "left")
+        .join(bars.select("set_id", F.col("jaccard").alias("bar")), "set_id", "left")
+        .fillna(0, ["hubs", "bar"])
+        .withColumn("is_open", (F.col("hubs") > 0) & (F.col("hubs") / F.col("size") >= F.col("bar")))
     )
-    by_hubs_alone = classes.join(between, "hub_class").join(_as_other(smallest), "other_class")
-    candidates = (
-        pairs.union(by_hubs_alone.select(*_PAIR, F.lit(0)))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared").alias("shared"))
+    hubs = hub_memberships.join(sets.where("set_id = class"), "set_id").select("class", "member")
+    at_best = _jaccard(F.col("shared") + F.least("hubs", "other_hubs"))
+    contenders = materialize(_with_sets(pairs, sets).where(at_best >= F.col("bar")))
+
+    open_sets = sets.where("is_open")
+    between = _hubs_with_all_classes(hubs, open_sets, chunk)
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("size", "set_id"))
+    smallest = sets.where("hubs > 0").withColumn("rank", rank).where(F.col("rank") <= places + 1)
+    by_hubs_alone = (
+        open_sets.join(between, "class")
+        .join(_as_other(smallest), "other_class")
+        .where(_jaccard(F.col("shared_hubs")) >= F.col("bar"))
     )
+    uncounted = contenders.where("NOT is_open").select(*_CLASS_PAIR).dropna().distinct()
     return (
-        candidates.join(classes, "set_id", "left")
-        .join(_as_other(classes), "other_id", "left")
-        .join(between, ["hub_class", "other_class"], "left")
-        .select(*_PAIR, (F.col("shared") + F.zeroifnull("hubs")).alias("shared"))
+        contenders.select(*_PAIR, *_CLASS_PAIR, "shared")
+        .union(by_hubs_alone.select(*_PAIR, *_CLASS_PAIR, F.lit(0)))
+        .groupBy(*_PAIR, *_CLASS_PAIR)
+        .agg(F.sum("shared").alias("shared"))
+        .join(between.union(_hubs_of_pairs(hubs, uncounted)).distinct(), _CLASS_PAIR, "left")
+        .select(*_PAIR, (F.col("shared") + F.zeroifnull("shared_hubs")).alias("shared"))
     )
 
 
@@ -128,16 +169,5 @@ def closest_sets(memberships: DataFrame, places: int, hub_sets: int = HUB_SETS)
     pairs = _intersections(rows.select("sets", F.col("sets").alias("others")))
     if hubs.size_bytes:
         hub_memberships = lookup(memberships, hubs.for_join, ["member"], "left_semi")
-        pairs = _add_hubs(pairs, hub_memberships, sizes, places, hub_sets)
-
-    union_size = F.col("size") + F.col("other_size") - F.col("shared")
-    best_first = Window.partitionBy("set_id").orderBy(F.desc("jaccard"), "other_id")
-    return (
-        pairs.where("set_id != other_id")
-        .join(sizes, "set_id")
-        .join(_as_other(sizes), "other_id")
-        .withColumn("jaccard", F.col("shared") / union_size)
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= places)
-        .select("set_id", "place", "other_id", "shared", "jaccard")
-    )
+        pairs = _add_hubs(materialize(pairs), hub_memberships, sizes, places, hub_sets)
+    return _best(pairs, sizes, places)

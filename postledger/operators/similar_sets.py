@@ -1,71 +1,103 @@
-"""Pairs of owners with similar sets of items, found by locality-sensitive hashing.
+"""All pairs of owners with similar sets of items, found by prefix filtering (Xiao and others, 2008).
 
-Owners with equal sets are treated as one. Each distinct set draws samples of k items: the k that
-come first in each of several random orders (bottom-k sketches; Broder, 1997). Only sets that drew
-a common sample are compared. k is the least overlap that a qualifying pair can have, so sets that
-share just one or two very popular items never meet.
+Owners with equal sets are treated as one, and each set lists its rarest items first. Two sets that
+must share m items share their first k within the first ``size - m + k`` places of either, so only
+combinations from these short prefixes are joined. Popular items come last and are mostly left out.
+Small sets, which are the most numerous, must agree on three items at once, larger ones on fewer.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postledger.operators.joins import many_to_many
+from postledger.operators.joins import lookup, many_to_many, measure
 from postledger.sources.workspace import materialize
 
-LARGEST_SAMPLE = 3
+# A signature has one item, and one more for each of these sizes that the smaller set does not exceed.
+SIGNATURE_STEPS = (8, 24)
+
+
+def _ceiling(value: Column) -> Column:
+    return F.ceil(F.round(value, 9)).cast("int")
+
+
+def _needed_overlap(size: Column, other_size: Column, min_jaccard: float) -> Column:
+    return _ceiling((size + other_size) * min_jaccard / (1 + min_jaccard))
 
 
-def _sampling_plan(min_size: int, min_jaccard: float, miss_rate: float) -> tuple[int, int]:
-    """The sample size, and how many samples keep the hardest qualifying pair within miss_rate."""
-    overlap = math.ceil(round(2 * min_size * min_jaccard / (1 + min_jaccard), 9))
-    size = min(overlap, LARGEST_SAMPLE)
-    agreement = math.prod((overlap - i) / (overlap / min_jaccard - i) for i in range(size))
-    return size, 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-agreement))
+def _signatures(sets: DataFrame, least_partner: Column, min_jaccard: float) -> DataFrame:
+    """Each set's signatures for partners from a size up to its own.
 
+    ``reach`` is the most that a partner can share if the signature holds their first shared items.
+    """
+    size, place, width = F.col("size"), F.col("place"), F.col("width")
 
-def _samples(items: Column, size: int, count: int) -> Column:
-    def sample(seed: Column) -> Column:
-        shuffled = F.transform(
-            items, lambda item: F.struct(F.xxhash64(seed, item), item.alias("x"))
-        )
-        return F.xxhash64(F.sort_array(F.slice(F.sort_array(shuffled), 1, size)["x"]))
+    def width_for(smaller: Column) -> Column:
+        by_size = sum(((smaller <= step).cast("int") for step in SIGNATURE_STEPS), F.lit(1))
+        return F.least(by_size, _needed_overlap(smaller, smaller, min_jaccard))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(count)), sample))
+    widths = F.array_distinct(F.transform(F.sequence(least_partner, size), width_for))
+    slack = size - _needed_overlap(size, least_partner, min_jaccard)
+    chosen = sets.withColumn("width", F.explode(widths))
+    chosen = chosen.withColumns({"place": F.lit(0), "signature": width.cast("long")})
+    for taken in range(1, len(SIGNATURE_STEPS) + 2):
+        places = F.when(taken <= width, F.sequence(place + 1, slack + taken)).otherwise(F.array(place))
+        chosen = chosen.withColumn("place", F.explode(places))
+        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.element_at("items", place)))
+    return chosen.select("signature", "set", "size", (width + size - place).alias("reach"))
 
 
 def _suffixed(rows: DataFrame, suffix: str, *names: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in names})
 
 
-def similar_owners(
-    holdings: DataFrame, min_size: int, min_jaccard: float, miss_rate: float = 0.01
-) -> DataFrame:
-    """From rows of ``owner`` and ``item``: ``owner_a`` < ``owner_b``, ``shared`` and ``jaccard``.
-
-    Only owners of at least ``min_size`` items count. Reported figures are exact. A qualifying pair
-    is missed with a probability of at most ``miss_rate``, and never if its sets are equal. Items
-    come from a catalogue, such as campaigns, that is small enough for one row to list.
-    """
-    owned = materialize(
-        holdings.groupBy("owner")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+def owned_sets(holdings: DataFrame, min_size: int) -> DataFrame:
+    """Each ``owner`` of enough items, with the ``items`` rarest first and a digest, ``set``."""
+    holdings = materialize(holdings.distinct())
+    owners = measure(holdings.groupBy("item").count())
+    return (
+        lookup(holdings, owners.for_join, ["item"])
+        .groupBy("owner")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("items"))
         .where(F.size("items") >= min_size)
-        .withColumn("set", F.unhex(F.sha2(F.to_json("items"), 256)))
+        .withColumn("set", F.substring(F.unhex(F.sha2(F.to_json("items"), 256)), 1, 16))
+    )
+
+
+def candidate_sets(sets: DataFrame, min_size: int, min_jaccard: float) -> DataFrame:
+    """``set_a`` and ``set_b``, once, for every two sets that may qualify, and each with itself."""
+    sized = sets.withColumn("size", F.size("items"))
+    least_partner = F.greatest(_ceiling(F.col("size") * min_jaccard), F.lit(min_size))
+    smaller, larger = (
+        _suffixed(materialize(_signatures(sized, least, min_jaccard)), side, "set", "size", "reach")
+        for side, least in (("a", F.col("size")), ("b", least_partner))
     )
-    sets = owned.select("set", "items").distinct()
-    samples = _samples(F.col("items"), *_sampling_plan(min_size, min_jaccard, miss_rate))
-    sampled = materialize(sets.withColumn("sample", F.explode(samples)))
+    needed = _needed_overlap(F.col("size_a"), F.col("size_b"), min_jaccard)
+    return (
+        many_to_many(smaller, larger, ["signature"])
+        .where("(size_a, set_a) <= (size_b, set_b)")
+        .where(F.least("reach_a", "reach_b") >= needed)
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
 
-    # A set meets itself too, which is how owners of equal sets become pairs.
-    met = many_to_many(*(_suffixed(sampled, side, "set", "items") for side in "ab"), ["sample"])
+def similar_owners(holdings: DataFrame, min_size: int, min_jaccard: float) -> DataFrame:
+    """From rows of ``owner`` and ``item``: ``owner_a`` < ``owner_b``, ``shared`` and ``jaccard``.
+
+    Only owners of at least ``min_size`` items count. No pair is missed, and each pair of sets is
+    scored once. Items come from a catalogue, such as campaigns, that one row can list.
+    """
+    owned = materialize(owned_sets(holdings, min_size))
+    sets = materialize(owned.select("set", "items").distinct())
+    met = candidate_sets(sets, min_size, min_jaccard)
+    for side in "ab":
+        met = lookup(met, _suffixed(sets, side, "set", "items"), [f"set_{side}"])
     shared = F.size(F.array_intersect("items_a", "items_b")).cast("bigint")
-    jaccard = shared / (F.size("items_a") + F.size("items_b") - shared)
+    union = F.size("items_a") + F.size("items_b") - F.col("shared")
     pairs = (
-        met.where((F.col("set_a") <= F.col("set_b")) & (jaccard >= min_jaccard))
-        .select("set_a", "set_b", shared.alias("shared"), jaccard.alias("jaccard"))
-        .distinct()
+        met.withColumn("shared", F.explode(F.array(shared)))
+        .select("set_a", "set_b", "shared", (F.col("shared") / union).alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
     )
     for side in "ab":
         owners = _suffixed(owned.drop("items"), side, "owner", "set")

@@ -20,11 +20,7 @@ def closest_audiences(daily: DataFrame, places: int = 5) -> DataFrame:
 
 
 def lookalikes(daily: DataFrame, min_campaigns: int = 4, min_jaccard: float = 0.5) -> DataFrame:
-    """Pairs of recipients who opened or clicked much the same campaigns.
-
-    Every pair is exact and all pairs with equal campaigns are found; about one in a hundred of the
-    pairs near the threshold may be missed.
-    """
+    """All pairs of recipients who opened or clicked much the same campaigns."""
     engaged = daily.where(is_event(*ENGAGEMENTS)).select(
         F.col("email").alias("owner"), F.col(CAMPAIGN_ID).alias("item")
     )
