@@ -15,7 +15,7 @@ from postledger.operators.joins import lookup, overall
 from postledger.plans.models.fitting import DEFAULT_CUT_OFF
 from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 SMOOTHING = 0.1
 
@@ -96,7 +96,7 @@ def bounce_status_classifier(
     spark: SparkSession, data_dir: str, cut_off: date = DEFAULT_CUT_OFF.date()
 ) -> DataFrame:
     """Learn from the bounces before the cut-off and predict a status for all later ones."""
-    model_path = new_folder(spark, "bounce-status")
+    model_path = output_folder(spark, "bounce-status")
     bounces = explained_bounces(inputs.daily_events(spark, data_dir))
     fit_bounce_status(bounces.where(F.col("event_date") < cut_off), model_path)
     predicted = predict_bounce_status(bounces.where(F.col("event_date") >= cut_off), model_path)

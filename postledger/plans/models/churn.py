@@ -11,7 +11,7 @@ from postledger.functions.times import DAY, time_between
 from postledger.plans.models.fitting import DEFAULT_CUT_OFF, Logistic, fit_logistic, log_odds
 from postledger.sources import inputs
 from postledger.sources.schemas import MESSAGE_ID
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 
 RECENT_DAYS = 90
 HORIZON_DAYS = 60
@@ -79,6 +79,6 @@ def recipient_churn_model(
     spark: SparkSession, data_dir: str, cut_off: datetime = DEFAULT_CUT_OFF
 ) -> DataFrame:
     """Predict, as of the cut-off, who will not engage in the next sixty days."""
-    daily, model_path = inputs.daily_events(spark, data_dir), new_folder(spark, "churn")
+    daily, model_path = inputs.daily_events(spark, data_dir), output_folder(spark, "churn")
     fit_churn(daily, cut_off, model_path)
     return score_churn(daily, cut_off, model_path)

@@ -16,8 +16,8 @@ from postledger.operators.joins import lookup, measure
 from postledger.operators.messages import first_deliveries
 from postledger.sources import inputs
 from postledger.sources.files import Files
-from postledger.sources.schemas import CAMPAIGN_ID, MESSAGE_ID
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.schemas import CAMPAIGN_ID, EVENT_ID, MESSAGE_ID
+from postledger.sources.workspace import materialize, output_folder
 
 # Delays fall in classes that each double the seconds; the last takes everything beyond.
 DELAY_CLASSES = 24
@@ -31,18 +31,26 @@ _TINY = 1e-12
 
 
 def observed_events(daily: DataFrame) -> DataFrame:
-    """Delivered messages' deliveries, opens and clicks, with ``delay`` and ``client_kind``."""
+    """All deliveries, opens and clicks, with ``client_kind`` and the campaign of their delivery.
+
+    An open has a ``delay`` unless its message was never seen delivered.
+    """
     seconds = F.greatest(time_between("delivered_at", "timestamp"), F.lit(1.0))
     delay = F.least(F.floor(F.log2(seconds)), F.lit(DELAY_CLASSES - 1)).cast("int")
     client = F.xxhash64(F.regexp_replace("useragent", "[0-9]+", "#"))
     deliveries = first_deliveries(daily.where(is_event("delivered")))
+    identity = ["event_date", EVENT_ID, MESSAGE_ID, "event", "timestamp"]
     relevant = daily.where(is_event("delivered", *ENGAGEMENTS)).select(
-        MESSAGE_ID, "event", "timestamp", client.alias("client")
+        *identity, F.col(CAMPAIGN_ID).alias("own_campaign"), client.alias("client")
     )
     events = materialize(
-        lookup(relevant, deliveries, [MESSAGE_ID])
-        .withColumn("delay", F.when(is_event("open"), delay))
-        .select(MESSAGE_ID, CAMPAIGN_ID, "event", "client", "delay")
+        lookup(relevant, deliveries, [MESSAGE_ID], "left").select(
+            *identity,
+            F.nvl2("delivered_at", CAMPAIGN_ID, "own_campaign").alias(CAMPAIGN_ID),
+            F.isnotnull("delivered_at").alias("was_delivered"),
+            F.when(is_event("open") & F.isnotnull("delivered_at"), delay).alias("delay"),
+            "client",
+        )
     )
     # The two extra opens keep a client that was seen once, promptly, from looking like a machine.
     promptness = F.count_if(F.col("delay") <= PROMPT_CLASS) / (F.count("delay") + 2)
@@ -72,7 +80,7 @@ def _machine_probabilities(opens: np.ndarray) -> np.ndarray:
 def fit_machine_opens(events: DataFrame, model_path: str) -> None:
     """Save, for each client kind and delay of ``observed_events``, the chance of a machine."""
     opens = np.zeros((CLIENT_KINDS, DELAY_CLASSES))
-    cells = events.where(is_event("open")).groupBy("client_kind", "delay").count()
+    cells = events.dropna(subset="delay").groupBy("client_kind", "delay").count()
     for client_kind, delay, count in cells.collect():
         opens[client_kind, delay] = count
     table = _machine_probabilities(opens).tolist()
@@ -80,7 +88,7 @@ def fit_machine_opens(events: DataFrame, model_path: str) -> None:
 
 
 def with_machine_probability(events: DataFrame, model_path: str) -> DataFrame:
-    """Add ``machine_probability`` to the opens among ``observed_events``."""
+    """Add ``machine_probability`` to the opens among ``observed_events`` that have a delay."""
     table = Files(events.sparkSession).read_json(f"{model_path}/probabilities.json")
     cell = F.col("client_kind") * DELAY_CLASSES + F.col("delay")
     return events.withColumn("machine_probability", F.lit(np.ravel(table))[cell])
@@ -89,27 +97,40 @@ def with_machine_probability(events: DataFrame, model_path: str) -> DataFrame:
 def corrected_open_rates(scored: DataFrame) -> DataFrame:
     """Per campaign: the open rate as logged, and the expected rate of opens by people.
 
-    A message that was opened and clicked counts as opened by a person in any case.
+    A message that was opened and clicked counts as opened by a person in any case. Opens without a
+    delivery enter no rate; they are the ``unscored_opens`` beside the scored ``opens``.
     """
     only_machines = F.coalesce(F.product("machine_probability"), F.lit(1.0))
-    messages = scored.groupBy(CAMPAIGN_ID, MESSAGE_ID).agg(
+    messages = scored.groupBy(CAMPAIGN_ID, MESSAGE_ID, "was_delivered").agg(
         count_of("open").alias("opens"),
         F.zeroifnull(F.sum("machine_probability")).alias("machine_opens"),
         F.when(has("open") & has("click"), 1.0).otherwise(1 - only_machines).alias("by_person"),
     )
-    return messages.groupBy(CAMPAIGN_ID).agg(
-        F.count("*").alias("delivered"),
-        F.sum("opens").alias("opens"),
+    delivered = F.col("was_delivered")
+    opens = F.zeroifnull(F.sum(F.when(delivered, F.col("opens"))))
+    return messages.where(delivered | (F.col("opens") > 0)).groupBy(CAMPAIGN_ID).agg(
+        F.count_if(delivered).alias("delivered"),
+        opens.alias("opens"),
+        (F.sum("opens") - opens).alias("unscored_opens"),
         F.sum("machine_opens").alias("machine_opens"),
-        F.try_divide(F.sum("machine_opens"), F.sum("opens")).alias("machine_share"),
-        F.avg((F.col("opens") > 0).cast("int")).alias("open_rate"),
-        F.avg("by_person").alias("human_open_rate"),
+        F.try_divide(F.sum("machine_opens"), opens).alias("machine_share"),
+        F.avg(F.when(delivered, F.col("opens") > 0).cast("int")).alias("open_rate"),
+        F.avg(F.when(delivered, F.col("by_person"))).alias("human_open_rate"),
+    )
+
+
+def score_opens(daily: DataFrame, folder: str) -> DataFrame:
+    """Write a ``model`` and the table ``opens`` with every open's score; return the open rates."""
+    events = observed_events(daily)
+    fit_machine_opens(events, f"{folder}/model")
+    scored = with_machine_probability(events, f"{folder}/model")
+    opens = scored.where(is_event("open")).select(
+        "event_date", EVENT_ID, MESSAGE_ID, CAMPAIGN_ID, "timestamp", "machine_probability"
     )
+    opens.write.parquet(f"{folder}/opens")
+    return corrected_open_rates(scored)
 
 
 def machine_open_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's open rate with and without the opens that machines made."""
-    model_path = new_folder(spark, "machine-opens")
-    events = observed_events(inputs.daily_events(spark, data_dir))
-    fit_machine_opens(events, model_path)
-    return corrected_open_rates(with_machine_probability(events, model_path))
+    """Score every open, and give each campaign's open rate with and without those of machines."""
+    return score_opens(inputs.daily_events(spark, data_dir), output_folder(spark, "machine-opens"))

@@ -16,7 +16,7 @@ from postledger.plans.models.fitting import DEFAULT_CUT_OFF, DEFAULT_SCORING_END
 from postledger.sources import inputs
 from postledger.sources.files import Files
 from postledger.sources.schemas import CAMPAIGN_ID
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 EARLY = timedelta(hours=24)
 FINAL = timedelta(hours=168)
@@ -70,7 +70,7 @@ def campaign_open_forecast(
     end: datetime = DEFAULT_SCORING_END,
 ) -> DataFrame:
     """Fit before the cut-off, then forecast the campaigns launched from then until ``end``."""
-    model_path = new_folder(spark, "open-forecast")
+    model_path = output_folder(spark, "open-forecast")
     openers = materialize(campaign_openers(inputs.daily_events(spark, data_dir)))
     fit_open_forecast(openers, cut_off, model_path)
     launched_at = F.col("launched_at")

@@ -18,7 +18,7 @@ from postledger.plans.models.fitting import (
 )
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, MESSAGE_ID
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 OPEN_WINDOW = timedelta(hours=168)
 
@@ -86,7 +86,7 @@ def open_propensity_model(
     end: datetime = DEFAULT_SCORING_END,
 ) -> DataFrame:
     """Fit before the cut-off, then score the messages delivered from then until ``end``."""
-    model_path = new_folder(spark, "open-propensity")
+    model_path = output_folder(spark, "open-propensity")
     messages = materialize(messages_with_history(inputs.daily_events(spark, data_dir)))
     fit_open_propensity(messages, cut_off, model_path)
     delivered_at = F.col("delivered_at")

@@ -17,7 +17,7 @@ from postledger.operators.ordered import running
 from postledger.plans.engagement.links import link_clicks
 from postledger.plans.models.fitting import DEFAULT_CUT_OFF
 from postledger.sources import inputs
-from postledger.sources.workspace import materialize, new_folder, stored
+from postledger.sources.workspace import materialize, output_folder, stored
 
 HALF_LIFE = 120 * DAY
 # Everybody's taste weighs as much as this many of a recipient's own links.
@@ -71,4 +71,4 @@ def link_recommendations(
 ) -> DataFrame:
     """Write ten recommended links for each clicking recipient."""
     recommended = recommend_links(inputs.daily_events(spark, data_dir), cut_off)
-    return stored(recommended, new_folder(spark, "link-recommendations"))
+    return stored(recommended, output_folder(spark, "link-recommendations"))

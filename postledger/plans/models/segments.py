@@ -11,7 +11,7 @@ from postledger.functions.events import ENGAGEMENTS, has, is_event
 from postledger.sources import inputs
 from postledger.sources.files import Files
 from postledger.sources.schemas import MESSAGE_ID
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 DEFAULT_TODAY = date(2024, 6, 1)
 FEATURES = ("open_share", "click_share", "idleness")
@@ -78,7 +78,7 @@ def recipient_segments(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 ) -> DataFrame:
     """Every recipient's habits and one of five segments."""
-    model_path = new_folder(spark, "segments")
+    model_path = output_folder(spark, "segments")
     habits = materialize(recipient_habits(inputs.daily_events(spark, data_dir), today))
     fit_segments(habits, model_path)
     return assign_segments(habits, model_path)

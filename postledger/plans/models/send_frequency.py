@@ -6,6 +6,8 @@ keen readers more, so without that history more mail would seem to cause more in
 estimates are still observational: confirm large changes with a hold-out group.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from postledger.functions.times import REPORT_ZONE, local_date
 from postledger.operators.messages import received_mail
 from postledger.plans.models.fitting import Logistic, fit_logistic, log_odds
 from postledger.sources import inputs
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 _REACTIONS = ("opened", "clicked", "opted_out")
 _MODELLED = ("clicked", "opted_out")
 _COUNTS = ("mails", *_REACTIONS)
+_SEARCH_BLOCK = 10_000
 
 
 def recipient_weeks(daily: DataFrame, zone: str = REPORT_ZONE) -> DataFrame:
@@ -57,9 +60,18 @@ def fit_send_frequency(weeks: DataFrame, model_path: str) -> None:
         fit_logistic(outcomes, _features(F.col("mails")), reacted, f"{model_path}/{name}", weight)
 
 
-def frequency_advice(
-    weeks: DataFrame, model_path: str, opt_out_cost: float = 10.0, highest_cap: int = 7
-) -> DataFrame:
+def _best_number(highest: Column, value_of: Callable[[Column], Column]) -> Column:
+    """The least of the numbers from 1 to ``highest`` with the greatest value, tried in blocks."""
+
+    def best_from(start: Column) -> Column:
+        block = F.sequence(start, F.least(start + _SEARCH_BLOCK - 1, highest))
+        return F.array_min(F.transform(block, lambda n: F.struct(-value_of(n), n.alias("number"))))
+
+    starts = F.sequence(F.lit(1), highest, F.lit(_SEARCH_BLOCK))
+    return F.array_min(F.transform(starts, best_from))["number"]
+
+
+def frequency_advice(weeks: DataFrame, model_path: str, opt_out_cost: float = 10.0) -> DataFrame:
     """Per recipient: the weekly effect of one mail more than usual, and the best weekly cap.
 
     The cap maximises expected clicks less ``opt_out_cost`` clicks per opt-out. It is 0 for people
@@ -72,16 +84,15 @@ def frequency_advice(
         return mails * model.probability(_features(mails))
 
     usual = F.col("weekly_mails")
-    values = F.transform(
-        F.sequence(F.lit(1), F.least(F.round(usual) + 1, F.lit(highest_cap)).cast("int")),
+    best_cap = _best_number(
+        F.round(usual).cast("int") + 1,
         lambda mails: per_week(clicks, mails) - opt_out_cost * per_week(opt_outs, mails),
     )
-    best_cap = F.array_position("values", F.array_max("values")).cast("int")
     recipients = weeks.groupBy("email").agg(
         F.avg("mails").alias("weekly_mails"),
         *(F.sum(name).alias(f"past_{name}") for name in _COUNTS),
     )
-    return recipients.withColumn("values", values).select(
+    return recipients.select(
         "email",
         usual,
         (per_week(clicks, usual + 1) - per_week(clicks, usual)).alias("extra_clicks"),
@@ -92,7 +103,7 @@ def frequency_advice(
 
 def send_frequency_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of one more weekly mail on each recipient, and a personal frequency cap."""
-    model_path = new_folder(spark, "send-frequency")
+    model_path = output_folder(spark, "send-frequency")
     weeks = materialize(recipient_weeks(inputs.daily_events(spark, data_dir)))
     fit_send_frequency(weeks, model_path)
     return frequency_advice(weeks, model_path)

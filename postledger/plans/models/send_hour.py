@@ -11,7 +11,7 @@ from postledger.operators.joins import overall
 from postledger.plans.models.fitting import DEFAULT_CUT_OFF
 from postledger.sources import inputs
 from postledger.sources.schemas import MESSAGE_ID
-from postledger.sources.workspace import materialize, new_folder, stored
+from postledger.sources.workspace import materialize, output_folder, stored
 
 # What a reading says for its own hour and for those nearby, by their distance in hours.
 KERNEL = {-2: 0.25, -1: 0.75, 0: 1.0, 1: 0.75, 2: 0.25}
@@ -56,4 +56,4 @@ def send_hour_model(
 ) -> DataFrame:
     """Write the best hour to reach each recipient."""
     hours = best_hours(inputs.daily_events(spark, data_dir), cut_off)
-    return stored(hours, new_folder(spark, "send-hours"))
+    return stored(hours, output_folder(spark, "send-hours"))

@@ -256,6 +256,31 @@ def test_open_rates_are_corrected_only_where_machines_opened(spark, tmp_path):
     assert values(found, "human_open_rate") == pytest.approx([0.25, 0.25], abs=0.02)
 
 
+def test_every_open_is_stored_and_counted_as_scored_or_unscored(spark, awkward_dir, tmp_path):
+    rates = machine_opens.score_opens(inputs.daily_events(spark, awkward_dir), str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/opens")
+    opens = """
+        SELECT event_date, sg_event_id, coalesce(sg_message_id IN (
+            SELECT sg_message_id FROM mail_events_daily WHERE event = 'delivered'
+        ), false) AS scored
+        FROM mail_events_daily WHERE event = 'open'
+    """
+    scored = F.col("machine_probability").between(0, 1).eqNullSafe(True).alias("scored")
+    assert_same_rows(stored.select("event_date", "sg_event_id", scored), sql(awkward_dir, opens))
+    counts = tuple(rates.agg(F.sum("opens"), F.sum("unscored_opens")).first())
+    assert min(counts) > 0 and counts == (stored.where(scored).count(), stored.where(~scored).count())
+
+
+def test_a_keen_reader_of_two_mails_a_day_is_not_held_to_one(spark, tmp_path):
+    events = [
+        event(kind, at("2024-01-02") + timedelta(weeks=n // 14), email="keen", sg_message_id=str(n))
+        for n in range(14 * 10)
+        for kind in ("delivered", "open", "click")
+    ]
+    advice = send_frequency.send_frequency_uplift(spark, write_folder(tmp_path, mail_events_daily=events))
+    assert values(advice, "weekly_mails", "weekly_cap") == [(14, 15)]
+
+
 def test_frequency_advice_recovers_a_planted_fatigue(spark, tmp_path):
     draw, events = random.Random(0), []
     for person in range(200):
