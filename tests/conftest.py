@@ -1,16 +1,18 @@
 """A local Spark session and the data folders that the tests run on."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from postledger.jobs import folder_jobs
 from postledger.operators import joins
 from postledger.session import build_session
 from tests.support.awkward_data import awkward_tables
 from tests.support.builders import write_folder
+from tests.support.results import values
 
 
 @pytest.fixture(scope="session")
@@ -91,3 +93,21 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows, but for the verification keys."""
     return write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def job_rows(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a job on some daily events or other tables, and give its rows as sorted tuples.
+
+    Fractions are rounded to six places, and rows with nulls come last.
+    """
+
+    def run(name: str, events: Sequence[dict] = (), **tables: list[dict]) -> list[tuple]:
+        folder = write_folder(tmp_path, mail_events_daily=list(events), **tables)
+        result = folder_jobs()[name](spark, folder)
+        return [
+            tuple(round(value, 6) if isinstance(value, float) else value for value in row)
+            for row in values(result, *result.columns)
+        ]
+
+    return run

@@ -2,7 +2,7 @@
 
 import itertools
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,6 +44,16 @@ def event(kind: str | None, time: str | datetime, **fields) -> dict:
     return {"sg_event_id": f"e{next(_serial)}", "event": kind, **times, **fields}
 
 
+def after(seconds: float) -> datetime:
+    """An instant counted from the start of 1 May 2024 in UTC, a Wednesday."""
+    return at("2024-05-01") + timedelta(seconds=seconds)
+
+
+def message(message_id: str | None, *steps: tuple[str, float], **fields) -> list[dict]:
+    """The daily rows of one message, from pairs of an event type and its seconds for ``after``."""
+    return [event(kind, after(delay), sg_message_id=message_id, **fields) for kind, delay in steps]
+
+
 def element(event_id: str | None, kind: str, time: str | datetime, **fields) -> dict:
     """An event as it stands in a payload."""
     return {
