@@ -25,6 +25,7 @@ def instant(text: str) -> datetime:
 
 _OPTION_TYPES = {
     str: {},
+    bool: {"action": "store_true"},
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": instant, "metavar": "TIME"},

@@ -13,7 +13,7 @@ from postledger.plans.campaigns import reports
 from postledger.plans.campaigns.rolling_totals import RollingTotals
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS, ReportSettings
 from postledger.plans.consent import erasure, export, suppression
-from postledger.plans.daily import listing, repair, replay, shards
+from postledger.plans.daily import listing, repair, replay, retention, shards, widening
 from postledger.plans.daily.build import Build, BuildReport, build_slice
 from postledger.plans.deliverability import status
 from postledger.plans.ingest import compaction, webhook
@@ -46,6 +46,10 @@ def _batches(spark: SparkSession, path: str) -> DataFrame:
     return inputs.spread(inputs.read_batches(spark, path))
 
 
+def _scanned(spark: SparkSession, path: str, build: Build) -> DataFrame:
+    return inputs.spread(build.scan(inputs.read_batches(spark, path, build.ingest_days)))
+
+
 def _posts_and_keys(spark: SparkSession, deliveries: str, keys: str) -> tuple[DataFrame, DataFrame]:
     posts = inputs.spread(spark.read.schema(schemas.DELIVERIES).parquet(deliveries))
     return posts, spark.read.schema(schemas.WEBHOOK_KEYS).parquet(keys)
@@ -75,10 +79,18 @@ def stream(
 
 
 def build_daily(
-    spark: SparkSession, job: Literal["today", "lastday"], run_time: datetime, raw: str, daily: str
+    spark: SparkSession,
+    job: Literal["today", "lastday"],
+    run_time: datetime,
+    raw: str,
+    daily: str,
+    strict: bool = False,
+    versioned: bool = False,
 ) -> BuildReport:
     """Replace the slice of the run's day, or of the day before, in the daily table."""
-    return build_slice(_batches(spark, raw), daily_table(spark, daily), Build(job, run_time))
+    build = Build(job, run_time)
+    table = daily_table(spark, daily, versioned=versioned)
+    return build_slice(_scanned(spark, raw, build), table, build, strict=strict)
 
 
 def replay_builds(spark: SparkSession, runs: str, raw: str, daily: str, progress: str) -> list[int]:
@@ -102,6 +114,18 @@ def merge(spark: SparkSession, raw: str, daily: str) -> DataFrame:
     return new.groupBy("event_date").count().orderBy("event_date")
 
 
+def add_columns(spark: SparkSession, columns: Sequence[str], raw: str, daily: str) -> list[date]:
+    """Add payload keys to the daily table, each given as NAME:KEY or NAME:KEY:bigint."""
+    added = [widening.NewColumn(*column.split(":")) for column in columns]
+    return widening.widen_daily(_batches(spark, raw), daily, added)
+
+
+def retire(spark: SparkSession, first_day: date, daily: str, archive: str) -> list[date]:
+    """Delete the daily slices before a day, after archiving their counts."""
+    table = daily_table(spark, daily)
+    return retention.retire_slices(table, retention.archive_table(spark, archive), first_day)
+
+
 def compact(spark: SparkSession, raw: str, destination: str, live_from: date) -> None:
     """Write a compacted live table and archive of the raw table to a new folder."""
     compaction.compact_raw(inputs.read_batches(spark, raw), destination, live_from)
@@ -114,12 +138,20 @@ def list_events(
     test_addresses: Sequence[str] = TEST_ADDRESSES,
 ) -> DataFrame:
     """List the events of the run's day with hashed recipients."""
-    return listing.list_events(_batches(spark, raw), run_time, test_addresses)
+    scanned = _scanned(spark, raw, Build("today", run_time))
+    return listing.list_events(scanned, run_time, test_addresses)
 
 
 def write_reports(spark: SparkSession, settings: ReportSettings, daily: str, folder: str) -> None:
     """Write the campaign summary, the detail and the click ranking."""
-    reports.write_reports(inputs.read_daily(spark, daily), settings, folder)
+    reports.write_reports(inputs.read_daily(spark, daily, settings.days), settings, folder)
+
+
+def write_shard_reports(
+    spark: SparkSession, settings: ReportSettings, exported: str, folder: str
+) -> None:
+    """Write the three campaign reports from date-suffixed folders of JSON lines."""
+    shards.write_shard_reports(spark, exported, settings, folder)
 
 
 def run_chain(
@@ -194,9 +226,15 @@ def erase_raw(
     return erasure.erase_from_payloads(batches, due, target, unreadable, in_place=target == raw)
 
 
-def export_shards(spark: SparkSession, daily: str, folder: str) -> None:
-    """Export the daily table as one folder of JSON lines per day."""
-    shards.export_shards(inputs.read_daily(spark, daily), folder)
+def export_shards(
+    spark: SparkSession,
+    daily: str,
+    folder: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> None:
+    """Export the daily table, or a range of it, as one folder of JSON lines per day."""
+    shards.export_shards(inputs.read_daily(spark, daily), folder, first_day, last_day)
 
 
 def export_pseudonymous(
@@ -213,9 +251,12 @@ COMMANDS = (
     replay_builds,
     backfill,
     merge,
+    add_columns,
+    retire,
     compact,
     list_events,
     write_reports,
+    write_shard_reports,
     run_chain,
     advance_totals,
     load_statuses,

@@ -22,11 +22,6 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def as_interval(span: timedelta) -> str:
-    """A span in the form that watermarks take."""
-    return f"{span // SECOND} seconds"
-
-
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime.combine(day, time.min, UTC)

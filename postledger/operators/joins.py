@@ -61,7 +61,12 @@ class Measured(NamedTuple):
     @property
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast only if they are small enough."""
-        return F.broadcast(self.rows) if self.size_bytes <= BROADCAST_LIMIT_BYTES else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def measure(dimension: DataFrame) -> Measured:
@@ -75,6 +80,18 @@ def measure(dimension: DataFrame) -> Measured:
     return Measured(rows, size.get["bytes"] or 0)
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``wanted`` in all its columns.
+
+    They are not shuffled if few are wanted, and files outside the range of the first column are
+    skipped.
+    """
+    keys, first = measure(wanted.distinct()), F.col(wanted.columns[0])
+    least, greatest = keys.rows.agg(F.min(first), F.max(first)).first()
+    in_range = rows.where(first.isNull() | first.between(least, greatest))
+    return lookup(in_range, keys.for_join, wanted.columns, "left_semi")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of ``rows`` as a value to use in any row, without a join."""
     return rows.agg(aggregate).scalar()

@@ -1,77 +1,167 @@
-"""Keyed changes to sliced tables."""
+"""Tables with one row per key, in which an update costs what it changes.
 
-from collections.abc import Callable, Sequence
+Changes are appended to their slices as further files, and are resolved when the table is read. A
+slice is rewritten only once changes make up a good part of it, or have become very many files, so
+over its life each row is written a few times and not once per update.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postledger.operators.joins import lookup
+from postledger.operators.joins import lookup, matching, measure
 from postledger.sources.files import Files
 from postledger.sources.sliced_table import SlicedTable, slices_of
-from postledger.sources.workspace import materialize
+from postledger.sources.workspace import local_frame, materialize
 
 DEFAULT_BUCKETS = 16
 
+# A slice is compacted at the greater number of updates, or at the lesser if they are this share of it.
+COMPACT_AFTER = (8, 256)
+COMPACT_SHARE = 1 / 3
 
-def upsert(
-    table: SlicedTable, rows: DataFrame, keys: Sequence[str], deleted: str | None = None
-) -> None:
-    """Put ``rows`` in place of the stored rows with their keys, rewriting only their slices.
-
-    A key must always fall in the same slice. Where the boolean column named ``deleted`` is true,
-    the stored row is removed instead.
-    """
-    changes = materialize(rows)
-    slices = slices_of(changes, table.column)
-    untouched = lookup(table.read(slices), changes.select(*keys), keys, "left_anti")
-    kept = changes.where(~F.col(deleted)) if deleted else changes
-    table.replace(untouched.unionByName(kept.select(*untouched.columns)), slices)
+# Counts a slice's updates since it was last compacted.
+_UPDATE = "_update"
+_DELETED = "_deleted"
 
 
 class KeyedTable:
-    """A table with one row per key, sliced by a hash of the first key column.
+    """A table sliced by ``column`` in which the last row written for each key counts.
 
-    The number of buckets is chosen when the table is loaded and is stored with it.
+    A key must always fall in the same slice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], column: str
+    ) -> None:
         self.keys = list(keys)
-        self._table = SlicedTable(spark, path, f"{columns}, bucket int", "bucket")
+        stored = f"{columns}, {_UPDATE} int, {_DELETED} boolean"
+        self.slices = SlicedTable(spark, path, stored, column, order=self.keys[:1])
+        self._columns = self.slices.schema.names[:-2]
+
+    def read(self, slices: Collection | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows of all or some slices; with ``among``, only those whose key columns it holds."""
+        rows = self.slices.read(slices)
+        if slices is not None and not slices:
+            return rows.select(*self._columns)
+        if among is not None:
+            return self._resolve(matching(rows, among))
+        changed = measure(rows.where(F.col(_UPDATE) > 0).select(*self.keys).distinct())
+        if not changed.size_bytes:
+            return rows.select(*self._columns)
+        if not changed.is_small:
+            return self._resolve(rows)
+        unchanged = lookup(rows, changed.for_join, self.keys, "left_anti").select(*self._columns)
+        return unchanged.union(self._resolve(lookup(rows, changed.for_join, self.keys, "left_semi")))
+
+    def supersede(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` rows in place of some ``old`` stored ones, writing only the difference.
+
+        Keys without a new row are deleted. That comes last, so a stop in between loses nothing.
+        """
+        row = F.struct(*self._columns)
+        sides = (rows.select(*self.keys, row.alias(n)) for n, rows in (("_old", old), ("_new", new)))
+        changes = materialize(
+            lookup(*sides, self.keys, "full")
+            .where("_old IS DISTINCT FROM _new")
+            .select(F.coalesce("_new", "_old").alias("_row"), F.isnull("_new").alias(_DELETED))
+            .select("_row.*", _DELETED)
+        )
+        for is_deletion in (False, True):
+            self._append(changes.where(F.col(_DELETED) == is_deletion))
+
+    def compact(self, slices: Collection) -> None:
+        """Rewrite some slices with just their current rows."""
+        self.slices.replace(self._as_base(self._resolve(self.slices.read(slices))), slices)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_UPDATE))
+        newest = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return newest.where(~F.col(_DELETED)).select(*self._columns)
+
+    def _as_base(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({_UPDATE: F.lit(0), _DELETED: F.lit(False)})
+
+    def _append(self, changes: DataFrame) -> DataFrame:
+        """Append changes that are already computed, and return their slices as they were before."""
+        column = self.slices.column
+        slices = slices_of(changes, column)
+        if not slices:
+            return self.slices.read([])
+        share = F.avg((F.col(_UPDATE) > 0).cast("int"))
+        states = self.slices.read(slices).groupBy(column).agg(F.max(_UPDATE), share).collect()
+        few, many = COMPACT_AFTER
+        due = [s for s, n, part in states if n >= (few if part >= COMPACT_SHARE else many)]
+        self.compact(due)
+
+        before = self.slices.read(slices)
+        numbers = local_frame(
+            changes.sparkSession,
+            [(value, 1 if value in due else updates + 1) for value, updates, _ in states],
+            before.select(column, _UPDATE).schema,
+        )
+        self.slices.append(lookup(changes, numbers, [column], "left").fillna(0, [_UPDATE]))
+        return before
+
+
+class CombinedTable(KeyedTable):
+    """A table whose rows for one key are combined, in slices by a hash of the first key column.
+
+    ``combine`` reduces rows to one per key, and must not mind their order or repeats. An update
+    therefore need not look at what is stored. The number of buckets is fixed when it is loaded.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, f"{columns}, bucket int", keys, "bucket")
+        self._combine = combine
         self._files = Files(spark)
         self._layout = f"{path}/_layout.json"
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._table.read().drop("bucket")
+    def read(self, slices: Collection | None = None, among: DataFrame | None = None) -> DataFrame:
+        if slices is None and among is not None:
+            slices = slices_of(self._with_bucket(among), "bucket")
+        return super().read(slices, among).drop("bucket")
 
     def load(self, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._table.overwrite(self._with_bucket(rows, buckets))
+        """Make ``rows``, one per key, the table's whole content."""
+        self.slices.overwrite(self._as_base(self._with_bucket(rows, buckets)))
         self._files.write_json(self._layout, {"buckets": buckets})
 
-    def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
-        """Insert, replace or delete rows by key, rewriting only their buckets."""
-        buckets = self._files.read_json(self._layout)["buckets"]
-        upsert(self._table, self._with_bucket(rows, buckets), self.keys, deleted)
+    def merge(self, arrivals: DataFrame) -> DataFrame:
+        """Add one new row per key. Adding the very same rows again writes nothing.
 
-    def merge(self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Fold one new row per key into the table; ``combine`` reduces rows to one per key.
-
-        Returns the rows that changed, with ``change_type`` inserted or updated. If none did,
-        nothing is written.
+        Returns the rows that changed, with ``change_type`` inserted or updated. Stored rows are read
+        only if that result is used, which must happen before the next update.
         """
-        arrivals = materialize(arrivals)
-        before = materialize(self.read().join(arrivals, self.keys, "left_semi"))
-        after = combine(before.unionByName(arrivals))
-        row = F.struct(*before.columns)
-        changes = materialize(
-            after.join(before.select(*self.keys, row.alias("_before")), self.keys, "left")
+        measured = measure(self._with_bucket(arrivals))
+        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))
+        note = f"{self.slices.path}/_merged/{measured.rows.agg(checksum).first()[0]}.json"
+        if self._files.exists(note):
+            return arrivals.limit(0).withColumn("change_type", F.lit("updated"))
+        stored = self._append(measured.rows.withColumn(_DELETED, F.lit(False)))
+        self._files.write_json(note, {})
+
+        before = self._combine(lookup(stored, measured.for_join, self.keys, "left_semi"))
+        row = F.struct(*arrivals.columns)
+        return (
+            self._combine(before.unionByName(measured.rows.drop("bucket")))
+            .join(before.select(*self.keys, row.alias("_before")), self.keys, "left")
             .where(~row.eqNullSafe(F.col("_before")))
             .withColumn("change_type", F.nvl2("_before", F.lit("updated"), F.lit("inserted")))
             .drop("_before")
         )
-        self.upsert(changes)
-        return changes
 
-    def _with_bucket(self, rows: DataFrame, buckets: int) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return self._with_bucket(self._combine(rows)).select(*self._columns)
+
+    def _with_bucket(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        buckets = buckets or self._files.read_json(self._layout)["buckets"]
         return rows.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), buckets).cast("int"))

@@ -19,12 +19,15 @@ from postledger.operators.joins import lookup, measure
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS, ReportSettings
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, CAMPAIGN_NAME
-from postledger.sources.workspace import materialize, new_folder, stored
+from postledger.sources.workspace import materialize, output_folder, stored
 
 # The event types that the summary has a column for, and those that only the grid adds.
 SUMMARY_TYPES = ("processed", "delivered", "deferred", "dropped", "bounce")
 GRID_TYPES = (*SUMMARY_TYPES, "spamreport", "unsubscribe", "group_unsubscribe", "group_resubscribe")
 
+# All that the reports read of the daily table.
+REPORT_INPUTS = ("event_date", "timestamp", "event", "email", "url", CAMPAIGN_ID, CAMPAIGN_NAME)
+
 ENGAGEMENT_COLUMNS = ("open_count", "click_count", "open_uu", "click_uu")
 
 # The last day of the attribution period. Consumers of the summary expect this spelling.
@@ -35,6 +38,7 @@ LINK_CLICKS = "click_detail"
 
 _CAMPAIGN = [CAMPAIGN_ID, CAMPAIGN_NAME]
 _SERIES = [CAMPAIGN_ID, "event", "url_path"]
+_QUERY_RANGE = ("least_query", "greatest_query")
 
 
 def event_counts(events: DataFrame) -> DataFrame:
@@ -65,22 +69,30 @@ def activity_by_date(engagements: DataFrame, *, daily_uu: bool = False) -> DataF
     by_date = [*_SERIES, "date", "email"] if daily_uu else [*_SERIES, "date"]
     by_recipient = [*_SERIES, "email"]
     groups = engagements.groupingSets([by_date, by_recipient], *_SERIES, "date", "email").agg(
-        F.count("*").alias("count"),
-        F.min("date").alias("first_date"),
-        F.min("url_query").alias("least_query"),
-        F.max("url_query").alias("greatest_query"),
+        F.count("*").alias("count"), F.min("date").alias("first_date")
     )
     is_dated = F.col("date").isNotNull()
     activity = groups.groupBy(*_SERIES, "first_date").agg(
         F.sum(F.when(is_dated, F.col("count"))).alias("count"),
-        F.min(F.when(is_dated, F.col("least_query"))).alias("least_query"),
-        F.max(F.when(is_dated, F.col("greatest_query"))).alias("greatest_query"),
         F.count(F.when(is_dated, F.col("email"))).alias("uu"),
         F.count(F.when(~is_dated, F.col("email"))).alias("newcomers"),
     )
     return activity.withColumnRenamed("first_date", "date")
 
 
+def _with_query_range(activity: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Add the least and greatest query text to the activity of links, and empty ones to the rest.
+
+    Comparing texts takes a sorting aggregate, so it is kept away from the many rows per recipient.
+    """
+    queries = clicks.groupBy(CAMPAIGN_ID, "url_path", "date").agg(
+        F.min("url_query").alias("least_query"), F.max("url_query").alias("greatest_query")
+    )
+    return lookup(activity, queries, [CAMPAIGN_ID, "url_path", "date"], "left").withColumns(
+        {name: F.when(is_event(LINK_CLICKS), F.col(name)).otherwise("") for name in _QUERY_RANGE}
+    )
+
+
 class CampaignReports:
     """The reports over one state of the daily table. They share its list of sent campaigns."""
 
@@ -88,9 +100,14 @@ class CampaignReports:
         self._settings = settings
         events = settings.window(daily)
         self._campaigns = measure(type_grid(events, SUMMARY_TYPES).dropna(subset="processed"))
+        periods = self._campaigns.for_join.select(
+            F.col(CAMPAIGN_ID).alias("sent_id"),
+            F.date_add("issue_date", settings.period_days).alias(PERIOD_END),
+        )
+        counts = (F.col(CAMPAIGN_ID) == F.col("sent_id")) & (F.col("date") <= F.col(PERIOD_END))
         self._engagements = (
             events.where(is_event(*ENGAGEMENTS))
-            .where(F.col(CAMPAIGN_ID).isNotNull())
+            .join(periods, counts, "left_semi")
             .withColumns({"url_path": url_path(), "url_query": url_query()})
         )
         self._prepared: DataFrame | None = None
@@ -167,10 +184,18 @@ class CampaignReports:
         """Activity with a series for opens and one for clicks, a series for each link, or both."""
         if self._prepared is not None:
             return self._prepared.where(F.when(is_event(LINK_CLICKS), by_link).otherwise(by_type))
-        types = self._engagements.withColumns({"url_path": F.lit(""), "url_query": F.lit("")})
-        links = self._engagements.where(is_event("click")).withColumn("event", F.lit(LINK_CLICKS))
-        wanted = types.where(F.lit(by_type)).union(links.where(F.lit(by_link)))
-        return activity_by_date(wanted, daily_uu=daily_uu)
+        clicks = self._engagements.where(is_event("click"))
+        of_type = F.struct("event", F.lit("").alias("url_path"))
+        of_link = F.struct(F.lit(LINK_CLICKS).alias("event"), "url_path")
+        of_click = F.array(*by_type * [of_type], *by_link * [of_link])
+        series = F.when(is_event("click"), of_click).otherwise(F.array(of_type))
+        events = self._engagements if by_type else clicks
+        activity = activity_by_date(
+            events.select(CAMPAIGN_ID, "date", "email", F.inline_outer(series)), daily_uu=daily_uu
+        )
+        if by_link:
+            return _with_query_range(activity, clicks)
+        return activity.withColumns(dict.fromkeys(_QUERY_RANGE, F.lit("")))
 
     def _attributed(self, dated: DataFrame, issues: DataFrame) -> DataFrame:
         """Rows with each issue of their id that they count for, even if they precede it."""
@@ -245,11 +270,15 @@ def write_reports(daily: DataFrame, settings: ReportSettings, folder: str) -> No
     reports.click_ranking().write.mode("overwrite").parquet(f"{folder}/click_ranking")
 
 
+def _reports(spark: SparkSession, data_dir: str, settings: ReportSettings) -> CampaignReports:
+    return CampaignReports(inputs.daily_events(spark, data_dir, settings.days), settings)
+
+
 def daily_range_scan(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The events that the reports read, with their local date."""
-    return settings.window(inputs.daily_events(spark, data_dir))
+    return settings.window(inputs.daily_events(spark, data_dir, settings.days))
 
 
 def campaign_event_counts(
@@ -270,47 +299,47 @@ def engagement_events(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Store the single opens and clicks behind the reports, for drill-down."""
-    reports = CampaignReports(inputs.daily_events(spark, data_dir), settings)
-    return stored(reports.engagement_events(), new_folder(spark, "engagement-events"))
+    reports = _reports(spark, data_dir, settings)
+    return stored(reports.engagement_events(), output_folder(spark, "engagement-events"))
 
 
 def engagement_totals(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Attributed opens and clicks per campaign id, total and unique."""
-    return CampaignReports(inputs.daily_events(spark, data_dir), settings).engagement_totals()
+    return _reports(spark, data_dir, settings).engagement_totals()
 
 
 def campaign_summary(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each sent campaign's delivery counts, opens and clicks."""
-    return CampaignReports(inputs.daily_events(spark, data_dir), settings).summary()
+    return _reports(spark, data_dir, settings).summary()
 
 
 def daily_totals(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Opens and clicks per campaign id and day, with running totals."""
-    return CampaignReports(inputs.daily_events(spark, data_dir), settings).daily_totals()
+    return _reports(spark, data_dir, settings).daily_totals()
 
 
 def daily_click_totals(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Clicks per campaign id, link and day, with running totals."""
-    return CampaignReports(inputs.daily_events(spark, data_dir), settings).daily_click_totals()
+    return _reports(spark, data_dir, settings).daily_click_totals()
 
 
 def event_detail(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Opens, clicks and clicks per link by campaign and day, with running totals."""
-    return CampaignReports(inputs.daily_events(spark, data_dir), settings).detail()
+    return _reports(spark, data_dir, settings).detail()
 
 
 def click_ranking(
     spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each campaign's links by clicks and unique clickers."""
-    return CampaignReports(inputs.daily_events(spark, data_dir), settings).click_ranking()
+    return _reports(spark, data_dir, settings).click_ranking()

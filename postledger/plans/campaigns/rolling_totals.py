@@ -6,75 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.times import DAY, days_through
-from postledger.operators.joins import lookup, measure
-from postledger.operators.upserts import KeyedTable
+from postledger.operators.upserts import DEFAULT_BUCKETS, CombinedTable, KeyedTable
 from postledger.plans.campaigns.settings import DEFAULT_SETTINGS
 from postledger.sources import inputs
 from postledger.sources.progress import Progress
 from postledger.sources.schemas import CAMPAIGN_ID
 from postledger.sources.sliced_table import SlicedTable
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 DEFAULT_START_DAY = date(2024, 5, 25)
 
 _GROUP = [CAMPAIGN_ID, "event"]
 _GROUP_COLUMNS = f"{CAMPAIGN_ID} bigint, event string"
+_RECIPIENT = [*_GROUP, "recipient"]
 
 
 def _tallies(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Events per group, recipient and day: what exact distinct counts can be rebuilt from."""
+    """Events per group, day and recipient. A digest stands in for the address."""
+    recipient = F.substring(F.unhex(F.sha2("email", 256)), 1, 16).alias("recipient")
     return (
         daily.where(F.col("event_date").between(first_day, last_day))
         .dropna(subset=_GROUP)
-        .groupBy(*_GROUP, "email", "event_date")
+        .groupBy(*_GROUP, recipient, "event_date")
         .agg(F.count("*").alias("events"))
-        .withColumn("added_on", F.lit(last_day))
     )
 
 
-def _totals(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_GROUP).agg(
-        F.sum("events").alias("events"),
-        F.count_distinct("email").alias("uu"),
-        F.min("event_date").alias("first_date"),
-        F.max("event_date").alias("last_date"),
-    )
+def _last_seen(tallies: DataFrame) -> DataFrame:
+    known = tallies.dropna(subset="recipient")
+    return known.groupBy(*_RECIPIENT).agg(F.max("event_date").alias("event_date"))
 
 
 class RollingTotals:
     """Events and unique recipients per campaign id and event type, stored under ``path``.
 
-    Beside the totals lie tallies, one slice for the start and one for each advance. They are never
-    rewritten, and a slice is no longer read once all its days have left the window. An advance
-    recomputes only the groups that occur on the entering or the leaving day.
+    An advance adds the tallies of the entering day and subtracts those of the leaving one, and reads
+    no others. A recipient is gained if not seen within the window, and lost if last seen on the
+    leaving day; those days are kept in ``buckets`` slices by campaign.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, lookback_days: int = DEFAULT_SETTINGS.lookback_days
+        self,
+        spark: SparkSession,
+        path: str,
+        lookback_days: int = DEFAULT_SETTINGS.lookback_days,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         self._lookback = lookback_days * DAY
+        self._buckets = buckets
         self._progress = Progress(spark, f"{path}/progress")
+        sighting = f"{_GROUP_COLUMNS}, recipient binary, event_date date"
         self._tallies = SlicedTable(
-            spark,
-            f"{path}/tallies",
-            f"{_GROUP_COLUMNS}, email string, event_date date, events bigint, added_on date",
-            "added_on",
+            spark, f"{path}/tallies", f"{sighting}, events bigint", "event_date"
         )
-        self._totals = KeyedTable(
-            spark,
-            f"{path}/totals",
-            f"{_GROUP_COLUMNS}, events bigint, uu bigint, first_date date, last_date date",
-            _GROUP,
+        self._last_seen = CombinedTable(
+            spark, f"{path}/last_seen", sighting, _RECIPIENT, self._still_in_window
         )
+        columns = f"{_GROUP_COLUMNS}, events bigint, uu bigint, days array<date>, as_of date, part int"
+        self._totals = KeyedTable(spark, f"{path}/totals", columns, _GROUP, "part")
 
     @property
     def last_day(self) -> date | None:
         """The newest day that the totals include; None while there are no totals."""
-        return max(self._days(), default=None)
+        return max(map(date.fromisoformat, self._progress.finished()), default=None)
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._totals.read()
+        dates = F.array_min("days").alias("first_date"), F.array_max("days").alias("last_date")
+        return self._totals.read().select(*_GROUP, "events", "uu", *dates)
 
     def advance_to(self, daily: DataFrame, day: date) -> None:
         """Make ``day`` the last day of the window. Days that are already included are skipped.
@@ -88,24 +87,66 @@ class RollingTotals:
         for entering in days_through(reached + DAY, day):
             self._advance(daily, entering)
 
-    def _days(self) -> list[date]:
-        return [date.fromisoformat(step) for step in self._progress.finished()]
+    def _still_in_window(self, sightings: DataFrame) -> DataFrame:
+        return _last_seen(sightings.where(F.col("event_date") >= self.last_day - self._lookback))
+
+    def _stamped(self, totals: DataFrame, day: date) -> DataFrame:
+        part = F.pmod(F.xxhash64(CAMPAIGN_ID), DEFAULT_BUCKETS).cast("int")
+        return totals.withColumns({"as_of": F.lit(day), "part": part})
 
     def _start(self, daily: DataFrame, day: date) -> None:
-        self._tallies.replace(_tallies(daily, day - self._lookback, day), [day])
-        self._totals.load(_totals(self._tallies.read([day])))
+        tallies = materialize(_tallies(daily, day - self._lookback, day))
+        self._tallies.overwrite(tallies)
+        self._last_seen.load(_last_seen(tallies), self._buckets)
+        totals = tallies.groupBy(*_GROUP).agg(
+            F.sum("events").alias("events"), F.collect_set("event_date").alias("days")
+        )
+        reach = tallies.groupBy(*_GROUP).agg(F.count_distinct("recipient").alias("uu"))
+        self._totals.supersede(self._totals.read(), self._stamped(totals.join(reach, _GROUP), day))
         self._progress.record(day)
 
+    def _changes(self, entering: date, leaving: date) -> DataFrame:
+        """Per group on either day: what it gains in events and recipients, and whether it enters."""
+        enters = F.col("event_date") == entering
+        moves = materialize(
+            self._tallies.read([entering, leaving])
+            .groupBy(*_RECIPIENT)
+            .agg(
+                F.sum(F.when(enters, F.col("events")).otherwise(-F.col("events"))).alias("events"),
+                F.bool_or(enters).alias("enters"),
+            )
+        )
+        known = self._last_seen.read(among=moves.select(*_RECIPIENT))
+        last_seen, enters = F.col("event_date"), F.col("enters")
+        gained = F.count_if(enters & F.col("recipient").isNotNull() & last_seen.isNull())
+        return (
+            moves.join(known, _RECIPIENT, "left")
+            .groupBy(*_GROUP)
+            .agg(
+                F.sum("events").alias("more_events"),
+                (gained - F.count_if(~enters & (last_seen == leaving))).alias("more_uu"),
+                F.bool_or(enters).alias("enters"),
+            )
+        )
+
     def _advance(self, daily: DataFrame, entering: date) -> None:
         leaving = entering - self._lookback - DAY
         self._tallies.replace(_tallies(daily, entering, entering), [entering])
-        current = [added_on for added_on in self._days() if added_on >= leaving]
-        tallies = self._tallies.read([*current, entering])
-        day = F.col("event_date")
-        touched = measure(tallies.where(day.isin(entering, leaving)).select(*_GROUP).distinct())
-        fresh = _totals(lookup(tallies.where(day > leaving), touched.for_join, _GROUP, "left_semi"))
-        changes = touched.rows.join(fresh, _GROUP, "left")
-        self._totals.upsert(changes.withColumn("gone", F.col("events").isNull()), deleted="gone")
+        changes = materialize(self._changes(entering, leaving))
+        stored = self._totals.read(among=changes.select(*_GROUP))
+        # After a stop, totals that bear this day are done. Last days change only once all are.
+        due = changes.join(stored, _GROUP, "left").where(~F.col("as_of").eqNullSafe(entering))
+        new_day = F.array_compact(F.array(F.when(F.col("enters"), F.lit(entering))))
+        advanced = due.select(
+            *_GROUP,
+            (F.zeroifnull("events") + F.col("more_events")).alias("events"),
+            (F.zeroifnull("uu") + F.col("more_uu")).alias("uu"),
+            F.coalesce(F.concat(F.array_remove("days", leaving), new_day), new_day).alias("days"),
+        )
+        self._totals.supersede(
+            due.dropna(subset="as_of"), self._stamped(advanced.where("events > 0"), entering)
+        )
+        self._last_seen.merge(_last_seen(self._tallies.read([entering])))
         self._progress.record(entering)
 
 
@@ -117,7 +158,7 @@ def campaign_totals_incremental(
 ) -> DataFrame:
     """Build totals for ``start_day`` and advance them day by day to ``last_day``."""
     daily = inputs.daily_events(spark, data_dir)
-    totals = RollingTotals(spark, new_folder(spark, "campaign-totals"))
+    totals = RollingTotals(spark, output_folder(spark, "campaign-totals"))
     totals.advance_to(daily, start_day)
     totals.advance_to(daily, last_day)
     return totals.read()

@@ -7,7 +7,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postledger.functions.times import DAY, REPORT_ZONE, local_date, utc_day
+from postledger.functions.times import DAY, REPORT_ZONE, days_through, local_date, utc_day
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,11 @@ class ReportSettings:
         """The oldest slice to read."""
         return self.last_day - self.lookback_days * DAY
 
+    @property
+    def days(self) -> list[date]:
+        """All slices to read."""
+        return days_through(self.first_day, self.last_day)
+
     def covers_slice(self) -> Column:
         """Whether a daily row lies in the report's range. The bounds prune partitions."""
         return F.col("event_date").between(self.first_day, self.last_day)

@@ -14,7 +14,7 @@ from postledger.plans.ingest.webhook import ingest_deliveries
 from postledger.sources import inputs
 from postledger.sources.progress import Progress
 from postledger.sources.sliced_table import daily_table, raw_table
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 
 DEFAULT_FIRST_DAY = date(2024, 6, 7)
 DEFAULT_CHAIN_SETTINGS = ReportSettings(as_of=datetime(2024, 6, 11, 9, tzinfo=UTC))
@@ -42,11 +42,12 @@ def run_chain(
     due = [day for day in days_through(first_day, last_day) if f"daily-{day}" not in finished]
     for days in batched(due, DAYS_PER_STEP):
         builds = [Build.morning_after(day) for day in days]
-        daily.replace(events_of_builds(inputs.spread(raw.read()), builds), days)
+        scanned = raw.read({day for build in builds for day in build.ingest_days})
+        daily.replace(events_of_builds(inputs.spread(scanned), builds), days)
         for day in days:
             progress.record(f"daily-{day}")
 
-    write_reports(daily.read(), settings, f"{folder}/reports")
+    write_reports(daily.read(settings.days), settings, f"{folder}/reports")
 
 
 def webhook_to_reports(
@@ -56,7 +57,7 @@ def webhook_to_reports(
     settings: ReportSettings = DEFAULT_CHAIN_SETTINGS,
 ) -> DataFrame:
     """Run the chain over the request log alone and return the summary that it wrote."""
-    folder = new_folder(spark, "chain")
+    folder = output_folder(spark, "chain")
     deliveries = inputs.spread(inputs.deliveries(spark, data_dir))
     run_chain(deliveries, inputs.webhook_keys(spark, data_dir), folder, first_day, settings)
     return spark.read.parquet(f"{folder}/reports/summary")

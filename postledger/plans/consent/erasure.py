@@ -18,7 +18,7 @@ from postledger.sources import inputs
 from postledger.sources.files import Files
 from postledger.sources.schemas import EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, raw_table, slices_of
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 DEFAULT_CUT_OFF = datetime(2024, 6, 10, tzinfo=UTC)
 
@@ -63,6 +63,7 @@ def erase_from_daily(table: SlicedTable, requests: DataFrame, receipts_path: str
     days = slices_of(matches, "event_date")
     affected = events.where(F.col("event_date").isin(days))
     table.replace(lookup(affected, addresses, ["address"], "left_anti"), days)
+    table.forget_replaced()
     return matches.groupBy("event_date").agg(
         F.sum("count").alias("rows_erased"), F.count("*").alias("addresses_erased")
     )
@@ -109,7 +110,7 @@ def recipient_erasure(
     """Erase people from a copy of the daily table and account for the rows of every day."""
     table = copy_of_daily(spark, data_dir)
     requests = due_requests(inputs.erasure_requests(spark, data_dir), before)
-    erased = erase_from_daily(table, requests, new_folder(spark, "erasure-receipts"))
+    erased = erase_from_daily(table, requests, output_folder(spark, "erasure-receipts"))
     rows_before, rows_after = (
         rows.groupBy("event_date").agg(F.count("*").alias(name))
         for rows, name in (
@@ -129,7 +130,7 @@ def raw_payload_erasure(
     spark: SparkSession, data_dir: str, before: datetime = DEFAULT_CUT_OFF
 ) -> DataFrame:
     """Erase people from inside the raw batches and show what each changed payload still holds."""
-    folder = new_folder(spark, "raw-erasure")
+    folder = output_folder(spark, "raw-erasure")
     requests = due_requests(inputs.erasure_requests(spark, data_dir), before)
     batches = inputs.batches_to_parse(spark, data_dir)
     removed = erase_from_payloads(batches, requests, f"{folder}/raw", f"{folder}/unreadable")

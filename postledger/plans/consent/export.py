@@ -11,7 +11,7 @@ from postledger.operators.recipients import with_hashed_recipients
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, EVENT_ID
 from postledger.sources.sliced_table import SlicedTable
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 
 
 def pseudonymous_events(
@@ -42,4 +42,4 @@ def export_pseudonymous(
 
 def pseudonymous_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole history under pseudonyms."""
-    return export_pseudonymous(inputs.daily_events(spark, data_dir), new_folder(spark, "export"))
+    return export_pseudonymous(inputs.daily_events(spark, data_dir), output_folder(spark, "export"))

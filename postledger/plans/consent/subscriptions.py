@@ -8,7 +8,7 @@ from postledger.functions.events import has, is_event
 from postledger.operators.ordered import running
 from postledger.operators.payloads import event_copies
 from postledger.sources import inputs
-from postledger.sources.workspace import new_folder, stored
+from postledger.sources.workspace import output_folder, stored
 
 _MEMBERSHIP = ["address", "asm_group_id"]
 
@@ -41,4 +41,4 @@ def subscription_periods(batches: DataFrame) -> DataFrame:
 def group_subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the periods of all addresses and groups as a table."""
     periods = subscription_periods(inputs.batches_to_parse(spark, data_dir))
-    return stored(periods, new_folder(spark, "subscription-history"))
+    return stored(periods, output_folder(spark, "subscription-history"))

@@ -12,16 +12,16 @@ from postledger.operators.bloom import with_membership, write_filter
 from postledger.operators.joins import lookup
 from postledger.operators.ordered import as_of_join
 from postledger.operators.payloads import event_copies
-from postledger.operators.upserts import DEFAULT_BUCKETS, KeyedTable
+from postledger.operators.upserts import DEFAULT_BUCKETS, CombinedTable
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, EVENT_ID, MESSAGE_ID
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 
 
-def suppression_table(spark: SparkSession, path: str) -> KeyedTable:
+def suppression_table(spark: SparkSession, path: str) -> CombinedTable:
     """The suppression list at ``path``."""
     columns = "address string, cause string, suppressed_since timestamp, last_event_at timestamp"
-    return KeyedTable(spark, path, columns, ["address"])
+    return CombinedTable(spark, path, columns, ["address"], _combine)
 
 
 def _combine(entries: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def load_suppressions(daily: DataFrame, path: str, buckets: int = DEFAULT_BUCKET
 def update_suppressions(batches: DataFrame, path: str) -> DataFrame:
     """Fold raw batches into the suppression list and return the rows that changed."""
     copies = event_copies(batches, ["timestamp", "event", "email", "status"])
-    return suppression_table(batches.sparkSession, path).merge(suppressions(copies), _combine)
+    return suppression_table(batches.sparkSession, path).merge(suppressions(copies))
 
 
 def write_suppression_filter(daily: DataFrame, path: str) -> None:
@@ -132,7 +132,7 @@ def opt_out_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suppression_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the list from history, update it from the raw table and tell how each row changed."""
-    path = new_folder(spark, "suppression-list")
+    path = output_folder(spark, "suppression-list")
     load_suppressions(inputs.daily_events(spark, data_dir), path)
     changes = update_suppressions(inputs.batches_to_parse(spark, data_dir), path)
     return (
@@ -145,7 +145,7 @@ def suppression_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_suppression_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a do-not-mail filter from history and screen the raw table's accepted mail with it."""
-    path = new_folder(spark, "suppression-filter")
+    path = output_folder(spark, "suppression-filter")
     write_suppression_filter(inputs.daily_events(spark, data_dir), path)
     return screen_accepted_mail(inputs.batches_to_parse(spark, data_dir), path)
 

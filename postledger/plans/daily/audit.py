@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.times import utc_date
+from postledger.operators.joins import measure
 from postledger.operators.payloads import event_copies, is_timely
 from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID
-from postledger.sources.sliced_table import slices_of
 from postledger.sources.workspace import materialize
 
 _EVENT_KEY = ["event_date", EVENT_ID]
@@ -43,7 +43,8 @@ def completeness_by_day(batches: DataFrame, daily: DataFrame) -> DataFrame:
         .groupBy(utc_date("timestamp").alias("event_date"), EVENT_ID)
         .agg(F.bool_or(is_timely()).alias("timely"))
     )
-    present = daily.where(F.col("event_date").isin(slices_of(arrived, "event_date")))
+    days = measure(arrived.select("event_date").distinct())
+    present = daily.join(days.for_join, "event_date", "left_semi")
     missing = F.col("stored").isNull()
     return (
         arrived.join(present.select(*_EVENT_KEY, F.lit(True).alias("stored")), _EVENT_KEY, "left")

@@ -5,13 +5,15 @@ morning and builds that day again from two ingest days, which takes in most late
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from postledger.functions.rules import names_where
 from postledger.functions.times import DAY, days_through, midnight, utc_date, utc_day
 from postledger.operators.joins import lookup
 from postledger.operators.payloads import (
@@ -25,7 +27,7 @@ from postledger.operators.payloads import (
 from postledger.sources import inputs
 from postledger.sources.schemas import ACCOUNT_ID, CAMPAIGN_ID, DAILY_EVENTS, EVENT_FIELDS, EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, daily_table
-from postledger.sources.workspace import local_frame, new_folder
+from postledger.sources.workspace import local_frame, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,9 @@ log = logging.getLogger(__name__)
 DAYS_BACK = {"today": 0, "lastday": 1}
 MORNING_BUILD_TIME = timedelta(hours=8)
 
+# The fields of the daily table that are converted to integers.
+_INTEGERS = ("timestamp", CAMPAIGN_ID, ACCOUNT_ID)
+
 DEFAULT_TODAY_RUN = datetime(2024, 6, 8, 15, tzinfo=UTC)
 DEFAULT_LASTDAY_RUN = datetime(2024, 6, 8, 8, tzinfo=UTC)
 
@@ -54,6 +59,11 @@ class Build:
         """The event day whose slice is built."""
         return utc_day(self.run_time) - DAYS_BACK[self.job] * DAY
 
+    @property
+    def ingest_days(self) -> list[date | None]:
+        """The slices of the raw table that this run reads, unassigned batches included."""
+        return [None, *days_through(self.day, utc_day(self.run_time))]
+
     def scan(self, batches: DataFrame) -> DataFrame:
         """The batches that this run reads."""
         ingested = ingested_between(batches, self.day, utc_day(self.run_time))
@@ -69,6 +79,10 @@ class BuildReport:
     unreadable_integers: int = 0
 
 
+class BadValueError(ValueError):
+    """A strict build met an integer that it could not convert, and changed nothing."""
+
+
 def _on_day(events: DataFrame, day: date) -> DataFrame:
     # Applied only after deduplication: a first copy dated another day hides the later ones.
     dated = events.withColumn("event_date", utc_date("timestamp"))
@@ -80,40 +94,65 @@ def events_of_build(batches: DataFrame, build: Build) -> DataFrame:
     return _on_day(first_copies(event_copies(build.scan(batches))), build.day)
 
 
-def events_of_builds(batches: DataFrame, builds: Sequence[Build]) -> DataFrame:
-    """The slices of several builds for different days, parsing each payload only once."""
+def for_each_build(
+    batches: DataFrame, builds: Sequence[Build], read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``read`` makes of the batches, once for each build that scans them, parsing them once.
+
+    ``build`` is the build's place in the list, and ``event_date`` its day.
+    """
     scans = [
-        (build.day, build.run_time, ingest_date)
-        for build in builds
-        for ingest_date in (None, *days_through(build.day, utc_day(build.run_time)))
+        (number, build.day, build.run_time, ingest_date)
+        for number, build in enumerate(builds)
+        for ingest_date in build.ingest_days
     ]
-    readers = local_frame(
-        batches.sparkSession, scans, "event_date date, run_time timestamp, ingest_date date"
-    )
-    days = [ingest_date for _, _, ingest_date in scans if ingest_date]
-    copies = event_copies(ingested_between(batches, min(days), max(days)))
-    scanned = lookup(copies.withColumn("ingest_date", utc_date("pt")), readers, ["ingest_date"])
-    visible = scanned.where(F.col("publish_time") <= F.col("run_time"))
-    return (
-        first_copies(visible, ["event_date", EVENT_ID])
-        .where(utc_date("timestamp") == F.col("event_date"))
-        .select(*DAILY_EVENTS.names)
-    )
+    columns = "build int, event_date date, run_time timestamp, ingest_date date"
+    readers = local_frame(batches.sparkSession, scans, columns)
+    days = [ingest_date for *_, ingest_date in scans if ingest_date]
+    rows = read(ingested_between(batches, min(days), max(days)))
+    scanned = lookup(rows.withColumn("ingest_date", utc_date("pt")), readers, ["ingest_date"])
+    return scanned.where(F.col("publish_time") <= F.col("run_time"))
+
+
+def events_of_builds(
+    batches: DataFrame, builds: Sequence[Build], fields: Sequence[str] = EVENT_FIELDS
+) -> DataFrame:
+    """The slices of several builds, told apart by ``build``."""
+    copies = for_each_build(batches, builds, partial(event_copies, fields=fields))
+    firsts = first_copies(copies, ["build", EVENT_ID])
+    return firsts.where(utc_date("timestamp") == F.col("event_date"))
+
 
+def bad_values(batches: DataFrame) -> DataFrame:
+    """The batch's other columns with ``position`` and ``field``, for each unconvertible integer."""
+    bad = {name: is_unconvertible(F.col("record"), name) for name in _INTEGERS}
+    records = payload_records(batches, _INTEGERS).where(F.greatest(*bad.values()))
+    return records.withColumn("field", F.explode(names_where(**bad))).drop("record", "readable")
 
-def build_slice(batches: DataFrame, table: SlicedTable, build: Build) -> BuildReport:
+
+def build_slice(
+    batches: DataFrame, table: SlicedTable, build: Build, *, strict: bool = False
+) -> BuildReport:
     """Replace the build's day in the daily table, even if it has no events.
 
-    The report is counted on the way, without a second pass. Tasks that are computed again after an
-    executor was lost can make it too high.
+    A ``strict`` build first looks for an unconvertible integer in all that it scans, and raises
+    ``BadValueError`` for the first. The report is counted on the way, without a second pass. Tasks
+    that are computed again after an executor was lost can make it too high.
     """
+    if strict:
+        place = F.min(F.struct("message_id", "position", "field"))
+        if bad := bad_values(build.scan(batches)).agg(place).first()[0]:
+            raise BadValueError(
+                f"{build.day} was not built: {bad.field} of element {bad.position} "
+                f"in message {bad.message_id} cannot be converted"
+            )
+
     # Spark discards the counts of a stage that turns out no rows. So there is always one batch
     # without events, and such batches pass the shuffle as a group of their own.
     eventless = local_frame(batches.sparkSession, [(b"[]",)], "data binary")
     scanned = build.scan(batches).unionByName(eventless, allowMissingColumns=True)
 
-    integers = ("timestamp", CAMPAIGN_ID, ACCOUNT_ID)
-    unconverted = sum(F.count_if(is_unconvertible(F.col("record"), name)) for name in integers)
+    unconverted = sum(F.count_if(is_unconvertible(F.col("record"), name)) for name in _INTEGERS)
     counts = Observation()
     records = payload_records(scanned, EVENT_FIELDS).observe(
         counts,
@@ -129,16 +168,17 @@ def build_slice(batches: DataFrame, table: SlicedTable, build: Build) -> BuildRe
     return report
 
 
-def copy_of_daily(spark: SparkSession, data_dir: str) -> SlicedTable:
+def copy_of_daily(spark: SparkSession, data_dir: str, *, versioned: bool = False) -> SlicedTable:
     """A writable copy of a data folder's daily table."""
-    table = daily_table(spark, new_folder(spark, "daily"))
+    table = daily_table(spark, output_folder(spark, "daily"), versioned=versioned)
     table.overwrite(inputs.daily_events(spark, data_dir))
     return table
 
 
 def _build_new_table(spark: SparkSession, data_dir: str, build: Build) -> DataFrame:
-    table = daily_table(spark, new_folder(spark, "daily"))
-    build_slice(inputs.batches_to_parse(spark, data_dir), table, build)
+    table = daily_table(spark, output_folder(spark, "daily"))
+    scanned = build.scan(inputs.batches(spark, data_dir, build.ingest_days))
+    build_slice(inputs.spread(scanned), table, build)
     return table.read([build.day])
 
 

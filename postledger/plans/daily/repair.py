@@ -16,8 +16,8 @@ from postledger.plans.daily.build import copy_of_daily
 from postledger.sources import inputs
 from postledger.sources.progress import Progress
 from postledger.sources.schemas import CAMPAIGN_ID, DAILY_EVENTS, EVENT_ID
-from postledger.sources.sliced_table import SlicedTable, daily_table, slices_of
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.sliced_table import SlicedTable, daily_table
+from postledger.sources.workspace import materialize, new_folder, output_folder
 
 DAYS_PER_STEP = 31
 DEFAULT_FIRST_DAY = date(2024, 6, 1)
@@ -65,7 +65,7 @@ def merge_new_events(batches: DataFrame, table: SlicedTable) -> DataFrame:
     """
     copies = _dated_copies(batches).dropna(subset=_EVENT_KEY)
     arrived = materialize(first_copies(copies, _EVENT_KEY).select(*DAILY_EVENTS.names))
-    present = table.read(slices_of(arrived, "event_date")).dropna(subset=_EVENT_KEY)
+    present = table.read(table.slices_in(arrived)).dropna(subset=_EVENT_KEY)
     new = materialize(arrived.join(present, _EVENT_KEY, "left_anti"))
     table.append(new)
     return new
@@ -78,7 +78,7 @@ def daily_backfill(
     last_day: date = DEFAULT_LAST_DAY,
 ) -> DataFrame:
     """Rebuild a range of daily slices from the whole raw table."""
-    folder = new_folder(spark, "backfill")
+    folder = output_folder(spark, "backfill")
     table = daily_table(spark, f"{folder}/daily")
     progress = Progress(spark, f"{folder}/progress")
     backfill(inputs.batches_to_parse(spark, data_dir), table, progress, first_day, last_day)
@@ -90,7 +90,7 @@ def daily_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = copy_of_daily(spark, data_dir)
     new = merge_new_events(inputs.batches_to_parse(spark, data_dir), table)
     return (
-        table.read(slices_of(new, "event_date"))
+        table.read(table.slices_in(new))
         .select(*_EVENT_KEY, "timestamp", "event", "email", CAMPAIGN_ID, "publish_time")
         .join(new.select(*_EVENT_KEY, F.lit("inserted").alias("origin")), _EVENT_KEY, "left")
         .fillna("stored", ["origin"])

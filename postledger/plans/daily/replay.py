@@ -1,5 +1,6 @@
 """Bring the daily table to the state that a log of builds describes."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import batched
 
@@ -11,7 +12,7 @@ from postledger.plans.daily.build import DAYS_BACK, Build, copy_of_daily, events
 from postledger.sources import inputs
 from postledger.sources.progress import Progress
 from postledger.sources.sliced_table import SlicedTable
-from postledger.sources.workspace import local_frame, new_folder
+from postledger.sources.workspace import local_frame, output_folder
 
 DAYS_PER_STEP = 16
 
@@ -29,6 +30,43 @@ def deciding_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def logged_builds(runs: DataFrame) -> dict[int, Build]:
+    """The builds in a scheduler's log by run id, in the order in which they were started."""
+    known = runs.where(F.col("job").isin(*DAYS_BACK))
+    return {
+        run_id: Build(job, _EPOCH + timedelta(microseconds=run_time))
+        for run_time, run_id, job in sorted(known.select(F.unix_micros("run_time"), "run_id", "job").collect())
+    }
+
+
+def apply_builds(
+    builds: Mapping[int, Build],
+    batches: DataFrame,
+    table: SlicedTable,
+    progress: Progress,
+    days_per_step: int = DAYS_PER_STEP,
+) -> list[int]:
+    """Bring the table to the state after some builds, and return the ids of those carried out.
+
+    Only the last build of a day leaves a trace, so the earlier ones are recorded as superseded by it
+    instead of being run. Builds that ``progress`` lists are skipped.
+    """
+    completed = progress.finished()
+    deciding = {build.day: run_id for run_id, build in builds.items()}
+    unrecorded = {n: build for n, build in builds.items() if f"run-{n}" not in completed}
+    carried_out = []
+    for days in batched(sorted({build.day for build in unrecorded.values()}), days_per_step):
+        if due := [deciding[day] for day in days if deciding[day] in unrecorded]:
+            chosen = [builds[run_id] for run_id in due]
+            table.replace(events_of_builds(batches, chosen), [build.day for build in chosen])
+            carried_out += due
+        for run_id, build in unrecorded.items():
+            if build.day in days:
+                successor = None if run_id in due else deciding[build.day]
+                progress.record(f"run-{run_id}", **vars(build), day=build.day, superseded_by=successor)
+    return carried_out
+
+
 def apply_runs(
     runs: DataFrame,
     batches: DataFrame,
@@ -36,20 +74,8 @@ def apply_runs(
     progress: Progress,
     days_per_step: int = DAYS_PER_STEP,
 ) -> list[int]:
-    """Carry out the deciding runs that ``progress`` does not list yet, and return their ids."""
-    completed = progress.finished()
-    one_per_day = deciding_runs(runs).withColumn("run_time", F.unix_micros("run_time")).collect()
-    due = {
-        run.run_id: Build(run.job, _EPOCH + timedelta(microseconds=run.run_time))
-        for run in sorted(one_per_day)
-        if f"run-{run.run_id}" not in completed
-    }
-    for run_ids in batched(due, days_per_step):
-        builds = [due[run_id] for run_id in run_ids]
-        table.replace(events_of_builds(batches, builds), [build.day for build in builds])
-        for run_id, build in zip(run_ids, builds, strict=True):
-            progress.record(f"run-{run_id}", job=build.job, run_time=build.run_time, day=build.day)
-    return list(due)
+    """``apply_builds`` for all builds in a scheduler's log."""
+    return apply_builds(logged_builds(runs), batches, table, progress, days_per_step)
 
 
 def describe_slices(daily: DataFrame, runs: DataFrame) -> DataFrame:
@@ -66,7 +92,7 @@ def describe_slices(daily: DataFrame, runs: DataFrame) -> DataFrame:
 def daily_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the logged builds to a copy of the daily table and describe its slices."""
     runs = inputs.build_runs(spark, data_dir)
-    table = copy_of_daily(spark, data_dir)
-    progress = Progress(spark, new_folder(spark, "completed-runs"))
+    table = copy_of_daily(spark, data_dir, versioned=True)
+    progress = Progress(spark, output_folder(spark, "completed-runs"))
     apply_runs(runs, inputs.batches_to_parse(spark, data_dir), table, progress)
     return describe_slices(table.read(), runs)

@@ -1,17 +1,21 @@
 """Exchange the daily table as one date-suffixed folder of JSON lines per day."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.plans.campaigns.settings import DEFAULT_SETTINGS
+from postledger.operators.joins import lookup
+from postledger.plans.campaigns.reports import REPORT_INPUTS, write_reports
+from postledger.plans.campaigns.settings import DEFAULT_SETTINGS, ReportSettings
 from postledger.sources import inputs
 from postledger.sources.files import Files
-from postledger.sources.schemas import CAMPAIGN_NAME, DAILY_EVENTS
-from postledger.sources.sliced_table import clustered
-from postledger.sources.workspace import local_frame, new_folder
+from postledger.sources.schemas import CAMPAIGN_ID, CAMPAIGN_NAME, DAILY_EVENTS
+from postledger.sources.sliced_table import clustered, overwrite_with_nothing
+from postledger.sources.workspace import local_frame, output_folder, shared_folder, stored
+
+DEFAULT_SHARD_SETTINGS = ReportSettings(as_of=datetime(2024, 6, 1, tzinfo=UTC))
 
 SHARD_PREFIX = "mail_events_daily_"
 # The day is in the folder's name and is not repeated in its rows.
@@ -21,41 +25,82 @@ _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone
 _PARALLEL_FOLDERS = 8
 
 
-def export_shards(daily: DataFrame, folder: str) -> None:
-    """Write each day to ``mail_events_daily_<yyyyMMdd>``, replacing an earlier export of the day.
+def _suffix(day: date) -> str:
+    return day.isoformat().replace("-", "")
+
+
+def _shard_names(files: Files, folder: str, first_day: date, last_day: date) -> list[str]:
+    first, last = (SHARD_PREFIX + _suffix(day) for day in (first_day, last_day))
+    return [name for name in files.names(folder, SHARD_PREFIX + "[0-9]" * 8) if first <= name <= last]
 
-    All days are written in one job. New folders then only need a rename.
+
+def export_shards(
+    daily: DataFrame, folder: str, first_day: date = date.min, last_day: date = date.max
+) -> None:
+    """Write each day of a range to ``mail_events_daily_<yyyyMMdd>``, replacing an earlier export.
+
+    A day in the range that no longer has rows is replaced by none. All days are written in one job,
+    and new folders then only need a rename.
     """
     spark = daily.sparkSession
     files = Files(spark)
     rows = daily.select(*SHARD_SCHEMA.names, F.date_format("event_date", "yyyyMMdd").alias("day"))
-    exported = set(files.names(folder))
+    rows = rows.where(F.col("day").between(_suffix(first_day), _suffix(last_day)))
+    exported = set(_shard_names(files, folder, first_day, last_day))
 
     with files.staging_folder(f"{folder}/_staging") as stage:
         writer = clustered(rows, "day").write.partitionBy("day")
         writer.options(ignoreNullFields=False, **_JSON_OPTIONS).json(f"{stage}/days")
 
-        def put_in_place(draft_name: str) -> None:
+        def put_in_place(draft_name: str) -> str:
             draft = f"{stage}/days/{draft_name}"
             name = SHARD_PREFIX + draft_name.removeprefix("day=")
             if name in exported:
                 spark.read.text(draft).write.mode("overwrite").text(f"{folder}/{name}")
             else:
                 files.publish(draft, f"{folder}/{name}")
+            return name
 
         with ThreadPoolExecutor(_PARALLEL_FOLDERS) as pool:
-            list(pool.map(put_in_place, files.names(f"{stage}/days", "day=*")))
+            written = set(pool.map(put_in_place, files.names(f"{stage}/days", "day=*")))
+    overwrite_with_nothing(spark, (f"{folder}/{name}" for name in exported - written))
 
 
 def read_shards(spark: SparkSession, folder: str, first_day: date, last_day: date) -> DataFrame:
-    """The exported days of a range as one table, with each row's folder ``suffix``."""
-    first, last = (f"{SHARD_PREFIX}{day:%Y%m%d}" for day in (first_day, last_day))
-    names = Files(spark).names(folder, SHARD_PREFIX + "[0-9]" * 8)
-    paths = [f"{folder}/{name}" for name in names if first <= name <= last]
+    """The exported days of a range as a daily table, with each row's folder ``suffix``."""
+    paths = [f"{folder}/{name}" for name in _shard_names(Files(spark), folder, first_day, last_day)]
     if not paths:
-        return local_frame(spark, [], f"{SHARD_SCHEMA.toDDL()}, suffix string")
+        return local_frame(spark, [], f"{DAILY_EVENTS.toDDL()}, suffix string")
     rows = spark.read.schema(SHARD_SCHEMA).options(mode="FAILFAST", **_JSON_OPTIONS).json(paths)
-    return rows.withColumn("suffix", F.regexp_extract("_metadata.file_path", r"(\d{8})/[^/]+$", 1))
+    suffix = F.right(F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2)), F.lit(8))
+    return rows.withColumns({"event_date": F.to_date(suffix, "yyyyMMdd"), "suffix": suffix})
+
+
+def write_shard_reports(
+    spark: SparkSession, folder: str, settings: ReportSettings, reports_folder: str
+) -> None:
+    """Write the three campaign reports from the exported days in the settings' range.
+
+    JSON must be parsed whole for any column, so those that the reports use are extracted just once.
+    """
+    events = read_shards(spark, folder, settings.first_day, settings.last_day)
+    with Files(spark).staging_folder(shared_folder(spark)) as stage:
+        extracted = stored(events.select(*REPORT_INPUTS), f"{stage}/events")
+        write_reports(extracted, settings, reports_folder)
+
+
+def shard_reports(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = DEFAULT_SHARD_SETTINGS
+) -> DataFrame:
+    """Export all days, make the reports from the folders alone and give the written summary."""
+    folder = output_folder(spark, "shard-reports")
+    export_shards(inputs.daily_events(spark, data_dir), f"{folder}/shards")
+    write_shard_reports(spark, f"{folder}/shards", settings, folder)
+    campaign, summary = [CAMPAIGN_ID, CAMPAIGN_NAME], spark.read.parquet(f"{folder}/summary")
+    for report, name in (("detail", "detail_rows"), ("click_ranking", "ranking_rows")):
+        sizes = spark.read.parquet(f"{folder}/{report}").groupBy(*campaign).count()
+        summary = lookup(summary, sizes.toDF(*campaign, name), campaign, "left").fillna(0, [name])
+    return summary
 
 
 def daily_shard_export(
@@ -65,7 +110,7 @@ def daily_shard_export(
     last_day: date = DEFAULT_SETTINGS.last_day,
 ) -> DataFrame:
     """Export all days, read a range of them back and give control totals for each."""
-    folder = new_folder(spark, "shards")
+    folder = output_folder(spark, "shards")
     export_shards(inputs.daily_events(spark, data_dir), folder)
     text_bytes = sum(F.zeroifnull(F.octet_length(c)) for c in ("url", "reason", CAMPAIGN_NAME))
     return (

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from postledger.functions.events import is_event
 from postledger.operators.payloads import event_copies
-from postledger.operators.upserts import DEFAULT_BUCKETS, KeyedTable
+from postledger.operators.upserts import DEFAULT_BUCKETS, CombinedTable
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, MESSAGE_ID
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 
 # Delivery states. Of two at the same instant, the later in this list is the current one.
 STATES = ("processed", "deferred", "delivered", "dropped", "bounce")
@@ -25,11 +25,11 @@ MILESTONES = {
 }
 
 
-def status_table(spark: SparkSession, path: str) -> KeyedTable:
+def status_table(spark: SparkSession, path: str) -> CombinedTable:
     """The status table at ``path``."""
     times = ", ".join(f"{name} timestamp" for name in ("state_at", *MILESTONES))
     columns = f"{MESSAGE_ID} string, email string, {CAMPAIGN_ID} bigint, state string, {times}"
-    return KeyedTable(spark, path, columns, [MESSAGE_ID])
+    return CombinedTable(spark, path, columns, [MESSAGE_ID], _combine)
 
 
 def _combine(statuses: DataFrame) -> DataFrame:
@@ -65,12 +65,12 @@ def load_statuses(daily: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -
 def update_statuses(batches: DataFrame, path: str) -> DataFrame:
     """Fold raw batches into the status table and return the rows that changed."""
     copies = event_copies(batches, [MESSAGE_ID, "timestamp", "event", "email", CAMPAIGN_ID])
-    return status_table(batches.sparkSession, path).merge(message_statuses(copies), _combine)
+    return status_table(batches.sparkSession, path).merge(message_statuses(copies))
 
 
 def message_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the status table from history, update it from the raw table and return it."""
-    path = new_folder(spark, "message-status")
+    path = output_folder(spark, "message-status")
     load_statuses(inputs.daily_events(spark, data_dir), path)
     update_statuses(inputs.batches_to_parse(spark, data_dir), path)
     return status_table(spark, path).read()

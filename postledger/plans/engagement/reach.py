@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postledger.functions.events import ENGAGEMENTS, is_event
 from postledger.sources import inputs
 from postledger.sources.schemas import ACCOUNT_ID
-from postledger.sources.workspace import new_folder, stored
+from postledger.sources.workspace import output_folder, stored
 
 # 2^14 registers: at most 16 KB per summary and a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -46,4 +46,4 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summaries and answer every period from them alone."""
     summaries = daily_summaries(inputs.daily_events(spark, data_dir))
-    return reach_by_period(stored(summaries, new_folder(spark, "reach-summaries")))
+    return reach_by_period(stored(summaries, output_folder(spark, "reach-summaries")))

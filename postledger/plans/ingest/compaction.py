@@ -10,7 +10,7 @@ from postledger.operators.payloads import ingest_day
 from postledger.sources import inputs, schemas
 from postledger.sources.files import Files
 from postledger.sources.sliced_table import SlicedTable, clustered
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 
 TIERS = ("live", "archive")
 DEFAULT_LIVE_FROM = date(2024, 6, 4)
@@ -77,7 +77,7 @@ def raw_compaction(
     spark: SparkSession, data_dir: str, live_from: date = DEFAULT_LIVE_FROM
 ) -> DataFrame:
     """Compact the raw table and list where each message went."""
-    destination = new_folder(spark, "compacted")
+    destination = output_folder(spark, "compacted")
     compact_raw(inputs.batches(spark, data_dir), destination, live_from)
     return read_compacted(spark, destination).select(
         "message_id",

@@ -17,7 +17,7 @@ from postledger.operators.payloads import (
 )
 from postledger.sources import inputs
 from postledger.sources.schemas import ACCOUNT_ID, CAMPAIGN_ID, EVENT_FIELDS, EVENT_ID
-from postledger.sources.workspace import materialize, new_folder, stored
+from postledger.sources.workspace import materialize, output_folder, stored
 
 CLOCK_TOLERANCE = HOUR
 
@@ -101,13 +101,13 @@ def key_census(batches: DataFrame) -> DataFrame:
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable, empty and unreadable batches per day; the unreadable ones are set aside."""
     batches = inputs.batches_to_parse(spark, data_dir)
-    return validate_payloads(batches, new_folder(spark, "unreadable-batches"))
+    return validate_payloads(batches, output_folder(spark, "unreadable-batches"))
 
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set faulty payload elements aside and list each rule that they break."""
     faulty = faulty_elements(inputs.batches_to_parse(spark, data_dir)).distinct()
-    quarantine = stored(faulty, new_folder(spark, "faulty-events"))
+    quarantine = stored(faulty, output_folder(spark, "faulty-events"))
     return quarantine.select("message_id", "position", F.explode("rules").alias("rule")).distinct()
 
 

@@ -7,7 +7,7 @@ from postledger.functions.times import HOUR, day_start, floor_to, utc_date
 from postledger.operators.signatures import ACCEPTED, BAD_SIGNATURE, MISSING_HEADER, with_verdict
 from postledger.sources import inputs, schemas
 from postledger.sources.sliced_table import SlicedTable, raw_table, slices_of
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 
 def rejected_table(spark: SparkSession, path: str) -> SlicedTable:
@@ -97,7 +97,7 @@ def verdicts_by_hour(deliveries: DataFrame, keys: DataFrame) -> DataFrame:
 
 def webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the request log in a new raw table and tell what became of each post."""
-    folder = new_folder(spark, "ingest")
+    folder = output_folder(spark, "ingest")
     paths = (f"{folder}/raw", f"{folder}/rejected")
     deliveries = inputs.spread(inputs.deliveries(spark, data_dir))
     ingest_deliveries(deliveries, inputs.webhook_keys(spark, data_dir), *paths)

@@ -14,7 +14,7 @@ from postledger.plans.ingest.webhook import as_raw_rows
 from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID
 from postledger.sources.sliced_table import raw_table
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.workspace import materialize, output_folder
 
 PUBLISH_DELAY = timedelta(seconds=60)
 
@@ -107,7 +107,7 @@ def lost_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.deliveries(spark, data_dir),
         inputs.webhook_keys(spark, data_dir),
         inputs.batches_to_parse(spark, data_dir),
-        new_folder(spark, "recovered"),
+        output_folder(spark, "recovered"),
     )
 
 

@@ -77,6 +77,17 @@ class Files:
         finally:
             stream.close()
 
+    def latest_version(self, folder: str) -> Any:
+        """The content of the last JSON file that ``add_version`` put in a folder, if any."""
+        versions = self.names(folder, "[0-9]*.json")
+        return self.read_json(f"{folder}/{versions[-1]}") if versions else None
+
+    def add_version(self, folder: str, content: object) -> None:
+        """Publish new content under the next number."""
+        versions = self.names(folder, "[0-9]*.json")
+        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 0
+        self.write_json(f"{folder}/{number:010}.json", content)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent`` that is removed again when the block has succeeded.

@@ -1,11 +1,13 @@
 """Readers for the standard tables. A data folder holds each as ``<name>.parquet``."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postledger.sources import schemas
 from postledger.sources.files import Files
-from postledger.sources.sliced_table import daily_table
+from postledger.sources.sliced_table import daily_table, raw_table
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -22,9 +24,15 @@ def _batch_schema(files: Files, path: str) -> StructType:
     return schemas.RAW_TABLE if files.names(path, "ingest_date=*") else schemas.BATCHES
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Raw batches from plain files or from a table partitioned by ``ingest_date``."""
-    return spark.read.schema(_batch_schema(Files(spark), path)).parquet(path)
+def read_batches(spark: SparkSession, path: str, days: Collection | None = None) -> DataFrame:
+    """Raw batches from plain files or from a table partitioned by ``ingest_date``.
+
+    A job that needs only some ingest ``days`` can name them, so that no other is listed.
+    """
+    schema = _batch_schema(Files(spark), path)
+    if days is not None and schema is schemas.RAW_TABLE:
+        return raw_table(spark, path).read(days)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_batch_stream(
@@ -43,16 +51,19 @@ def read_batch_stream(
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
-def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    """Typed events from plain files or from a table partitioned by ``event_date``."""
+def read_daily(spark: SparkSession, path: str, days: Collection | None = None) -> DataFrame:
+    """Typed events from plain files or from a table partitioned by ``event_date``.
+
+    A job that needs only some ``days`` can name them, so that no other is listed.
+    """
     if Files(spark).names(path, "event_date=*"):
-        return daily_table(spark, path).read()
+        return daily_table(spark, path).read(days)
     return spark.read.schema(schemas.DAILY_EVENTS).parquet(path)
 
 
-def batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def batches(spark: SparkSession, data_dir: str, days: Collection | None = None) -> DataFrame:
     """``mail_batches``: one row per queue delivery of a batch."""
-    return read_batches(spark, f"{data_dir}/mail_batches.parquet")
+    return read_batches(spark, f"{data_dir}/mail_batches.parquet", days)
 
 
 def batches_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +76,9 @@ def batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch_stream(spark, f"{data_dir}/mail_batches.parquet")
 
 
-def daily_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_events(spark: SparkSession, data_dir: str, days: Collection | None = None) -> DataFrame:
     """``mail_events_daily``: one typed row per event."""
-    return read_daily(spark, f"{data_dir}/mail_events_daily.parquet")
+    return read_daily(spark, f"{data_dir}/mail_events_daily.parquet", days)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A table is an ordinary ``column=value`` folder tree that any engine can read. Spark's dynamic
 partition overwrite does the replacing. Two things are added to it:
 
-* A slice that is replaced by no rows is emptied; Spark would leave the old rows in place.
+* A slice that is replaced by no rows loses all its files; Spark would leave the old rows in place.
+  Only Spark's writer ever takes stored data away, so the bare folder remains.
 * New content for existing slices is first written in full under ``_pending``. From then on
   ``read`` serves these slices from there, so it never shows a half-replaced one, and after a stop
   the next write finishes the replacement.
@@ -11,7 +12,9 @@ partition overwrite does the replacing. Two things are added to it:
 A table takes one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,8 @@ from postledger.sources.workspace import as_schema, local_frame
 _READY = "slices.json"
 _APPLIED = "applied.json"
 _NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+_VISIBLE = "[^_.]*"
+_PARALLEL_FOLDERS = 8
 
 
 def _names(slices: Collection) -> set[str]:
@@ -41,16 +46,41 @@ def clustered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def overwrite_with_nothing(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Make no rows the content of some slices. A partitioned write of none leaves no file."""
+    nothing = local_frame(spark, [], "value int, slice int")
+
+    def overwrite(folder: str) -> None:
+        writer = nothing.write.partitionBy("slice").option("partitionOverwriteMode", "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.mode("overwrite").parquet(folder)
+
+    with ThreadPoolExecutor(_PARALLEL_FOLDERS) as pool:
+        list(pool.map(overwrite, folders))
+
+
 class SlicedTable:
-    """The table at ``path``, partitioned by ``column``. It need not exist yet."""
+    """The table at ``path``, partitioned by ``column``. It need not exist yet.
+
+    Files are sorted by ``order``, so that a search for a range of it can skip most of them. Writers
+    may leave out the ``optional`` columns, which are then null.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, column: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        column: str,
+        order: Sequence[str] = (),
+        optional: Collection[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = as_schema(schema)
         self.column = column
+        self._order = order
+        self._optional = optional
         self._files = Files(spark)
         self._pending = f"{self.path}/_pending"
 
@@ -68,6 +98,16 @@ class SlicedTable:
             rows = rows.where(~self._is_among(replaced)).unionByName(staged)
         return rows
 
+    def slices_in(self, rows: DataFrame) -> list:
+        """The stored slices that some of ``rows`` would lie in, however many others they name."""
+        stored = self._stored()
+        return slices_of(rows.where(self._is_among(stored)), self.column) if stored else []
+
+    def slices_from(self, first_day: date | None) -> list[str]:
+        """The stored slices of a table by day, from a day on; none without a day."""
+        days = self._stored() - {_NULL_SLICE}
+        return [day for day in days if first_day and date.fromisoformat(day) >= first_day]
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be read from the table.
 
@@ -82,6 +122,18 @@ class SlicedTable:
         self._begin_write()
         self._writer(self._cluster(rows)).mode("append").parquet(self.path)
 
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Append rows unless that was done under this label. One that was stopped is finished."""
+        self._begin_write()
+        note = f"{self.path}/_appended/{label}.json"
+        if self._files.exists(note):
+            self._move_in(self._files.read_json(note))
+            return
+        with self._files.staging_folder(f"{self.path}/_incoming") as stage:
+            self._writer(self._conform(rows)).parquet(f"{stage}/rows")
+            self._files.write_json(note, stage.rpartition("/")[2])
+            self._move_in(self._files.read_json(note))
+
     def replace(self, rows: DataFrame, slices: Collection) -> None:
         """Make ``rows`` the content of ``slices`` and leave all other slices as they are.
 
@@ -91,20 +143,35 @@ class SlicedTable:
         if not slices:
             return
         # Rows for a single slice already go to a single folder, so they need no shuffle.
-        rows = self._cluster(rows) if len(slices) > 1 else rows.select(*self.schema.names)
+        rows = self._cluster(rows) if len(slices) > 1 else self._conform(rows)
         if not self._stored_among(slices):
             self._overwrite_slices(rows)
             return
         with self._files.staging_folder(self._pending) as stage:
-            rows.sortWithinPartitions(self.column).write.parquet(f"{stage}/rows")
+            rows.sortWithinPartitions(self.column, *self._order).write.parquet(f"{stage}/rows")
             self._files.write_json(f"{stage}/{_READY}", sorted(_names(slices)))
             self._apply(stage)
 
+    def forget_replaced(self) -> None:
+        """Make sure that no replaced row is kept for readers. This kind of table keeps none."""
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        absent = [name for name in self._optional if name not in rows.columns]
+        nulls = {name: F.lit(None).cast(self.schema[name].dataType) for name in absent}
+        return rows.withColumns(nulls).select(*self.schema.names)
+
     def _cluster(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows.select(*self.schema.names), self.column)
+        return clustered(self._conform(rows), self.column)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.column)
+        ordered = rows.sortWithinPartitions(self.column, *self._order) if self._order else rows
+        return ordered.write.partitionBy(self.column)
+
+    def _move_in(self, stage_name: str) -> None:
+        written = f"{self.path}/_incoming/{stage_name}/rows"
+        for folder in self._files.names(written, _VISIBLE):
+            for name in self._files.names(f"{written}/{folder}", _VISIBLE):
+                self._files.publish(f"{written}/{folder}/{name}", f"{self.path}/{folder}/{name}")
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.column}={value}"
@@ -119,7 +186,7 @@ class SlicedTable:
         return {name.partition("=")[2] for name in self._checked_folder_names()}
 
     def _checked_folder_names(self) -> list[str]:
-        names = self._files.names(self.path, "[^_.]*")
+        names = self._files.names(self.path, _VISIBLE)
         if self._files.is_file(self.path) or any(n.partition("=")[0] != self.column for n in names):
             raise ValueError(f"{self.path} is not a table partitioned by {self.column}")
         return names
@@ -149,9 +216,8 @@ class SlicedTable:
     def _apply(self, stage: str) -> None:
         rows, slices = self._read_stage(stage), self._files.read_json(f"{stage}/{_READY}")
         self._overwrite_slices(rows)
-        for name in self._stored_among(slices) - _names(slices_of(rows, self.column)):
-            nothing = local_frame(self.spark, [], self.schema).drop(self.column)
-            nothing.write.mode("overwrite").parquet(self._folder(name))
+        emptied = self._stored_among(slices) - _names(slices_of(rows, self.column))
+        overwrite_with_nothing(self.spark, map(self._folder, emptied))
         self._files.publish(f"{stage}/{_READY}", f"{stage}/{_APPLIED}")
 
     def _begin_write(self) -> None:
@@ -162,9 +228,93 @@ class SlicedTable:
             self._apply(stage)
 
 
-def daily_table(spark: SparkSession, path: str) -> SlicedTable:
-    """The table of typed events, with one slice per UTC event day."""
-    return SlicedTable(spark, path, schemas.DAILY_EVENTS, "event_date")
+class VersionedTable(SlicedTable):
+    """A table that can be replaced while it is being read.
+
+    Each slice has the folders ``generation=0`` and ``generation=1``, and the newest list under
+    ``_published`` says which is current. New rows are written once, over the other one, and appear
+    together with the next list. A reader that began before that finishes on the old rows, which stay
+    until the slice is replaced again. Other engines must follow the list, too.
+    """
+
+    def read(self, slices: Collection | None = None) -> DataFrame:
+        published = self._published()
+        wanted = published.keys() if slices is None else published.keys() & _names(slices)
+        filled = [name for name in sorted(wanted) if published[name]["filled"]]
+        if not filled:
+            return local_frame(self.spark, [], self.schema)
+        folders = (self._generation(name, published[name]["generation"]) for name in filled)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self.replace(rows, {*self._published(), *slices_of(rows, self.column)})
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by publishing new versions of their slices."""
+        slices = slices_of(rows, self.column)
+        self.replace(self.read(slices).union(self._conform(rows)), slices)
+
+    def replace(self, rows: DataFrame, slices: Collection) -> None:
+        published = self._published()
+        if not self._files.exists(self._lists):
+            self._files.add_version(self._lists, published)
+        if not slices:
+            return
+        spare = {name: 1 - published.get(name, {}).get("generation", 1) for name in _names(slices)}
+        folders = {name: self._generation(name, number) for name, number in spare.items()}
+        before = {name: self._files.names(folder, _VISIBLE) for name, folder in folders.items()}
+
+        is_second = self._is_among([name for name, number in spare.items() if number])
+        writer = self._cluster(rows).withColumn("generation", is_second.cast("int")).write
+        writer = writer.partitionBy(self.column, "generation").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+        filled = {name: self._files.names(folders[name], _VISIBLE) != before[name] for name in spare}
+        overwrite_with_nothing(self.spark, (folders[n] for n in spare if before[n] and not filled[n]))
+        changes = {name: {"generation": spare[name], "filled": filled[name]} for name in spare}
+        self._files.add_version(self._lists, published | changes)
+
+    def forget_replaced(self) -> None:
+        """Overwrite the generations that are no longer current. Readers still on them fail."""
+        spare = (self._generation(n, 1 - entry["generation"]) for n, entry in self._published().items())
+        overwrite_with_nothing(self.spark, [f for f in spare if self._files.names(f, _VISIBLE)])
+
+    @property
+    def _lists(self) -> str:
+        return f"{self.path}/_published"
+
+    def _published(self) -> dict[str, dict]:
+        if self._stored() and not self._files.exists(self._lists):
+            raise ValueError(f"{self.path} was not created as a versioned table")
+        return self._files.latest_version(self._lists) or {}
+
+    def _generation(self, name: str, number: int) -> str:
+        return f"{self._folder(name)}/generation={number}"
+
+
+def daily_table(spark: SparkSession, path: str, *, versioned: bool = False) -> SlicedTable:
+    """The table of typed events, with one slice per UTC event day and any columns added to it.
+
+    ``versioned`` makes a new table a ``VersionedTable``. One that exists is opened as what it is.
+    """
+    files = Files(spark)
+    added = files.latest_version(f"{path}/_columns") or {}
+    columns = [schemas.DAILY_EVENTS.toDDL(), *(f"`{name}` {kind}" for name, kind in added.items())]
+    kind = VersionedTable if versioned or files.exists(f"{path}/_published") else SlicedTable
+    return kind(spark, path, ", ".join(columns), "event_date", optional=list(added))
+
+
+def add_daily_columns(spark: SparkSession, path: str, types: Mapping[str, str]) -> SlicedTable:
+    """Widen the daily table without touching a slice. Stored rows read the new columns as null."""
+    files = Files(spark)
+    added = files.latest_version(f"{path}/_columns") or {}
+    for name, kind in types.items():
+        if name.lower() in schemas.DAILY_EVENTS.names or added.get(name, kind) != kind:
+            raise ValueError(f"{path} already has another column named {name}")
+    if types.keys() - added.keys():
+        files.add_version(f"{path}/_columns", added | dict(types))
+    return daily_table(spark, path)
 
 
 def raw_table(spark: SparkSession, path: str) -> SlicedTable:

@@ -2,46 +2,48 @@
 
 A stream-stream outer join would hold back unmatched clicks for over a week and pair every click of
 a message with every delivery. Instead a click is written at once with the best delivery so far, and
-is matched again when another delivery of its message comes in.
+is matched again when another delivery of its message comes in. Only rows that change are written.
 """
 
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.events import is_event
-from postledger.functions.times import DAY, days_through, plus, utc_date, whole_seconds_between
-from postledger.operators.joins import lookup
+from postledger.functions.times import DAY, plus, utc_date, whole_seconds_between
+from postledger.operators.joins import matching
 from postledger.operators.ordered import as_of_join
 from postledger.operators.payloads import timely_copies
-from postledger.operators.upserts import upsert
+from postledger.operators.upserts import KeyedTable
 from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID, MESSAGE_ID
-from postledger.sources.sliced_table import SlicedTable, slices_of
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.sliced_table import SlicedTable
+from postledger.sources.workspace import materialize, output_folder
 from postledger.streaming.runner import StreamRun, for_each_batch
 
 MATCH_WINDOW = 7 * DAY
 
-_CLICK = [EVENT_ID, MESSAGE_ID, "clicked_at", "day"]
+_CLICK = [MESSAGE_ID, EVENT_ID, "clicked_at", "day"]
 
 
-def _match_table(spark: SparkSession, path: str) -> SlicedTable:
+def _match_table(spark: SparkSession, path: str) -> KeyedTable:
     columns = (
         f"{EVENT_ID} string, {MESSAGE_ID} string, clicked_at timestamp, delivered_at timestamp, "
         "seconds_to_click bigint, day date"
     )
-    return SlicedTable(spark, path, columns, "day")
+    return KeyedTable(spark, path, columns, _CLICK, "day")
 
 
 def _delivery_table(spark: SparkSession, path: str) -> SlicedTable:
     columns = f"{MESSAGE_ID} string, delivered_at timestamp, day date"
-    return SlicedTable(spark, f"{path}/_state/deliveries", columns, "day")
+    return SlicedTable(spark, f"{path}/_state/deliveries", columns, "day", [MESSAGE_ID])
 
 
-def _of_same_messages(table: SlicedTable, days: set[date], rows: DataFrame) -> DataFrame:
-    return lookup(table.read(days), rows.select(MESSAGE_ID).distinct(), [MESSAGE_ID], "left_semi")
+def _days_around(rows: DataFrame, span: timedelta) -> DataFrame:
+    """Every ``day`` from a row's own to that a span later or, if it is negative, earlier."""
+    days = F.sequence("day", F.date_add("day", span.days))
+    return rows.select("day").distinct().select(F.explode(days).alias("day"))
 
 
 def match_new_events(events: DataFrame, table_path: str) -> None:
@@ -52,22 +54,14 @@ def match_new_events(events: DataFrame, table_path: str) -> None:
 
     new_deliveries = events.where(is_event("delivered"))
     deliveries.append(new_deliveries.withColumnRenamed("timestamp", "delivered_at"))
-    days_after = {
-        later
-        for day in slices_of(new_deliveries, "day")
-        for later in days_through(day, day + MATCH_WINDOW)
-    }
-    waiting = _of_same_messages(matches, days_after, new_deliveries)
+    days_after = matches.slices.slices_in(_days_around(new_deliveries, MATCH_WINDOW))
+    waiting = materialize(matches.read(days_after, among=new_deliveries.select(MESSAGE_ID)))
 
     new_clicks = events.where(is_event("click") & F.col(EVENT_ID).isNotNull())
     new_clicks = new_clicks.withColumnRenamed("timestamp", "clicked_at")
     clicks = materialize(new_clicks.select(*_CLICK).union(waiting.select(*_CLICK)).distinct())
-    days_before = {
-        earlier
-        for day in slices_of(clicks, "day")
-        for earlier in days_through(day - MATCH_WINDOW, day)
-    }
-    candidates = _of_same_messages(deliveries, days_before, clicks).drop("day").distinct()
+    recent = deliveries.read(deliveries.slices_in(_days_around(clicks, -MATCH_WINDOW)))
+    candidates = matching(recent, clicks.select(MESSAGE_ID)).drop("day").distinct()
 
     in_window = F.col("clicked_at") <= plus("delivered_at", MATCH_WINDOW)
     matched = (
@@ -75,7 +69,7 @@ def match_new_events(events: DataFrame, table_path: str) -> None:
         .withColumn("delivered_at", F.when(in_window, F.col("delivered_at")))
         .withColumn("seconds_to_click", whole_seconds_between("delivered_at", "clicked_at"))
     )
-    upsert(matches, matched, _CLICK)
+    matches.supersede(waiting, matched)
 
 
 def match_clicks(batches: DataFrame, table_path: str, run: StreamRun) -> None:
@@ -96,6 +90,6 @@ def read_click_matches(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_click_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into a new table of clicks and their deliveries."""
-    path = new_folder(spark, "click-matches")
+    path = output_folder(spark, "click-matches")
     match_clicks(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_click_matches(spark, path)

@@ -1,19 +1,17 @@
 """Live counters per campaign, and alerts on recipient domains that start to bounce."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.addresses import domain
 from postledger.functions.events import is_event
-from postledger.functions.times import REPORT_ZONE, day_start, local_date, utc_date
+from postledger.functions.times import REPORT_ZONE, local_date, utc_date
 from postledger.operators.payloads import timely_copies
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, EVENT_ID
 from postledger.sources.sliced_table import SlicedTable
-from postledger.sources.workspace import new_folder
-from postledger.streaming.distinct_counts import DEFAULT_DISORDER, count_distinct_into
+from postledger.sources.workspace import output_folder
+from postledger.streaming.distinct_counts import count_distinct_into
 from postledger.streaming.runner import StreamRun
 
 ALERT_WINDOW = "60 minutes"
@@ -30,11 +28,7 @@ def _counter_table(spark: SparkSession, path: str) -> SlicedTable:
 
 
 def count_campaign_events(
-    batches: DataFrame,
-    table_path: str,
-    run: StreamRun,
-    zone: str = REPORT_ZONE,
-    disorder: timedelta = DEFAULT_DISORDER,
+    batches: DataFrame, table_path: str, run: StreamRun, zone: str = REPORT_ZONE
 ) -> None:
     """Keep the distinct events and recipients per campaign, local date and event type."""
     copies = (
@@ -46,9 +40,7 @@ def count_campaign_events(
         _counter_table(batches.sparkSession, table_path),
         copies,
         keys=[CAMPAIGN_ID, "date", "event"],
-        period_start=day_start("date"),
         counted={"events": F.col(EVENT_ID), "uu": F.col("email")},
-        disorder=disorder,
     )
     run.execute(writer)
 
@@ -66,9 +58,7 @@ def _window_table(spark: SparkSession, path: str) -> SlicedTable:
     return SlicedTable(spark, path, f"{columns}, {_BOOKKEEPING}", "day")
 
 
-def watch_bounces(
-    batches: DataFrame, table_path: str, run: StreamRun, disorder: timedelta = DEFAULT_DISORDER
-) -> None:
+def watch_bounces(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Keep each domain's attempts and bounces per sliding hour, with an ``alert`` flag."""
     attempts = (
         timely_copies(batches, [EVENT_ID, "event", "email"])
@@ -83,7 +73,6 @@ def watch_bounces(
         _window_table(batches.sparkSession, table_path),
         attempts,
         keys=["domain", "window_start", "day"],
-        period_start=day_start("day"),
         counted={
             "attempts": F.col(EVENT_ID), "bounces": F.when(is_event("bounce"), F.col(EVENT_ID))
         },
@@ -91,7 +80,6 @@ def watch_bounces(
             "bounce_rate": bounces / total,
             "alert": (bounces >= ALERT_MIN_BOUNCES) & (bounces * 100 >= total * ALERT_PERCENT),
         },
-        disorder=disorder,
     )
     run.execute(writer)
 
@@ -104,13 +92,13 @@ def read_bounce_windows(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_campaign_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into new campaign counters."""
-    path = new_folder(spark, "campaign-counters")
+    path = output_folder(spark, "campaign-counters")
     count_campaign_events(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_campaign_counters(spark, path)
 
 
 def stream_bounce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into a new table of bounce windows and alerts."""
-    path = new_folder(spark, "bounce-windows")
+    path = output_folder(spark, "bounce-windows")
     watch_bounces(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_bounce_windows(spark, path)

@@ -1,60 +1,89 @@
 """Keep the daily table exact while batches stream in.
 
-The slice of a day is built from the batches ingested on that day and the next. Which copy of an
-event is its first can change with every arrival, so parsed copies are kept by ingest day, and the
-slices that new copies touch are built again from them. The order of arrival has no effect.
+The slice of a day holds the first copies among the batches ingested on that day and the next. Beside
+the table lies the place in line of each id's first copy so far, without any of its fields. A
+micro-batch looks up only its own ids and appends the events that are new. A slice is rewritten only
+if a copy arrives that was published before the one it holds. The order of arrival has no effect, and
+an event that was erased from the table does not return.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.functions.times import DAY, utc_date
-from postledger.operators.joins import lookup
-from postledger.operators.payloads import event_copies, first_copies, ingest_day
+from postledger.functions.times import utc_date
+from postledger.operators.joins import lookup, matching
+from postledger.operators.payloads import ARRIVAL_ORDER, event_copies, first_copies, ingest_day
 from postledger.sources import inputs
-from postledger.sources.schemas import EVENT_ID
+from postledger.sources.schemas import DAILY_EVENTS, EVENT_ID
 from postledger.sources.sliced_table import SlicedTable, daily_table, slices_of
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import materialize, output_folder
 from postledger.streaming.runner import StreamRun, for_each_batch
 
-_EVENT_KEY = ["event_date", EVENT_ID]
+_EVENT_KEY = [EVENT_ID, "event_date"]
 
 
-def _for_each_slice(copies: DataFrame) -> DataFrame:
-    """Each copy once for either of the two slices that read its ingest day."""
-    days = F.array(F.date_sub("ingest_date", 1), "ingest_date")
-    return copies.withColumn("event_date", F.explode(days)).withColumn(
-        "belongs", utc_date("timestamp").eqNullSafe(F.col("event_date"))
+def _firsts_table(spark: SparkSession, path: str) -> SlicedTable:
+    columns = (
+        f"{EVENT_ID} string, publish_time timestamp, message_id string, position int, "
+        "pt timestamp, belongs boolean, event_date date"
     )
+    return SlicedTable(spark, f"{path}/_state/firsts", columns, "event_date", [EVENT_ID])
+
+
+def _challengers(copies: DataFrame) -> DataFrame:
+    """The first of each id for either slice that reads its ingest day; a ``row`` if on that day."""
+    days = F.array(F.date_sub(ingest_day(), 1), ingest_day())
+    belongs = utc_date("timestamp").eqNullSafe(F.col("event_date"))
+    offered = copies.withColumn("event_date", F.explode(days)).select(
+        *_EVENT_KEY,
+        *ARRIVAL_ORDER,
+        belongs.alias("belongs"),
+        F.when(belongs, F.struct(*DAILY_EVENTS.names)).alias("row"),
+    )
+    return first_copies(offered, _EVENT_KEY)
 
 
-def _affected_days(new_copies: DataFrame, daily: SlicedTable) -> list:
-    """Days that gain a copy of their own, or hold an event that a copy of another day may hide."""
-    offered = _for_each_slice(new_copies)
-    gaining = slices_of(offered.where("belongs"), "event_date")
-    strays = offered.where(~F.col("event_date").isin(gaining)).select(*_EVENT_KEY).distinct()
-    stored = daily.read(slices_of(strays, "event_date"))
-    return gaining + slices_of(lookup(stored, strays, _EVENT_KEY, "left_semi"), "event_date")
+def _winners(challengers: DataFrame, firsts: DataFrame, events: DataFrame) -> DataFrame:
+    """The challengers that precede all earlier copies, and whether they displace a stored row."""
+    stored = events.select(*_EVENT_KEY, F.lit(True).alias("displaces"))
+    known = firsts.select(*_EVENT_KEY, F.struct(*ARRIVAL_ORDER, "belongs").alias("holder"))
+    holders = (
+        matching(known.unionByName(stored, allowMissingColumns=True), challengers.select(*_EVENT_KEY))
+        .groupBy(*_EVENT_KEY)
+        .agg(F.min("holder").alias("holder"), F.max("displaces").alias("displaces"))
+    )
+    was_erased = F.col("holder.belongs") & F.col("displaces").isNull()
+    return (
+        lookup(challengers, holders, _EVENT_KEY, "left")
+        .where(F.col("holder").isNull() | (F.struct(*ARRIVAL_ORDER, "belongs") < F.col("holder")))
+        .withColumn("row", F.when(was_erased, None).otherwise(F.col("row")))
+    )
 
 
-def refresh_slices(new_copies: DataFrame, table_path: str) -> None:
-    """Take in one micro-batch of copies. Taking it in again changes nothing."""
-    spark = new_copies.sparkSession
-    daily = daily_table(spark, table_path)
-    copies = SlicedTable(spark, f"{table_path}/_state/copies", new_copies.schema, "ingest_date")
-    copies.append(new_copies)
+def refresh_slices(challengers: DataFrame, table_path: str) -> None:
+    """Take in the challengers of one micro-batch. Taking them in again changes nothing."""
+    daily = daily_table(challengers.sparkSession, table_path)
+    firsts = _firsts_table(challengers.sparkSession, table_path)
+    winners, redone = challengers, []
+    if days := {*firsts.slices_in(challengers), *daily.slices_in(challengers)}:
+        winners = materialize(_winners(challengers, firsts.read(days), daily.read(days)))
+        redone = slices_of(winners.where("displaces"), "event_date")
 
-    days = _affected_days(new_copies, daily)
-    scanned = copies.read({*days, *(day + DAY for day in days)})
-    candidates = _for_each_slice(scanned).where(F.col("event_date").isin(days))
-    daily.replace(first_copies(candidates, _EVENT_KEY).where("belongs"), days)
+    entering = winners.where(F.col("row").isNotNull()).select("row.*")
+    is_redone = F.col("event_date").isin(redone)
+    if redone:
+        displaced = winners.where("displaces").select(*_EVENT_KEY)
+        staying = lookup(daily.read(redone), displaced, _EVENT_KEY, "left_anti")
+        daily.replace(staying.unionByName(entering.where(is_redone), allowMissingColumns=True), redone)
+    daily.append(entering.where(~is_redone))
+    # Last, so that an id which is listed but has no row can only have been erased.
+    firsts.append(winners)
 
 
 def refresh_daily(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Maintain the daily table at ``table_path`` from a stream of batches."""
     copies = event_copies(batches.select("message_id", "publish_time", "pt", "data"))
-    copies = copies.withColumn("ingest_date", ingest_day())
-    run.execute(for_each_batch(copies, lambda new, _: refresh_slices(new, table_path)))
+    run.execute(for_each_batch(copies, lambda new, _: refresh_slices(new, table_path), _challengers))
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
@@ -64,6 +93,6 @@ def read_daily(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into a new daily table."""
-    path = new_folder(spark, "daily")
+    path = output_folder(spark, "daily")
     refresh_daily(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_daily(spark, path)

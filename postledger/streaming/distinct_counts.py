@@ -1,73 +1,74 @@
 """Exact distinct counts over a stream, kept in a table.
 
-Spark cannot count distinct values in a stream. Here the state store holds one small entry per group
-and value, and each micro-batch adds the values it saw for the first time to the table. Entries are
-aggregated before the shuffle and spread by value, so a hot group or value is no burden on any task.
+Spark cannot count distinct values in a stream. Here a digest of every group and value that was seen
+is kept in a table by date, and each micro-batch adds those that the dates it touches lack. No
+watermark is needed, so a batch counts however late it comes, and dates at rest cost nothing.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postledger.functions.times import DAY, as_interval
+from postledger.operators.joins import matching
 from postledger.sources.sliced_table import SlicedTable, slices_of
+from postledger.sources.workspace import materialize
 from postledger.streaming.runner import for_each_batch
 
-# How long after batches published later a batch may still reach the stream.
-DEFAULT_DISORDER = timedelta(days=14)
 
-# Timely copies trail the newest by under two days, and their period starts up to a day earlier.
-_TIMELY_SPREAD = 3 * DAY
+def _with_novelty(sightings: DataFrame, seen: SlicedTable, batch_id: int) -> DataFrame:
+    """Add ``is_new`` and remember the new entries. A repeated micro-batch finds the same ones."""
+    flagged = sightings.withColumn("is_new", F.lit(True))
+    if slices := seen.slices_in(sightings):
+        earlier = seen.read(slices).where(F.col("batch_id") < batch_id)
+        known = matching(earlier, sightings.select("entry")).select("entry", "batch_id").distinct()
+        joined = sightings.join(known, "entry", "left")
+        flagged = materialize(joined.withColumn("is_new", F.isnull("batch_id")))
+    seen.append(flagged.where("is_new").withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    return flagged
 
 
 def count_distinct_into(
     table: SlicedTable,
     copies: DataFrame,
     keys: Sequence[str],
-    period_start: Column,
     counted: Mapping[str, Column],
     derived: Mapping[str, Column] | None = None,
-    disorder: timedelta = DEFAULT_DISORDER,
 ) -> DataStreamWriter:
     """A writer that keeps, per ``keys``, the distinct non-null values of each ``counted`` column.
 
-    ``table`` has the keys, the counts, the columns ``derived`` from them, ``last_event_at`` and
-    ``batch_id``. The keys must determine ``period_start``; once that is further back than the
-    ``disorder`` allows for, the group's entries are dropped from the state store.
+    ``table`` is sliced by a date among the keys. It also has the counts, the columns ``derived``
+    from them, ``last_event_at`` and ``batch_id``.
     """
+    columns = f"entry string, batch_id bigint, {table.column} date"
+    seen = SlicedTable(table.spark, f"{table.path}/_state/seen", columns, table.column, ["entry"])
     values = F.array(*(value.cast("string") for value in counted.values()))
-    # The current timestamp is that of the micro-batch, and the same again when it is replayed.
-    sightings = (
-        copies.withColumn("period_start", period_start)
-        .withWatermark("period_start", as_interval(_TIMELY_SPREAD + disorder))
-        .select(*keys, "period_start", "timestamp", F.posexplode(values).alias("counter", "value"))
-        .where(F.col("value").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys, "period_start", "counter", "value")
-        .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            F.max("timestamp").alias("last_event_at"),
-        )
-    )
 
-    def count_new_values(touched: DataFrame) -> DataFrame:
-        is_new, counter = F.col("is_new"), F.col("counter")
-        return touched.groupBy(*keys).agg(
-            *(F.count_if(is_new & (counter == i)).alias(name) for i, name in enumerate(counted)),
-            F.max("last_event_at").alias("last_event_at"),
+    def distinct_sightings(batch: DataFrame) -> DataFrame:
+        spelt = F.to_json(F.struct(*keys, "counter", "value"), {"timeZone": "UTC"})
+        return (
+            batch.select(*keys, "timestamp", F.posexplode(values).alias("counter", "value"))
+            .dropna(subset="value")
+            .groupBy(*keys, "counter", "value")
+            .agg(F.max("timestamp").alias("last_event_at"))
+            .select(*keys, "counter", "last_event_at", F.sha2(spelt, 256).substr(1, 32).alias("entry"))
         )
 
-    def add_to_table(gains: DataFrame, batch_id: int) -> None:
-        slices = slices_of(gains, table.column)
+    def add_to_table(sightings: DataFrame, batch_id: int) -> None:
+        slices = slices_of(sightings, table.column)
         before = table.read(slices)
         stamps = dict(before.groupBy(table.column).max("batch_id").collect())
         if any(stamp > batch_id for stamp in stamps.values()):
             raise RuntimeError(f"{table.path} is ahead of this stream's progress folder")
         # A slice is replaced at once, so one that bears this batch's id already has its gains.
         done = [value for value, stamp in stamps.items() if stamp == batch_id]
+        is_new, counter = F.col("is_new"), F.col("counter")
+        gains = _with_novelty(sightings, seen, batch_id).select(
+            *keys,
+            *((is_new & (counter == i)).cast("bigint").alias(name) for i, name in enumerate(counted)),
+            "last_event_at",
+        )
         after = (
             before.select(*gains.columns)
             .union(gains)
@@ -81,4 +82,4 @@ def count_distinct_into(
         )
         table.replace(after, set(slices) - set(done))
 
-    return for_each_batch(sightings, add_to_table, condense=count_new_values)
+    return for_each_batch(copies, add_to_table, condense=distinct_sightings)

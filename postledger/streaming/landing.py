@@ -1,7 +1,6 @@
-"""Append-only tables fed by the stream. Spark's file sink writes each row exactly once."""
+"""Append-only tables that get each row of the stream exactly once."""
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postledger.functions.shipping import ship_with_tasks
-from postledger.functions.times import as_interval, utc_date
+from postledger.functions.times import utc_date
 from postledger.operators.payloads import timely_copies
 from postledger.sources import inputs
 from postledger.sources.schemas import CAMPAIGN_ID, DAILY_EVENTS, EVENT_ID, MESSAGE_ID
 from postledger.sources.sliced_table import SlicedTable, raw_table
-from postledger.sources.workspace import new_folder
+from postledger.sources.workspace import output_folder
 from postledger.streaming.runner import StreamRun
 
 ship_with_tasks(__name__)
@@ -27,10 +26,17 @@ FEED_SCHEMA = StructType(
 
 
 def land_batches(batches: DataFrame, table_path: str, run: StreamRun) -> None:
-    """Append every batch, unparsed, to the raw table; those without ``pt`` have no ingest day."""
-    rows = batches.withColumn("ingest_date", utc_date("pt"))
-    writer = rows.writeStream.format("parquet").partitionBy("ingest_date")
-    run.execute(writer.option("path", table_path))
+    """Append every batch, unparsed, to the raw table; those without ``pt`` have no ingest day.
+
+    It stays an ordinary table, so between runs it can be erased from or take recovered batches.
+    """
+    spark = batches.sparkSession
+    table = raw_table(spark, table_path)
+
+    def land(rows: DataFrame, batch_id: int) -> None:
+        table.append_once(rows, f"{run.identity(spark)}/{batch_id}")
+
+    run.execute(batches.withColumn("ingest_date", utc_date("pt")).writeStream.foreachBatch(land))
 
 
 def _one_copy_per_id(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,24 +45,16 @@ def _one_copy_per_id(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield slab.take(firsts)
 
 
-def feed_events(
-    batches: DataFrame, table_path: str, run: StreamRun, remember: timedelta | None = None
-) -> None:
+def feed_events(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Append the first timely copy of each event id to a feed table, as soon as it arrives.
 
-    Ids are kept in the state store for good, so none is ever fed twice. With ``remember`` they are
-    forgotten after that much event time, and an id that returns even later is fed again.
+    Ids are kept in the state store for good, so none is fed twice or lost, however late it comes.
     """
     copies = timely_copies(batches, FEED_FIELDS).where(F.col(EVENT_ID).isNotNull())
     copies = copies.withColumn("event_date", utc_date("timestamp")).select(*FEED_SCHEMA.names)
     # Streaming deduplication combines nothing before its shuffle, so a flood of copies of one id
     # would all go to one task.
-    copies = copies.mapInArrow(_one_copy_per_id, FEED_SCHEMA)
-    if remember is None:
-        events = copies.dropDuplicates([EVENT_ID])
-    else:
-        watermarked = copies.withWatermark("timestamp", as_interval(remember))
-        events = watermarked.dropDuplicatesWithinWatermark([EVENT_ID])
+    events = copies.mapInArrow(_one_copy_per_id, FEED_SCHEMA).dropDuplicates([EVENT_ID])
     writer = events.writeStream.format("parquet").partitionBy("event_date")
     run.execute(writer.option("path", table_path))
 
@@ -81,13 +79,13 @@ def describe_landed(spark: SparkSession, table_path: str) -> DataFrame:
 
 def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into a new raw table and list what it holds."""
-    path = new_folder(spark, "raw")
+    path = output_folder(spark, "raw")
     land_batches(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return describe_landed(spark, path)
 
 
 def stream_event_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into a new feed that holds each event once."""
-    path = new_folder(spark, "feed")
+    path = output_folder(spark, "feed")
     feed_events(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_feed(spark, path)

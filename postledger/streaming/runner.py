@@ -3,28 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from postledger.sources.files import Files
 from postledger.sources.workspace import shared_folder
 
-_CHECK_EVERY_SECONDS = 10
-
-
-class LateDataError(RuntimeError):
-    """Rows came after their state had been given up, so the stream's table lacks them."""
-
-
-def _refuse_dropped_rows(query: StreamingQuery) -> None:
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if dropped:
-        raise LateDataError(f"{dropped} rows came too late; rebuild with a longer disorder")
-
 
 def for_each_batch(
     stream: DataFrame,
@@ -59,14 +43,15 @@ class StreamRun:
     progress_path: str
     every: str | None = None
 
+    def identity(self, spark: SparkSession) -> str:
+        """The id that Spark gave the started stream. It lasts as long as the progress folder."""
+        return Files(spark).read_json(f"{self.progress_path}/metadata")["id"]
+
     def execute(self, writer: DataStreamWriter) -> None:
-        """Start the stream and wait for it. It fails rather than lose rows to a watermark."""
+        """Start the stream and wait for it."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
         try:
-            ended = False
-            while not ended:
-                ended = query.awaitTermination(_CHECK_EVERY_SECONDS)
-                _refuse_dropped_rows(query)
+            query.awaitTermination()
         finally:
             query.stop()

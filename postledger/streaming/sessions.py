@@ -2,23 +2,25 @@
 
 Spark's session windows show a session only after it has closed, and cannot count distinct events.
 Here sessions are written while they are still open. New events reopen the stored sessions of their
-recipient that they could extend or join, and those are built again from the stored events.
+recipient that they could extend or join, and those are built again from the stored events. Only
+the sessions that change are written.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.events import ENGAGEMENTS, count_of, is_event
 from postledger.functions.times import plus, utc_date
-from postledger.operators.joins import lookup
+from postledger.operators.joins import Measured, lookup, measure
 from postledger.operators.ordered import with_session_start
 from postledger.operators.payloads import timely_copies
+from postledger.operators.upserts import KeyedTable
 from postledger.sources import inputs
 from postledger.sources.schemas import EVENT_ID
-from postledger.sources.sliced_table import SlicedTable, slices_of
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.sliced_table import SlicedTable
+from postledger.sources.workspace import materialize, output_folder
 from postledger.streaming.runner import StreamRun, for_each_batch
 
 SESSION_GAP = timedelta(minutes=30)
@@ -27,18 +29,18 @@ _FIELDS = ["email", EVENT_ID, "event", "timestamp"]
 _SESSION = ["email", "session_start"]
 
 
-def _session_table(spark: SparkSession, path: str) -> SlicedTable:
+def _session_table(spark: SparkSession, path: str) -> KeyedTable:
     """Sessions by the day they end, so that those a new event can reach lie in the last slices."""
     columns = (
         "email string, session_start timestamp, session_end timestamp, open_count bigint, "
         "click_count bigint, day date"
     )
-    return SlicedTable(spark, path, columns, "day")
+    return KeyedTable(spark, path, columns, [*_SESSION, "day"], "day")
 
 
 def _event_table(spark: SparkSession, path: str) -> SlicedTable:
     columns = f"email string, {EVENT_ID} string, event string, timestamp timestamp, day date"
-    return SlicedTable(spark, f"{path}/_state/events", columns, "day")
+    return SlicedTable(spark, f"{path}/_state/events", columns, "day", ["email"])
 
 
 def sessions_of(events: DataFrame) -> DataFrame:
@@ -55,12 +57,14 @@ def sessions_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _rows_since(table: SlicedTable, time: str, marks: DataFrame) -> DataFrame:
-    """Each marked email's rows from its earliest ``since`` on, without reading older slices."""
-    starts = materialize(marks.groupBy("email").agg(F.min("since").alias("since")))
-    first_day = starts.agg(utc_date(F.min("since"))).first()[0]
-    recent = table.read().where(F.col("day") >= first_day)
-    return lookup(recent, starts, ["email"]).where(F.col(time) >= F.col("since")).drop("since")
+def _starts(marks: DataFrame) -> tuple[Measured, date | None]:
+    """Each marked email's earliest ``since``, and the day of the earliest of all."""
+    starts = measure(marks.groupBy("email").agg(F.min("since").alias("since")))
+    return starts, starts.rows.agg(utc_date(F.min("since"))).first()[0]
+
+
+def _since(rows: DataFrame, time: str, starts: Measured) -> DataFrame:
+    return lookup(rows, starts.for_join, ["email"]).where(F.col(time) >= F.col("since"))
 
 
 def extend_sessions(new_events: DataFrame, table_path: str) -> None:
@@ -70,14 +74,14 @@ def extend_sessions(new_events: DataFrame, table_path: str) -> None:
     events.append(new_events.withColumn("day", utc_date("timestamp")))
 
     arrivals = new_events.select("email", F.col("timestamp").alias("since"))
-    reach = arrivals.withColumn("since", plus("since", -SESSION_GAP))
-    reopened = materialize(_rows_since(sessions, "session_end", reach))
-    involved = _rows_since(events, "timestamp", arrivals.union(reopened.select(*_SESSION)))
-    rebuilt = materialize(sessions_of(involved).withColumn("day", utc_date("session_end")))
+    reach, first_day = _starts(arrivals.withColumn("since", plus("since", -SESSION_GAP)))
+    recent = sessions.read(sessions.slices.slices_from(first_day), reach.rows.select("email"))
+    reopened = materialize(_since(recent, "session_end", reach))
 
-    days = slices_of(rebuilt.unionByName(reopened), "day")
-    kept = sessions.read(days).join(reopened, _SESSION, "left_anti")
-    sessions.replace(kept.unionByName(rebuilt), days)
+    starts, first_day = _starts(arrivals.union(reopened.select(*_SESSION)))
+    involved = _since(events.read(events.slices_from(first_day)), "timestamp", starts)
+    rebuilt = sessions_of(materialize(involved)).withColumn("day", utc_date("session_end"))
+    sessions.supersede(reopened, rebuilt)
 
 
 def track_sessions(batches: DataFrame, table_path: str, run: StreamRun) -> None:
@@ -93,6 +97,6 @@ def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
 
 def stream_engagement_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches into a new table of reading sessions."""
-    path = new_folder(spark, "sessions")
+    path = output_folder(spark, "sessions")
     track_sessions(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_sessions(spark, path)

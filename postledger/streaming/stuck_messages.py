@@ -1,39 +1,41 @@
 """Messages that have no delivery outcome some hours after they were accepted.
 
-The state store keeps each message's earliest acceptance and earliest outcome, and the latest
-publish time, which is the stream's clock. The table holds every message without an outcome in time
-and flags it once the clock has passed its deadline. A late copy can still clear a message.
+The state store keeps each message's earliest acceptance, deferral and outcome, and the
+latest publish time, which is the stream's clock. A message without an outcome in time waits
+in a slice of its own, and moves to the slice of its deadline's day once the clock has passed that.
+Those slices are read again only for a message with news, since a late copy can still clear it.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.functions.events import OUTCOMES, earliest, is_event
+from postledger.functions.events import OUTCOMES, earliest, is_event, latest
 from postledger.functions.times import plus, utc_date
-from postledger.operators.joins import lookup, overall
+from postledger.operators.joins import lookup, measure, overall
 from postledger.operators.payloads import is_timely, payload_records, with_typed_fields
+from postledger.operators.upserts import KeyedTable
 from postledger.sources import inputs
 from postledger.sources.schemas import MESSAGE_ID
-from postledger.sources.sliced_table import SlicedTable, slices_of
-from postledger.sources.workspace import materialize, new_folder
+from postledger.sources.sliced_table import SlicedTable
+from postledger.sources.workspace import output_folder
 from postledger.streaming.runner import StreamRun, for_each_batch
 
 PATIENCE = timedelta(hours=6)
 
 
-def _pending_table(spark: SparkSession, path: str) -> SlicedTable:
+def _pending_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Messages without an outcome. ``day`` is null while their deadline lies ahead."""
     columns = (
-        f"{MESSAGE_ID} string, processed_at timestamp, deadline timestamp, deferrals bigint, "
-        "overdue boolean, day date"
+        f"{MESSAGE_ID} string, processed_at timestamp, deadline timestamp, deferrals bigint, day date"
     )
-    return SlicedTable(spark, path, columns, "day")
+    return KeyedTable(spark, path, columns, [MESSAGE_ID, "day"], "day")
 
 
 def _deferral_table(spark: SparkSession, path: str) -> SlicedTable:
     columns = f"{MESSAGE_ID} string, deferred_at timestamp, day date"
-    return SlicedTable(spark, f"{path}/_state/deferrals", columns, "day")
+    return SlicedTable(spark, f"{path}/_state/deferrals", columns, "day", [MESSAGE_ID])
 
 
 def _milestones(batches: DataFrame) -> DataFrame:
@@ -41,56 +43,61 @@ def _milestones(batches: DataFrame) -> DataFrame:
     fields = [MESSAGE_ID, "event", "timestamp"]
     # Batches without a usable event are kept, because they too move the clock.
     copies = with_typed_fields(payload_records(batches, fields), fields)
-    matters = is_timely() & is_event("processed", "deferred", *OUTCOMES)
-    subjects = F.array_distinct(F.array(F.when(matters, F.col(MESSAGE_ID)), F.lit(None)))
-    is_deferral = F.col(MESSAGE_ID).isNotNull() & is_event("deferred")
+    matters = is_timely() & is_event("processed", "deferred", *OUTCOMES) & F.isnotnull(MESSAGE_ID)
+    levels = F.when(matters, 1 + is_event("deferred").cast("int")).otherwise(0)
+    level = F.col("level")
     return (
-        copies.withColumn(MESSAGE_ID, F.explode(subjects))
-        .groupBy(MESSAGE_ID, F.when(is_deferral, F.col("timestamp")).alias("deferred_at"))
+        copies.withColumn("level", F.explode(F.sequence(F.lit(0), levels)))
+        .groupBy(
+            F.when(level > 0, F.col(MESSAGE_ID)).alias(MESSAGE_ID),
+            F.when(level > 1, F.col("timestamp")).alias("deferred_at"),
+        )
         .agg(
             earliest("processed").alias("processed_at"),
+            latest("processed").alias("last_processed_at"),
+            earliest("deferred").alias("first_deferred_at"),
             earliest(*OUTCOMES).alias("resolved_at"),
             F.max("publish_time").alias("published_at"),
         )
     )
 
 
+def _days_between(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+    spans = rows.where(start <= end).select(utc_date(start), utc_date(end)).distinct()
+    return spans.toDF("first", "last").select(F.explode(F.sequence("first", "last")).alias("day"))
+
+
 def update_pending(milestones: DataFrame, table_path: str) -> None:
     """Take in the milestones that one micro-batch touched. Doing so again changes nothing."""
     pending = _pending_table(milestones.sparkSession, table_path)
     deferrals = _deferral_table(milestones.sparkSession, table_path)
-    clock = overall(milestones, F.max("published_at"))
-    deadline = plus("processed_at", PATIENCE)
-
     deferred = milestones.where(F.col("deferred_at").isNotNull())
     deferrals.append(deferred.withColumn("day", utc_date("deferred_at")))
 
-    # A stored row is redone if its message has news or if it was still waiting for its deadline.
-    touched = milestones.select(MESSAGE_ID, F.lit(True).alias("touched")).distinct()
-    stale = materialize(
-        lookup(pending.read(), touched, [MESSAGE_ID], "left").where("touched OR NOT overdue")
-    )
-    messages = milestones.where(F.col(MESSAGE_ID).isNotNull() & F.col("deferred_at").isNull())
-    unresolved = (
-        messages.where(F.coalesce(F.col("resolved_at") > deadline, deadline.isNotNull()))
-        .select(MESSAGE_ID, "processed_at")
-        .union(stale.join(messages, MESSAGE_ID, "left_anti").select(MESSAGE_ID, "processed_at"))
-        .withColumn("deadline", deadline)
+    deadline = F.col("deadline")
+    messages = (
+        milestones.dropna(subset=[MESSAGE_ID, "processed_at"])
+        .drop("deferred_at")
+        .withColumn("deadline", plus("processed_at", PATIENCE))
     )
+    unresolved = measure(messages.where(F.isnull("resolved_at") | (F.col("resolved_at") > deadline)))
+    days = deferrals.slices_in(_days_between(unresolved.rows, F.col("first_deferred_at"), deadline))
     counts = (
-        lookup(deferrals.read(), unresolved, [MESSAGE_ID])
-        .where(F.col("deferred_at") <= F.col("deadline"))
+        lookup(deferrals.read(days), unresolved.for_join, [MESSAGE_ID])
+        .where(F.col("deferred_at") <= deadline)
         .groupBy(MESSAGE_ID)
         .agg(F.count_distinct("deferred_at").alias("deferrals"))
     )
-    fresh = materialize(
-        unresolved.join(counts, MESSAGE_ID, "left")
-        .fillna(0, ["deferrals"])
-        .withColumns({"overdue": F.col("deadline") < clock, "day": utc_date("deadline")})
-    )
-    days = slices_of(fresh.select("day").union(stale.select("day")), "day")
-    kept = pending.read(days).join(stale, MESSAGE_ID, "left_anti")
-    pending.replace(kept.unionByName(fresh), days)
+    counted = unresolved.rows.join(counts, MESSAGE_ID, "left").fillna(0, ["deferrals"])
+
+    # A message may have been filed under the deadline of any of its acceptances.
+    filed = _days_between(messages, deadline, plus("last_processed_at", PATIENCE))
+    stuck = pending.read(pending.slices.slices_in(filed), among=messages.select(MESSAGE_ID))
+    waiting = pending.read([None])
+    quiet = waiting.join(messages, MESSAGE_ID, "left_anti").drop("day")
+    day = F.when(deadline < overall(milestones, F.max("published_at")), utc_date(deadline))
+    current = quiet.union(counted.select(*quiet.columns)).withColumn("day", day)
+    pending.supersede(waiting.union(stuck), current)
 
 
 def watch_stuck_messages(batches: DataFrame, table_path: str, run: StreamRun) -> None:
@@ -101,11 +108,11 @@ def watch_stuck_messages(batches: DataFrame, table_path: str, run: StreamRun) ->
 
 def read_stuck_messages(spark: SparkSession, table_path: str) -> DataFrame:
     """The messages whose deadline has passed without an outcome."""
-    return _pending_table(spark, table_path).read().where("overdue").drop("overdue", "day")
+    return _pending_table(spark, table_path).read().dropna(subset="day").drop("day")
 
 
 def stream_stuck_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all batches and return the messages that got stuck."""
-    path = new_folder(spark, "stuck-messages")
+    path = output_folder(spark, "stuck-messages")
     watch_stuck_messages(inputs.batch_stream(spark, data_dir), path, StreamRun(f"{path}-progress"))
     return read_stuck_messages(spark, path)

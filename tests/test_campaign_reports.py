@@ -121,6 +121,31 @@ def test_reports_read_only_the_slices_and_columns_they_need(spark, tmp_path):
     assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {needed}
 
 
+@pytest.mark.parametrize("report", [CampaignReports.detail, CampaignReports.click_ranking])
+def test_recipients_are_cut_to_the_period_before_a_shuffle_and_never_sorted(spark, sample_dir, report):
+    made = CampaignReports(inputs.daily_events(spark, sample_dir), DEFAULT_SETTINGS)
+    plan = executed_plan(report(made)).partition("Initial Plan")[0]
+    assert not re.search(r"SortAggregate.*email", plan)
+    by_recipient = re.search(r"Exchange hashpartitioning\([^\n]*email.*?FileScan", plan, re.DOTALL)
+    assert re.search(r"LeftSemi.*<= pediod_date", by_recipient[0])
+    assert len(re.findall(r"FileScan parquet \[[^\]]*email", plan)) == 1
+
+
+def test_an_advance_reads_only_the_tallies_that_enter_or_leave(spark, tmp_path):
+    history = [(1, "a"), (1, "b"), (2, "c"), (3, "a"), (4, "c"), (4, "d"), (5, "b")]
+    daily = daily_frame(spark, [may("open", day, email=email) for day, email in history])
+    totals = RollingTotals(spark, str(tmp_path), lookback_days=2)
+    totals.advance_to(daily, date(2024, 5, 3))
+    # The tallies of a day in between are made unreadable on purpose.
+    for file in data_files(tmp_path / "tallies/event_date=2024-05-03"):
+        file.write_bytes(b"unreadable")
+    before = data_files(tmp_path)
+    for day, expected in [(4, (4, 3)), (5, (4, 4))]:
+        totals.advance_to(daily, date(2024, 5, day))
+        assert values(totals.read(), "events", "uu") == [expected]
+    assert before < data_files(tmp_path)
+
+
 def test_rolling_totals_need_only_the_entering_day_and_survive_a_stop(spark, tmp_path):
     history = [
         (1, 1, "a"), (1, 1, "b"), (1, 2, "a"), (2, 1, "a"), (1, 4, "c"), (3, 4, None), (4, 3, "a")

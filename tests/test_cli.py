@@ -48,6 +48,8 @@ def test_a_day_of_operations(spark, run, tmp_path):
         (f"replay-builds --runs {{data}}/build_runs.parquet {raw} {daily}", "--progress runs"),
         (f"backfill {days} {raw} {daily}", "--progress backfill"),
         (f"merge {raw} {daily}", "--output merged"),
+        (f"add-columns --columns ip:ip list_id:asm_group_id:bigint {raw}", "--daily daily"),
+        (f"retire --first-day 2024-06-01 {daily}", "--archive archive"),
         (f"compact {raw} --live-from 2024-06-07", "--destination compacted"),
         (f"list-events --run-time 2024-06-08T15:00 {raw} --test-addresses a@x", "--output listing"),
         (f"write-reports --as-of now --lookback-days 9999 {daily}", "--folder reports"),
@@ -60,6 +62,7 @@ def test_a_day_of_operations(spark, run, tmp_path):
         (f"erase-daily {requests} {daily}", "--receipts receipts"),
         (f"erase-raw {requests} {raw}", "--cleaned cleaned --unreadable unreadable"),
         (f"export-shards {daily}", "--folder shards"),
+        ("write-shard-reports --as-of 2024-06-11 --exported {out}/shards", "--folder from-shards"),
         (f"export-pseudonymous {daily}", "--folder export"),
     ]
     assert len(steps) == len(COMMANDS)

@@ -8,11 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from postledger.functions.times import utc_date
-from postledger.plans.daily import listing, repair, replay, shards
-from postledger.plans.daily.build import Build, BuildReport, build_slice, events_of_build
+from postledger.plans.daily import listing, repair, replay, retention, shards, strict, widening
+from postledger.plans.daily.build import (
+    BadValueError,
+    Build,
+    BuildReport,
+    build_slice,
+    events_of_build,
+)
 from postledger.sources import inputs, schemas
 from postledger.sources.progress import Progress
 from postledger.sources.sliced_table import SlicedTable, daily_table, raw_table
+from postledger.statements import statement
 from tests.support.builders import (
     at,
     batch,
@@ -24,7 +31,7 @@ from tests.support.builders import (
     frame,
 )
 from tests.support.faults import stopped_at
-from tests.support.results import assert_same_rows, executed_plan, rows, values
+from tests.support.results import assert_same_rows, executed_plan, mapping, rows, sql, values
 
 TODAY = Build("today", at("2024-06-08 15:00"))
 
@@ -123,6 +130,7 @@ def test_replay_resumes_with_the_runs_still_due(spark, table, progress):
     assert replay.apply_runs(runs, batches, table, progress) == [3]
     assert replay.apply_runs(runs, batches, table, progress) == []
     assert values(table.read(), "sg_event_id") == ["evening", "old6"]
+    assert progress.finished() == {"run-3", "run-4", "run-5"}
 
 
 def test_backfill_clears_empty_days_and_resumes(spark, table, progress):
@@ -152,18 +160,112 @@ def test_shards_survive_the_trip_through_json(spark, awkward_dir, tmp_path):
     daily = inputs.daily_events(spark, awkward_dir)
     shards.export_shards(daily, str(tmp_path))
     read = shards.read_shards(spark, str(tmp_path), date(2000, 1, 1), date(2100, 1, 1))
-    dated = read.withColumn("event_date", F.to_date("suffix", "yyyyMMdd")).drop("suffix")
-    assert_same_rows(dated, daily)
+    assert_same_rows(read, daily.withColumn("suffix", F.date_format("event_date", "yyyyMMdd")))
 
 
 def test_a_second_export_replaces_only_its_days(spark, table, tmp_path):
     folder = tmp_path / "shards"
     shards.export_shards(table.read(), str(folder))
     shards.export_shards(
-        daily_frame(spark, [event("open", "2024-06-07", sg_event_id="new")]), str(folder)
+        daily_frame(spark, [event("open", "2024-06-07", sg_event_id="new")]),
+        str(folder),
+        first_day=june(7),
+        last_day=june(7),
     )
     read = shards.read_shards(spark, str(folder), june(7), june(8))
     assert values(read, "sg_event_id") == ["new", "old8"]
     assert len(read.inputFiles()) == 2
     (file,) = (folder / "mail_events_daily_20240606").glob("part-*")
     assert list(json.loads(file.read_text())) == shards.SHARD_SCHEMA.names
+
+
+def test_reports_from_shards_equal_those_from_the_table(spark, awkward_dir):
+    summary, detail, ranking = (
+        statement(name).replace("2024-05-28", "2024-05-31").replace("2023-06-27", "2023-06-30")
+        for name in ("campaign_summary", "event_detail", "click_ranking")
+    )
+    same = """r.marketing_campaign_id = s.marketing_campaign_id
+              AND r.marketing_campaign_name = s.marketing_campaign_name"""
+    expected = f"""
+        WITH detail AS MATERIALIZED ({detail}), ranking AS MATERIALIZED ({ranking})
+        SELECT *, (SELECT count(*) FROM detail r WHERE {same}) AS detail_rows,
+               (SELECT count(*) FROM ranking r WHERE {same}) AS ranking_rows
+        FROM ({summary}) s
+    """
+    assert_same_rows(shards.shard_reports(spark, awkward_dir), sql(awkward_dir, expected))
+
+
+def test_a_strict_build_names_the_first_bad_value_and_leaves_its_slice(spark, table):
+    sound = element("new", "open", "2024-06-08", sg_user_id=None, marketing_campaign_id=[1])
+    made = [batch("2024-06-08 10:00", [sound]), batch("2024-06-08 10:00", b"<html>")]
+    bad = batch("2024-06-08 11:00", [sound, {"timestamp": -1, "sg_user_id": True}], message_id="q")
+    with pytest.raises(BadValueError, match="sg_user_id of element 1 in message q"):
+        build_slice(batch_frame(spark, [*made, bad]), table, TODAY, strict=True)
+    assert values(table.read([june(8)]), "sg_event_id") == ["old8"]
+    build_slice(batch_frame(spark, made), table, TODAY, strict=True)
+    assert values(table.read([june(8)]), "sg_event_id") == ["new"]
+
+
+def test_refused_runs_keep_the_slice_of_the_last_accepted_one(spark, table, progress):
+    log = [(9, "today", "07 09:00"), (2, "today", "07 12:00"), (3, "today", "08 09:00")]
+    log += [(4, "lastday", "07 12:00"), (5, "vacuum", "07 12:00")]
+    runs = [{"run_id": n, "job": job, "run_time": at(f"2024-06-{time}")} for n, job, time in log]
+    bad = batch("2024-06-07 10:00", [{"timestamp": "noon", "sg_user_id": 1.5}], message_id="q")
+    batches = batch_frame(spark, [arrival("2024-06-07 08:00", name) for name in "ab"] + 2 * [bad])
+    found = strict.apply_runs_strictly(frame(spark, runs, schemas.BUILD_RUNS), batches, table, progress)
+    assert values(found, *found.columns) == [
+        (2, june(7), "refused", 2, "q", 0, "sg_user_id", 2),
+        (4, june(6), "refused", 2, "q", 0, "sg_user_id", 1),
+        (3, june(8), "written", 0, None, None, None, 0),
+        (9, june(7), "written", 0, None, None, None, 2),
+    ]
+    assert values(table.read(), "sg_event_id") == ["a", "b", "old6"]
+
+
+def test_new_columns_come_from_the_first_match_and_survive_later_writes(spark, table):
+    copies = [
+        batch("2024-06-09", [element("old6", "open", "2024-06-06", ip="later")]),
+        batch("2024-06-08", [element("old6", "open", "2024-06-06")]),
+        batch("2024-06-08", [element("old7", "x", "2024-06-07", ip="first", asm_group_id="4")]),
+        batch("2024-06-08", [element("old8", "open", "2024-06-08 00:01", ip="other time")]),
+    ]
+    arguments = (batch_frame(spark, copies), table.path, widening.DEFAULT_COLUMNS)
+    before = data_files(table.path)
+    with stopped_at(SlicedTable, "_overwrite_slices"):
+        widening.widen_daily(*arguments)
+    assert widening.widen_daily(*arguments) == []
+    assert {file.parent.name[-2:] for file in before - data_files(table.path)} == {"07"}
+
+    widened = daily_table(spark, table.path)
+    build_slice(batch_frame(spark, [arrival("2024-06-08", "new")]), widened, TODAY)
+    found = inputs.read_daily(spark, table.path)
+    assert found.columns == [*schemas.DAILY_EVENTS.names, "ip", "response", "smtp_id", "asm_group_id"]
+    assert values(found, "sg_event_id", "event", "ip", "asm_group_id") == [
+        ("old7", "open", "first", 4), ("new", "open", None, None), ("old6", "open", None, None)
+    ]
+    with pytest.raises(ValueError, match="another column named email"):
+        widening.widen_daily(*arguments[:2], [widening.NewColumn("email", "to")])
+
+
+def test_retiring_slices_loses_and_doubles_no_count(spark, table, tmp_path):
+    archive = retention.archive_table(spark, f"{tmp_path}/archive")
+    kept = data_files(f"{table.path}/event_date=2024-06-08")
+    with stopped_at(SlicedTable, "replace", call=2):
+        retention.retire_slices(table, archive, june(8))
+    assert retention.retire_slices(table, archive, june(8)) == [june(6), june(7)]
+    assert retention.retire_slices(table, archive, june(8)) == []
+    assert data_files(table.path) == kept
+
+    table.append(daily_frame(spark, [event("open", "2024-06-06", email="late@x")]))
+    retention.retire_slices(table, archive, june(8))
+    assert values(retention.history(table, archive), "event_date", "tier", "events", "uu") == [
+        (june(6), "archive", 2, 1), (june(7), "archive", 1, 0), (june(8), "live", 1, 0)
+    ]
+
+
+def test_nothing_is_retired_unless_the_archive_holds_it(spark, table, tmp_path, monkeypatch):
+    archive = retention.archive_table(spark, f"{tmp_path}/archive")
+    monkeypatch.setattr(archive, "replace", lambda *_: None)
+    with pytest.raises(RuntimeError, match="does not account"):
+        retention.retire_slices(table, archive, june(8))
+    assert len(mapping(table.read(), "sg_event_id", "event")) == 3

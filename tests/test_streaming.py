@@ -3,12 +3,13 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date
 
 import pytest
 
+from postledger.plans.consent import erasure
 from postledger.sources import inputs, schemas
-from postledger.sources.sliced_table import SlicedTable
+from postledger.sources.sliced_table import SlicedTable, daily_table
 from postledger.statements import statement
 from postledger.streaming import (
     click_matching,
@@ -18,12 +19,12 @@ from postledger.streaming import (
     sessions,
     stuck_messages,
 )
-from postledger.streaming.runner import LateDataError, StreamRun
-from tests.support.builders import at, batch, data_files, element, read_table, write_file
+from postledger.streaming.runner import StreamRun
+from tests.support.builders import at, batch, data_files, element, frame, read_table, write_file
 from tests.support.faults import stopped_at
-from tests.support.results import assert_same_rows, sql, values
+from tests.support.results import assert_same_rows, rows, sql, values
 
-# Statement, job and reader of each stream that keeps its table by replacing slices.
+# Statement, job and reader of each stream whose rows can change.
 STREAMS = {
     "stream_daily_refresh": (daily_refresh.refresh_daily, daily_refresh.read_daily),
     "stream_campaign_counters": (counters.count_campaign_events, counters.read_campaign_counters),
@@ -34,6 +35,7 @@ STREAMS = {
     ),
     "stream_engagement_sessions": (sessions.track_sessions, sessions.read_sessions),
 }
+COUNTING = {"stream_campaign_counters", "stream_bounce_alerts"}
 
 
 class Feed:
@@ -64,12 +66,23 @@ def shuffled_files(data_dir, count):
     return [batches[number::count] for number in range(count)]
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_disorder_repeats_and_stops_change_nothing(spark, awkward_dir, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "write", "call"),
+    [
+        ("stream_daily_refresh", "_overwrite_slices", 1),
+        ("stream_daily_refresh", "append", 2),
+        ("stream_campaign_counters", "_overwrite_slices", 1),
+        ("stream_bounce_alerts", "replace", 1),
+        ("stream_click_delivery_match", "append", 2),
+        ("stream_stuck_messages", "append", 3),
+        ("stream_engagement_sessions", "append", 3),
+    ],
+)
+def test_disorder_repeats_and_stops_change_nothing(spark, awkward_dir, tmp_path, name, write, call):
     feed = Feed(spark, tmp_path, *STREAMS[name])
     first, second, third = shuffled_files(awkward_dir, 3)
     feed.send(first)
-    with stopped_at(SlicedTable, "_overwrite_slices"):
+    with stopped_at(SlicedTable, write, call):
         feed.send(second)
     assert_same_rows(feed.send(third + first[::4]), sql(awkward_dir, statement(name)))
 
@@ -78,7 +91,8 @@ def test_landing_keeps_every_row_once_across_restarts(spark, awkward_dir, tmp_pa
     feed = Feed(spark, tmp_path, landing.land_batches, landing.describe_landed)
     first, *others = shuffled_files(awkward_dir, 3)
     feed.send(first)
-    feed.send(*others)
+    with stopped_at(SlicedTable, "_move_in", after=True):
+        feed.send(*others)
     assert_same_rows(feed.send(), sql(awkward_dir, statement("raw_landing_stream")))
 
 
@@ -132,13 +146,55 @@ def test_the_feed_remembers_ids_across_restarts(spark, awkward_dir, tmp_path):
     check_one_timely_copy_per_id(feed.send(second, first), awkward_dir)
 
 
-def test_the_feed_can_forget_old_ids(spark, tmp_path):
+def test_the_feed_neither_forgets_an_id_nor_drops_an_old_event(spark, tmp_path):
     feed = Feed(spark, tmp_path, landing.feed_events, landing.read_feed)
-    for day, event_id in [("01", "a"), ("02", "a"), ("20", "b"), ("21", "a")]:
-        found = feed.send(
-            single("open", f"2024-06-{day}", event_id=event_id), remember=timedelta(3)
-        )
-    assert values(found, "sg_event_id") == ["a", "a", "b"]
+    for day, event_id in [("04-01", "a"), ("06-20", "b"), ("06-21", "a"), ("03-01", "c")]:
+        found = feed.send(single("open", f"2024-{day}", event_id=event_id))
+    assert values(found, "sg_event_id") == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - COUNTING))
+def test_a_small_micro_batch_rewrites_no_file_of_its_day(spark, tmp_path, name):
+    def mail(time, numbers, *kinds):
+        elements = [
+            element(f"{kind}{n}{time}", kind, time, sg_message_id=str(n), email=str(n))
+            for n in numbers
+            for kind in kinds
+        ]
+        return [batch("2024-06-08 23:00", elements)]
+
+    feed = Feed(spark, tmp_path, *STREAMS[name])
+    first = rows(feed.send(mail("2024-06-08 10:00", range(50), "processed", "deferred", "click")))
+    before = data_files(feed.table)
+    second = rows(feed.send(mail("2024-06-08 09:59", [1], "delivered", "open")))
+    assert before < data_files(feed.table)
+    assert 0 < sum(row not in first or row not in second for row in first + second) <= 2
+    assert spark.read.parquet(feed.table).count() <= len(first) + 2
+
+
+@pytest.fixture
+def requests(spark):
+    made = [{"request_id": 1, "email": "a@x", "requested_at": at("2024-06-01")}]
+    return erasure.due_requests(frame(spark, made, schemas.ERASURE_REQUESTS), at("2024-06-02"))
+
+
+def test_no_later_micro_batch_restores_an_erased_event(spark, tmp_path, requests):
+    feed = Feed(spark, tmp_path, *STREAMS["stream_daily_refresh"])
+    original = single("open", "2024-06-08 10:00", "2024-06-08 12:00", event_id="x")
+    feed.send(original)
+    erasure.erase_from_daily(daily_table(spark, feed.table), requests, f"{tmp_path}/receipts")
+    assert not any(b"a@x" in file.read_bytes() for file in data_files(feed.table))
+
+    earlier_copy = single("open", "2024-06-08 10:00", "2024-06-08 11:00", event_id="x")
+    other = [batch("2024-06-08 13:00", [element("y", "open", "2024-06-08", email="b@x")])]
+    assert values(feed.send(original + other, earlier_copy), "email") == ["b@x"]
+
+
+def test_a_landed_table_can_be_erased_in_place_between_runs(spark, tmp_path, requests):
+    feed = Feed(spark, tmp_path, landing.land_batches, inputs.read_batches)
+    landed = feed.send(single("open", "2024-06-08"))
+    erasure.erase_from_payloads(landed, requests, feed.table, f"{tmp_path}/review", in_place=True)
+    assert values(feed.send([batch("2024-06-08", [1])]), "data") == [b"[1]", b"[]"]
 
 
 def test_daily_refresh_touches_only_affected_days(spark, tmp_path):
@@ -152,11 +208,17 @@ def test_daily_refresh_touches_only_affected_days(spark, tmp_path):
     assert [day.day for day in values(feed.send(earlier_copy), "event_date")] == [8, 8]
 
 
-def test_counters_fail_rather_than_drop_rows_silently(spark, tmp_path):
-    feed = Feed(spark, tmp_path, *STREAMS["stream_campaign_counters"])
-    feed.send(single("open", "2024-06-20"), disorder=timedelta(0))
-    with pytest.raises(LateDataError):
-        feed.send(single("open", "2024-06-01"), disorder=timedelta(0))
+@pytest.mark.parametrize("name", sorted(COUNTING))
+def test_a_timely_batch_from_two_months_before_still_counts_once(spark, tmp_path, name):
+    feed = Feed(spark, tmp_path, *STREAMS[name])
+    old = [row for n in "xy" for row in single("bounce", "2024-04-21 12:00", event_id=n)]
+    for sent in (single("bounce", "2024-06-20 12:00"), old, old):
+        found = feed.send(sent)
+    if name == "stream_campaign_counters":
+        expected = [(date(2024, 4, 21), 2, 1), (date(2024, 6, 20), 1, 1)]
+        assert values(found, "date", "events", "uu") == expected
+    else:
+        assert values(found, "attempts", "bounces") == 4 * [(1, 1)] + 4 * [(2, 2)]
 
 
 def test_an_alert_rises_and_falls_with_the_share_of_bounces(spark, tmp_path):

@@ -1,14 +1,16 @@
 """Writable tables and the shared workspace."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from postledger.operators.upserts import KeyedTable
+from postledger.operators import upserts
+from postledger.operators.upserts import CombinedTable, KeyedTable
 from postledger.sources import workspace
 from postledger.sources.files import Files
-from postledger.sources.sliced_table import SlicedTable
+from postledger.sources.sliced_table import SlicedTable, VersionedTable
 from postledger.sources.workspace import local_frame
 from tests.support.builders import data_files
 from tests.support.faults import stopped_at
@@ -36,6 +38,7 @@ def test_replacing_empties_slices_without_rows_and_spares_the_others(spark, tabl
     assert values(spark.read.parquet(table.path), "name") == ["c", "new"]
     assert data_files(f"{table.path}/day={WEDNESDAY}") == spared
     assert not data_files(f"{table.path}/_pending")
+    assert not any(Path(f"{table.path}/day={TUESDAY}").iterdir())
 
 
 def test_a_slice_can_be_computed_from_itself(table):
@@ -78,15 +81,84 @@ def test_a_folder_with_other_content_is_neither_read_as_empty_nor_overwritten(sp
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_keyed_table_inserts_replaces_and_deletes(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
-    keyed.load(local_frame(spark, [(key, 0) for key in range(40)], "key int, value int"), buckets=9)
+def test_a_labelled_append_happens_once_even_after_a_stop(spark, table):
+    more = local_frame(spark, [("d", MONDAY), ("e", None)], SCHEMA)
+    with stopped_at(Files, "publish", call=3):
+        table.append_once(more, "first")
+    for label in ("first", "first", "second"):
+        table.append_once(more, label)
+    assert values(spark.read.parquet(table.path), "name") == ["a", "b", "c", "d", "d", "e", "e"]
+
+
+def test_a_reader_of_a_versioned_table_outlasts_a_replacement(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, "day")
+    table.overwrite(local_frame(spark, [("a", MONDAY), ("b", TUESDAY), ("c", None)], SCHEMA))
+    reader, before = table.read(), data_files(tmp_path)
+    shouted = table.read([MONDAY]).withColumn("name", F.upper("name"))
+    with stopped_at(Files, "add_version"):
+        table.replace(shouted, [MONDAY, TUESDAY])
+    assert values(table.read(), "name") == ["a", "b", "c"]
+
+    table.replace(shouted, [MONDAY, TUESDAY])
+    assert values(reader, "name") == ["a", "b", "c"]
+    assert values(table.read(), "name") == ["A", "c"]
+    assert len(data_files(tmp_path) - before) == 1
+
+    table.append(local_frame(spark, [("d", TUESDAY)], SCHEMA))
+    table.replace(local_frame(spark, [], SCHEMA), [MONDAY])
+    table.forget_replaced()
+    assert values(table.read(), "name") == values(spark.read.parquet(table.path), "name") == ["c", "d"]
+
+
+def test_a_plain_table_cannot_be_opened_as_a_versioned_one(spark, table):
+    with pytest.raises(ValueError, match="not created as a versioned"):
+        VersionedTable(spark, table.path, SCHEMA, "day").read()
+
+
+def test_a_keyed_table_inserts_replaces_and_deletes_without_rewriting(spark, tmp_path, monkeypatch):
+    def rows_of(content):
+        return local_frame(spark, [(*entry, entry[0] % 3) for entry in content.items()], columns)
+
+    columns, content = "key int, value int, part int", dict.fromkeys(range(40), 0)
+    keyed = KeyedTable(spark, str(tmp_path), columns, ["key"], "part")
+    keyed.supersede(keyed.read(), rows_of(content))
+    before = data_files(tmp_path)
+    keyed.supersede(rows_of({1: 0, 2: 0, 3: 0}), rows_of({1: 5, 3: 0, 100: 7}))
+    content = {key: 0 for key in range(40) if key != 2} | {1: 5, 100: 7}
+    assert mapping(keyed.read(), "key", "value") == content
+    assert before < data_files(tmp_path) and spark.read.parquet(str(tmp_path)).count() == 43
+    assert values(keyed.read(among=rows_of({1: 0, 2: 0}).select("key")), "value") == [5]
+
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", (1, 1))
+    keyed.supersede(rows_of({1: 5}), rows_of({1: 6, 2: 8}))
+    assert mapping(keyed.read(), "key", "value") == content | {1: 6, 2: 8}
+    assert spark.read.parquet(str(tmp_path)).count() == 42
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_small_merge_rewrites_no_stored_file(spark, tmp_path, request, large):
+    def rows_of(keys, value):
+        return local_frame(spark, [(key, value) for key in keys], "key int, value int")
+
+    def greatest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
+    if large:
+        request.getfixturevalue("as_if_large")
+    table = CombinedTable(spark, str(tmp_path), "key int, value int", ["key"], greatest)
+    table.load(rows_of(range(5000), 1))
     before = data_files(tmp_path)
-    changes = [(1, 5, False), (2, None, True), (99, 7, False)]
-    keyed.upsert(local_frame(spark, changes, "key int, value int, gone boolean"), deleted="gone")
-    expected = {key: 0 for key in range(40) if key != 2} | {1: 5, 99: 7}
-    assert mapping(keyed.read(), "key", "value") == expected
-    assert len(before - data_files(tmp_path)) <= 3
+    changes = table.merge(rows_of(range(4950, 5050), 2))
+    assert mapping(changes.groupBy("change_type").count(), "change_type", "count") == {
+        "inserted": 50, "updated": 50
+    }
+    assert table.merge(rows_of(range(4900, 5000), 0)).isEmpty()
+    assert before < data_files(tmp_path)
+
+    expected = dict.fromkeys(range(4950), 1) | dict.fromkeys(range(4950, 5050), 2)
+    assert mapping(table.read(), "key", "value") == expected
+    table.compact(range(upserts.DEFAULT_BUCKETS))
+    assert mapping(spark.read.parquet(str(tmp_path)), "key", "value") == expected
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):
