@@ -5,14 +5,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 << 20
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 64 << 20
 _ENTRY_OVERHEAD_BYTES = 130
 
 # Bytes with which no white space character begins in UTF-8.
-_OPENS_WORD = np.arange(256) > 0x20
-_OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+OPENS_WORD = np.arange(256) > 0x20
+OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has a limit of its own.
+
+    The default suits narrow rows. With documents, every worker would hold hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,10 +55,12 @@ def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_start = np.zeros(len(data), bool)
-    is_start[:-1] = (data[:-1] == 0x20) & _OPENS_WORD[data[1:]]
+    is_start[:-1] = (data[:-1] == 0x20) & OPENS_WORD[data[1:]]
     filled = np.flatnonzero(np.diff(offsets))
     is_start[offsets[filled + 1] - 1] = False
     is_start[offsets[filled]] = True
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_start[1:] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return np.flatnonzero(is_start)
 
 
@@ -56,9 +69,9 @@ def encode_by_words(
 ) -> Iterator[pa.ListArray]:
     """The token ids of texts, asking ``encode`` only for words that it has not met lately.
 
-    Texts are cut before each space that is followed by something other than white space. The
-    byte-level split pattern always begins a match there and looks no further from the left, so the
-    cuts change no token. ``encode`` gives each word's ids as packed 32-bit integers.
+    Texts are cut before each space that is not followed by white space, and between a to z and a
+    full stop or comma. The byte-level split pattern always begins a match there, so the cuts change
+    no token. ``encode`` gives each word's ids as packed 32-bit integers.
     """
     known: dict[bytes, bytes] = {}
     known_bytes = 0

@@ -16,7 +16,7 @@ No token spans two matches of the split pattern, so between matches a join is a
 import base64
 import heapq
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -26,34 +26,42 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.llm.batches import encode_by_words
+from postledger.llm.batches import encode_by_words, limit_batches
 from postledger.llm.columns import text_of
 
 # The split pattern that goes with byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_KEY_BYTES = 24
-_MEMO_ENTRIES = 150_000
-# Long runs of one character halve on a token boundary at multiples of this, so their windows stay small.
+_MEMO_KEY_LENGTH = 16
+_MEMO_ENTRIES = 120_000
+# Halving at multiples of this cuts a long run of one character between tokens, so windows stay small.
 _RUN_ALIGNMENT = 192
 _DECODE_LEAF_IDS = 512
 
-Tokens = tuple[bytes, ...]
+Ids = tuple[int, ...]
 
 
 class _Memo(dict):
-    """The results of a function of bytes. A bounded number of short ones is remembered."""
+    """The results of a function of a sequence. A bounded number of short ones is remembered."""
 
-    def __init__(self, compute: Callable[[bytes], Tokens]) -> None:
+    def __init__(self, compute: Callable[[Sequence[int]], Ids]) -> None:
         self._compute = compute
 
-    def __missing__(self, data: bytes) -> Tokens:
-        tokens = self._compute(data)
-        if len(data) <= _MEMO_KEY_BYTES:
+    def __missing__(self, key: Sequence[int]) -> Ids:
+        ids = self._compute(key)
+        if len(key) <= _MEMO_KEY_LENGTH:
             if len(self) >= _MEMO_ENTRIES:
                 self.clear()
-            self[data] = tokens
-        return tokens
+            self[key] = ids
+        return ids
+
+
+def _spellings(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id, with one more entry at the end for ids that the vocabulary lacks."""
+    table = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
 
 
 class TreeEncoder:
@@ -61,33 +69,35 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
+        self._spellings = _spellings(ranks)
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        self._windows = _Memo(self.merge)
+        self._windows = _Memo(self._encode_again)
         self._subtrees = _Memo(self.reduce)
 
     def packed_ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as packed 32-bit integers."""
-        ids = array("i")
+        ids = []
         for match in map(str.encode, self._matches(text.decode())):
-            tokens = (match,) if match in self._ranks else self.reduce(match)
-            ids.extend(map(self._ranks.__getitem__, tokens))
-        return ids.tobytes()
+            ids += (self._ranks[match],) if match in self._ranks else self.reduce(match)
+        return array("i", ids).tobytes()
 
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of one or more bytes, joined from those of their halves."""
+    def reduce(self, data: bytes) -> Ids:
+        """The encoding of one or more bytes, joined from those of their halves."""
         if len(data) == 1:
-            return (data,)
+            return (self._ranks[data],)
         middle = len(data) // 2
         if middle > _RUN_ALIGNMENT:
             middle -= middle % _RUN_ALIGNMENT
         return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
 
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
+    def join(self, left: Ids, right: Ids) -> Ids:
         """The encoding of the bytes of two encodings, one after the other."""
         back = ahead = 1
         while True:
             window = left[-back:] + right[:ahead]
-            fresh = self._windows[b"".join(window)]
+            fresh = self._windows[window]
+            if fresh == window:
+                return left + right
             left_is_stable = back >= len(left) or fresh[0] == window[0]
             right_is_stable = ahead >= len(right) or fresh[-1] == window[-1]
             if left_is_stable and right_is_stable:
@@ -97,8 +107,9 @@ class TreeEncoder:
             if not right_is_stable:
                 ahead *= 2
 
-    def merge(self, data: bytes) -> Tokens:
-        """Encode a window: merge the neighbours of least rank, leftmost first, while there are any."""
+    def _encode_again(self, window: Ids) -> Ids:
+        """From single bytes, merge the neighbours of least rank, leftmost first, while any can."""
+        data = b"".join([self._spellings[token] for token in window])
         rank_of, size = self._ranks.get, len(data)
         end_of, start_before = list(range(1, size + 2)), list(range(-1, size))
         queue = [
@@ -117,15 +128,7 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, before, start, end))
             if end < size and (rank := rank_of(data[start:after])) is not None:
                 heapq.heappush(queue, (rank, start, end, after))
-        return tuple([data[start:end] for start, end in enumerate(end_of[:size]) if end])
-
-
-def _spellings(ranks: dict[bytes, int]) -> np.ndarray:
-    """The bytes of each id, with one more entry at the end for ids that the vocabulary lacks."""
-    table = np.full(max(ranks.values()) + 2, "\N{REPLACEMENT CHARACTER}".encode(), object)
-    for token, rank in ranks.items():
-        table[rank] = token
-    return table
+        return tuple([rank_of(data[start:end]) for start, end in enumerate(end_of[:size]) if end])
 
 
 def _concatenate(tokens: np.ndarray) -> bytes:
@@ -155,6 +158,7 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError(f"{ranks_path} lacks a rank for some single byte")
         self._ranks = spark.sparkContext.broadcast(ranks)
+        limit_batches(spark)
 
     def encode(self, text: Column | str) -> Column:
         """A text's ids as ``array<int>``. A null or empty text has none."""
@@ -172,7 +176,7 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = _spellings(ranks.value)
+            spellings = np.array(_spellings(ranks.value), object)
             for batch in batches:
                 yield pa.array([_decode(row.values, spellings) for row in batch], pa.binary())
 

@@ -51,7 +51,7 @@ def plain_bpe(data, ranks):
     ]:
         _, place = min(merges)
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
-    return tuple(tokens)
+    return tuple(ranks[token] for token in tokens)
 
 
 @settings(max_examples=400, deadline=None)
@@ -70,7 +70,7 @@ def test_joining_encodings_is_encoding_the_joined_bytes_for_any_ranks(merges, le
 
 def test_a_window_grows_as_far_as_a_change_spreads():
     encoder = TreeEncoder({b"a": 0, b"aa": 1})
-    assert encoder.join((b"a",), 50 * (b"aa",)) == (*50 * (b"aa",), b"a")
+    assert encoder.join((0,), 50 * (1,)) == (*50 * (1,), 0)
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
