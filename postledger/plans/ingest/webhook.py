@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.times import HOUR, day_start, floor_to, utc_date
+from postledger.operators.joins import measure
 from postledger.operators.signatures import ACCEPTED, BAD_SIGNATURE, MISSING_HEADER, with_verdict
 from postledger.sources import inputs, schemas
-from postledger.sources.sliced_table import SlicedTable, raw_table, slices_of
+from postledger.sources.sliced_table import SlicedTable, raw_table
 from postledger.sources.workspace import materialize, output_folder
 
 
@@ -54,13 +55,15 @@ def ingest_deliveries(
     posts = deliveries.withColumns(
         {"ingest_date": utc_date("received_at"), "message_id": _message_id()}
     )
-    days = slices_of(posts, "ingest_date")
+    days = {*raw.slices_in(posts), *rejected.slices_in(posts)}
     handled = raw.read(days).select("message_id").union(rejected.read(days).select(_message_id()))
-    judged = materialize(with_verdict(posts.join(handled, "message_id", "left_anti"), keys))
+    new = posts.join(handled, "message_id", "left_anti")
 
-    is_accepted = F.col("verdict") == ACCEPTED
-    raw.append(as_raw_rows(judged.where(is_accepted)))
-    rejected.append(judged.where(~is_accepted))
+    # Only rejected posts are kept in between. The others go from the log straight into their files.
+    refused = materialize(with_verdict(new, keys).where(F.col("verdict") != ACCEPTED))
+    accepted = new.join(measure(refused.select("delivery_id")).for_join, "delivery_id", "left_anti")
+    raw.append(as_raw_rows(accepted), gather=False)
+    rejected.append(refused)
 
 
 def ingest_outcomes(spark: SparkSession, raw_path: str, rejected_path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postledger.functions.times import DAY, time_between
 from postledger.operators.joins import lookup, overall
 from postledger.operators.ordered import running
+from postledger.operators.repeating import numbered_copies
 from postledger.plans.engagement.links import link_clicks
 from postledger.plans.models.fitting import DEFAULT_CUT_OFF
 from postledger.sources import inputs
@@ -53,8 +54,8 @@ def recommend_links(daily: DataFrame, cut_off: datetime, places: int = 10) -> Da
     tastes = clicked.select("email", lists).groupBy("email", "list").count()
     lift = F.nvl2("list", 1 + F.col("count") / (PRIOR_LINKS * F.col("share")), F.lit(1.0))
     # Reading past as many links as were clicked always leaves enough unclicked ones.
-    depth = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank")
-    heads = lookup(tastes, shares, ["list"]).select("email", "list", lift.alias("lift"), depth)
+    lifted = lookup(tastes, shares, ["list"]).select("email", "list", "count", lift.alias("lift"))
+    heads = numbered_copies(lifted, F.col("count") + places, "rank").drop("count")
     best_first = Window.partitionBy("email").orderBy(F.desc("score"), "url_path")
     return (
         lookup(heads, ranked, ["list", "rank"])

@@ -100,3 +100,14 @@ def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """``erasure_requests``: people who asked to be forgotten."""
     path = f"{data_dir}/erasure_requests.parquet"
     return spark.read.schema(schemas.ERASURE_REQUESTS).parquet(path)
+
+
+def trial_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``frequency_trial``: recipients with the weekly number of mails that they were assigned."""
+    return spark.read.schema(schemas.TRIAL_ENROLMENTS).parquet(f"{data_dir}/frequency_trial.parquet")
+
+
+def trial_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``frequency_trial_events``: the logged reactions to the trial's mail."""
+    path = f"{data_dir}/frequency_trial_events.parquet"
+    return spark.read.schema(schemas.TRIAL_EVENTS).parquet(path)

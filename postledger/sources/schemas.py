@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -76,3 +77,15 @@ WEBHOOK_KEYS = _schema(endpoint=StringType(), public_key=StringType())
 BUILD_RUNS = _schema(run_id=LongType(), job=StringType(), run_time=TimestampType())
 
 ERASURE_REQUESTS = _schema(request_id=LongType(), email=StringType(), requested_at=TimestampType())
+
+TRIAL_ENROLMENTS = _schema(
+    enrolment_id=LongType(),
+    email=StringType(),
+    wave=IntegerType(),
+    started_at=TimestampType(),
+    weekly_mails=IntegerType(),
+)
+
+TRIAL_EVENTS = _schema(
+    event_id=LongType(), enrolment_id=LongType(), timestamp=TimestampType(), event=StringType()
+)

@@ -117,10 +117,14 @@ class SlicedTable:
         writer = self._writer(self._cluster(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their slices without touching any stored file."""
+    def append(self, rows: DataFrame, *, gather: bool = True) -> None:
+        """Add rows to their slices without touching any stored file.
+
+        Rows that already come in order of time need no shuffle to ``gather`` those of each slice.
+        """
         self._begin_write()
-        self._writer(self._cluster(rows)).mode("append").parquet(self.path)
+        rows = self._cluster(rows) if gather else self._conform(rows)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Append rows unless that was done under this label. One that was stopped is finished."""
@@ -250,7 +254,7 @@ class VersionedTable(SlicedTable):
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(rows, {*self._published(), *slices_of(rows, self.column)})
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, gather: bool = True) -> None:
         """Add rows by publishing new versions of their slices."""
         slices = slices_of(rows, self.column)
         self.replace(self.read(slices).union(self._conform(rows)), slices)

@@ -131,3 +131,25 @@ def test_top_links_by_week(job_rows):
         *((first_week, place, url, 1, 0, 0.083333, None) for place, url in enumerate("abcdefgh", 3)),
         (date(2024, 5, 20), 1, "i", 1, 0, 1.0, None),
     ]
+
+
+def test_frequency_trial_effects(job_rows):
+    events = message("before", ("delivered", -9), ("open", -1), email="A") + message(
+        "during", ("delivered", 0), email="b"
+    )
+    enrolments = [
+        {"enrolment_id": number, "email": email, "started_at": after(0), "weekly_mails": mails}
+        for number, (email, mails) in enumerate([("a", 1), (" a", 1), ("a", 3), ("a", 3), ("b", 3)])
+    ]
+    logged = [(0, "click", -1), (1, "click", 28 * DAY), (2, "click", 0), (2, "click", 28 * DAY - 1)]
+    logged += [(2, "spamreport", 1), (2, "unsubscribe", 2), (3, "unsubscribe", 0), (9, "click", 0)]
+    reactions = [
+        {"event_id": number, "enrolment_id": enrolment, "event": kind, "timestamp": after(seconds)}
+        for number, (enrolment, kind, seconds) in enumerate(logged)
+    ]
+    tables = {"frequency_trial": enrolments, "frequency_trial_events": 2 * reactions}
+    assert job_rows("frequency_trial_effects", events, **tables) == [
+        ("regular", 3, 2, 1.0, 0.5, 0.5, 1.0, 0.5, 0.0),
+        ("regular", 1, 2, 0.0, None, None, 0.0, None, None),
+        ("unknown", 3, 1, 0.0, None, None, 0.0, None, None),
+    ]

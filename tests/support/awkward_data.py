@@ -153,6 +153,27 @@ def _delivery_rows(draw: random.Random, batches: list[dict]) -> list[dict]:
     return [row | {"delivery_id": number} for row, number in zip(posts, numbers, strict=True)]
 
 
+def _trial_tables(draw: random.Random) -> dict[str, list[dict]]:
+    start = at("2024-03-31")
+    enrolments = [
+        {"enrolment_id": number, "email": draw.choice(EMAILS), "weekly_mails": draw.choice([1, 3, 6])}
+        for number in range(60)
+    ]
+    reactions = [
+        {
+            "event_id": number,
+            "enrolment_id": draw.choice([None, *range(62)]),
+            "timestamp": start + timedelta(days=draw.choice([0, 28]), seconds=draw.choice([-1, 0])),
+            "event": draw.choice(EVENTS),
+        }
+        for number in range(600)
+    ]
+    return {
+        "frequency_trial": [row | {"wave": 1, "started_at": start} for row in enrolments],
+        "frequency_trial_events": reactions + reactions[:100],
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table but the keys."""
     draw = random.Random(seed)
@@ -176,4 +197,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"request_id": number, "email": email, "requested_at": at(time)}
             for number, (email, time) in enumerate(requests)
         ],
+        **_trial_tables(draw),
     }

@@ -22,6 +22,8 @@ TABLES = {
     "webhook_keys": schemas.WEBHOOK_KEYS,
     "build_runs": schemas.BUILD_RUNS,
     "erasure_requests": schemas.ERASURE_REQUESTS,
+    "frequency_trial": schemas.TRIAL_ENROLMENTS,
+    "frequency_trial_events": schemas.TRIAL_EVENTS,
 }
 
 KEYS = [

@@ -11,6 +11,7 @@ from postledger.operators import joins
 from postledger.operators.joins import lookup, many_to_many, measure
 from postledger.operators.ordered import as_of_join, running, with_session_start
 from postledger.operators.percentiles import exact_percentiles
+from postledger.operators.repeating import numbered_copies
 from postledger.sources.workspace import local_frame
 from tests.support.builders import at
 from tests.support.results import assert_same_rows, executed_plan, rows, values
@@ -82,6 +83,12 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     assert values(sessions, "session_start") == 3 * [times[0]] + 2 * [times[3]]
 
 
+def test_rows_are_repeated_any_number_of_times(spark):
+    wanted = local_frame(spark, [(times,) for times in (None, -1, 0, 1, 4096, 9000)], "times long")
+    copies = values(numbered_copies(wanted, F.col("times"), "copy"), "times", "copy")
+    assert copies == [(times, copy + 1) for times in (1, 4096, 9000) for copy in range(times)]
+
+
 def test_percentiles_take_the_nearest_rank(spark):
     made = [("many", value) for value in range(1, 301)] + [(None, 5), (None, 5), (None, 9)]
     numbers = local_frame(spark, made, "key string, value int")

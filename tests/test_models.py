@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from postledger.plans.engagement.trial import enrolment_outcomes
 from postledger.plans.models import (
     bounce_status,
     churn,
@@ -119,10 +120,19 @@ def test_segments_explain_most_of_the_variance(spark, data_dir):
 
 
 def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
+    check_recommendations(spark, data_dir, DEFAULT_CUT_OFF)
+
+
+def test_recommendations_also_beat_popularity_on_an_earlier_split(spark, large_sample_dir, tmp_path):
+    earlier = cut_off_at(DEFAULT_CUT_OFF, large_sample_dir, tmp_path)
+    assert check_recommendations(spark, earlier, at("2024-03-01")) >= 50
+
+
+def check_recommendations(spark, data_dir, cut_off):
     judgement = f"""
         WITH clicks AS (
             SELECT DISTINCT email, split_part(url, '?', 1) AS url_path,
-                            timestamp < {CUT_OFF} AS past
+                            timestamp < '{cut_off}' AS past
             FROM mail_events_daily WHERE event = 'click' AND email IS NOT NULL AND url_path <> ''
         ), training AS (
             SELECT * FROM clicks WHERE past
@@ -145,12 +155,13 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
                (SELECT count(DISTINCT email) FROM later
                 SEMI JOIN recommended USING (email, url_path))
     """
-    recommended = recommendations.link_recommendations(spark, data_dir)
+    recommended = recommendations.link_recommendations(spark, data_dir, cut_off)
     strays, complete, repeats, testable, popular_hits, hits = sql_row(
         data_dir, judgement, recommended=recommended
     )
     assert (strays, complete, repeats) == (0, True, 0)
     assert testable < 50 or hits > popular_hits
+    return testable
 
 
 def test_bounce_statuses_are_mostly_right(spark, large_sample_dir):
@@ -307,6 +318,17 @@ def test_frequency_advice_recovers_a_planted_fatigue(spark, tmp_path):
     assert caps[keen & ~left].median() > caps[~keen & ~left].median()
 
 
+def test_those_promised_more_clicks_per_mail_gave_more_in_the_trial(spark, large_sample_dir):
+    advice = send_frequency.send_frequency_uplift(spark, large_sample_dir).drop("weekly_mails")
+    outcomes = enrolment_outcomes(
+        inputs.trial_enrolments(spark, large_sample_dir), inputs.trial_events(spark, large_sample_dir)
+    )
+    table = outcomes.join(advice, "email").toPandas()
+    thirds = table.groupby(pd.qcut(table["extra_clicks"], 3, labels=False))
+    low, middle, high = (np.polyfit(t["weekly_mails"], t["clicks"], 1)[0] for _, t in thirds)
+    assert 0 < low < middle < high and high > 2 * low
+
+
 def test_frequency_advice_covers_every_recipient(spark, awkward_dir):
     advice = send_frequency.send_frequency_uplift(spark, awkward_dir).dropna()
     reached = """
