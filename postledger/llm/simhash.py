@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from postledger.llm.columns import once, text_of
+from postledger.llm.columns import constant_array, once, text_of
 from postledger.llm.gray_index import GrayIndex
 from postledger.llm.rows import repeat_rows, row_key
 from postledger.operators.components import connected_components, unite
@@ -81,28 +81,29 @@ def _routing_masks(max_distance: int) -> Column:
     )
 
 
+def _split(placed: DataFrame) -> DataFrame:
+    """Replace the ``cell`` of each row that has ``masks`` by one smaller cell per mask."""
+    routed = placed.withColumn("mask", F.explode_outer(F.array_distinct("masks")))
+    child = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return routed.select(F.nvl2("mask", child, "cell").alias("cell"), "fingerprint")
+
+
 def search_cells(distinct: DataFrame, max_distance: int, cell_limit: int) -> DataFrame:
     """Deal each distinct ``fingerprint`` to some cells; two near ones always share a ``cell``.
 
-    All start in one cell. That is split, and so is every further one above ``cell_limit``.
+    The whole table is split into cells, and so in turn is every cell above ``cell_limit``.
     """
     if not 0 <= max_distance < cell_limit.bit_length():
         raise ValueError("max_distance must be at least 0, and cell_limit at least 2**max_distance")
-    placed = distinct.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
-    limit = 0
+    masks = _routing_masks(max_distance).alias("masks")
+    first_masks = constant_array(distinct.agg(masks).first().masks, "long")
+    placed = _split(distinct.withColumns({"cell": F.lit(0), "masks": first_masks}))
     while True:
-        cells = placed.groupBy("cell").agg(
-            F.count("*").alias("size"), _routing_masks(max_distance).alias("masks")
-        )
-        crowded = measure(cells.where(F.col("size") > limit))
+        cells = placed.groupBy("cell").agg(F.count("*").alias("size"), masks)
+        crowded = measure(cells.where(F.col("size") > cell_limit))
         if not crowded.size_bytes:
             return placed
-        routed = lookup(placed, crowded.for_join, ["cell"], "left").select(
-            "cell", "fingerprint", F.explode_outer(F.array_distinct("masks")).alias("mask")
-        )
-        child = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        placed = routed.select(F.nvl2("mask", child, "cell").alias("cell"), "fingerprint")
-        limit = cell_limit
+        placed = materialize(_split(lookup(placed, crowded.for_join, ["cell"], "left")))
 
 
 def link_fingerprints(
