@@ -88,7 +88,7 @@ def _write_gathered(chunks: DataFrame, folder: str, layout: Layout) -> None:
 def write_chunks(chunks: DataFrame, folder: str, layout: Layout = Layout()) -> None:
     """Write a table of chunks, in any order, as ``.warc.gz`` archives in a new shared folder.
 
-    Repeated chunks are written once. A record that lacks one is an error.
+    Repeated chunks are written once. A record that lacks one, or was altered, is an error.
     """
     gathered = chunks.repartition("record_id").dropDuplicates(["record_id", "chunk_no"])
     _write_gathered(gathered, folder, layout)

@@ -5,7 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -33,20 +33,41 @@ def _header_block(headers: list[tuple[str, str]]) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode()
 
 
-def write_record(stream: BinaryIO, first: Chunk, following: Iterator[Chunk], level: int) -> None:
-    """Write one record as one gzip member, taking its further chunks from ``following``."""
-    if first.chunk_no != 0:
-        raise ValueError(f"record {first.record_id} lacks chunk 0")
-    member = zlib.compressobj(level, wbits=_GZIP_MEMBER)
-    stream.write(member.compress(_header_block(first.headers) + (first.http_head or b"")))
-    chunk = first
-    for number in count():
+def _by_name(headers: list[tuple[str, str]]) -> dict[str, str]:
+    return {name.lower(): value for name, value in headers}
+
+
+def _in_base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
+
+
+def _payload_pieces(first: Chunk, following: Iterator[Chunk]) -> Iterator[bytes]:
+    for number, chunk in enumerate(chain([first], following, [None])):
         if chunk is None or (chunk.record_id, chunk.chunk_no) != (first.record_id, number):
             raise ValueError(f"record {first.record_id} lacks chunk {number}")
-        stream.write(member.compress(chunk.data))
+        yield chunk.data or b""
         if chunk.is_last:
-            break
-        chunk = next(following, None)
+            return
+
+
+def write_record(stream: BinaryIO, first: Chunk, following: Iterator[Chunk], level: int) -> None:
+    """Write one record as one gzip member, taking its further chunks from ``following``.
+
+    Its length and SHA-1 are taken on the way, and must be those that its fields declare.
+    """
+    member = zlib.compressobj(level, wbits=_GZIP_MEMBER)
+    http_head, fields = first.http_head or b"", _by_name(first.headers)
+    stream.write(member.compress(_header_block(first.headers) + http_head))
+    length, digest = len(http_head), hashlib.sha1()
+    for piece in _payload_pieces(first, following):
+        stream.write(member.compress(piece))
+        digest.update(piece)
+        length += len(piece)
+    algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
+    is_checkable = algorithm == "sha1" and fields.get("warc-type") != "revisit"
+    spellings = (_in_base32(digest.digest()), digest.hexdigest().upper())
+    if int(fields["content-length"]) != length or is_checkable and declared.upper() not in spellings:
+        raise ValueError(f"record {first.record_id} does not have its declared length or digest")
     stream.write(member.compress(b"\r\n\r\n") + member.flush())
 
 
@@ -76,7 +97,7 @@ def _read_headers(stream: BinaryIO) -> list[tuple[str, str]] | None:
 def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[Chunk, int, str]]:
     """Every chunk of an archive, with the length and base32 SHA-1 of the payload up to its end."""
     while (headers := _read_headers(stream)) is not None:
-        fields = {name.lower(): value for name, value in headers}
+        fields = _by_name(headers)
         record_id, length = fields.get("warc-record-id"), fields.get("content-length", "")
         if record_id is None or not length.isdecimal():
             raise ValueError("a record lacks its identifier or length")
@@ -92,5 +113,5 @@ def read_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple[Chunk, int
             digest.update(data)
             done += wanted
             chunk = Chunk(record_id, number, done == size, headers, http_head, data)
-            yield chunk, done, base64.b32encode(digest.digest()).decode()
+            yield chunk, done, _in_base32(digest.digest())
             headers = http_head = None

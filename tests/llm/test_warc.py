@@ -118,6 +118,13 @@ def test_a_missing_chunk_or_end_is_an_error():
         list(read_chunks(io.BytesIO(cut_off), 2))
 
 
+@pytest.mark.parametrize("data", [b"abd", b"ab"])
+def test_a_record_that_differs_from_its_fields_is_not_written(data):
+    headers = [("Content-Length", "3"), ("WARC-Payload-Digest", f"sha1:{sha1(b'abc')}")]
+    with pytest.raises(ValueError, match="declared length or digest"):
+        write_record(io.BytesIO(), Chunk("<r>", 0, True, headers, None, data), iter([]), level=1)
+
+
 def test_plain_archives_of_other_writers_are_read(spark, tmp_path):
     (tmp_path / "other.warc").write_bytes(
         b"WARC/1.0\r\nwarc-type: resource\r\nwarc-record-id: <a>\r\nWARC-Target-URI: x:\r\n y\r\n"
