@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postledger.llm.columns import digest
+from postledger.operators.repeating import numbered_copies
 
 
 def row_key() -> Column:
@@ -18,5 +19,4 @@ def repeat_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The rows are shuffled once, and repeated ones are folded before that.
     """
     distinct = rows.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    counted = distinct.join(wanted.where("copies > 0"), "row_key")
-    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return numbered_copies(distinct.join(wanted, "row_key"), F.col("copies"), "copy").select("row.*")

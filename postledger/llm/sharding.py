@@ -16,7 +16,8 @@ from postledger.llm.columns import bounds_reached, constant_array, digest, text_
 from postledger.operators.ordered import running
 from postledger.sources.workspace import materialize, new_folder, stored
 
-PAGE_BYTES = 1 << 18
+PAGE_BYTES = 1 << 20
+_PAGE_GROUPS = 128
 _PAGES_PER_FETCH = 1024
 _PAGES_KEPT = 4096
 _KEY_TYPE = "struct<group: string, doc_id: long>"
@@ -32,10 +33,11 @@ class _Line:
 
     def __init__(self, groups: DataFrame, page_bytes: int) -> None:
         self._groups = groups
-        self._page_bytes = page_bytes
         self._pages: dict[int, list[Row]] = {}
-        length, largest = groups.agg(F.max("end"), F.max(F.col("end") - F.col("start"))).first()
-        self.length, self.largest_group = length or 0, largest or 0
+        size = F.col("end") - F.col("start")
+        figures = groups.agg(F.max("end"), F.max(size), F.percentile_approx(size, 0.5, 100)).first()
+        self.length, self.largest_group, usual_group = (figure or 0 for figure in figures)
+        self._page_bytes = min(page_bytes, _PAGE_GROUPS * usual_group)
 
     def around(self, position: int, stride: int) -> tuple[int, int]:
         """The nearest boundaries at or before, and at or after, a position.

@@ -115,6 +115,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     assert all(row.ids == tokenizer.encode(clean[row.doc_id]).ids for row in encoded.collect())
 
 
+@pytest.mark.parametrize(("stage", "fewest", "most"), [(0, 15, 15), (1, 8, 8), (2, 10, 10), (3, 27, 30)])
+def test_each_stage_takes_odd_documents_and_keeps_their_columns(spark, tmp_path, stage, fewest, most):
+    folder = data_folder(spark, tmp_path, odd_rows(), [])
+    docs = queries.read_table(spark, folder, "documents")
+    result = corpus_pipeline.STAGES[stage][1](spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    found = bag(result)
+    assert found.keys() <= bag(docs).keys() and fewest <= found.total() <= most
+
+
+def test_the_last_stage_encodes_every_odd_document(spark, tmp_path):
+    docs = queries.read_table(spark, data_folder(spark, tmp_path, odd_rows(), []), "documents")
+    encoded = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path))
+    assert bag(encoded, "doc_id", "decoded_sha256", "source") == Counter(
+        (doc_id, sha256(text or ""), source) for doc_id, text, source in odd_rows()
+    )
+
+
 def test_the_pipeline_takes_odd_documents(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, data_folder(spark, tmp_path, odd_rows(), []))
     found = bag(encoded.where("source IS DISTINCT FROM 'c'"), "doc_id", "decoded_sha256")
