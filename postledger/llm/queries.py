@@ -24,7 +24,7 @@ from postledger.llm import (
 )
 from postledger.llm.bpe import ByteBpe
 from postledger.llm.columns import text_of
-from postledger.sources.workspace import local_frame, output_folder
+from postledger.sources.workspace import output_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -114,8 +114,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(pages, rules).drop("url")
+    return url_rules.judge_urls(pages, url_rules.rule_table(spark, URL_RULES)).drop("url")
 
 
 def _crc32_of_ids(lists: pa.Array) -> pa.Array:

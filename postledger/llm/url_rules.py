@@ -6,12 +6,13 @@ one the longest ruled path under each of those. Rules are sorted in with the URL
 broadcast, so there may be as many of them as there are pages.
 """
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.llm.columns import text_of
+from postledger.llm.columns import constant_array, text_of
 from postledger.llm.prefix_join import sweep_stacks, with_matches
 from postledger.operators.joins import lookup
 from postledger.sources.workspace import materialize
@@ -21,6 +22,13 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _ADDED = ("host", "path", "rule", "verdict")
 
 
+def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A short list of ``host``, ``path`` and ``verdict`` as a table."""
+    entries = [dict(zip(("host", "path", "verdict"), rule, strict=True)) for rule in rules]
+    listed = constant_array(entries, "struct<host: string, path: string, verdict: string>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

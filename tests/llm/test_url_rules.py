@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from postledger.llm.queries import URL_RULES
-from postledger.llm.url_rules import allowed_pages, judge_urls
+from postledger.llm.url_rules import allowed_pages, judge_urls, rule_table
 from postledger.sources.workspace import local_frame
 from tests.llm.corpus import assert_extra_columns_survive, bag, with_clashing_columns
 from tests.support.results import executed_plan
@@ -15,10 +15,6 @@ def pages_of(spark, urls):
     return local_frame(spark, [(None, url) for url in urls], "page_id long, url string")
 
 
-def rules_of(spark, rules):
-    return local_frame(spark, rules, "host string, path string, verdict string")
-
-
 def test_the_longest_fitting_rule_decides(spark):
     expected = [
         ("https://WWW.Example.COM/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -36,11 +32,11 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashing_columns(pages_of(spark, [url for url, *_ in expected]))
-    judged = judge_urls(pages, rules_of(spark, URL_RULES))
+    judged = judge_urls(pages, rule_table(spark, URL_RULES))
     assert bag(judged, "url", "host", "path", "rule", "verdict") == Counter(expected)
     assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", executed_plan(judged))
 
-    allowed = allowed_pages(pages, rules_of(spark, URL_RULES), default="block")
+    allowed = allowed_pages(pages, rule_table(spark, URL_RULES), default="block")
     assert allowed.count() == 4
     assert_extra_columns_survive(allowed)
 
@@ -63,19 +59,19 @@ def test_many_nested_rules_equal_brute_force(spark, as_if_large):
         return (best[0] + best[1], best[2]) if best else (None, "allow")
 
     pages = pages_of(spark, [f"http://{host}{path}" for host, path in places])
-    judged = judge_urls(pages, rules_of(spark, rules))
+    judged = judge_urls(pages, rule_table(spark, rules))
     assert bag(judged, "host", "path", "rule", "verdict") == Counter(p + plain(*p) for p in places)
 
 
 def test_odd_rules(spark):
     rules = [(None, "/", "block"), ("", "", "block"), ("a", "/", None), ("a", "/", "maybe")]
     rules += [("B", None, "allow"), ("b", "", "block"), ("b", "", "block")]
-    judged = judge_urls(pages_of(spark, ["x://a/", "x://b", None]), rules_of(spark, rules))
+    judged = judge_urls(pages_of(spark, ["x://a/", "x://b", None]), rule_table(spark, rules))
     assert bag(judged, "rule", "verdict") == {(None, "allow"): 2, ("b", "block"): 1}
 
 
 def test_either_table_may_be_empty(spark):
-    assert judge_urls(pages_of(spark, []), rules_of(spark, URL_RULES)).collect() == []
-    assert bag(judge_urls(pages_of(spark, ["x://a/"]), rules_of(spark, [])), "verdict") == {
+    assert judge_urls(pages_of(spark, []), rule_table(spark, URL_RULES)).collect() == []
+    assert bag(judge_urls(pages_of(spark, ["x://a/"]), rule_table(spark, [])), "verdict") == {
         ("allow",): 1
     }
