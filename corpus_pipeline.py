@@ -1,10 +1,9 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes a session, the documents that the stage before kept, and the data folder. Its result
-is written as Parquet to the shared folder and read again, so a lost executor costs only part of one
-stage. Odd rows are treated as the operators of ``postledger.llm`` describe: null and empty texts and
-repeated rows are gone after the third stage, null ids and sources are processed like any other,
-extra columns pass through, and an empty table stays empty.
+Each stage takes a session, the documents that the stage before kept, and the data folder. Its
+result is written as Parquet to the shared folder and read again, so a lost executor costs only part
+of one stage. In every stage, null ids and sources count like any other, long texts are read whole
+and an empty table stays empty. All but the last pass extra columns through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +15,42 @@ from postledger.sources.workspace import new_folder, stored
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a draw of the documents most like those labelled good; all if there are no labels."""
+    """Keep a draw of the documents most like those labelled good; all if there are no labels.
+
+    Null and empty texts have a neutral weight, and repeated rows stay or go together.
+    """
     return importance.resample(docs, queries.read_table(spark, sf_dir, "labels"))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate, and drop short, repetitive and depleted documents."""
+    """Remove each source's boilerplate, and drop short, repetitive and depleted documents.
+
+    Null and empty texts go. Repeated rows count once towards the limits, and stay or go together.
+    """
     return quality_rules.clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and empty texts form one group, a digest decides ties, and a repeated row stays once.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share. Repeats keep their id."""
+    """Drop and repeat documents until each source has its share. Repeats keep their id.
+
+    Null and empty texts have size 0, and each of some equal rows is a document of its own.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's ``doc_id``, ``source`` and ``ids``, with digests that prove the round trip."""
+    """Give every row's ``doc_id``, ``source`` and ``ids``, with digests of the round trip.
+
+    Null and empty texts have no ids, and repeated rows are all encoded.
+    """
     bpe = ByteBpe(spark, queries.vocabulary_path(queries.RANKS_FILE))
     encoded = docs.select("doc_id", "source", bpe.encode("text").alias("ids"))
     return encoded.select("doc_id", *queries.round_trip_digests(bpe, F.col("ids")), "source", "ids")
