@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 << 20
-CACHE_BYTES = 64 << 20
-_ENTRY_OVERHEAD_BYTES = 130
+KNOWN_WORD_BYTES = 6 << 20
+ID_LISTS = pa.list_(pa.int32())
+_WORDS_PER_CALL = 2048
 
 # Bytes with which no white space character begins in UTF-8.
-OPENS_WORD = np.arange(256) > 0x20
-OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_OPENS_WORD = np.arange(256) > 0x20
+_OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -51,43 +52,53 @@ def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         for start, end in runs_of_size(np.diff(byte_view(texts)[1]), SLICE_BYTES):
             yield texts[start:end]
+    # The worker now waits for its next task, and would keep what this one freed.
+    pa.default_memory_pool().release_unused()
+
+
+def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes are a space that, within its text, is followed by something other than white space."""
+    opens = np.zeros(len(data), bool)
+    opens[:-1] = (data[:-1] == 0x20) & _OPENS_WORD[data[1:]]
+    opens[offsets[offsets > 0] - 1] = False
+    return opens
 
 
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    is_start = np.zeros(len(data), bool)
-    is_start[:-1] = (data[:-1] == 0x20) & OPENS_WORD[data[1:]]
-    filled = np.flatnonzero(np.diff(offsets))
-    is_start[offsets[filled + 1] - 1] = False
-    is_start[offsets[filled]] = True
+    is_start = _opens_word(data, offsets)
+    is_start[offsets[offsets < len(data)]] = True
     is_letter = (data >= ord("a")) & (data <= ord("z"))
     is_start[1:] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     return np.flatnonzero(is_start)
 
 
+def rejoined(words: pa.Array) -> pa.Array:
+    """Words as fewer texts: each that begins a match wherever it stands joins the one before."""
+    data, offsets = byte_view(words)
+    starts = offsets[:-1]
+    return cut_at(data, starts[(starts == 0) | ~_opens_word(data, offsets)[starts]]).cast(pa.string())
+
+
 def encode_by_words(
-    batches: Iterable[pa.Array], encode: Callable[[list[bytes]], Iterable[bytes]]
+    batches: Iterable[pa.Array], encode: Callable[[pa.Array], pa.ListArray]
 ) -> Iterator[pa.ListArray]:
     """The token ids of texts, asking ``encode`` only for words that it has not met lately.
 
     Texts are cut before each space that is not followed by white space, and between a to z and a
     full stop or comma. The byte-level split pattern always begins a match there, so the cuts change
-    no token. ``encode`` gives each word's ids as packed 32-bit integers.
+    no token.
     """
-    known: dict[bytes, bytes] = {}
-    known_bytes = 0
+    known, known_ids = nothing = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
     for texts in slices(batches):
-        if known_bytes > CACHE_BYTES:
-            known, known_bytes = {}, 0
+        if len(byte_view(known)[0]) > KNOWN_WORD_BYTES:
+            known, known_ids = nothing
         data, offsets = byte_view(texts)
         starts = _word_starts(data, offsets)
-        words = cut_at(data, starts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        encoded = list(encode(new))
-        known.update(zip(new, encoded, strict=True))
-        known_bytes += sum(map(len, new + encoded)) + _ENTRY_OVERHEAD_BYTES * len(new)
-
-        packed = pa.array([known[word] for word in distinct], pa.large_binary())
-        ids, id_offsets = byte_view(packed.take(words.indices))
-        text_offsets = id_offsets[np.searchsorted(starts, offsets)] // 4
-        yield pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), ids.view(np.int32))
+        numbered = pa.concat_arrays([known, cut_at(data, starts)]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
+        encoded = (encode(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        known_ids = pa.concat_arrays([known_ids, *encoded])
+        by_word = known_ids.take(numbered.indices[len(known) :])
+        known = numbered.dictionary
+        text_offsets = by_word.offsets.take(np.searchsorted(starts, offsets))
+        yield pa.ListArray.from_arrays(text_offsets, by_word.values)

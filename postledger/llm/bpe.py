@@ -15,9 +15,7 @@ No token spans two matches of the split pattern, so between matches a join is a
 
 import base64
 import heapq
-from array import array
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -41,19 +39,13 @@ _DECODE_LEAF_IDS = 512
 Ids = tuple[int, ...]
 
 
-class _Memo(dict):
-    """The results of a function of a sequence. A bounded number of short ones is remembered."""
-
-    def __init__(self, compute: Callable[[Sequence[int]], Ids]) -> None:
-        self._compute = compute
-
-    def __missing__(self, key: Sequence[int]) -> Ids:
-        ids = self._compute(key)
-        if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = ids
-        return ids
+def _remembered(memo: dict, key: Sequence[int], ids: Ids) -> Ids:
+    """Note the result for a short key in a memo of bounded size, and return it."""
+    if len(key) <= _MEMO_KEY_LENGTH:
+        if len(memo) >= _MEMO_ENTRIES:
+            memo.clear()
+        memo[key] = ids
+    return ids
 
 
 def _spellings(ranks: dict[bytes, int]) -> list[bytes]:
@@ -71,15 +63,17 @@ class TreeEncoder:
         self._ranks = ranks
         self._spellings = _spellings(ranks)
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        self._windows = _Memo(self._encode_again)
-        self._subtrees = _Memo(self.reduce)
-
-    def packed_ids(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as packed 32-bit integers."""
-        ids = []
-        for match in map(str.encode, self._matches(text.decode())):
-            ids += (self._ranks[match],) if match in self._ranks else self.reduce(match)
-        return array("i", ids).tobytes()
+        self._windows: dict[Ids, Ids] = {}
+        self._subtrees: dict[bytes, Ids] = {}
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of UTF-8 texts. A match that is a token by itself is taken whole."""
+        ids, offsets = [], [0]
+        for text in texts.cast(pa.string()).to_numpy(zero_copy_only=False):
+            for match in map(str.encode, self._matches(text)):
+                ids += (self._ranks[match],) if match in self._ranks else self.reduce(match)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.array(ids, np.int32))
 
     def reduce(self, data: bytes) -> Ids:
         """The encoding of one or more bytes, joined from those of their halves."""
@@ -88,14 +82,14 @@ class TreeEncoder:
         middle = len(data) // 2
         if middle > _RUN_ALIGNMENT:
             middle -= middle % _RUN_ALIGNMENT
-        return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
+        return self.join(self._subtree(data[:middle]), self._subtree(data[middle:]))
 
     def join(self, left: Ids, right: Ids) -> Ids:
         """The encoding of the bytes of two encodings, one after the other."""
         back = ahead = 1
         while True:
             window = left[-back:] + right[:ahead]
-            fresh = self._windows[window]
+            fresh = self._windows.get(window) or self._encode_again(window)
             if fresh == window:
                 return left + right
             left_is_stable = back >= len(left) or fresh[0] == window[0]
@@ -107,6 +101,9 @@ class TreeEncoder:
             if not right_is_stable:
                 ahead *= 2
 
+    def _subtree(self, data: bytes) -> Ids:
+        return self._subtrees.get(data) or _remembered(self._subtrees, data, self.reduce(data))
+
     def _encode_again(self, window: Ids) -> Ids:
         """From single bytes, merge the neighbours of least rank, leftmost first, while any can."""
         data = b"".join([self._spellings[token] for token in window])
@@ -128,7 +125,8 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, before, start, end))
             if end < size and (rank := rank_of(data[start:after])) is not None:
                 heapq.heappush(queue, (rank, start, end, after))
-        return tuple([rank_of(data[start:end]) for start, end in enumerate(end_of[:size]) if end])
+        fresh = [rank_of(data[start:end]) for start, end in enumerate(end_of[:size]) if end]
+        return _remembered(self._windows, window, tuple(fresh))
 
 
 def _concatenate(tokens: np.ndarray) -> bytes:
@@ -166,7 +164,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return encode_by_words(batches, partial(map, TreeEncoder(ranks.value).packed_ids))
+            return encode_by_words(batches, TreeEncoder(ranks.value).encode)
 
         return bpe_encode(text_of(text))
 

@@ -8,9 +8,10 @@ Rows are shuffled once, into ranges of ids. Only one total per part is needed to
 """
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-
-from postledger.llm.batches import encode_by_words, runs_of_size, slices
+from tokenizers.pre_tokenizers import ByteLevel
+
+from postledger.llm.batches import (
+    ID_LISTS,
+    byte_view,
+    encode_by_words,
+    limit_batches,
+    rejoined,
+    runs_of_size,
+    slices,
+)
 from postledger.llm.columns import text_of
 from postledger.llm.plane_format import PlaneReader, PlaneWriter
 from postledger.llm.task_files import open_file, published
@@ -28,29 +38,31 @@ from postledger.sources.files import Files
 
 BLOCK_IDS = 1 << 16
 _IDS_PER_BATCH = 1 << 21
-_WORDS_PER_CALL = 1024
 _DOCUMENTS = "doc_id long, part int, offset long, n_tokens long"
 _PARTS = "part int, part_start long"
 
 
-def _splits_like_byte_level(config: dict) -> bool:
-    """Whether a tokenizer cuts a text by the byte-level split pattern and by nothing else."""
-    splitter = config["pre_tokenizer"] or {}
+def _is_plain_byte_level(config: dict) -> bool:
+    """Whether a tokenizer cuts by the byte-level pattern alone, and its tokens spell every byte."""
+    splitter, model = config["pre_tokenizer"] or {}, config["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and config["normalizer"] is None
         and all(token["special"] for token in config["added_tokens"])
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
 
 
-def _packed_ids(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
-    for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        offsets = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from [packed[start:end] for start, end in pairwise(offsets.tolist())]
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encode words in long runs, which is twice as fast, and tell them apart again by length."""
+    runs = tokenizer.encode_batch_fast(rejoined(words).to_pylist(), add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(run.ids for run in runs), np.int32)
+    offsets = np.searchsorted(np.cumsum(token_bytes[ids]), byte_view(words)[1], "right")
+    return pa.ListArray.from_arrays(offsets, ids)
 
 
 def tokenize(text: Column | str, tokenizer_path: str) -> Column:
@@ -60,20 +72,25 @@ def tokenize(text: Column | str, tokenizer_path: str) -> Column:
     tokenizer is asked only once for each word that a task meets.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_words = _splits_like_byte_level(json.loads(definition))
+    by_words = _is_plain_byte_level(json.loads(definition))
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if by_words:
-            yield from encode_by_words(batches, partial(_packed_ids, tokenizer))
+            # No word is asked for twice, and the library's own cache would outlive the task.
+            tokenizer.model._resize_cache(0)
+            vocabulary = tokenizer.get_vocab()
+            token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
+            yield from encode_by_words(batches, partial(_encode_words, tokenizer, token_bytes))
             return
         for texts in slices(batches):
             ids = [tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-            yield pa.array(ids, pa.list_(pa.int32()))
+            yield pa.array(ids, ID_LISTS)
 
     return token_ids(text_of(text))
 
@@ -128,6 +145,7 @@ def write_token_files(
     and null elements are left out. Other columns are ignored, and an empty table gives no part.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     folder = Files(spark).create_folder(folder)
     order = [F.col("doc_id"), F.xxhash64(tie_break)]
     ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -162,6 +180,7 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
 
     ``where`` chooses documents by ``doc_id``, ``start`` or ``n_tokens`` before any chunk is read.
     """
+    limit_batches(spark)
     folder = Files(spark).qualified(folder)
     parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
     index = (

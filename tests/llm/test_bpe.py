@@ -35,10 +35,8 @@ def library(name=RANKS_FILE):
 
 
 def encode_locally(texts, name=RANKS_FILE):
-    encoder = TreeEncoder(ranks_of(name))
-    encoded = batches.encode_by_words(
-        [pa.array(texts, pa.string())], lambda words: map(encoder.packed_ids, words)
-    )
+    encode = TreeEncoder(ranks_of(name)).encode
+    encoded = batches.encode_by_words([pa.array(texts, pa.string())], encode)
     return [ids for batch in encoded for ids in batch.to_pylist()]
 
 
@@ -88,7 +86,7 @@ def test_one_very_long_match(unit):
 
 def test_small_slices_and_a_full_cache_change_nothing(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 700)
-    monkeypatch.setattr(batches, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(batches, "KNOWN_WORD_BYTES", 1000)
     letters = "".join(random.Random(0).choices("etaoinshr", k=5000))
     texts = [*map(prose, range(20)), "", letters, ""]
     assert encode_locally(texts) == [library().encode_ordinary(text) for text in texts]
