@@ -1,9 +1,9 @@
 """Small file operations on whatever file system Spark reads a path from."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, ClassVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -99,3 +99,31 @@ class Files:
         system.mkdirs(location)
         yield folder
         system.delete(location, True)
+
+
+class OwnFiles(Files):
+    """Publishes files and can take them back, but only those that this very program published."""
+
+    _published: ClassVar[dict[str, str]] = {}
+
+    def publish(self, draft: str, path: str) -> None:
+        super().publish(draft, path)
+        self._published[self.label(path)] = path
+
+    @staticmethod
+    def label(path: str) -> str:
+        """A data file's folder and name, which Spark makes unique."""
+        return "/".join(path.split("/")[-2:])
+
+    def paths(self, labels: Collection[str]) -> list[str] | None:
+        """Where some files were published, or ``None`` unless this program published them all."""
+        own = self._published.keys() >= set(labels)
+        return [self._published[label] for label in labels] if own else None
+
+    @contextmanager
+    def superseding(self, labels: Collection[str]) -> Iterator[None]:
+        """Remove some own files once the block has succeeded. If it fails they stay for good."""
+        paths = [self._published.pop(label) for label in labels]
+        yield
+        for system, location in map(self._locate, paths):
+            system.delete(location, False)

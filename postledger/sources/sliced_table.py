@@ -12,7 +12,7 @@ partition overwrite does the replacing. Two things are added to it:
 A table takes one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postledger.sources import schemas
-from postledger.sources.files import Files
+from postledger.sources.files import Files, OwnFiles
 from postledger.sources.workspace import as_schema, local_frame
 
 _READY = "slices.json"
@@ -131,12 +131,31 @@ class SlicedTable:
         self._begin_write()
         note = f"{self.path}/_appended/{label}.json"
         if self._files.exists(note):
-            self._move_in(self._files.read_json(note))
+            self._move_in(self._files.read_json(note), self._files)
             return
         with self._files.staging_folder(f"{self.path}/_incoming") as stage:
             self._writer(self._conform(rows)).parquet(f"{stage}/rows")
             self._files.write_json(note, stage.rpartition("/")[2])
-            self._move_in(self._files.read_json(note))
+            self._move_in(self._files.read_json(note), self._files)
+
+    def amend(self, rows: DataFrame, outdated: Collection[str], keep: Callable) -> bool:
+        """Add rows, and swap the ``outdated`` files for what ``keep`` leaves of their rows.
+
+        Only files that this program added in the same way can be swapped. If there is another among
+        them, nothing is done and the answer is false. After a stop, kept rows may be there twice.
+        """
+        self._begin_write()
+        own = OwnFiles(self.spark)
+        labels = [own.label(path) for path in outdated]
+        if (paths := own.paths(labels)) is None:
+            return False
+        rows = self._conform(rows)
+        if paths:
+            rows = rows.union(keep(self._read_paths(paths)))
+        with own.superseding(labels), own.staging_folder(f"{self.path}/_incoming") as stage:
+            self._writer(self._cluster(rows)).parquet(f"{stage}/rows")
+            self._move_in(stage.rpartition("/")[2], own)
+        return True
 
     def replace(self, rows: DataFrame, slices: Collection) -> None:
         """Make ``rows`` the content of ``slices`` and leave all other slices as they are.
@@ -171,11 +190,11 @@ class SlicedTable:
         ordered = rows.sortWithinPartitions(self.column, *self._order) if self._order else rows
         return ordered.write.partitionBy(self.column)
 
-    def _move_in(self, stage_name: str) -> None:
+    def _move_in(self, stage_name: str, files: Files) -> None:
         written = f"{self.path}/_incoming/{stage_name}/rows"
-        for folder in self._files.names(written, _VISIBLE):
-            for name in self._files.names(f"{written}/{folder}", _VISIBLE):
-                self._files.publish(f"{written}/{folder}/{name}", f"{self.path}/{folder}/{name}")
+        for folder in files.names(written, _VISIBLE):
+            for name in files.names(f"{written}/{folder}", _VISIBLE):
+                files.publish(f"{written}/{folder}/{name}", f"{self.path}/{folder}/{name}")
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.column}={value}"
@@ -200,11 +219,15 @@ class SlicedTable:
 
     def _read_folders(self, slices: Collection | None) -> DataFrame:
         present = self._stored() if slices is None else self._stored_among(slices)
-        if not present:
+        if slices is None and present:
+            return self._read_paths([self.path])
+        return self._read_paths([self._folder(name) for name in sorted(present)])
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return local_frame(self.spark, [], self.schema)
-        folders = [self.path] if slices is None else map(self._folder, sorted(present))
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def _read_stage(self, stage: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{stage}/rows")
@@ -245,11 +268,11 @@ class VersionedTable(SlicedTable):
         published = self._published()
         wanted = published.keys() if slices is None else published.keys() & _names(slices)
         filled = [name for name in sorted(wanted) if published[name]["filled"]]
-        if not filled:
-            return local_frame(self.spark, [], self.schema)
-        folders = (self._generation(name, published[name]["generation"]) for name in filled)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return self._read_paths([self._generation(n, published[n]["generation"]) for n in filled])
+
+    def amend(self, rows: DataFrame, outdated: Collection[str], keep: Callable) -> bool:
+        """Published files never change, so the answer is always false."""
+        return False
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(rows, {*self._published(), *slices_of(rows, self.column)})

@@ -2,8 +2,7 @@
 
 The slice of a day holds the first copies among the batches ingested on that day and the next. Beside
 the table lies the place in line of each id's first copy so far, without any of its fields. A
-micro-batch looks up only its own ids and appends the events that are new. A slice is rewritten only
-if a copy arrives that was published before the one it holds. The order of arrival has no effect, and
+micro-batch looks up only its own ids and appends the events that are new. If a copy was published before the stored one, the file that holds that is rewritten; if an earlier run wrote the file, its whole slice is. The order of arrival has no effect, and
 an event that was erased from the table does not return.
 """
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.times import utc_date
-from postledger.operators.joins import lookup, matching
+from postledger.operators.joins import lookup, matching, measure
 from postledger.operators.payloads import ARRIVAL_ORDER, event_copies, first_copies, ingest_day
 from postledger.sources import inputs
 from postledger.sources.schemas import DAILY_EVENTS, EVENT_ID
@@ -44,15 +43,15 @@ def _challengers(copies: DataFrame) -> DataFrame:
 
 
 def _winners(challengers: DataFrame, firsts: DataFrame, events: DataFrame) -> DataFrame:
-    """The challengers that precede all earlier copies, and whether they displace a stored row."""
-    stored = events.select(*_EVENT_KEY, F.lit(True).alias("displaces"))
+    """The challengers that precede all earlier copies, with the files of rows they displace."""
+    stored = events.select(*_EVENT_KEY, F.input_file_name().alias("file"))
     known = firsts.select(*_EVENT_KEY, F.struct(*ARRIVAL_ORDER, "belongs").alias("holder"))
     holders = (
         matching(known.unionByName(stored, allowMissingColumns=True), challengers.select(*_EVENT_KEY))
         .groupBy(*_EVENT_KEY)
-        .agg(F.min("holder").alias("holder"), F.max("displaces").alias("displaces"))
+        .agg(F.min("holder").alias("holder"), F.collect_set("file").alias("files"))
     )
-    was_erased = F.col("holder.belongs") & F.col("displaces").isNull()
+    was_erased = F.col("holder.belongs") & (F.size("files") == 0)
     return (
         lookup(challengers, holders, _EVENT_KEY, "left")
         .where(F.col("holder").isNull() | (F.struct(*ARRIVAL_ORDER, "belongs") < F.col("holder")))
@@ -60,22 +59,29 @@ def _winners(challengers: DataFrame, firsts: DataFrame, events: DataFrame) -> Da
     )
 
 
+def _apply(entering: DataFrame, displaced: DataFrame, daily: SlicedTable) -> None:
+    def without_displaced(events: DataFrame) -> DataFrame:
+        return lookup(events, measure(displaced.select(*_EVENT_KEY)).for_join, _EVENT_KEY, "anti")
+
+    files = [row.file for row in displaced.select(F.explode("files").alias("file")).distinct().collect()]
+    if not daily.amend(entering, files, without_displaced):
+        # This also removes the rows that an amendment left twice when it was stopped.
+        days = slices_of(displaced, "event_date")
+        staying = without_displaced(daily.read(days)).distinct()
+        is_redone = F.col("event_date").isin(days)
+        daily.replace(staying.unionByName(entering.where(is_redone), allowMissingColumns=True), days)
+        daily.append(entering.where(~is_redone))
+
+
 def refresh_slices(challengers: DataFrame, table_path: str) -> None:
     """Take in the challengers of one micro-batch. Taking them in again changes nothing."""
     daily = daily_table(challengers.sparkSession, table_path)
     firsts = _firsts_table(challengers.sparkSession, table_path)
-    winners, redone = challengers, []
+    winners = challengers.withColumn("files", F.lit(None).cast("array<string>"))
     if days := {*firsts.slices_in(challengers), *daily.slices_in(challengers)}:
         winners = materialize(_winners(challengers, firsts.read(days), daily.read(days)))
-        redone = slices_of(winners.where("displaces"), "event_date")
-
     entering = winners.where(F.col("row").isNotNull()).select("row.*")
-    is_redone = F.col("event_date").isin(redone)
-    if redone:
-        displaced = winners.where("displaces").select(*_EVENT_KEY)
-        staying = lookup(daily.read(redone), displaced, _EVENT_KEY, "left_anti")
-        daily.replace(staying.unionByName(entering.where(is_redone), allowMissingColumns=True), redone)
-    daily.append(entering.where(~is_redone))
+    _apply(entering, winners.where(F.array_size("files") > 0), daily)
     # Last, so that an id which is listed but has no row can only have been erased.
     firsts.append(winners)
 

@@ -3,9 +3,11 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from postledger.plans.consent import erasure
 from postledger.sources import inputs, schemas
@@ -69,8 +71,8 @@ def shuffled_files(data_dir, count):
 @pytest.mark.parametrize(
     ("name", "write", "call"),
     [
-        ("stream_daily_refresh", "_overwrite_slices", 1),
-        ("stream_daily_refresh", "append", 2),
+        ("stream_daily_refresh", "_move_in", 1),
+        ("stream_daily_refresh", "append", 1),
         ("stream_campaign_counters", "_overwrite_slices", 1),
         ("stream_bounce_alerts", "replace", 1),
         ("stream_click_delivery_match", "append", 2),
@@ -172,6 +174,21 @@ def test_a_small_micro_batch_rewrites_no_file_of_its_day(spark, tmp_path, name):
     assert spark.read.parquet(feed.table).count() <= len(first) + 2
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_an_earlier_copy_costs_the_file_that_held_its_event(spark, tmp_path, stopped):
+    def opens(published, event_ids):
+        return [batch(published, [element(name, "open", "2024-06-08") for name in event_ids])]
+
+    feed = Feed(spark, tmp_path, *STREAMS["stream_daily_refresh"])
+    feed.send(opens("2024-06-08 10:00", "ab"), opens("2024-06-08 11:00", "cd"))
+    before = data_files(f"{feed.table}/event_date=2024-06-08")
+    with stopped_at(SlicedTable, "_move_in", after=True) if stopped else nullcontext():
+        feed.send(opens("2024-06-08 09:00", "c"))
+    hours = feed.send().select("sg_event_id", F.unix_seconds("publish_time") % 86_400 / 3600)
+    assert values(hours, *hours.columns) == [("a", 10), ("b", 10), ("c", 9), ("d", 11)]
+    assert stopped or len(before & data_files(feed.table)) == len(before) - 1 == 1
+
+
 @pytest.fixture
 def requests(spark):
     made = [{"request_id": 1, "email": "a@x", "requested_at": at("2024-06-01")}]
