@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from postledger.llm.batches import SLICE_BYTES, byte_view, cut_at, runs_of_size, slices
+from postledger.llm.batches import (
+    SLICE_BYTES,
+    byte_view,
+    cut_at,
+    limit_batches,
+    runs_of_size,
+    slices,
+)
 from postledger.llm.columns import text_of
 from postledger.operators.ordered import running
 from postledger.sources.workspace import materialize
@@ -87,13 +94,25 @@ def _count_features(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator
     yield pa.record_batch({"bucket": seen, "corpus": in_corpus[seen], "target": in_target[seen]})
 
 
+def _uniform(*values: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random but depends only on the values."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(1 << 52)
+
+
+def _sample(ids: DataFrame, settings: Resampling) -> DataFrame:
+    """The ids with the least lots. Thinning comes first, so that few reach the task that decides."""
+    lot = _uniform("doc_id", F.lit(settings.seed))
+    generous_share = (2 * settings.max_examples + 100) / max(ids.count(), 1)
+    return ids.where(lot < generous_share).orderBy(lot).limit(settings.max_examples)
+
+
 def fit_log_ratios(docs: DataFrame, examples: DataFrame, settings: Resampling) -> np.ndarray:
     """Per bucket, the log of its probability in the documents named by ``examples`` over that in all.
 
     The target model is smoothed towards the corpus model, so without examples every ratio is 1.
     """
-    ids = examples.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id", F.lit(settings.seed))).limit(settings.max_examples)
+    limit_batches(docs.sparkSession)
+    sample = _sample(examples.select("doc_id").dropna().distinct(), settings)
     marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("found", F.lit(True))), "doc_id", "left"
     )
@@ -130,11 +149,6 @@ def log_weight(text: Column | str, log_ratios: np.ndarray) -> Column:
     return importance(text_of(text))
 
 
-def _gumbel_noise(seed: int) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 12)
-    return -F.log(-F.log((bits + 0.5) / float(1 << 52)))
-
-
 class _Draw(NamedTuple):
     scores: DataFrame
     key: Column
@@ -147,7 +161,7 @@ def _draw(docs: DataFrame, labels: DataFrame, settings: Resampling) -> _Draw:
     labels = labels.select("doc_id", "quality").dropna()
     is_good = F.col("quality") == 1
     weight = log_weight("text", fit_log_ratios(docs, labels.where(is_good), settings))
-    noise = _gumbel_noise(settings.seed)
+    noise = -F.log(-F.log(_uniform("doc_id", "text", F.lit(settings.seed))))
     weighted = materialize(docs.select("doc_id", weight.alias("log_weight"), noise.alias("noise")))
     scores = weighted.selectExpr("doc_id", "log_weight", "log_weight + noise AS sampling_key")
 
