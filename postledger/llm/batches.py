@@ -57,7 +57,7 @@ def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which bytes are a space that, within its text, is followed by something other than white space."""
+    """Which bytes are a space that is followed in its text by anything but white space."""
     opens = np.zeros(len(data), bool)
     opens[:-1] = (data[:-1] == 0x20) & _OPENS_WORD[data[1:]]
     opens[offsets[offsets > 0] - 1] = False
@@ -76,7 +76,8 @@ def rejoined(words: pa.Array) -> pa.Array:
     """Words as fewer texts: each that begins a match wherever it stands joins the one before."""
     data, offsets = byte_view(words)
     starts = offsets[:-1]
-    return cut_at(data, starts[(starts == 0) | ~_opens_word(data, offsets)[starts]]).cast(pa.string())
+    stands_alone = (starts == 0) | ~_opens_word(data, offsets)[starts]
+    return cut_at(data, starts[stands_alone]).cast(pa.string())
 
 
 def encode_by_words(
@@ -96,7 +97,9 @@ def encode_by_words(
         starts = _word_starts(data, offsets)
         numbered = pa.concat_arrays([known, cut_at(data, starts)]).dictionary_encode()
         new = numbered.dictionary[len(known) :]
-        encoded = (encode(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL))
+        encoded = (
+            encode(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)
+        )
         known_ids = pa.concat_arrays([known_ids, *encoded])
         by_word = known_ids.take(numbered.indices[len(known) :])
         known = numbered.dictionary

@@ -6,9 +6,9 @@ tokens around the seam again, and doubles it on each side until the outermost to
 unchanged.
 
 Why the tokens outside the window are then final: merges on the two sides of a token boundary do not
-affect each other, so a sequence is the encoding of its bytes exactly if every two neighbours are the
-encoding of theirs (Berglund and van der Merwe, 2023). With the window's outer tokens unchanged, any
-two neighbours in the result are also neighbours in the left half, the window or the right half.
+affect each other, so a sequence is the encoding of its bytes exactly if every two neighbours are
+the encoding of theirs (Berglund and van der Merwe, 2023). With the window's outer tokens unchanged,
+any two neighbours in the result are also neighbours in the left half, the window or the right half.
 
 No token spans two matches of the split pattern, so between matches a join is a concatenation.
 """
@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MEMO_KEY_LENGTH = 16
 _MEMO_ENTRIES = 120_000
-# Halving at multiples of this cuts a long run of one character between tokens, so windows stay small.
+# Halving at multiples of this cuts a run of one character between tokens, so windows stay small.
 _RUN_ALIGNMENT = 192
 _DECODE_LEAF_IDS = 512
 

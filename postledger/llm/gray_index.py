@@ -43,7 +43,7 @@ class GrayIndex:
             ones, zeros = upper_ones, upper_zeros
 
     def links(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The positions of every two codes within the distance, once, in batches of bounded size."""
+        """The positions of every two codes within the distance, once, in bounded batches."""
         all_but_first = np.arange(1, len(self.codes))
         at_root = np.zeros_like(all_but_first)
         pending = [(len(self._levels), all_but_first, at_root, at_root.astype(np.uint8))]

@@ -1,9 +1,9 @@
 """Choosing good documents by importance resampling (Xie and others, 2023).
 
-Two bag-of-n-grams models over hashed unigrams and bigrams are fitted in one pass: one to examples of
-the wanted text, one to the whole corpus. A document's log weight is the log ratio of its likelihoods.
-Adding Gumbel noise and taking the top k draws k documents without replacement by weight.
-No text is shuffled, and the model's size depends only on the number of hash buckets.
+Two bag-of-n-grams models over hashed unigrams and bigrams are fitted in one pass: one to examples
+of the wanted text, one to the whole corpus. A document's log weight is the log ratio of its
+likelihoods. Adding Gumbel noise and taking the top k draws k documents without replacement by
+weight. No text is shuffled, and the model's size depends only on the number of hash buckets.
 """
 
 from collections.abc import Iterator
@@ -61,7 +61,8 @@ def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Per token, the buckets of it and of the bigram that it ends; and the texts' token offsets.
 
     Tokens are runs of letters and digits, or of other marks. Case is kept, and a token that repeats
-    the one before makes the same bigram whichever it is, so that shouting and stutter can be learnt.
+    the one before makes the same bigram whichever it is, so that shouting and stutter can be
+    learnt.
     """
     data, offsets = byte_view(texts)
     kinds = _BYTE_KINDS[data]
@@ -100,14 +101,14 @@ def _uniform(*values: Column | str) -> Column:
 
 
 def _sample(ids: DataFrame, settings: Resampling) -> DataFrame:
-    """The ids with the least lots. Thinning comes first, so that few reach the task that decides."""
+    """The ids with the least lots. They are thinned first, so few reach the deciding task."""
     lot = _uniform("doc_id", F.lit(settings.seed))
     generous_share = (2 * settings.max_examples + 100) / max(ids.count(), 1)
     return ids.where(lot < generous_share).orderBy(lot).limit(settings.max_examples)
 
 
 def fit_log_ratios(docs: DataFrame, examples: DataFrame, settings: Resampling) -> np.ndarray:
-    """Per bucket, the log of its probability in the documents named by ``examples`` over that in all.
+    """Per bucket, the log of its probability in the ``examples``' documents over that in all.
 
     The target model is smoothed towards the corpus model, so without examples every ratio is 1.
     """
@@ -189,6 +190,6 @@ def importance_scores(
 
 
 def resample(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> DataFrame:
-    """The whole rows that ``importance_scores`` keeps. They are scored again instead of shuffled."""
+    """The whole rows that ``importance_scores`` keeps. They are scored again, not shuffled."""
     draw = _draw(docs, labels, settings)
     return docs.where(draw.key >= draw.least_kept_key)

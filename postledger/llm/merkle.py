@@ -1,8 +1,9 @@
 """Document fingerprints as Merkle trees over sections, paragraphs and sentences.
 
-Every character belongs to one sentence, so two roots are equal exactly if the texts are. A paragraph
-is a line with the line breaks after it. A section ends at a blank line, or after a paragraph whose
-digest says so; since that depends on no position, an insertion leaves later sections as they were.
+Every character belongs to one sentence, so two roots are equal exactly if the texts are. A
+paragraph is a line with the line breaks after it. A section ends at a blank line, or after a
+paragraph whose digest says so; since that depends on no position, an insertion leaves later
+sections as they were.
 
 Two trees are compared from the top. Branches with equal digests are passed over, and only the
 stretches between them are opened, down to the sentences that differ. The texts are not needed.
@@ -160,7 +161,7 @@ def locate_edits(old_tree: Column | str, new_tree: Column | str) -> Column:
 
 
 def likeness(old_tree: Column, new_tree: Column) -> Column:
-    """The share of both texts' code points that lies outside all edits; 1 exactly if they are equal."""
+    """The share of both texts' code points outside all edits; 1 exactly if they are equal."""
     changed = F.aggregate(
         locate_edits(old_tree, new_tree),
         F.lit(0).cast("long"),

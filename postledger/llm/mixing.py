@@ -31,7 +31,7 @@ class Budget(NamedTuple):
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Give each ``source``, by code point and null last, the next ``weight`` of a repeating list."""
+    """Give each ``source``, by code point and null last, the next ``weight`` of a cycle."""
     sources = docs.select("source").distinct()
     order = [F.asc_nulls_last("source")]
     ranked = running(sources, [], order, sums={"rank": F.lit(1)}, include_current=False)
@@ -83,7 +83,13 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
     offset = F.pmod(F.xxhash64("source", F.lit(budget.seed)), _UNITS_PER_COPY)
     crossed = f"reached div {_UNITS_PER_COPY} - (reached - step) div {_UNITS_PER_COPY}"
     return summed.withColumn("reached", F.col("reached") + offset).select(
-        "doc_id", "source", "size", "source_size", "target", F.expr(f"{crossed} AS copies"), "row_key"
+        "doc_id",
+        "source",
+        "size",
+        "source_size",
+        "target",
+        F.expr(f"{crossed} AS copies"),
+        "row_key",
     )
 
 
@@ -91,10 +97,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: Budget = Budget()) ->
     """For every row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, its source's
     ``target`` and the ``copies`` that the mix takes.
 
-    ``weights`` has ``source`` and ``weight``; of several for one source the greatest counts. Null is
-    a source like any other. One without a positive weight, or without words, gets nothing. A null
-    text has size 0. Null and repeated ids and repeated rows each count as a document, and reruns
-    agree. A source of any size is summed in many tasks. An empty table gives an empty result.
+    ``weights`` has ``source`` and ``weight``; of several for one source the greatest counts. Null
+    is a source like any other. One without a positive weight, or without words, gets nothing. A
+    null or empty text has size 0. Null and repeated ids and repeated rows each count as a document.
+    Equal sizes are ordered by a digest of the row, so reruns agree. A source of any size is summed
+    in many tasks. An empty table gives an empty result.
     """
     return _plan(docs, weights, budget).drop("row_key")
 

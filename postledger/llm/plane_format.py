@@ -1,8 +1,8 @@
 """A file of token ids in compressed byte planes.
 
 The ids, unsigned 32-bit integers, are cut into blocks of a fixed size. A block is transposed into
-four planes, from all its lowest bytes to all its highest, and each plane is one Zstandard frame with
-a checksum. High bytes vary little, so apart from the low ones they shrink to almost nothing.
+four planes, from all its lowest bytes to all its highest, and each plane is one Zstandard frame
+with a checksum. High bytes vary little, so apart from the low ones they shrink to almost nothing.
 
     chunks    per block, its four frames
     index     the offset of every frame and of the end of the last, as 64-bit integers
@@ -88,7 +88,9 @@ class PlaneReader:
         if number != self._held_number:
             offsets = self._offsets[_PLANES * number : _PLANES * (number + 1) + 1].tolist()
             chunk = self._file.read_at(offsets[-1] - offsets[0], offsets[0])
-            frames = np.split(np.frombuffer(chunk, np.uint8), np.subtract(offsets[1:-1], offsets[0]))
+            frames = np.split(
+                np.frombuffer(chunk, np.uint8), np.subtract(offsets[1:-1], offsets[0])
+            )
             planes = [np.frombuffer(self._decompressor.decompress(f), np.uint8) for f in frames]
             self._held_number, self._held = number, np.stack(planes, axis=1).view("<u4").ravel()
         return self._held

@@ -1,9 +1,10 @@
 """Matching texts with all their listed prefixes by a sort-merge range join.
 
-In byte order, the keys that start with a prefix form one interval, and two such intervals are nested
-or apart. A sweep that pushes a prefix where its interval opens, and pops it where it closes, therefore
-has exactly a key's prefixes on its stack when it gets there. The sweep is cut into ranges of equal
-size and only the stack is carried from range to range, so no key or prefix can crowd a task.
+In byte order, the keys that start with a prefix form one interval, and two such intervals are
+nested or apart. A sweep that pushes a prefix where its interval opens, and pops it where it closes,
+therefore has exactly a key's prefixes on its stack when it gets there. The sweep is cut into ranges
+of equal size and only the stack is carried from range to range, so no key or prefix can crowd a
+task.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postledger.llm.columns import WORD, digest, once, text_of, words
+from postledger.functions.sharing import once
+from postledger.llm.columns import WORD, digest, text_of, words
 from postledger.operators.joins import lookup, measure
 from postledger.sources.workspace import new_folder, stored
 
@@ -66,7 +67,9 @@ def _repeated_words(tokens: Column) -> Column:
         F.transform(starts, hashed), lambda packed: F.shiftright(packed, _POSITION_BITS)
     )
     repeats = with_equal_neighbour(F.transform(suspects, spelt), lambda found: found["words"])
-    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    covered = F.transform(
+        repeats["start"], lambda start: F.sequence(start, start + WINDOW_WORDS - 1)
+    )
     count = F.size(F.array_distinct(F.flatten(covered)))
     return F.when(F.size(tokens) > WINDOW_WORDS, count).otherwise(0)
 
@@ -84,7 +87,9 @@ def text_statistics(text: Column | str) -> Column:
             "n_words": F.size(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
             "n_symbols": F.size(F.regexp_extract_all(whole, F.lit(SYMBOL), 0)),
-            "n_dup_lines": once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_dup_lines": once(
+                lines, lambda found: F.size(found) - F.size(F.array_distinct(found))
+            ),
             "n_repeat_words": _repeated_words(tokens),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in fields.items()))

@@ -63,7 +63,7 @@ def bpe_round_trip(
 
 
 def round_trip_digests(bpe: ByteBpe, ids: Column) -> list[Column]:
-    """``n_tokens``, and the SHA-256 of the ids as decimals with spaces and of their decoded bytes."""
+    """``n_tokens``, and the SHA-256 of the ids as spaced decimals and of their decoded bytes."""
     return [
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
@@ -99,7 +99,8 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_frequency_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, the boilerplate that it loses and whether it is kept."""
-    return quality_rules.judge_documents(read_table(spark, data_dir, "documents")).drop("clean_text")
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.judge_documents(docs).drop("clean_text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

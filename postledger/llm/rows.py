@@ -19,4 +19,6 @@ def repeat_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The rows are shuffled once, and repeated ones are folded before that.
     """
     distinct = rows.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return numbered_copies(distinct.join(wanted, "row_key"), F.col("copies"), "copy").select("row.*")
+    return numbered_copies(
+        distinct.join(wanted, "row_key"), F.col("copies"), "copy"
+    ).select("row.*")

@@ -1,9 +1,9 @@
 """Contiguous shards of least possible greatest size, which keep groups of documents together.
 
-The groups are laid out in order along a line of bytes. A capacity is feasible if filling shard after
-shard greedily reaches the end of the line, and the least feasible one is found by binary search.
-A greedy check looks at one place per shard, so only the group boundaries near those places are ever
-fetched. The texts are shuffled once, straight into their files.
+The groups are laid out in order along a line of bytes. A capacity is feasible if filling shard
+after shard greedily reaches the end of the line, and the least feasible one is found by binary
+search. A greedy check looks at one place per shard, so only the group boundaries near those places
+are ever fetched. The texts are shuffled once, straight into their files.
 """
 
 from bisect import bisect_left, bisect_right
@@ -59,7 +59,9 @@ class _Line:
         wanted = sorted({position // size + side for position in positions for side in (-1, 0, 1)})
         first, last = F.expr(f"start div {size}"), F.expr(f"(end - 1) div {size}")
         spans_one = F.exists(constant_array(wanted, "long"), lambda page: page.between(first, last))
-        found = sorted(self._groups.where(first.isin(wanted) | (last > first) & spans_one).collect())
+        found = sorted(
+            self._groups.where(first.isin(wanted) | (last > first) & spans_one).collect()
+        )
         if len(self._pages) > _PAGES_KEPT:
             self._pages.clear()
         for page in wanted:

@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash (Charikar, 2002).
 
-Equal fingerprints are folded first, so a group of copies costs as much as one document. The distinct
-ones are dealt into cells of bounded size such that any two near ones meet in some cell. Each cell is
-searched with a Gray-order index and gives back only a spanning forest of its links, never all pairs.
+Equal fingerprints are folded first, so a group of copies costs as much as one document. The
+distinct ones are dealt into cells of bounded size such that any two near ones meet in some cell.
+Each cell is searched with a Gray-order index and gives back only a spanning forest of its links,
+never all pairs.
 """
 
 import re
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from postledger.llm.columns import constant_array, once, text_of
+from postledger.functions.sharing import once
+from postledger.llm.columns import constant_array, text_of
 from postledger.llm.gray_index import GrayIndex
 from postledger.llm.rows import repeat_rows, row_key
 from postledger.operators.components import connected_components, unite
@@ -163,6 +165,8 @@ def drop_near_duplicates(
         fingerprint("text", shingle_words).alias("fingerprint"), precedence.alias("first")
     )
     first = F.min("first").alias("first")
-    families = link_fingerprints(materialize(prints.groupBy("fingerprint").agg(first)), max_distance)
+    families = link_fingerprints(
+        materialize(prints.groupBy("fingerprint").agg(first)), max_distance
+    )
     survivors = families.groupBy("family").agg(first)
     return repeat_rows(docs, survivors.select("first.row_key", F.lit(1).alias("copies")))

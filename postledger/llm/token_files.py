@@ -169,7 +169,9 @@ def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
                 for start, end in runs_of_size(in_part["n_tokens"].to_numpy(), _IDS_PER_BATCH):
                     rows = in_part[start:end]
                     lengths = rows["n_tokens"].to_pylist()
-                    ids = np.concatenate(list(map(reader.read, rows["offset"].to_pylist(), lengths)))
+                    ids = np.concatenate(
+                        list(map(reader.read, rows["offset"].to_pylist(), lengths))
+                    )
                     offsets = np.cumsum([0, *lengths], dtype=np.int32)
                     lists = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
                     yield rows.select(["doc_id", "start"]).append_column("ids", lists)

@@ -63,9 +63,13 @@ def _rule_stacks(rules: DataFrame) -> DataFrame:
 def _winning_rules(places: DataFrame, stacks: DataFrame) -> DataFrame:
     """For each distinct ``host`` and ``path`` that some rule fits: the ``winner``."""
     is_path = F.startswith("prefix", F.lit(b"/"))
-    hosts = with_matches(places.select("host").distinct(), _host_key("host"), stacks.where(~is_path))
+    hosts = with_matches(
+        places.select("host").distinct(), _host_key("host"), stacks.where(~is_path)
+    )
     probes = lookup(places, hosts.selectExpr("host", "matches.host AS ruled_hosts"), ["host"])
-    probes = materialize(probes.select("host", "path", F.explode("ruled_hosts").alias("ruled_host")))
+    probes = materialize(
+        probes.select("host", "path", F.explode("ruled_hosts").alias("ruled_host"))
+    )
     fitting = with_matches(probes, _path_key("ruled_host", "path"), stacks.where(is_path))
     return fitting.groupBy("host", "path").agg(F.max(F.element_at("matches", -1)).alias("winner"))
 
@@ -93,14 +97,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path runs on to ``?`` or
-    ``#``. Both are empty for a null URL or one without ``://``. ``rules`` has ``host``, ``path`` and
-    ``verdict``. A rule fits its host and all subdomains if the URL's path starts with its own.
-    The longest wins, then the one with the longer host, then block. Where none fits, ``rule`` is null
-    and the verdict is ``default``. A rule's null path is empty; a rule without a host or a known
-    verdict is ignored. Repeated rows stay, columns with the four names are replaced, and either
-    table may be empty.
+    ``#``. Both are empty for a null URL or one without ``://``. ``rules`` has ``host``, ``path``
+    and ``verdict``. A rule fits its host and all subdomains if the URL's path starts with its own.
+    The longest wins, then the one with the longer host, then block. Where none fits, ``rule`` is
+    null and the verdict is ``default``. A rule's null path is empty; a rule without a host or a
+    known verdict is ignored. Repeated rows stay, columns with the four names are replaced, and
+    either table may be empty.
     """
-    passed = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in _ADDED]
+    passed = [
+        F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in _ADDED
+    ]
     return _judged(pages, rules, default).select(*passed, *_ADDED)
 
 

@@ -1,8 +1,8 @@
 """Web archives as a table of chunks.
 
-A record is any number of rows ``(record_id, chunk_no)`` with a piece of its payload each, so neither
-reading nor writing ever allocates a whole record. The first row also has the WARC fields and the HTTP
-head. When read, every row carries the length and digest of the payload so far.
+A record is any number of rows ``(record_id, chunk_no)`` with a piece of its payload each, so
+neither reading nor writing ever allocates a whole record. The first row also has the WARC fields
+and the HTTP head. When read, every row carries the length and digest of the payload so far.
 """
 
 import io
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from postledger.llm.columns import digest, once, text_of
+from postledger.functions.sharing import once
+from postledger.llm.columns import digest, text_of
 from postledger.llm.task_files import open_stream, published
 from postledger.llm.warc_format import Chunk, read_chunks, write_record
 from postledger.operators.joins import lookup
@@ -98,7 +99,9 @@ def _base32(hexadecimal: str) -> Column:
     """The 40 hex digits of a SHA-1 in base32, converted five bytes at a time."""
     groups = (F.substring(hexadecimal, start, 10) for start in range(1, 40, 10))
     digits = F.concat(*(F.lpad(F.conv(group, 16, 32), 8, "0") for group in groups))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _record_id(page: str, rank: Column, date: str) -> Column:
@@ -175,10 +178,11 @@ def write_pages(
 ) -> None:
     """Write one record per row, its ``html`` as the payload, to archives in a new shared folder.
 
-    Of rows with equal payloads of at least ``min_revisit_bytes``, that with the greatest ``page_id``
-    (null least; then the greatest ``url``) is a response, and the others revisit it. That includes
-    its own repeats. Null html is an empty payload, and a null or empty URL is ``about:blank``. Other
-    columns are ignored, and an empty table gives no archive. Each distinct payload is shuffled once.
+    Of rows with equal payloads of at least ``min_revisit_bytes``, that with the greatest
+    ``page_id`` (null least; then the greatest ``url``) is a response, and the others revisit it.
+    That includes its own repeats. Null html is an empty payload, and a null or empty URL is
+    ``about:blank``. Other columns are ignored, and an empty table gives no archive. Each distinct
+    payload is shuffled once.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     uri = F.coalesce(F.nullif(text_of("url"), F.lit("")), F.lit("about:blank"))
@@ -222,19 +226,19 @@ def _read_files(
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The ``CHUNKS`` of all ``.warc`` and ``.warc.gz`` files in a folder, each streamed by one task.
+    """The ``CHUNKS`` of all ``.warc`` and ``.warc.gz`` files in a folder, each read by one task.
 
-    ``payload_bytes`` and ``payload_digest`` (SHA-1 in base32) cover the payload up to the end of the
-    row's ``data``. A damaged archive is an error that names it.
+    ``payload_bytes`` and ``payload_digest`` (SHA-1 in base32) cover the payload up to the end of
+    the row's ``data``. A damaged archive is an error that names it.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     row_type = pa.struct(to_arrow_schema(as_schema(CHUNKS)))
     read = partial(_read_files, chunk_bytes=chunk_bytes, row_type=row_type)
     return files.select("path").mapInArrow(read, CHUNKS)
 
 
 def header(name: str) -> Column:
-    """The value of a WARC field on a record's first chunk; null without one, and on other chunks."""
+    """The value of a WARC field on a record's first chunk; null if absent or on other chunks."""
     named = F.filter("headers", lambda field: F.lower(field["name"]) == name.lower())
     return F.get(named, 0)["value"]
 

@@ -66,7 +66,8 @@ def write_record(stream: BinaryIO, first: Chunk, following: Iterator[Chunk], lev
     algorithm, _, declared = fields.get("warc-payload-digest", "").partition(":")
     is_checkable = algorithm == "sha1" and fields.get("warc-type") != "revisit"
     spellings = (_in_base32(digest.digest()), digest.hexdigest().upper())
-    if int(fields["content-length"]) != length or is_checkable and declared.upper() not in spellings:
+    is_altered = is_checkable and declared.upper() not in spellings
+    if is_altered or int(fields["content-length"]) != length:
         raise ValueError(f"record {first.record_id} does not have its declared length or digest")
     stream.write(member.compress(b"\r\n\r\n") + member.flush())
 

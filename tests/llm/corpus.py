@@ -11,6 +11,7 @@ from postledger.llm.columns import WORD
 from postledger.sources.workspace import local_frame
 
 DOCUMENTS = "doc_id long, text string, source string"
+MIXED_SCRIPTS = "İstanbul\u00a0ÄÖ 漢字。かな 🙂🙂 e\u0301\u2003x \x00\x1c\x85 it's <|endoftext|>  "
 
 # Names that the operators use for columns of their own, and two that need quoting.
 CLASHING_NAMES = (
@@ -50,7 +51,7 @@ def odd_rows() -> list[tuple]:
         (9, prose(9), "a"),
         (9, prose(10), "b"),
         (11, prose(6), "c"),
-        (-(2**63), "İstanbul\u00a0ÄÖ 漢字。かな 🙂🙂 e\u0301\u2003x \x00\x1c\x85 it's <|endoftext|>  ", "c"),
+        (-(2**63), MIXED_SCRIPTS, "c"),
         (2**63 - 1, "\n".join(prose(seed, 300) for seed in range(100, 300)), "c"),
         (None, None, None),
     ]

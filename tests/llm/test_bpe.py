@@ -107,7 +107,9 @@ def test_odd_documents_make_the_round_trip(spark, bpe):
 
 
 def test_null_and_unknown_ids_decode_to_nothing_and_to_a_replacement(spark, bpe):
-    lists = local_frame(spark, [(None,), ([],), ([64, None, 65],), ([-7, 10**6],)], "ids array<int>")
+    lists = local_frame(
+        spark, [(None,), ([],), ([64, None, 65],), ([-7, 10**6],)], "ids array<int>"
+    )
     decoded = [row[0] for row in lists.select(bpe.decode("ids")).collect()]
     assert decoded == [b"", b"", b"ab", "\ufffd\ufffd".encode()]
 

@@ -48,7 +48,9 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
     good, bad = 2 / 1.25, 1 / 1.75
     mean = (good + 3 * bad) / 4
     weights = mapping(scores, "doc_id", "log_weight")
-    assert [weights[0], weights[1]] == pytest.approx(2 * np.log([good / mean, bad / mean]), abs=1e-6)
+    assert [weights[0], weights[1]] == pytest.approx(
+        2 * np.log([good / mean, bad / mean]), abs=1e-6
+    )
 
 
 def test_documents_are_drawn_in_proportion_to_their_weight(spark):

@@ -45,7 +45,9 @@ def test_targets_equal_repeated_resharing(spark, as_if_large, share):
     weights = {source: chooser.choice([5.0, 2.0, 1.0]) for source in sizes}
     table = local_frame(spark, sizes.items(), "source string, source_size long")
     targets = source_targets(table, weights_of(spark, weights.items()), Budget(share))
-    assert mapping(targets, "source", "target") == pytest.approx(plain_targets(sizes, weights, share))
+    assert mapping(targets, "source", "target") == pytest.approx(
+        plain_targets(sizes, weights, share)
+    )
 
 
 def test_each_source_comes_within_one_document_of_its_target(spark, as_if_large):

@@ -24,7 +24,8 @@ def plain_statistics(text):
     counts = Counter(windows)
     repeated = {at + step for at, w in enumerate(windows) if counts[w] > 1 for step in range(3)}
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), repeated_lines, len(repeated)
 
 
 def test_statistics_equal_brute_force(spark):

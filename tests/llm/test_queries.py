@@ -42,7 +42,9 @@ def test_a_query_matches_its_statement(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), sql(sample_dir, statement(query.__name__), **tables))
 
 
-def test_encoded_documents_have_the_digests_of_their_ids(spark, sample_dir, sample_texts, tokenizer):
+def test_encoded_documents_have_the_digests_of_their_ids(
+    spark, sample_dir, sample_texts, tokenizer
+):
     encoded = {doc_id: tokenizer.encode(text).ids for doc_id, text in sample_texts.items()}
     assert bag(queries.bpe_round_trip(spark, sample_dir)) == Counter(
         (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(sample_texts[doc_id]))
@@ -115,8 +117,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     assert all(row.ids == tokenizer.encode(clean[row.doc_id]).ids for row in encoded.collect())
 
 
-@pytest.mark.parametrize(("stage", "fewest", "most"), [(0, 15, 15), (1, 8, 8), (2, 10, 10), (3, 27, 30)])
-def test_each_stage_takes_odd_documents_and_keeps_their_columns(spark, tmp_path, stage, fewest, most):
+@pytest.mark.parametrize(
+    ("stage", "fewest", "most"), [(0, 15, 15), (1, 8, 8), (2, 10, 10), (3, 27, 30)]
+)
+def test_each_stage_takes_odd_documents_and_keeps_their_columns(
+    spark, tmp_path, stage, fewest, most
+):
     folder = data_folder(spark, tmp_path, odd_rows(), [])
     docs = queries.read_table(spark, folder, "documents")
     result = corpus_pipeline.STAGES[stage][1](spark, docs, folder)

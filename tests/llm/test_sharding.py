@@ -36,7 +36,9 @@ def shard_sizes(rows):
 @pytest.mark.parametrize(("seed", "shards", "page_bytes"), [(0, 8, 1 << 18), (1, 5, 64), (2, 1, 9)])
 def test_the_greatest_shard_is_as_small_as_can_be(spark, as_if_large, seed, shards, page_bytes):
     chooser = random.Random(seed)
-    rows = [(n, "é" * int(300 ** chooser.random()), f"g{chooser.randrange(40):02}") for n in range(120)]
+    rows = [
+        (n, "é" * int(300 ** chooser.random()), f"g{chooser.randrange(40):02}") for n in range(120)
+    ]
     found = assign_shards(documents(spark, rows), shards, F.col("source"), page_bytes).collect()
     groups = Counter()
     for _, text, group in rows:
@@ -57,7 +59,8 @@ def test_a_huge_group_fills_one_shard_in_several_files(spark, as_if_large, tmp_p
     (shard,) = {row.shard for row in found if row.text == "copied"}
     files = sorted((tmp_path / f"shards/shard={shard}").glob("*.parquet"))
     assert len(files) > 1
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(600)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(600))
 
 
 def test_odd_documents_are_all_written(spark, tmp_path):

@@ -16,9 +16,10 @@ def pages_of(spark, urls):
 
 
 def test_the_longest_fitting_rule_decides(spark):
+    exception = "www.example.com/en/"
     expected = [
-        ("https://WWW.Example.COM/en/a?x#y", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("https://WWW.Example.COM/en/a?x#y", "www.example.com", "/en/a", exception, "allow"),
+        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", exception, "allow"),
         ("http://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),
