@@ -81,7 +81,7 @@ def top_level_values(structure: Column) -> Column:
 
 
 def flat_record(members: Column, record_type: str) -> Column:
-    """Pairs of a text ``key`` and ``value`` as a struct of texts; of repeated keys the last counts."""
+    """Pairs of a text ``key`` and ``value`` as a struct; the last of equal keys counts."""
 
     def written(member: Column) -> Column:
         return F.btrim(F.to_json(F.create_map(member["key"], member["value"])), F.lit("{}"))

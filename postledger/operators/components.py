@@ -23,7 +23,7 @@ EDGES_PER_MERGE = 1 << 20
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Link positions pairwise. ``roots`` names the least position linked to each, before and after."""
+    """Link positions pairwise. ``roots`` is kept naming the least position linked to each."""
     while True:
         left, right = roots[left], roots[right]
         apart = left != right

@@ -54,7 +54,7 @@ def _possible_piece_keys(text: Column, distance: int) -> Column:
 def candidate_pairs(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_distance: int
 ) -> DataFrame:
-    """Pairs of rows that share a key. Those of one key, such as a common ending, span many tasks."""
+    """Pairs of rows that share a key. Those of one key, like a common ending, span many tasks."""
     sought, offered = F.col(left_text), F.col(right_text)
     left_keys = F.when(
         F.length(sought) <= LONGEST_FOR_DELETIONS, _deletion_keys(sought, max_distance)

@@ -5,10 +5,10 @@ task multiplies its own slab of members and emits only the non-zero cells, alrea
 
 One member that is in nearly every set, such as a monitoring mailbox, would make every cell
 non-zero. Such hubs are kept out of the product, which then gives each set a bar: the index of its
-last place without them. A pair that would miss the bar even if it shared every hub it can is dropped,
-and hubs are counted for the few others. Only a set whose hubs alone could reach its bar is compared
-with sets that share nothing else. For that, sets with the same hubs form a class, of which only the
-smallest few can place.
+last place without them. A pair that would miss the bar even if it shared every hub it can is
+dropped, and hubs are counted for the few others. Only a set whose hubs alone could reach its bar is
+compared with sets that share nothing else. For that, sets with the same hubs form a class, of which
+only the smallest few can place.
 """
 
 from collections.abc import Iterator
@@ -63,7 +63,9 @@ def _intersections(matrix_rows: DataFrame) -> DataFrame:
 
 
 def _as_other(sets: DataFrame) -> DataFrame:
-    return sets.toDF(*("other_id" if name == "set_id" else f"other_{name}" for name in sets.columns))
+    return sets.toDF(
+        *("other_id" if name == "set_id" else f"other_{name}" for name in sets.columns)
+    )
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -87,15 +89,17 @@ def _best(pairs: DataFrame, sizes: DataFrame, places: int) -> DataFrame:
 
 
 def _hub_classes(hub_memberships: DataFrame) -> DataFrame:
-    """Each set's number of ``hubs``, if any, and the least id of the sets with just the same ones."""
+    """Each set's number of ``hubs``, if any, and the least id of the sets with the same ones."""
     fingerprint = F.array(*(F.bit_xor(F.xxhash64("member", F.lit(seed))) for seed in range(2)))
-    sets = hub_memberships.groupBy("set_id").agg(fingerprint.alias("kind"), F.count("*").alias("hubs"))
+    sets = hub_memberships.groupBy("set_id").agg(
+        fingerprint.alias("kind"), F.count("*").alias("hubs")
+    )
     classes = sets.groupBy("kind").agg(F.min("set_id").alias("class"))
     return lookup(sets, classes, ["kind"]).drop("kind")
 
 
 def _hubs_with_all_classes(hubs: DataFrame, classes: DataFrame, chunk: int) -> DataFrame:
-    """The hubs that some classes share with every other, cutting each hub's long row into chunks."""
+    """The hubs that some classes share with every other, cutting each hub's row into chunks."""
 
     def chunks(rows: DataFrame, name: str) -> DataFrame:
         lengths = rows.groupBy("member").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
@@ -128,7 +132,9 @@ def _add_hubs(
         sizes.join(_hub_classes(hub_memberships), "set_id", "left")
         .join(bars.select("set_id", F.col("jaccard").alias("bar")), "set_id", "left")
         .fillna(0, ["hubs", "bar"])
-        .withColumn("is_open", (F.col("hubs") > 0) & (F.col("hubs") / F.col("size") >= F.col("bar")))
+        .withColumn(
+            "is_open", (F.col("hubs") > 0) & (F.col("hubs") / F.col("size") >= F.col("bar"))
+        )
     )
     hubs = hub_memberships.join(sets.where("set_id = class"), "set_id").select("class", "member")
     at_best = _jaccard(F.col("shared") + F.least("hubs", "other_hubs"))

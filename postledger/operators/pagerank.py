@@ -1,8 +1,9 @@
 """Weighted PageRank by joins and aggregates, the same way at every size.
 
-PageRank is, up to scale, the solution of ``score = 1 + damping * inflow``. The edges are partitioned
-once by their source and never move again; each step shuffles only partial sums per node. A node with
-very many edges has them in several slots, each of which gets its own copy of the score.
+PageRank is, up to scale, the solution of ``score = 1 + damping * inflow``. The edges are
+partitioned once by their source and never move again; each step shuffles only partial sums per
+node. A node with very many edges has them in several slots, each of which gets its own copy of the
+score.
 """
 
 from pyspark.sql import Column, DataFrame

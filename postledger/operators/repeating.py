@@ -11,4 +11,6 @@ def numbered_copies(rows: DataFrame, times: Column, number: str) -> DataFrame:
     start = F.col(number)
     starts = F.sequence(F.lit(1), times, F.lit(_BLOCK))
     blocks = rows.where(times > 0).withColumn(number, F.explode(starts))
-    return blocks.withColumn(number, F.explode(F.sequence(start, F.least(start + _BLOCK - 1, times))))
+    return blocks.withColumn(
+        number, F.explode(F.sequence(start, F.least(start + _BLOCK - 1, times)))
+    )

@@ -1,4 +1,4 @@
-"""All pairs of owners with similar sets of items, found by prefix filtering (Xiao and others, 2008).
+"""All pairs of owners with similar sets of items, by prefix filtering (Xiao and others, 2008).
 
 Owners with equal sets are treated as one, and each set lists its rarest items first. Two sets that
 must share m items share their first k within the first ``size - m + k`` places of either, so only
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postledger.operators.joins import lookup, many_to_many, measure
 from postledger.sources.workspace import materialize
 
-# A signature has one item, and one more for each of these sizes that the smaller set does not exceed.
+# A signature has one item, and one more for each of these sizes that the smaller set is within.
 SIGNATURE_STEPS = (8, 24)
 
 
@@ -40,9 +40,12 @@ def _signatures(sets: DataFrame, least_partner: Column, min_jaccard: float) -> D
     chosen = sets.withColumn("width", F.explode(widths))
     chosen = chosen.withColumns({"place": F.lit(0), "signature": width.cast("long")})
     for taken in range(1, len(SIGNATURE_STEPS) + 2):
-        places = F.when(taken <= width, F.sequence(place + 1, slack + taken)).otherwise(F.array(place))
+        further = F.sequence(place + 1, slack + taken)
+        places = F.when(taken <= width, further).otherwise(F.array(place))
         chosen = chosen.withColumn("place", F.explode(places))
-        chosen = chosen.withColumn("signature", F.xxhash64("signature", F.element_at("items", place)))
+        chosen = chosen.withColumn(
+            "signature", F.xxhash64("signature", F.element_at("items", place))
+        )
     return chosen.select("signature", "set", "size", (width + size - place).alias("reach"))
 
 

@@ -17,7 +17,7 @@ from postledger.sources.workspace import local_frame, materialize
 
 DEFAULT_BUCKETS = 16
 
-# A slice is compacted at the greater number of updates, or at the lesser if they are this share of it.
+# A slice is compacted after many updates, or after a few that make up this share of its rows.
 COMPACT_AFTER = (8, 256)
 COMPACT_SHARE = 1 / 3
 
@@ -53,7 +53,9 @@ class KeyedTable:
         if not changed.is_small:
             return self._resolve(rows)
         unchanged = lookup(rows, changed.for_join, self.keys, "left_anti").select(*self._columns)
-        return unchanged.union(self._resolve(lookup(rows, changed.for_join, self.keys, "left_semi")))
+        return unchanged.union(
+            self._resolve(lookup(rows, changed.for_join, self.keys, "left_semi"))
+        )
 
     def supersede(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` rows in place of some ``old`` stored ones, writing only the difference.
@@ -61,7 +63,9 @@ class KeyedTable:
         Keys without a new row are deleted. That comes last, so a stop in between loses nothing.
         """
         row = F.struct(*self._columns)
-        sides = (rows.select(*self.keys, row.alias(n)) for n, rows in (("_old", old), ("_new", new)))
+        sides = (
+            rows.select(*self.keys, row.alias(n)) for n, rows in (("_old", old), ("_new", new))
+        )
         changes = materialize(
             lookup(*sides, self.keys, "full")
             .where("_old IS DISTINCT FROM _new")
@@ -138,8 +142,8 @@ class CombinedTable(KeyedTable):
     def merge(self, arrivals: DataFrame) -> DataFrame:
         """Add one new row per key. Adding the very same rows again writes nothing.
 
-        Returns the rows that changed, with ``change_type`` inserted or updated. Stored rows are read
-        only if that result is used, which must happen before the next update.
+        Returns the rows that changed, with ``change_type`` inserted or updated. Stored rows are
+        read only if that result is used, which must happen before the next update.
         """
         measured = measure(self._with_bucket(arrivals))
         checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))

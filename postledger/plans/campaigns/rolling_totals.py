@@ -40,9 +40,9 @@ def _last_seen(tallies: DataFrame) -> DataFrame:
 class RollingTotals:
     """Events and unique recipients per campaign id and event type, stored under ``path``.
 
-    An advance adds the tallies of the entering day and subtracts those of the leaving one, and reads
-    no others. A recipient is gained if not seen within the window, and lost if last seen on the
-    leaving day; those days are kept in ``buckets`` slices by campaign.
+    An advance adds the tallies of the entering day and subtracts those of the leaving one, and
+    reads no others. A recipient is gained if not seen within the window, and lost if last seen on
+    the leaving day; those days are kept in ``buckets`` slices by campaign.
     """
 
     def __init__(
@@ -62,7 +62,8 @@ class RollingTotals:
         self._last_seen = CombinedTable(
             spark, f"{path}/last_seen", sighting, _RECIPIENT, self._still_in_window
         )
-        columns = f"{_GROUP_COLUMNS}, events bigint, uu bigint, days array<date>, as_of date, part int"
+        figures = "events bigint, uu bigint, days array<date>"
+        columns = f"{_GROUP_COLUMNS}, {figures}, as_of date, part int"
         self._totals = KeyedTable(spark, f"{path}/totals", columns, _GROUP, "part")
 
     @property
@@ -106,7 +107,7 @@ class RollingTotals:
         self._progress.record(day)
 
     def _changes(self, entering: date, leaving: date) -> DataFrame:
-        """Per group on either day: what it gains in events and recipients, and whether it enters."""
+        """Per group on either day: its gain in events and recipients, and whether it enters."""
         enters = F.col("event_date") == entering
         moves = materialize(
             self._tallies.read([entering, leaving])

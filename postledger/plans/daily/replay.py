@@ -33,9 +33,10 @@ def deciding_runs(runs: DataFrame) -> DataFrame:
 def logged_builds(runs: DataFrame) -> dict[int, Build]:
     """The builds in a scheduler's log by run id, in the order in which they were started."""
     known = runs.where(F.col("job").isin(*DAYS_BACK))
+    logged = known.select(F.unix_micros("run_time"), "run_id", "job").collect()
     return {
         run_id: Build(job, _EPOCH + timedelta(microseconds=run_time))
-        for run_time, run_id, job in sorted(known.select(F.unix_micros("run_time"), "run_id", "job").collect())
+        for run_time, run_id, job in sorted(logged)
     }
 
 
@@ -48,8 +49,8 @@ def apply_builds(
 ) -> list[int]:
     """Bring the table to the state after some builds, and return the ids of those carried out.
 
-    Only the last build of a day leaves a trace, so the earlier ones are recorded as superseded by it
-    instead of being run. Builds that ``progress`` lists are skipped.
+    Only the last build of a day leaves a trace, so the earlier ones are recorded as superseded by
+    it instead of being run. Builds that ``progress`` lists are skipped.
     """
     completed = progress.finished()
     deciding = {build.day: run_id for run_id, build in builds.items()}
@@ -63,7 +64,9 @@ def apply_builds(
         for run_id, build in unrecorded.items():
             if build.day in days:
                 successor = None if run_id in due else deciding[build.day]
-                progress.record(f"run-{run_id}", **vars(build), day=build.day, superseded_by=successor)
+                progress.record(
+                    f"run-{run_id}", **vars(build), day=build.day, superseded_by=successor
+                )
     return carried_out
 
 

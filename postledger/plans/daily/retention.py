@@ -38,8 +38,8 @@ def retire_slices(table: SlicedTable, archive: SlicedTable, first_day: date) ->
     """Archive the counts of the slices before ``first_day``, delete them and return their days.
 
     Nothing is deleted unless the archive, read back, accounts for every row. Content that a stopped
-    run archived is not added again. Events that reach a day after it was retired are archived beside
-    its earlier counts, so a recipient of both counts twice.
+    run archived is not added again. Events that reach a day after it was retired are archived
+    beside its earlier counts, so a recipient of both counts twice.
     """
     expired = table.read().where(F.col("event_date") < first_day)
     sizes = dict(expired.groupBy("event_date").count().collect())
@@ -62,7 +62,9 @@ def retire_slices(table: SlicedTable, archive: SlicedTable, first_day: date) ->
 def history(table: SlicedTable, archive: SlicedTable) -> DataFrame:
     """Events and recipients per day, account, campaign and type, from the archive and the table."""
     figures = (F.sum(name).alias(name) for name in ("events", "uu"))
-    tiers = {"archive": archive.read().groupBy(*_GROUP).agg(*figures), "live": _counts(table.read())}
+    tiers = {
+        "archive": archive.read().groupBy(*_GROUP).agg(*figures), "live": _counts(table.read())
+    }
     archived, live = (
         counts.select(*_GROUP, F.lit(tier).alias("tier"), "events", "uu")
         for tier, counts in tiers.items()

@@ -31,7 +31,9 @@ def _suffix(day: date) -> str:
 
 def _shard_names(files: Files, folder: str, first_day: date, last_day: date) -> list[str]:
     first, last = (SHARD_PREFIX + _suffix(day) for day in (first_day, last_day))
-    return [name for name in files.names(folder, SHARD_PREFIX + "[0-9]" * 8) if first <= name <= last]
+    return [
+        name for name in files.names(folder, SHARD_PREFIX + "[0-9]" * 8) if first <= name <= last
+    ]
 
 
 def export_shards(

@@ -63,7 +63,7 @@ def apply_runs_strictly(
 
 
 def daily_build_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the logged builds strictly into a new daily table, and tell which were refused and why."""
+    """Run the logged builds strictly into a new daily table, and tell which were refused."""
     folder = output_folder(spark, "strict-builds")
     return apply_runs_strictly(
         inputs.build_runs(spark, data_dir),

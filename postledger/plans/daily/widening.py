@@ -59,8 +59,8 @@ def widen_daily(batches: DataFrame, path: str, columns: Sequence[NewColumn]) ->
     """Add columns to the daily table at ``path``, and return the days that were rewritten.
 
     A row takes all new values from the first copy with its id and timestamp, and keeps what it has
-    if there is none. Only slices that gain a value are rewritten, so a rerun finishes a stopped one,
-    and also fills the slices that were built since.
+    if there is none. Only slices that gain a value are rewritten, so a rerun finishes a stopped
+    one, and also fills the slices that were built since.
     """
     values = measure(_first_values(batches, columns))
     table = add_daily_columns(batches.sparkSession, path, {c.name: c.type for c in columns})
@@ -68,7 +68,9 @@ def widen_daily(batches: DataFrame, path: str, columns: Sequence[NewColumn]) ->
 
     # The history is far longer than the raw table, so its other days are dropped before the join.
     held = measure(values.rows.select(utc_date("timestamp").alias("held_day")).distinct())
-    recent = table.read().join(held.for_join, utc_date("timestamp") == F.col("held_day"), "left_semi")
+    recent = table.read().join(
+        held.for_join, utc_date("timestamp") == F.col("held_day"), "left_semi"
+    )
     gaining = recent.join(values.for_join, _MATCH).where(F.struct(*names) != F.col("found"))
     days = slices_of(gaining, "event_date")
 

@@ -18,7 +18,7 @@ TRIAL_LENGTH = 28 * DAY
 
 
 def enrolment_outcomes(enrolments: DataFrame, reactions: DataFrame) -> DataFrame:
-    """Add each enrolment's distinct ``clicks`` within the trial, and ``opt_outs``, which is 0 or 1."""
+    """Add each enrolment's distinct ``clicks`` within the trial, and ``opt_outs``, 0 or 1."""
     time, start = F.col("timestamp"), F.col("started_at")
     outcomes = (
         lookup(reactions, enrolments.select("enrolment_id", "started_at"), ["enrolment_id"])

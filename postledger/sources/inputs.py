@@ -104,7 +104,8 @@ def erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trial_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """``frequency_trial``: recipients with the weekly number of mails that they were assigned."""
-    return spark.read.schema(schemas.TRIAL_ENROLMENTS).parquet(f"{data_dir}/frequency_trial.parquet")
+    path = f"{data_dir}/frequency_trial.parquet"
+    return spark.read.schema(schemas.TRIAL_ENROLMENTS).parquet(path)
 
 
 def trial_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,8 +260,8 @@ class VersionedTable(SlicedTable):
 
     Each slice has the folders ``generation=0`` and ``generation=1``, and the newest list under
     ``_published`` says which is current. New rows are written once, over the other one, and appear
-    together with the next list. A reader that began before that finishes on the old rows, which stay
-    until the slice is replaced again. Other engines must follow the list, too.
+    together with the next list. A reader that began before that finishes on the old rows, which
+    stay until the slice is replaced again. Other engines must follow the list, too.
     """
 
     def read(self, slices: Collection | None = None) -> DataFrame:
@@ -297,14 +297,20 @@ class VersionedTable(SlicedTable):
         writer = writer.partitionBy(self.column, "generation").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-        filled = {name: self._files.names(folders[name], _VISIBLE) != before[name] for name in spare}
-        overwrite_with_nothing(self.spark, (folders[n] for n in spare if before[n] and not filled[n]))
+        filled = {
+            name: self._files.names(folders[name], _VISIBLE) != before[name] for name in spare
+        }
+        overwrite_with_nothing(
+            self.spark, (folders[n] for n in spare if before[n] and not filled[n])
+        )
         changes = {name: {"generation": spare[name], "filled": filled[name]} for name in spare}
         self._files.add_version(self._lists, published | changes)
 
     def forget_replaced(self) -> None:
         """Overwrite the generations that are no longer current. Readers still on them fail."""
-        spare = (self._generation(n, 1 - entry["generation"]) for n, entry in self._published().items())
+        spare = (
+            self._generation(n, 1 - entry["generation"]) for n, entry in self._published().items()
+        )
         overwrite_with_nothing(self.spark, [f for f in spare if self._files.names(f, _VISIBLE)])
 
     @property

@@ -46,7 +46,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def output_folder(spark: SparkSession, label: str) -> str:
     """An unused location under ``spark.postledger.output.dir``, for tables, exports and models.
 
-    Without that setting the run counts as a trial, and its results share the fate of its checkpoints.
+    Without that setting the run counts as a trial, and its results share the fate of its
+    checkpoints.
     """
     parent = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
     folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex[:12]}"

@@ -1,9 +1,11 @@
 """Keep the daily table exact while batches stream in.
 
-The slice of a day holds the first copies among the batches ingested on that day and the next. Beside
-the table lies the place in line of each id's first copy so far, without any of its fields. A
-micro-batch looks up only its own ids and appends the events that are new. If a copy was published before the stored one, the file that holds that is rewritten; if an earlier run wrote the file, its whole slice is. The order of arrival has no effect, and
-an event that was erased from the table does not return.
+The slice of a day holds the first copies among the batches ingested on that day and the next.
+Beside the table lies the place in line of each id's first copy so far, without any of its fields. A
+micro-batch looks up only its own ids and appends the events that are new. If a copy was published
+before the stored one, the file that holds that is rewritten; if an earlier run wrote the file, its
+whole slice is. The order of arrival has no effect, and an event that was erased from the table does
+not return.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +49,9 @@ def _winners(challengers: DataFrame, firsts: DataFrame, events: DataFrame) -> Da
     stored = events.select(*_EVENT_KEY, F.input_file_name().alias("file"))
     known = firsts.select(*_EVENT_KEY, F.struct(*ARRIVAL_ORDER, "belongs").alias("holder"))
     holders = (
-        matching(known.unionByName(stored, allowMissingColumns=True), challengers.select(*_EVENT_KEY))
+        matching(
+            known.unionByName(stored, allowMissingColumns=True), challengers.select(*_EVENT_KEY)
+        )
         .groupBy(*_EVENT_KEY)
         .agg(F.min("holder").alias("holder"), F.collect_set("file").alias("files"))
     )
@@ -63,13 +67,17 @@ def _apply(entering: DataFrame, displaced: DataFrame, daily: SlicedTable) -> Non
     def without_displaced(events: DataFrame) -> DataFrame:
         return lookup(events, measure(displaced.select(*_EVENT_KEY)).for_join, _EVENT_KEY, "anti")
 
-    files = [row.file for row in displaced.select(F.explode("files").alias("file")).distinct().collect()]
+    files = [
+        row.file for row in displaced.select(F.explode("files").alias("file")).distinct().collect()
+    ]
     if not daily.amend(entering, files, without_displaced):
         # This also removes the rows that an amendment left twice when it was stopped.
         days = slices_of(displaced, "event_date")
         staying = without_displaced(daily.read(days)).distinct()
         is_redone = F.col("event_date").isin(days)
-        daily.replace(staying.unionByName(entering.where(is_redone), allowMissingColumns=True), days)
+        daily.replace(
+            staying.unionByName(entering.where(is_redone), allowMissingColumns=True), days
+        )
         daily.append(entering.where(~is_redone))
 
 
@@ -89,7 +97,9 @@ def refresh_slices(challengers: DataFrame, table_path: str) -> None:
 def refresh_daily(batches: DataFrame, table_path: str, run: StreamRun) -> None:
     """Maintain the daily table at ``table_path`` from a stream of batches."""
     copies = event_copies(batches.select("message_id", "publish_time", "pt", "data"))
-    run.execute(for_each_batch(copies, lambda new, _: refresh_slices(new, table_path), _challengers))
+    run.execute(
+        for_each_batch(copies, lambda new, _: refresh_slices(new, table_path), _challengers)
+    )
 
 
 def read_daily(spark: SparkSession, table_path: str) -> DataFrame:

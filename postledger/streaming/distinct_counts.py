@@ -52,7 +52,9 @@ def count_distinct_into(
             .dropna(subset="value")
             .groupBy(*keys, "counter", "value")
             .agg(F.max("timestamp").alias("last_event_at"))
-            .select(*keys, "counter", "last_event_at", F.sha2(spelt, 256).substr(1, 32).alias("entry"))
+            .select(
+                *keys, "counter", "last_event_at", F.sha2(spelt, 256).substr(1, 32).alias("entry")
+            )
         )
 
     def add_to_table(sightings: DataFrame, batch_id: int) -> None:
@@ -66,7 +68,10 @@ def count_distinct_into(
         is_new, counter = F.col("is_new"), F.col("counter")
         gains = _with_novelty(sightings, seen, batch_id).select(
             *keys,
-            *((is_new & (counter == i)).cast("bigint").alias(name) for i, name in enumerate(counted)),
+            *(
+                (is_new & (counter == i)).cast("bigint").alias(name)
+                for i, name in enumerate(counted)
+            ),
             "last_event_at",
         )
         after = (

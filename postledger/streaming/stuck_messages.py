@@ -28,7 +28,8 @@ PATIENCE = timedelta(hours=6)
 def _pending_table(spark: SparkSession, path: str) -> KeyedTable:
     """Messages without an outcome. ``day`` is null while their deadline lies ahead."""
     columns = (
-        f"{MESSAGE_ID} string, processed_at timestamp, deadline timestamp, deferrals bigint, day date"
+        f"{MESSAGE_ID} string, processed_at timestamp, deadline timestamp, deferrals bigint, "
+        "day date"
     )
     return KeyedTable(spark, path, columns, [MESSAGE_ID, "day"], "day")
 
@@ -80,7 +81,9 @@ def update_pending(milestones: DataFrame, table_path: str) -> None:
         .drop("deferred_at")
         .withColumn("deadline", plus("processed_at", PATIENCE))
     )
-    unresolved = measure(messages.where(F.isnull("resolved_at") | (F.col("resolved_at") > deadline)))
+    unresolved = measure(
+        messages.where(F.isnull("resolved_at") | (F.col("resolved_at") > deadline))
+    )
     days = deferrals.slices_in(_days_between(unresolved.rows, F.col("first_deferred_at"), deadline))
     counts = (
         lookup(deferrals.read(days), unresolved.for_join, [MESSAGE_ID])

@@ -1 +1 @@
-"""Jobs on a few made-up rows at their ties, nulls and boundaries, with results worked out by hand."""
+"""Jobs on made-up rows at their ties, nulls and boundaries, with results worked out by hand."""

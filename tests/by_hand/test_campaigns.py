@@ -28,7 +28,9 @@ def test_ab_test_results(job_rows):
 def test_campaign_funnel(job_rows):
     steps = {
         "all at once": [("processed", 0), ("delivered", 0), ("open", 0), ("click", 0)],
-        "click too early": [("processed", 0), ("delivered", 5), ("open", 1), ("click", 6), ("open", 7)],
+        "click too early": [
+            ("processed", 0), ("delivered", 5), ("open", 1), ("click", 6), ("open", 7)
+        ],
         "never opened": [("processed", 0), ("delivered", 1), ("click", 2)],
         "delivered too early": [("delivered", 0), ("processed", 1), ("open", 2)],
         "never processed": [("delivered", 0)],

@@ -21,7 +21,9 @@ def test_opt_out_attribution(job_rows):
 
 
 def test_sends_after_opt_out(job_rows):
-    opt_outs = [("unsubscribe", 0), ("unsubscribe", 5), ("spamreport", 5), ("group_unsubscribe", -9)]
+    opt_outs = [
+        ("unsubscribe", 0), ("unsubscribe", 5), ("spamreport", 5), ("group_unsubscribe", -9)
+    ]
     events = [event(kind, after(s), email=email) for kind, s in opt_outs for email in (" A", "")]
     events += [delivery(seconds, "a", 1, sg_event_id=f"at {seconds}") for seconds in (0, 5, 6)]
     events += [delivery(9, "a", None), delivery(9, "", 1)]

@@ -70,7 +70,8 @@ def test_soft_bounce_streaks(job_rows):
     bounces = [(" A@x", 0, "4.0"), ("a@x", 1, "4.1"), ("a@x", DAY, "4.3"), ("a@x", DAY, "4.2")]
     bounces += [("a@x", 2 * DAY, "5.1"), ("b@x", 0, "4.1"), ("c@x", 0, None), (" ", 0, "4.1")]
     events = [event("bounce", after(s), email=email, status=code) for email, s, code in bounces]
-    assert job_rows("soft_bounce_streaks", [*events, event("delivered", after(0), email="A@X")]) == [
+    events.append(event("delivered", after(0), email="A@X"))
+    assert job_rows("soft_bounce_streaks", events) == [
         ("a@x", after(0), 2, after(1), "4.3"), ("b@x", None, 1, after(0), "4.1")
     ]
 

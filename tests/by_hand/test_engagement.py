@@ -114,7 +114,9 @@ def test_link_tag_performance(job_rows):
     ]
     events = [event("click", after(0), url=url, email="a", marketing_campaign_id=1) for url in urls]
     assert job_rows("link_tag_performance", events) == [
-        ("a b", "x=y?z", "café", 2, 1, 1), (None, None, "50%+off", 1, 1, 1), (None, None, None, 1, 1, 1)
+        ("a b", "x=y?z", "café", 2, 1, 1),
+        (None, None, "50%+off", 1, 1, 1),
+        (None, None, None, 1, 1, 1),
     ]
 
 
@@ -128,7 +130,10 @@ def test_top_links_by_week(job_rows):
         (date(2024, 5, 6), 1, "i", 1, 0, 1.0, 11),
         (first_week, 1, "j", 2, 0, 0.166667, None),
         (first_week, 2, "k", 1, 1, 0.083333, None),
-        *((first_week, place, url, 1, 0, 0.083333, None) for place, url in enumerate("abcdefgh", 3)),
+        *(
+            (first_week, place, url, 1, 0, 0.083333, None)
+            for place, url in enumerate("abcdefgh", 3)
+        ),
         (date(2024, 5, 20), 1, "i", 1, 0, 1.0, None),
     ]
 

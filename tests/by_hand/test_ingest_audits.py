@@ -12,7 +12,9 @@ def copy(event_id, happened, published, **columns):
 
 
 def test_late_events(job_rows):
-    delays = {"a": -1, "b": 0, "c": DAY - 1, "d": DAY, "e": DAY + 28_800, "f": DAY + 28_800.5, None: 0}
+    delays = {
+        "a": -1, "b": 0, "c": DAY - 1, "d": DAY, "e": DAY + 28_800, "f": DAY + 28_800.5, None: 0
+    }
     batches = [copy(event_id, 10, published) for event_id, published in delays.items()]
     batches += [copy("a", 10, 9 * DAY), copy("ahead", DAY + 1, DAY + 0.5)]
     batches += [batch(after(0), [{"sg_event_id": "undated first"}]), copy("undated first", 0, 1)]
@@ -40,7 +42,9 @@ def test_ingest_gaps(job_rows):
 
 def test_category_event_counts(job_rows):
     written = ["a", '["a"]', ["a", "A", "a", 1, ["b"]], [], 5, None]
-    events = [element(str(n), "open", after(0), category=c, email="x") for n, c in enumerate(written)]
+    events = [
+        element(str(n), "open", after(0), category=c, email="x") for n, c in enumerate(written)
+    ]
     events += [element(event_id, "open", after(0), category="ignored") for event_id in ("0", None)]
     assert job_rows("category_event_counts", mail_batches=[batch(after(0), events)]) == [
         ("A", "open", 1, 1), ('["a"]', "open", 1, 1), ("a", "open", 2, 1), (None, "open", 3, 1)
@@ -60,7 +64,9 @@ def test_event_quarantine(job_rows):
 
 def test_replayed_deliveries(job_rows):
     original = post(5, after(0), b"[]")
-    changes = {6: {}, 1: {"received_at": after(1.9)}, 7: {"endpoint": "south"}, 8: {"signature": "x"}}
+    changes = {
+        6: {}, 1: {"received_at": after(1.9)}, 7: {"endpoint": "south"}, 8: {"signature": "x"}
+    }
     changes |= {9: {"signature": ""}, 10: {"signature": ""}, 11: {"body": None}, 12: {"body": None}}
     posts = [original, *(original | {"delivery_id": n} | change for n, change in changes.items())]
     assert job_rows("replayed_deliveries", webhook_deliveries=posts) == [(1, 5, 2, 1), (6, 5, 1, 0)]
@@ -69,12 +75,18 @@ def test_replayed_deliveries(job_rows):
 def test_cross_day_duplicates(job_rows):
     stored = [("a", -1), ("a", 0), ("a", 9 * DAY), ("A", 0), (None, 0), (None, DAY)]
     events = [event("open", after(seconds), sg_event_id=event_id) for event_id, seconds in stored]
-    assert job_rows("cross_day_duplicates", events) == [("a", 3, date(2024, 4, 30), date(2024, 5, 10))]
+    assert job_rows("cross_day_duplicates", events) == [
+        ("a", 3, date(2024, 4, 30), date(2024, 5, 10))
+    ]
 
 
 def test_daily_completeness(job_rows):
-    events = [event("open", after(s), sg_event_id=name) for name, s in [("stored", 0), ("moved", -1)]]
-    arrivals = [("stored", 0), ("moved", 2 * DAY - 1), ("moved", 9 * DAY), ("late", 2 * DAY), (None, 0)]
+    events = [
+        event("open", after(s), sg_event_id=name) for name, s in [("stored", 0), ("moved", -1)]
+    ]
+    arrivals = [
+        ("stored", 0), ("moved", 2 * DAY - 1), ("moved", 9 * DAY), ("late", 2 * DAY), (None, 0)
+    ]
     batches = [copy(event_id, 0, published) for event_id, published in arrivals]
     batches.append(batch(after(0), [element("far ahead", "open", at("9999-12-31"))]))
     assert job_rows("daily_completeness", events, mail_batches=batches) == [

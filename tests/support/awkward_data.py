@@ -156,8 +156,8 @@ def _delivery_rows(draw: random.Random, batches: list[dict]) -> list[dict]:
 def _trial_tables(draw: random.Random) -> dict[str, list[dict]]:
     start = at("2024-03-31")
     enrolments = [
-        {"enrolment_id": number, "email": draw.choice(EMAILS), "weekly_mails": draw.choice([1, 3, 6])}
-        for number in range(60)
+        {"enrolment_id": n, "email": draw.choice(EMAILS), "weekly_mails": draw.choice([1, 3, 6])}
+        for n in range(60)
     ]
     reactions = [
         {

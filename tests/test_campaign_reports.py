@@ -122,7 +122,9 @@ def test_reports_read_only_the_slices_and_columns_they_need(spark, tmp_path):
 
 
 @pytest.mark.parametrize("report", [CampaignReports.detail, CampaignReports.click_ranking])
-def test_recipients_are_cut_to_the_period_before_a_shuffle_and_never_sorted(spark, sample_dir, report):
+def test_recipients_are_cut_to_the_period_before_a_shuffle_and_never_sorted(
+    spark, sample_dir, report
+):
     made = CampaignReports(inputs.daily_events(spark, sample_dir), DEFAULT_SETTINGS)
     plan = executed_plan(report(made)).partition("Initial Plan")[0]
     assert not re.search(r"SortAggregate.*email", plan)

@@ -212,7 +212,9 @@ def test_refused_runs_keep_the_slice_of_the_last_accepted_one(spark, table, prog
     runs = [{"run_id": n, "job": job, "run_time": at(f"2024-06-{time}")} for n, job, time in log]
     bad = batch("2024-06-07 10:00", [{"timestamp": "noon", "sg_user_id": 1.5}], message_id="q")
     batches = batch_frame(spark, [arrival("2024-06-07 08:00", name) for name in "ab"] + 2 * [bad])
-    found = strict.apply_runs_strictly(frame(spark, runs, schemas.BUILD_RUNS), batches, table, progress)
+    found = strict.apply_runs_strictly(
+        frame(spark, runs, schemas.BUILD_RUNS), batches, table, progress
+    )
     assert values(found, *found.columns) == [
         (2, june(7), "refused", 2, "q", 0, "sg_user_id", 2),
         (4, june(6), "refused", 2, "q", 0, "sg_user_id", 1),
@@ -239,7 +241,9 @@ def test_new_columns_come_from_the_first_match_and_survive_later_writes(spark, t
     widened = daily_table(spark, table.path)
     build_slice(batch_frame(spark, [arrival("2024-06-08", "new")]), widened, TODAY)
     found = inputs.read_daily(spark, table.path)
-    assert found.columns == [*schemas.DAILY_EVENTS.names, "ip", "response", "smtp_id", "asm_group_id"]
+    assert found.columns == [
+        *schemas.DAILY_EVENTS.names, "ip", "response", "smtp_id", "asm_group_id"
+    ]
     assert values(found, "sg_event_id", "event", "ip", "asm_group_id") == [
         ("old7", "open", "first", 4), ("new", "open", None, None), ("old6", "open", None, None)
     ]

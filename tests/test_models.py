@@ -123,7 +123,9 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir):
     check_recommendations(spark, data_dir, DEFAULT_CUT_OFF)
 
 
-def test_recommendations_also_beat_popularity_on_an_earlier_split(spark, large_sample_dir, tmp_path):
+def test_recommendations_also_beat_popularity_on_an_earlier_split(
+    spark, large_sample_dir, tmp_path
+):
     earlier = cut_off_at(DEFAULT_CUT_OFF, large_sample_dir, tmp_path)
     assert check_recommendations(spark, earlier, at("2024-03-01")) >= 50
 
@@ -279,7 +281,9 @@ def test_every_open_is_stored_and_counted_as_scored_or_unscored(spark, awkward_d
     scored = F.col("machine_probability").between(0, 1).eqNullSafe(True).alias("scored")
     assert_same_rows(stored.select("event_date", "sg_event_id", scored), sql(awkward_dir, opens))
     counts = tuple(rates.agg(F.sum("opens"), F.sum("unscored_opens")).first())
-    assert min(counts) > 0 and counts == (stored.where(scored).count(), stored.where(~scored).count())
+    assert min(counts) > 0 and counts == (
+        stored.where(scored).count(), stored.where(~scored).count()
+    )
 
 
 def test_a_keen_reader_of_two_mails_a_day_is_not_held_to_one(spark, tmp_path):
@@ -288,7 +292,9 @@ def test_a_keen_reader_of_two_mails_a_day_is_not_held_to_one(spark, tmp_path):
         for n in range(14 * 10)
         for kind in ("delivered", "open", "click")
     ]
-    advice = send_frequency.send_frequency_uplift(spark, write_folder(tmp_path, mail_events_daily=events))
+    advice = send_frequency.send_frequency_uplift(
+        spark, write_folder(tmp_path, mail_events_daily=events)
+    )
     assert values(advice, "weekly_mails", "weekly_cap") == [(14, 15)]
 
 
@@ -321,7 +327,8 @@ def test_frequency_advice_recovers_a_planted_fatigue(spark, tmp_path):
 def test_those_promised_more_clicks_per_mail_gave_more_in_the_trial(spark, large_sample_dir):
     advice = send_frequency.send_frequency_uplift(spark, large_sample_dir).drop("weekly_mails")
     outcomes = enrolment_outcomes(
-        inputs.trial_enrolments(spark, large_sample_dir), inputs.trial_events(spark, large_sample_dir)
+        inputs.trial_enrolments(spark, large_sample_dir),
+        inputs.trial_events(spark, large_sample_dir),
     )
     table = outcomes.join(advice, "email").toPandas()
     thirds = table.groupby(pd.qcut(table["extra_clicks"], 3, labels=False))

@@ -182,7 +182,11 @@ def test_no_size_of_number_key_string_or_nesting_costs_a_payload_its_events(spar
     )
     assert values(copies, "attempt")[0] == 1001 * "7"
     assert values(key_census(batches), "json_key", "json_type") == [
-        ("attempt", "number"), (long_key, "number"), ("url", "string"), ("x", "array"), ("x", "string")
+        ("attempt", "number"),
+        (long_key, "number"),
+        ("url", "string"),
+        ("x", "array"),
+        ("x", "string"),
     ]
     assert cut_elements(texts[1].encode(), {0, 2, 3}) == f'[{{"x":{deep},"url":"[b"}}]'.encode()
 
@@ -194,7 +198,7 @@ def test_negative_zero_keeps_its_sign_and_the_other_fields_their_values(spark, d
     opening = b'[{"attempt": -0 ,"sg_user_id":-0},'
     made = [row | {"data": opening + row["data"][1:]} for row in damaged_batches[:1500]]
     copies = event_copies(batch_frame(spark, made), ["attempt", "sg_user_id", "email"]).toArrow()
-    assert {row[1:] for row in values(copies, "position", "attempt", "sg_user_id") if not row[0]} == {
+    assert {(row["attempt"], row["sg_user_id"]) for row in rows(copies) if not row["position"]} == {
         ("-0", 0)
     }
     assert Counter(values(copies, "message_id", "position", "email")) == Counter(

@@ -107,7 +107,8 @@ def test_a_reader_of_a_versioned_table_outlasts_a_replacement(spark, tmp_path):
     table.append(local_frame(spark, [("d", TUESDAY)], SCHEMA))
     table.replace(local_frame(spark, [], SCHEMA), [MONDAY])
     table.forget_replaced()
-    assert values(table.read(), "name") == values(spark.read.parquet(table.path), "name") == ["c", "d"]
+    assert values(table.read(), "name") == ["c", "d"]
+    assert values(spark.read.parquet(table.path), "name") == ["c", "d"]
 
 
 def test_a_plain_table_cannot_be_opened_as_a_versioned_one(spark, table):
