@@ -35,6 +35,8 @@ _LIKE_STRUCTURE = r"[\[{]|\\u00[57][bB]"
 _LIKE_ANY_TYPE = r'[-0-9\[{\\]|[tf][a-z]{0,4}+["\\]'
 _REST_OF_KEY = r'(?:[^"\\]++|\\.)*+"\s*+:'
 _NEGATIVE_ZERO = r"-0(?<=[\[:,\s]-0)\s*+[,\]}]"
+# No text of this many bytes can exceed one of the parser's limits.
+_WITHIN_ALL_LIMITS = 1000
 
 
 def utf8_text(data: Column) -> Column:
@@ -103,7 +105,12 @@ def _record_type(keys: Sequence[str]) -> str:
 def object_record(marked: Column, keys: Sequence[str]) -> Column:
     """The marked values of some top-level keys, as a struct; null if the value is no object."""
     wanted = F.filter(_members(marked), lambda member: member["key"].isin(*keys))
-    return flat_record(wanted, _record_type(keys))
+    is_plain = (F.octet_length(marked) <= _WITHIN_ALL_LIMITS) & ~marked.rlike(_NEGATIVE_ZERO)
+    return (
+        F.when(~marked.startswith("{"), None)
+        .when(is_plain, F.from_json(marked, _record_type(keys)))
+        .otherwise(flat_record(wanted, _record_type(keys)))
+    )
 
 
 def array_records(marked: Column, keys: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ that are not a JSON array hold no copies, and no content makes these operators f
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +62,17 @@ def is_unconvertible(record: Column, name: str) -> Column:
     return json_text.scalar_text(record[name]).isNotNull() & typed_field(record, name).isNull()
 
 
+@cache
+def _records_of(fields: tuple[str, ...]) -> Column:
+    """Building this expression takes longer than parsing a small table, so it is built once."""
+    return json_text.array_records(F.col("marked"), fields).alias("records")
+
+
+@cache
+def _typed(name: str) -> Column:
+    return typed_field(F.col("record"), name)
+
+
 def payload_records(
     batches: DataFrame, fields: Sequence[str], *, keep_types: bool = False
 ) -> DataFrame:
@@ -75,7 +87,7 @@ def payload_records(
     return (
         batches.select(*carried, payload_text().alias("text"))
         .select(*carried, mark(F.col("text")).alias("marked"))
-        .select(*carried, json_text.array_records(F.col("marked"), fields).alias("records"))
+        .select(*carried, _records_of(tuple(fields)))
         .withColumn("readable", F.col("records").isNotNull())
         .select(*carried, "readable", F.posexplode_outer("records").alias("position", "record"))
     )
@@ -83,9 +95,7 @@ def payload_records(
 
 def with_typed_fields(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The rows of ``payload_records`` with one typed column per field in place of the record."""
-    record = F.col("record")
-    typed = records.select("*", *(typed_field(record, name) for name in fields))
-    return typed.drop("record", "readable")
+    return records.select("*", *map(_typed, fields)).drop("record", "readable")
 
 
 def event_copies(batches: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:

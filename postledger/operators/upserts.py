@@ -146,7 +146,8 @@ class CombinedTable(KeyedTable):
         read only if that result is used, which must happen before the next update.
         """
         measured = measure(self._with_bucket(arrivals))
-        checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)"))
+        row_hash = F.xxhash64(*arrivals.columns, *map(F.isnull, arrivals.columns))
+        checksum = F.sum(row_hash.cast("decimal(20, 0)"))
         note = f"{self.slices.path}/_merged/{measured.rows.agg(checksum).first()[0]}.json"
         if self._files.exists(note):
             return arrivals.limit(0).withColumn("change_type", F.lit("updated"))
