@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postledger.llm.columns import text_of
@@ -168,3 +168,26 @@ def likeness(old_tree: Column, new_tree: Column) -> Column:
         lambda total, edit: total + edit.old_end - edit.old_start + edit.new_end - edit.new_start,
     )
     return 1 - changed / F.greatest(old_tree["n_chars"] + new_tree["n_chars"], F.lit(1))
+
+
+def changes_between(old_docs: DataFrame, new_docs: DataFrame) -> DataFrame:
+    """Compare two snapshots of a corpus: per ``doc_id``, its ``change`` and its ``edits``.
+
+    The change is added, removed, unchanged or edited, and only the last has edits. Trees are built
+    where the texts lie and are shuffled in their place. Null is an id like any other, and of
+    several rows with one id that with the least root counts. Other columns are ignored, and either
+    table may be empty.
+    """
+
+    def trees(docs: DataFrame, side: str) -> DataFrame:
+        return docs.select("doc_id", merkle_tree("text").alias(side))
+
+    both = trees(old_docs, "old").unionByName(trees(new_docs, "new"), allowMissingColumns=True)
+    paired = both.groupBy("doc_id").agg(F.min("old").alias("old"), F.min("new").alias("new"))
+    old, new = F.col("old"), F.col("new")
+    is_edited = old["root"] != new["root"]
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(is_edited, "edited")
+    edits = locate_edits(F.when(is_edited, old), F.when(is_edited, new))
+    return paired.select(
+        "doc_id", change.otherwise("unchanged").alias("change"), edits.alias("edits")
+    )

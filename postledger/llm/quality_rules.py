@@ -129,7 +129,8 @@ def _boilerplate(texts: DataFrame, limits: Limits) -> DataFrame:
     occurrences = distinct.withColumn("total", total).select(
         "host", "text_key", "total", F.posexplode("lines").alias("position", "found")
     )
-    lost = lookup(occurrences.select("*", "found.*"), frequent.for_join, ["host", "line"])
+    occurrences = occurrences.select("*", "found.*").where("chars > 0")
+    lost = lookup(occurrences, frequent.for_join, ["host", "line"])
     return lost.groupBy("host", "text_key").agg(
         F.collect_list("position").alias("removed"),
         (1 - F.sum("chars") / F.max("total")).alias("share_left"),

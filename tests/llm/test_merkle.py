@@ -6,9 +6,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postledger.llm import merkle
-from postledger.llm.merkle import likeness, locate_edits, merkle_tree
+from postledger.llm.merkle import changes_between, likeness, locate_edits, merkle_tree
 from postledger.sources.workspace import local_frame
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 
 TEXT = st.text("ab .!\n。🙂", max_size=40)
 
@@ -65,5 +65,16 @@ def test_odd_documents_have_equal_roots_just_if_their_texts_are_equal(spark):
     assert all(row.tree.n_chars == len(row.text or "") for row in found)
 
 
+def test_two_snapshots_are_compared_by_id(spark):
+    later = [row for row in odd_rows() if row[0] not in (4, 5)]
+    later += [(4, "One\nTwo", "b"), (12, None, None)]
+    changes = changes_between(odd_documents(spark), documents(spark, later))
+    assert changes.count() == len({doc_id for doc_id, _, _ in odd_rows()}) + 1
+    assert sorted(changes.where("change != 'unchanged' OR edits IS NOT NULL").collect()) == [
+        (4, "edited", [(0, 3, 0, 7)]), (5, "removed", None), (12, "added", None)
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert documents(spark, []).select(merkle_tree("text")).collect() == []
+    assert changes_between(documents(spark, []), documents(spark, [])).collect() == []
