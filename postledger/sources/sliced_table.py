@@ -4,7 +4,7 @@ A table is an ordinary ``column=value`` folder tree that any engine can read. Sp
 partition overwrite does the replacing. Two things are added to it:
 
 * A slice that is replaced by no rows loses all its files; Spark would leave the old rows in place.
-  Only Spark's writer ever takes stored data away, so the bare folder remains.
+  Only Spark's writer takes away what an earlier run stored, so the bare folder remains.
 * New content for existing slices is first written in full under ``_pending``. From then on
   ``read`` serves these slices from there, so it never shows a half-replaced one, and after a stop
   the next write finishes the replacement.
