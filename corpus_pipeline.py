@@ -52,8 +52,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts have no ids, and repeated rows are all encoded.
     """
     bpe = ByteBpe(spark, queries.vocabulary_path(queries.RANKS_FILE))
-    encoded = docs.select("doc_id", "source", bpe.encode("text").alias("ids"))
-    return encoded.select("doc_id", *queries.round_trip_digests(bpe, F.col("ids")), "source", "ids")
+    encoded = docs.select("doc_id", "source", bpe.round_trip("text").alias("trip"))
+    digests = queries.round_trip_digests(F.col("trip"))
+    return encoded.select("doc_id", *digests, "source", "trip.ids")
 
 
 STAGES = [

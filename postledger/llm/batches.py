@@ -54,6 +54,7 @@ def slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
             yield texts[start:end]
     # The worker now waits for its next task, and would keep what this one freed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _opens_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

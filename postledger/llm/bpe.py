@@ -136,17 +136,17 @@ def _concatenate(tokens: np.ndarray) -> bytes:
     return _concatenate(tokens[:middle]) + _concatenate(tokens[middle:])
 
 
-def _decode(ids: pa.Array | None, spellings: np.ndarray) -> bytes:
-    if ids is None:
-        return b""
-    known = ids.drop_null().to_numpy().clip(-1, len(spellings) - 1)
-    return _concatenate(spellings[known])
+def _decode(lists: pa.ListArray, spellings: np.ndarray) -> pa.Array:
+    def spelt(ids: pa.Array) -> bytes:
+        return _concatenate(spellings[ids.drop_null().to_numpy().clip(-1, len(spellings) - 1)])
+
+    return pa.array([spelt(ids.values) if ids.is_valid else b"" for ids in lists], pa.binary())
 
 
 class ByteBpe:
     """Column functions for the vocabulary in a rank file: lines of a base64 token and its id.
 
-    Both work row by row without a shuffle, so repeated rows, other columns and empty tables need no
+    They work row by row without a shuffle, so repeated rows, other columns and empty tables need no
     care. Texts of any length are encoded whole, and no text stands for a special token.
     """
 
@@ -175,7 +175,18 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings = np.array(_spellings(ranks.value), object)
-            for batch in batches:
-                yield pa.array([_decode(row.values, spellings) for row in batch], pa.binary())
+            return (_decode(lists, spellings) for lists in batches)
 
         return bpe_decode(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one pass."""
+        ranks = self._ranks
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            spellings = np.array(_spellings(ranks.value), object)
+            for ids in encode_by_words(batches, TreeEncoder(ranks.value).encode):
+                yield pa.StructArray.from_arrays([ids, _decode(ids, spellings)], ["ids", "decoded"])
+
+        return bpe_round_trip(text_of(text))

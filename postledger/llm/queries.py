@@ -58,16 +58,16 @@ def bpe_round_trip(
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
     bpe = ByteBpe(spark, vocabulary_path(RANKS_FILE, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", bpe.encode("text").alias("ids"))
-    return encoded.select("doc_id", *round_trip_digests(bpe, F.col("ids")))
+    encoded = docs.select("doc_id", bpe.round_trip("text").alias("trip"))
+    return encoded.select("doc_id", *round_trip_digests(F.col("trip")))
 
 
-def round_trip_digests(bpe: ByteBpe, ids: Column) -> list[Column]:
+def round_trip_digests(trip: Column) -> list[Column]:
     """``n_tokens``, and the SHA-256 of the ids as spaced decimals and of their decoded bytes."""
     return [
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"),
+        F.size(trip["ids"]).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", trip["ids"].cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
     ]
 
 

@@ -99,9 +99,10 @@ def bpe(spark):
 
 def test_odd_documents_make_the_round_trip(spark, bpe):
     encoded = odd_documents(spark).select("text", bpe.encode("text").alias("tokens"))
-    found = encoded.withColumn("decoded", bpe.decode("tokens")).collect()
+    found = encoded.select("*", bpe.decode("tokens"), bpe.round_trip("text")).collect()
     assert len(found) == len(odd_rows())
-    for text, tokens, decoded in found:
+    for text, tokens, decoded, both in found:
+        assert tuple(both) == (tokens, decoded)
         assert tokens == library().encode_ordinary(text or "")
         assert decoded == (text or "").encode()
 
