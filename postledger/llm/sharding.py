@@ -29,15 +29,19 @@ def document_size(text: Column | str = "text") -> Column:
 
 
 class _Line:
-    """Groups with ``start`` and ``end`` on a line of bytes, read a few pages at a time."""
+    """Groups with ``start`` and ``end`` on a line of bytes, read a few pages at a time.
 
-    def __init__(self, groups: DataFrame, page_bytes: int) -> None:
+    ``largest`` has the start and size of as many groups as there are shards, by falling size.
+    """
+
+    def __init__(self, groups: DataFrame, shards: int, page_bytes: int) -> None:
         self._groups = groups
         self._pages: dict[int, list[Row]] = {}
-        size = F.col("end") - F.col("start")
-        figures = groups.agg(F.max("end"), F.max(size), F.percentile_approx(size, 0.5, 100)).first()
-        self.length, self.largest_group, usual_group = (figure or 0 for figure in figures)
-        self._page_bytes = min(page_bytes, _PAGE_GROUPS * usual_group)
+        size = (F.col("end") - F.col("start")).alias("size")
+        length, usual_size = groups.agg(F.max("end"), F.percentile_approx(size, 0.5, 100)).first()
+        self._page_bytes = min(page_bytes, _PAGE_GROUPS * (usual_size or 1))
+        self.length = length or 0
+        self.largest = groups.select("start", size).orderBy(F.desc("size"), "start").take(shards)
 
     def around(self, position: int, stride: int) -> tuple[int, int]:
         """The nearest boundaries at or before, and at or after, a position.
@@ -59,9 +63,10 @@ class _Line:
         wanted = sorted({position // size + side for position in positions for side in (-1, 0, 1)})
         first, last = F.expr(f"start div {size}"), F.expr(f"(end - 1) div {size}")
         spans_one = F.exists(constant_array(wanted, "long"), lambda page: page.between(first, last))
-        found = sorted(
-            self._groups.where(first.isin(wanted) | (last > first) & spans_one).collect()
+        in_range = self._groups.where(
+            f"end > {wanted[0] * size} AND start < {(wanted[-1] + 1) * size}"
         )
+        found = sorted(in_range.where(first.isin(wanted) | (last > first) & spans_one).collect())
         if len(self._pages) > _PAGES_KEPT:
             self._pages.clear()
         for page in wanted:
@@ -77,31 +82,43 @@ def _least_capacity(line: _Line, shards: int) -> int:
             reached, _ = line.around(reached + capacity, capacity)
         return reached == line.length
 
-    even = -(-line.length // shards)
-    candidates = range(max(even, line.largest_group), even + line.largest_group + 1)
+    even, largest = -(-line.length // shards), max((size for _, size in line.largest), default=0)
+    candidates = range(max(even, largest), even + largest + 1)
     if is_feasible(candidates[0]):
         return candidates[0]
     return candidates[bisect_left(candidates, True, key=is_feasible)]
 
 
+def _even_share(line: _Line, position: int, shards: int) -> int:
+    """The bytes per shard from a position on, if each oversized group takes a shard by itself."""
+    rest = line.length - position
+    for start, size in line.largest:
+        if size * shards <= rest:
+            break
+        if start >= position:
+            rest, shards = rest - size, shards - 1
+    return max(-(-rest // shards), 1)
+
+
 def _cuts(line: _Line, shards: int) -> list[int]:
     """Where each shard but the first begins.
 
     One huge group can force a capacity that leaves the other shards slack. Within what the capacity
-    allows, each cut then takes an even share of the rest, so that no shard is needlessly empty.
+    allows, each cut then takes an even share of the rest, and leaves every later shard a group.
     """
     capacity = _least_capacity(line, shards)
-    earliest = [line.length]
+    # By the number of shards after a cut: how early it can be, and how late without an empty one.
+    earliest, last_chance = [line.length], [line.length]
     for _ in range(shards - 1):
         earliest.append(line.around(earliest[-1] - capacity, -capacity)[1])
+        last_chance.append(line.around(last_chance[-1] - 1, -1)[0])
     cuts = [0]
     for later in range(shards - 1, 0, -1):
-        share = -(-(line.length - cuts[-1]) // (later + 1))
-        ideal = cuts[-1] + share
-        before, after = line.around(ideal, share)
-        even = before if before > cuts[-1] and ideal - before <= after - ideal else after
-        latest, _ = line.around(cuts[-1] + capacity, share)
-        cuts.append(min(max(even, earliest[later]), latest))
+        start, share = cuts[-1], _even_share(line, cuts[-1], later + 1)
+        even = min(line.around(start + share, share), key=lambda cut: abs(cut - start - share))
+        _, after_one_group = line.around(start + 1, share)
+        latest, _ = line.around(start + capacity, share)
+        cuts.append(max(min(even, last_chance[later], latest), earliest[later], after_one_group))
     return cuts[1:]
 
 
@@ -117,7 +134,10 @@ def _plan_files(sized: DataFrame, shards: int, page_bytes: int) -> list[Row]:
     groups = placed.groupBy("key.group").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end")
     )
-    line = _Line(stored(groups.drop("group"), new_folder(spark, "shard-groups")), page_bytes)
+    groups = stored(
+        groups.drop("group").sortWithinPartitions("start"), new_folder(spark, "shard-groups")
+    )
+    line = _Line(groups, shards, page_bytes)
     file_bytes = line.length // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
 
     keys = placed.groupBy("key").agg(*(F.min(name).alias(name) for name in totals))

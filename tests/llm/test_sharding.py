@@ -3,11 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from postledger.llm import sharding
 from postledger.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import assert_extra_columns_survive, bag, documents, odd_documents, odd_rows
 
@@ -33,6 +37,32 @@ def shard_sizes(rows):
     return sizes
 
 
+class LineInMemory:
+    def __init__(self, sizes):
+        self.bounds = list(accumulate(sizes, initial=0))
+        self.length = self.bounds[-1]
+        self.largest = sorted(zip(self.bounds, sizes), key=lambda group: -group[1])
+
+    def around(self, position, _):
+        before = max((bound for bound in self.bounds if bound <= position), default=0)
+        return before, min((b for b in self.bounds if b >= position), default=self.length)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 500), max_size=25), st.integers(1, 9))
+def test_cuts_are_optimal_and_leave_no_shard_empty_without_need(sizes, shards):
+    line = LineInMemory(sizes)
+    cuts = sharding._cuts(line, shards)
+    taken = [end - start for start, end in pairwise([0, *cuts, line.length])]
+    assert set(cuts) <= set(line.bounds) and len(taken) == shards and min(taken) >= 0
+    assert max(taken) == least_greatest_size(sizes, shards)
+    assert sum(map(bool, taken)) == min(len(sizes), shards)
+
+
+def test_the_shards_beside_a_huge_last_group_are_even():
+    assert sharding._cuts(LineInMemory([*70 * [1], 100]), 8) == [10, 20, 30, 40, 50, 60, 70]
+
+
 @pytest.mark.parametrize(("seed", "shards", "page_bytes"), [(0, 8, 1 << 18), (1, 5, 64), (2, 1, 9)])
 def test_the_greatest_shard_is_as_small_as_can_be(spark, as_if_large, seed, shards, page_bytes):
     chooser = random.Random(seed)
