@@ -13,6 +13,8 @@ KNOWN_WORD_BYTES = 6 << 20
 ID_LISTS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 2048
 
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 # Bytes with which no white space character begins in UTF-8.
 _OPENS_WORD = np.arange(256) > 0x20
 _OPENS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -81,28 +83,32 @@ def rejoined(words: pa.Array) -> pa.Array:
     return cut_at(data, starts[stands_alone]).cast(pa.string())
 
 
-def encode_by_words(
-    batches: Iterable[pa.Array], encode: Callable[[pa.Array], pa.ListArray]
-) -> Iterator[pa.ListArray]:
-    """The token ids of texts, asking ``encode`` only for words that it has not met lately.
+class WordwiseEncoder:
+    """Gives the token ids of texts, asking ``encode`` only for words that it has not met lately.
 
     Texts are cut before each space that is not followed by white space, and between a to z and a
     full stop or comma. The byte-level split pattern always begins a match there, so the cuts change
     no token.
     """
-    known, known_ids = nothing = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
-    for texts in slices(batches):
-        if len(byte_view(known)[0]) > KNOWN_WORD_BYTES:
-            known, known_ids = nothing
+
+    def __init__(self, encode: Encoder) -> None:
+        self._encode = encode
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if len(byte_view(self._words)[0]) > KNOWN_WORD_BYTES:
+            self._forget()
         data, offsets = byte_view(texts)
-        starts = _word_starts(data, offsets)
-        numbered = pa.concat_arrays([known, cut_at(data, starts)]).dictionary_encode()
-        new = numbered.dictionary[len(known) :]
-        encoded = (
-            encode(new[at : at + _WORDS_PER_CALL]) for at in range(0, len(new), _WORDS_PER_CALL)
-        )
-        known_ids = pa.concat_arrays([known_ids, *encoded])
-        by_word = known_ids.take(numbered.indices[len(known) :])
-        known = numbered.dictionary
+        starts, known = _word_starts(data, offsets), len(self._words)
+        numbered = pa.concat_arrays([self._words, cut_at(data, starts)]).dictionary_encode()
+        self._words = numbered.dictionary
+        calls = range(known, len(self._words), _WORDS_PER_CALL)
+        encoded = (self._encode(self._words.slice(first, _WORDS_PER_CALL)) for first in calls)
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+
+        by_word = self._ids.take(numbered.indices[known:])
         text_offsets = by_word.offsets.take(np.searchsorted(starts, offsets))
-        yield pa.ListArray.from_arrays(text_offsets, by_word.values)
+        return pa.ListArray.from_arrays(text_offsets, by_word.values)
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)

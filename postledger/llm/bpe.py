@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from postledger.llm.batches import encode_by_words, limit_batches
+from postledger.llm.batches import WordwiseEncoder, limit_batches, slices
 from postledger.llm.columns import text_of
 
 # The split pattern that goes with byte-level rank files.
@@ -129,6 +129,10 @@ class TreeEncoder:
         return _remembered(self._windows, window, tuple(fresh))
 
 
+def _encode(batches: Iterator[pa.Array], ranks: dict[bytes, int]) -> Iterator[pa.ListArray]:
+    return map(WordwiseEncoder(TreeEncoder(ranks).encode), slices(batches))
+
+
 def _concatenate(tokens: np.ndarray) -> bytes:
     if len(tokens) <= _DECODE_LEAF_IDS:
         return b"".join(tokens.tolist())
@@ -164,7 +168,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return encode_by_words(batches, TreeEncoder(ranks.value).encode)
+            return _encode(batches, ranks.value)
 
         return bpe_encode(text_of(text))
 
@@ -186,7 +190,7 @@ class ByteBpe:
         @F.arrow_udf("ids array<int>, decoded binary")
         def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings = np.array(_spellings(ranks.value), object)
-            for ids in encode_by_words(batches, TreeEncoder(ranks.value).encode):
+            for ids in _encode(batches, ranks.value):
                 yield pa.StructArray.from_arrays([ids, _decode(ids, spellings)], ["ids", "decoded"])
 
         return bpe_round_trip(text_of(text))

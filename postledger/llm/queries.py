@@ -128,9 +128,9 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     docs = read_table(spark, data_dir, "documents")
-    ids = token_files.tokenize("text", vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
+    tokenizer = vocabulary_path(TOKENIZER_FILE, tokenizer_dir)
     folder = output_folder(spark, "tokens")
-    token_files.write_token_files(docs, ids, folder, END_OF_DOCUMENT)
+    token_files.write_texts(docs, tokenizer, folder, token_files.Layout(END_OF_DOCUMENT))
     return token_files.read_token_files(spark, folder).select(
         "doc_id",
         "start",

@@ -7,92 +7,35 @@
 Rows are shuffled once, into ranges of ids. Only one total per part is needed to number the stream.
 """
 
-import json
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
-
-from postledger.llm.batches import (
-    ID_LISTS,
-    byte_view,
-    encode_by_words,
-    limit_batches,
-    rejoined,
-    runs_of_size,
-    slices,
-)
+
+from postledger.llm.batches import SLICE_BYTES, Encoder, limit_batches, runs_of_size
 from postledger.llm.columns import text_of
 from postledger.llm.plane_format import PlaneReader, PlaneWriter
 from postledger.llm.task_files import open_file, published
+from postledger.llm.tokenizing import encoder_factory
 from postledger.sources.files import Files
 
-BLOCK_IDS = 1 << 16
-_IDS_PER_BATCH = 1 << 21
+_ID_BYTES = 4
 _DOCUMENTS = "doc_id long, part int, offset long, n_tokens long"
 _PARTS = "part int, part_start long"
 
 
-def _is_plain_byte_level(config: dict) -> bool:
-    """Whether a tokenizer cuts by the byte-level pattern alone, and its tokens spell every byte."""
-    splitter, model = config["pre_tokenizer"] or {}, config["model"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and config["normalizer"] is None
-        and all(token["special"] for token in config["added_tokens"])
-        and model.get("type") == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and model["vocab"].keys() >= set(ByteLevel.alphabet())
-    )
-
+class Layout(NamedTuple):
+    """Each document ends with ``end_id``. ``level`` is that of Zstandard."""
 
-def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
-    """Encode words in long runs, which is twice as fast, and tell them apart again by length."""
-    runs = tokenizer.encode_batch_fast(rejoined(words).to_pylist(), add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(run.ids for run in runs), np.int32)
-    offsets = np.searchsorted(np.cumsum(token_bytes[ids]), byte_view(words)[1], "right")
-    return pa.ListArray.from_arrays(offsets, ids)
-
-
-def tokenize(text: Column | str, tokenizer_path: str) -> Column:
-    """A whole text's ids by a file of the ``tokenizers`` library; none if it is null or empty.
-
-    No special token is added, and one that is spelt out in a text is ordinary text. A byte-level
-    tokenizer is asked only once for each word that a task meets.
-    """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_words = _is_plain_byte_level(json.loads(definition))
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if by_words:
-            # No word is asked for twice, and the library's own cache would outlive the task.
-            tokenizer.model._resize_cache(0)
-            vocabulary = tokenizer.get_vocab()
-            token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
-            yield from encode_by_words(batches, partial(_encode_words, tokenizer, token_bytes))
-            return
-        for texts in slices(batches):
-            ids = [tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
-            yield pa.array(ids, ID_LISTS)
-
-    return token_ids(text_of(text))
+    end_id: int
+    block_ids: int = 1 << 16
+    level: int = 3
 
 
 def _part_location(folder: str, part: int) -> str:
@@ -108,18 +51,21 @@ def _terminated(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, end_id: int, block_ids: int, level: int
+    batches: Iterator[pa.RecordBatch],
+    make_encoder: Callable[[], Encoder],
+    folder: str,
+    layout: Layout,
 ) -> Iterator[pa.RecordBatch]:
     first = next(batches, None)
     if first is None:
         return
+    encode = make_encoder()
     with published(_part_location(folder, first["part"][0].as_py())) as stream:
-        writer = PlaneWriter(stream, block_ids, level)
+        writer = PlaneWriter(stream, layout.block_ids, layout.level)
         for batch in chain([first], batches):
-            sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
-            for start, end in runs_of_size(sizes, _IDS_PER_BATCH):
+            for start, end in runs_of_size(batch["bytes"].to_numpy(), 2 * SLICE_BYTES):
                 rows = batch[start:end]
-                ids, lengths = _terminated(rows["ids"], end_id)
+                ids, lengths = _terminated(encode(rows["content"]), layout.end_id)
                 offsets = writer.count + np.cumsum(lengths) - lengths
                 writer.add(ids)
                 yield pa.record_batch(
@@ -129,29 +75,24 @@ def _write_part(
         writer.finish()
 
 
-def write_token_files(
-    docs: DataFrame,
-    ids: Column,
+def _write(
+    contents: DataFrame,
+    size: Column,
+    make_encoder: Callable[[], Encoder],
     folder: str,
-    end_id: int,
-    tie_break: str = "text",
-    block_ids: int = BLOCK_IDS,
-    level: int = 3,
+    layout: Layout,
 ) -> None:
-    """Write every row's ``ids``, an ``array<int>``, and then ``end_id`` to a new shared folder.
-
-    ``ids`` is computed after the shuffle, so a tokenizer runs once. Null ids come first; rows with
-    equal ids are all written, ordered by a hash of the column ``tie_break``. A null array is empty,
-    and null elements are left out. Other columns are ignored, and an empty table gives no part.
-    """
-    spark = docs.sparkSession
+    """Write rows of ``doc_id`` and a ``content`` of ``size`` bytes for an encoder."""
+    spark = contents.sparkSession
     limit_batches(spark)
     folder = Files(spark).create_folder(folder)
-    order = [F.col("doc_id"), F.xxhash64(tie_break)]
-    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = ordered.select(F.col("doc_id").cast("long"), F.spark_partition_id(), ids)
-    write = partial(_write_part, folder=folder, end_id=end_id, block_ids=block_ids, level=level)
-    documents = encoded.toDF("doc_id", "part", "ids").mapInArrow(write, _DOCUMENTS)
+    order = [F.col("doc_id"), F.xxhash64("content")]
+    ordered = contents.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ordered.withColumns(
+        {"doc_id": F.col("doc_id").cast("long"), "part": F.spark_partition_id(), "bytes": size}
+    )
+    write = partial(_write_part, make_encoder=make_encoder, folder=folder, layout=layout)
+    documents = placed.mapInArrow(write, _DOCUMENTS)
     documents.write.parquet(f"{folder}/documents")
 
     written = spark.read.schema(_DOCUMENTS).parquet(f"{folder}/documents")
@@ -160,13 +101,32 @@ def write_token_files(
     totals.select("part", part_start.alias("part_start")).write.parquet(f"{folder}/parts")
 
 
+def write_texts(docs: DataFrame, tokenizer_path: str, folder: str, layout: Layout) -> None:
+    """Encode every row's whole ``text`` and write the ids to a new shared folder.
+
+    The tokenizer is a file of the ``tokenizers`` library. A null or empty text gives just the end
+    id. Null ids come first, and rows with equal ids are all written, in the order of a hash. Other
+    columns are ignored, and an empty table gives no part.
+    """
+    texts = docs.select("doc_id", text_of("text").alias("content"))
+    _write(texts, F.octet_length("content"), encoder_factory(tokenizer_path), folder, layout)
+
+
+def write_ids(docs: DataFrame, folder: str, layout: Layout) -> None:
+    """Like ``write_texts``, for rows that have their ``ids``. Nulls in or for them are no ids."""
+    lists = docs.select("doc_id", F.col("ids").cast("array<int>").alias("content"))
+    size = F.zeroifnull(F.array_size("content")).cast("long") * _ID_BYTES
+    _write(lists, size, lambda: lambda ids: ids, folder, layout)
+
+
 def _read_documents(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch["part"].unique():
             in_part = batch.filter(pc.equal(batch["part"], part))
             with open_file(_part_location(folder, part.as_py())) as file:
                 reader = PlaneReader(file)
-                for start, end in runs_of_size(in_part["n_tokens"].to_numpy(), _IDS_PER_BATCH):
+                sizes = _ID_BYTES * in_part["n_tokens"].to_numpy()
+                for start, end in runs_of_size(sizes, SLICE_BYTES):
                     rows = in_part[start:end]
                     lengths = rows["n_tokens"].to_pylist()
                     ids = np.concatenate(

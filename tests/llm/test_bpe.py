@@ -35,8 +35,8 @@ def library(name=RANKS_FILE):
 
 
 def encode_locally(texts, name=RANKS_FILE):
-    encode = TreeEncoder(ranks_of(name)).encode
-    encoded = batches.encode_by_words([pa.array(texts, pa.string())], encode)
+    encode = batches.WordwiseEncoder(TreeEncoder(ranks_of(name)).encode)
+    encoded = map(encode, batches.slices([pa.array(texts, pa.string())]))
     return [ids for batch in encoded for ids in batch.to_pylist()]
 
 

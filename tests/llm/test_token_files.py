@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from postledger.llm.plane_format import PlaneReader, PlaneWriter
 from postledger.llm.queries import TOKENIZER_FILE, vocabulary_path
 from postledger.llm.task_files import published
-from postledger.llm.token_files import read_token_files, tokenize, write_token_files
+from postledger.llm.token_files import Layout, read_token_files, write_ids, write_texts
+from postledger.llm.tokenizing import encoder_factory
 from postledger.sources.workspace import local_frame
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 
@@ -69,20 +70,20 @@ def test_a_lost_attempt_publishes_nothing(tmp_path):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_ids_are_those_of_the_library_for_the_whole_text(spark, name):
+def test_ids_are_those_of_the_library_for_the_whole_text(name):
     characters = list("   \t\n\x1c\x85\u00a0\u2003\u3000'stla1.é漢🙂")
     chooser = np.random.default_rng(0)
     texts = ["".join(chooser.choice(characters, 25)) for _ in range(500)]
     texts += [text for _, text, _ in odd_rows()]
-    docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)])
-    found = sorted(docs.select("doc_id", tokenize("text", vocabulary_path(name))).collect())
-    assert [ids for _, ids in found] == library_ids(name, texts)
+    encode, texts = encoder_factory(vocabulary_path(name))(), [text or "" for text in texts]
+    for some in (texts[:300], [""], texts):
+        assert encode(pa.array(some)).to_pylist() == library_ids(name, some)
 
 
 def test_odd_documents_form_one_stream_in_the_order_of_their_ids(spark, as_if_large, tmp_path):
     folder = str(tmp_path / "token files")
-    ids = tokenize("text", vocabulary_path(TOKENIZER_FILE))
-    write_token_files(odd_documents(spark), ids, folder, end_id=2, block_ids=100)
+    layout = Layout(end_id=2, block_ids=100)
+    write_texts(odd_documents(spark), vocabulary_path(TOKENIZER_FILE), folder, layout)
     found = read_token_files(spark, folder).orderBy("start").collect()
 
     doc_ids, texts, _ = zip(*odd_rows())
@@ -99,8 +100,8 @@ def test_odd_documents_form_one_stream_in_the_order_of_their_ids(spark, as_if_la
 
 def test_given_ids_are_written_without_their_nulls_and_read_selectively(spark, tmp_path):
     rows = [(3, [7, None, 2**31 - 1]), (1, None), (2, [None]), (4, [5])]
-    docs = local_frame(spark, rows, "doc_id long, tokens array<int>")
-    write_token_files(docs, F.col("tokens"), str(tmp_path), end_id=0, tie_break="tokens")
+    docs = local_frame(spark, rows, "doc_id long, ids array<int>")
+    write_ids(docs, str(tmp_path), Layout(end_id=0))
     found = read_token_files(spark, str(tmp_path), where=F.col("doc_id") > 1)
     assert sorted(map(tuple, found.collect())) == [
         (2, 1, [0]), (3, 2, [7, 2**31 - 1, 0]), (4, 5, [5, 0])
@@ -108,8 +109,8 @@ def test_given_ids_are_written_without_their_nulls_and_read_selectively(spark, t
 
 
 def test_an_empty_table_gives_no_part_and_a_used_folder_is_refused(spark, tmp_path):
-    ids = tokenize("text", vocabulary_path(TOKENIZER_FILE))
-    write_token_files(documents(spark, []), ids, str(tmp_path), end_id=2)
+    arguments = (vocabulary_path(TOKENIZER_FILE), str(tmp_path), Layout(end_id=2))
+    write_texts(documents(spark, []), *arguments)
     assert read_token_files(spark, str(tmp_path)).collect() == []
     with pytest.raises(FileExistsError):
-        write_token_files(documents(spark, [(1, prose(1), "a")]), ids, str(tmp_path), end_id=2)
+        write_texts(documents(spark, [(1, prose(1), "a")]), *arguments)
