@@ -10,6 +10,7 @@ from postledger.sources.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 TILE_ROWS = 256
+_LISTED_VALUES = 256
 
 
 def lookup(
@@ -83,13 +84,16 @@ def measure(dimension: DataFrame) -> Measured:
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` that agree with some row of ``wanted`` in all its columns.
 
-    They are not shuffled if few are wanted, and files outside the range of the first column are
-    skipped.
+    They are not shuffled if few are wanted. Files are skipped by the first column: by its values if
+    they are few, and otherwise by their range.
     """
     keys, first = measure(wanted.distinct()), F.col(wanted.columns[0])
-    least, greatest = keys.rows.agg(F.min(first), F.max(first)).first()
-    in_range = rows.where(first.isNull() | first.between(least, greatest))
-    return lookup(in_range, keys.for_join, wanted.columns, "left_semi")
+    listed = [value for (value,) in keys.rows.select(first).distinct().take(_LISTED_VALUES + 1)]
+    if len(listed) <= _LISTED_VALUES:
+        may_match = first.isin([value for value in listed if value is not None])
+    else:
+        may_match = first.between(*keys.rows.agg(F.min(first), F.max(first)).first())
+    return lookup(rows.where(first.isNull() | may_match), keys.for_join, wanted.columns, "semi")
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

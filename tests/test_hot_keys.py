@@ -8,11 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postledger.operators import joins
-from postledger.operators.joins import lookup, many_to_many, measure
+from postledger.operators.joins import lookup, many_to_many, matching, measure
 from postledger.operators.ordered import as_of_join, running, with_session_start
 from postledger.operators.percentiles import exact_percentiles
 from postledger.operators.repeating import numbered_copies
-from postledger.sources.workspace import local_frame
+from postledger.sources.workspace import local_frame, stored
 from tests.support.builders import at
 from tests.support.results import assert_same_rows, executed_plan, rows, values
 
@@ -128,6 +128,16 @@ def test_many_to_many_equals_a_plain_join_and_spreads_one_key(spark):
     ) > 1
 
 
+@pytest.mark.parametrize(("count", "pushed"), [(3, "In(key"), (1500, "GreaterThanOrEqual(key,10)")])
+def test_wanted_keys_reach_the_scan(spark, tmp_path, count, pushed):
+    keys = spark.range(5000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = [None, *range(10, 10 + 2 * count, 2)]
+    table = stored(keys, str(tmp_path))
+    found = matching(table, local_frame(spark, [(key,) for key in 2 * wanted], "key long"))
+    assert values(found, "key") == [*wanted[1:], None]
+    assert pushed in executed_plan(found)
+
+
 def test_a_measured_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     dimension = measure(spark.range(100))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", dimension.size_bytes)
