@@ -81,6 +81,43 @@ def measure(dimension: DataFrame) -> Measured:
     return Measured(rows, size.get["bytes"] or 0)
 
 
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that deals each key with more than a task's share of the facts to several tasks.
+
+    Adaptive execution goes by compressed bytes, and so misses a hot key whose rows are much alike.
+    ``counts`` has the keys and the ``count`` of their facts, if that is known without reading them.
+    """
+    if isinstance(dimension, Measured):
+        if dimension.is_small:
+            return lookup(facts, dimension.for_join, keys, how)
+        dimension = dimension.rows
+    counts = facts.groupBy(*keys).count() if counts is None else counts
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.ceil(F.col("count") * tasks / overall(counts, F.sum("count"))).alias("_salt")
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_hash")
+    hot = measure(counts.select(key_hash, salts).where("_salt > 1").dropDuplicates(["_hash"]))
+    if not hot.size_bytes:
+        return lookup(facts, dimension, keys, how)
+
+    # There are fewer hot keys than tasks, and each takes two numbers.
+    facts, dimension = (
+        side.select("*", key_hash)
+        .join(F.broadcast(hot.rows), "_hash", "left")
+        .drop("_hash")
+        .fillna(1, ["_salt"])
+        for side in (facts, dimension)
+    )
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salt"))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``rows`` that agree with some row of ``wanted`` in all its columns.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from postledger.operators import joins
-from postledger.operators.joins import lookup, many_to_many, matching, measure
+from postledger.operators.joins import lookup, many_to_many, matching, measure, salted_lookup
 from postledger.operators.ordered import as_of_join, running, with_session_start
 from postledger.operators.percentiles import exact_percentiles
 from postledger.operators.repeating import numbered_copies
@@ -116,6 +116,17 @@ def test_lookup_in_an_aggregate_of_the_same_rows_splits_the_hot_key(spark, confi
     assert "skew=true" in executed_plan(above)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_a_plain_one_and_spreads_equal_rows(spark, how):
+    keys = 3000 * [None] + 2000 * ["unknown"] + [str(number) for number in range(1000)]
+    facts = local_frame(spark, [(key,) for key in keys], "key string").repartition(6)
+    labels = local_frame(spark, [(None, 1), (None, 2), ("7", 3), ("x", 4)], "key string, label int")
+    found = salted_lookup(facts, labels, ["key"], how)
+    assert_same_rows(found, lookup(facts, labels, ["key"], how))
+    placed = rows(found.withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in placed if row["key"] is None}) > 1
+
+
 def test_many_to_many_equals_a_plain_join_and_spreads_one_key(spark):
     left = local_frame(spark, [(key, n) for key in KEYS for n in range(7)], "key string, l int")
     right = local_frame(
