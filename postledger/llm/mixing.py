@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postledger.llm.columns import text_of, words
 from postledger.llm.rows import repeat_rows, row_key
-from postledger.operators.joins import lookup, measure
+from postledger.operators.joins import lookup, measure, salted_lookup
 from postledger.operators.ordered import running
 from postledger.sources.workspace import materialize
 
@@ -75,7 +75,7 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: Budget) -> DataFrame:
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = measure(source_targets(sizes, weights, budget))
     expected = F.zeroifnull(F.try_divide("target", "source_size")) * _UNITS_PER_COPY
-    stepped = lookup(sized, targets.for_join, ["source"]).withColumn(
+    stepped = salted_lookup(sized, targets, ["source"]).withColumn(
         "step", expected.cast("decimal(24, 0)")
     )
     order = ["size", F.xxhash64("row_key", F.lit(budget.seed))]

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from postledger.functions.sharing import once
 from postledger.llm.columns import WORD, digest, text_of, words
-from postledger.operators.joins import lookup, measure
-from postledger.sources.workspace import new_folder, stored
+from postledger.operators.joins import Measured, measure, salted_lookup
+from postledger.sources.workspace import materialize, new_folder, stored
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 _POSITION_BITS = 31
+_TEXT = ["host", "text_key"]
+_LINE = ["host", "line"]
 
 
 class Limits(NamedTuple):
@@ -106,32 +108,44 @@ def _hashed_lines(text: Column) -> Column:
     )
 
 
-def _boilerplate(texts: DataFrame, limits: Limits) -> DataFrame:
-    """For each ``host`` and ``text_key`` that loses lines: their positions and the share left."""
-    hashed = texts.select("host", "text_key", _hashed_lines(F.col("text")).alias("lines"))
-    distinct = stored(
-        hashed.dropDuplicates(["host", "text_key"]), new_folder(texts.sparkSession, "line-hashes")
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """For each ``host`` and ``text_key``: the hashed ``lines`` and the ``count`` of its rows."""
+    hashed = texts.select(*_TEXT, _hashed_lines(F.col("text")).alias("lines"))
+    distinct = hashed.groupBy(*_TEXT).agg(
+        F.first("lines").alias("lines"), F.count("*").alias("count")
     )
-    host_sizes = distinct.groupBy("host").agg(F.count("*").alias("host_documents"))
+    return stored(distinct, new_folder(texts.sparkSession, "line-hashes"))
+
+
+def _frequent_lines(distinct: DataFrame, limits: Limits) -> Measured:
+    """Each ``host`` and ``line`` above the limits, with the ``count`` of texts that hold it."""
+    host_sizes = measure(distinct.groupBy("host").agg(F.count("*").alias("host_texts")))
     filled = F.filter("lines", lambda line: line["chars"] > 0)
     line_counts = (
         distinct.select("host", F.explode(F.array_distinct(filled["line"])).alias("line"))
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
+        .groupBy(*_LINE)
+        .count()
+        .where(F.col("count") > limits.max_line_documents)
     )
-    frequent = measure(
-        lookup(line_counts, host_sizes, ["host"])
-        .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
-        .select("host", "line")
+    return measure(
+        salted_lookup(materialize(line_counts), host_sizes, ["host"])
+        .where(F.col("count") > limits.max_line_share * F.col("host_texts"))
+        .drop("host_texts")
     )
+
+
+def _boilerplate(distinct: DataFrame, limits: Limits) -> DataFrame:
+    """For each distinct text that loses lines: their positions and the share that is left."""
+    frequent = _frequent_lines(distinct, limits)
     total = F.aggregate("lines.chars", F.lit(0), lambda before, chars: before + chars)
-    occurrences = distinct.withColumn("total", total).select(
-        "host", "text_key", "total", F.posexplode("lines").alias("position", "found")
+    occurrences = (
+        distinct.withColumn("total", total)
+        .select(*_TEXT, "total", F.posexplode("lines").alias("position", "found"))
+        .select("*", "found.*")
+        .where("chars > 0")
     )
-    occurrences = occurrences.select("*", "found.*").where("chars > 0")
-    lost = lookup(occurrences, frequent.for_join, ["host", "line"])
-    return lost.groupBy("host", "text_key").agg(
+    lost = salted_lookup(occurrences, frequent, _LINE, counts=frequent.rows)
+    return lost.groupBy(*_TEXT).agg(
         F.collect_list("position").alias("removed"),
         (1 - F.sum("chars") / F.max("total")).alias("share_left"),
     )
@@ -156,7 +170,9 @@ def _judged(docs: DataFrame, host: Column | str, limits: Limits) -> DataFrame:
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     )
     share_left = F.coalesce("share_left", F.lit(1.0))
-    return lookup(measured, _boilerplate(texts, limits), ["host", "text_key"], "left").select(
+    distinct = _distinct_texts(texts)
+    losses = _boilerplate(distinct, limits)
+    return salted_lookup(measured, losses, _TEXT, "left", counts=distinct).select(
         "doc_id",
         *statistics,
         base_failed.alias("base_failed"),

@@ -20,7 +20,7 @@ from postledger.llm.columns import constant_array, text_of
 from postledger.llm.gray_index import GrayIndex
 from postledger.llm.rows import repeat_rows, row_key
 from postledger.operators.components import connected_components, unite
-from postledger.operators.joins import lookup, measure
+from postledger.operators.joins import measure, salted_lookup
 from postledger.sources.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -105,7 +105,7 @@ def search_cells(distinct: DataFrame, max_distance: int, cell_limit: int) -> Dat
         crowded = measure(cells.where(F.col("size") > cell_limit))
         if not crowded.size_bytes:
             return placed
-        placed = materialize(_split(lookup(placed, crowded.for_join, ["cell"], "left")))
+        placed = materialize(_split(salted_lookup(placed, crowded, ["cell"], "left")))
 
 
 def link_fingerprints(
@@ -145,11 +145,12 @@ def near_duplicate_groups(
     prints = materialize(
         docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    families = link_fingerprints(distinct, max_distance)
-    names = families.groupBy("family").agg(F.min("least_id").alias("component_id"))
-    named = lookup(families, names, ["family"]).select("fingerprint", "component_id")
-    return lookup(prints, named, ["fingerprint"])
+    least_id, count = F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
+    distinct = materialize(prints.groupBy("fingerprint").agg(least_id, count))
+    families = materialize(link_fingerprints(distinct, max_distance))
+    names = families.groupBy("family").agg(F.min("doc_id").alias("component_id"))
+    named = salted_lookup(families, names, ["family"]).select("fingerprint", "component_id")
+    return salted_lookup(prints, named, ["fingerprint"], counts=distinct)
 
 
 def drop_near_duplicates(

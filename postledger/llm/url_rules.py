@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postledger.llm.columns import constant_array, text_of
 from postledger.llm.prefix_join import sweep_stacks, with_matches
-from postledger.operators.joins import lookup
+from postledger.operators.joins import salted_lookup
 from postledger.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -66,7 +66,8 @@ def _winning_rules(places: DataFrame, stacks: DataFrame) -> DataFrame:
     hosts = with_matches(
         places.select("host").distinct(), _host_key("host"), stacks.where(~is_path)
     )
-    probes = lookup(places, hosts.selectExpr("host", "matches.host AS ruled_hosts"), ["host"])
+    ruled = hosts.selectExpr("host", "matches.host AS ruled_hosts")
+    probes = salted_lookup(places, ruled, ["host"])
     probes = materialize(
         probes.select("host", "path", F.explode("ruled_hosts").alias("ruled_host"))
     )
@@ -83,14 +84,15 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
         _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    places = materialize(parsed.select("host", "path").distinct())
+    places = materialize(parsed.groupBy("host", "path").count())
     winners = _winning_rules(places, _rule_stacks(rules)).select(
         "host",
         "path",
         F.concat("winner.host", "winner.path").alias("rule"),
         F.when(F.col("winner.blocks"), BLOCK).otherwise(ALLOW).alias("verdict"),
     )
-    return lookup(parsed, winners, ["host", "path"], "left").fillna({"verdict": default})
+    judged = salted_lookup(parsed, winners, ["host", "path"], "left", counts=places)
+    return judged.fillna({"verdict": default})
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:

@@ -21,7 +21,7 @@ from postledger.functions.sharing import once
 from postledger.llm.columns import digest, text_of
 from postledger.llm.task_files import open_stream, published
 from postledger.llm.warc_format import Chunk, read_chunks, write_record
-from postledger.operators.joins import lookup
+from postledger.operators.joins import salted_lookup
 from postledger.operators.ordered import running
 from postledger.sources.files import Files
 from postledger.sources.workspace import as_schema, materialize
@@ -270,7 +270,7 @@ def list_records(chunks: DataFrame) -> DataFrame:
         "record_id AS original_id", "payload_bytes", "payload_digest", "page_id AS refers_to"
     )
     revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest")
-    resolved = lookup(revisits, originals, ["original_id"], "left")
+    resolved = salted_lookup(revisits, originals, ["original_id"], "left")
     declared = F.when(F.col("declared").startswith("sha1:"), F.substr("declared", F.lit(6)))
     return (
         whole.unionByName(resolved, allowMissingColumns=True)
