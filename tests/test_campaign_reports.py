@@ -1,11 +1,13 @@
 """The rules of the campaign reports, on cases worked out by hand."""
 
+import random
 import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from postledger.operators import upserts
 from postledger.plans.campaigns import reports
 from postledger.plans.campaigns.aligned import aligned_summary
 from postledger.plans.campaigns.reports import CampaignReports
@@ -172,3 +174,21 @@ def test_rolling_totals_need_only_the_entering_day_and_survive_a_stop(spark, tmp
     assert data_files(tmp_path) == written
     totals.advance_to(daily, date(2024, 5, 6))
     assert values(totals.read(), "marketing_campaign_id", "events") == [(1, 1), (3, 1)]
+
+
+def test_rolling_totals_equal_a_fresh_count_after_every_advance(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", (1, 2))
+    draw = random.Random(0)
+    history = [
+        (draw.randrange(4), draw.randint(1, 7), draw.choice([*"abcd", None])) for _ in range(45)
+    ]
+    daily = daily_frame(spark, [may("open", day, campaign=c, email=e) for c, day, e in history])
+    totals = RollingTotals(spark, str(tmp_path), lookback_days=1, buckets=2)
+    for last in range(2, 8):
+        totals.advance_to(daily, date(2024, 5, last))
+        window = daily.where(F.day("event_date").between(last - 1, last))
+        fresh = window.groupBy("marketing_campaign_id", "event").agg(
+            F.count("*"), F.count_distinct("email"), F.min("event_date"), F.max("event_date")
+        )
+        found = totals.read()
+        assert_same_rows(found, fresh.toDF(*found.columns))

@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from postledger.operators import upserts
 from postledger.plans.consent import erasure
 from postledger.sources import inputs, schemas
 from postledger.sources.sliced_table import SlicedTable, daily_table
@@ -89,6 +90,17 @@ def test_disorder_repeats_and_stops_change_nothing(spark, awkward_dir, tmp_path,
     assert_same_rows(feed.send(third + first[::4]), sql(awkward_dir, statement(name)))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_click_delivery_match", "stream_stuck_messages", "stream_engagement_sessions"]
+)
+def test_a_stopped_compaction_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", (1, 1))
+    feed = Feed(spark, tmp_path, *STREAMS[name])
+    with stopped_at(SlicedTable, "_overwrite_slices"):
+        feed.send(*shuffled_files(awkward_dir, 4))
+    assert_same_rows(feed.send(), sql(awkward_dir, statement(name)))
+
+
 def test_landing_keeps_every_row_once_across_restarts(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, landing.land_batches, landing.describe_landed)
     first, *others = shuffled_files(awkward_dir, 3)
