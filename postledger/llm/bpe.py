@@ -20,15 +20,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.llm.batches import WordwiseEncoder, limit_batches, slices
 from postledger.llm.columns import text_of
-
-# The split pattern that goes with byte-level rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from postledger.llm.split_pattern import splitter
 
 _MEMO_KEY_LENGTH = 16
 _MEMO_ENTRIES = 120_000
@@ -62,7 +59,7 @@ class TreeEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._spellings = _spellings(ranks)
-        self._matches = regex.compile(SPLIT_PATTERN).findall
+        self._matches = splitter()
         self._windows: dict[Ids, Ids] = {}
         self._subtrees: dict[bytes, Ids] = {}
 

@@ -2,9 +2,11 @@
 
 import base64
 import random
+import sys
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -12,8 +14,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from postledger.llm import batches
-from postledger.llm.bpe import SPLIT_PATTERN, ByteBpe, TreeEncoder
+from postledger.llm.bpe import ByteBpe, TreeEncoder
 from postledger.llm.queries import RANKS_FILE, vocabulary_path
+from postledger.llm.split_pattern import SPLIT_PATTERN, splitter
 from postledger.sources.workspace import local_frame
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 
@@ -78,6 +81,29 @@ def test_white_space_and_contractions_split_as_in_the_library(name, texts):
     assert encode_locally(texts, name) == [library(name).encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("lead", ["a", "1", "!"])
+def test_every_code_point_continues_the_same_matches_as_in_the_library(lead):
+    # With these ranks the lead stays a token by itself exactly where its match ends.
+    tokens = [bytes([*start, byte]) for start in (b"", lead.encode()) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+
+    def encode(pattern, text):
+        probe = tiktoken.Encoding(lead, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return probe.encode_to_numpy(text)
+
+    points = [*range(1, 0xD800), *range(0xE000, sys.maxunicode + 1)]
+    text = "".join(f"{lead}{chr(point)}\n" for point in points)
+    already_cut = "\0".join(splitter()(text))
+    assert np.array_equal(encode(r"[^\x00]+", already_cut), encode(SPLIT_PATTERN, text))
+
+
+def test_a_letter_newer_than_the_vocabulary_counts_as_a_mark():
+    text = "ab\U000323b0's 12\U00011de0'll"
+    matches = ["ab", "\U000323b0'", "s", " 12", "\U00011de0'", "ll"]
+    assert splitter()(text) == matches
+    assert encode_locally([text]) == [library().encode_ordinary(text)]
+
+
 @pytest.mark.parametrize("unit", ["a", "—", " ", "\n", "ab", "0"])
 def test_one_very_long_match(unit):
     text = "x " + 30_001 * unit
