@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from postledger.llm.columns import digest
 from postledger.operators.repeating import numbered_copies
 
+# By default JSON keeps only the milliseconds of a time.
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def row_key() -> Column:
     """The column ``row_key``, a digest of all columns. Ids may be null or repeat; this tells rows
     apart in spite of that, and it is the same when a lost task is run again."""
-    return digest(F.to_json(F.struct("*"))).alias("row_key")
+    return digest(F.to_json(F.struct("*"), _WHOLE_TIMES)).alias("row_key")
 
 
 def repeat_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from postledger.llm.mixing import Budget, cyclic_weights, mix, plan_mix, source_targets
 from postledger.sources.workspace import local_frame
@@ -85,6 +86,15 @@ def test_odd_documents_are_repeated_as_planned(spark):
     assert_extra_columns_survive(mixed)
 
 
+def test_rows_that_differ_by_a_microsecond_stay_apart(spark):
+    docs = spark.range(2).selectExpr(
+        "0L AS doc_id", "'x' AS text", "'a' AS source", "timestamp_micros(id) AS fetched_at"
+    )
+    mixed = mix(docs, cyclic_weights(docs, (1,)), Budget(share=2))
+    moments = mixed.select(F.unix_micros("fetched_at")).collect()
+    assert sorted(moment for (moment,) in moments) == [0, 0, 1, 1]
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, cyclic_weights(docs, (1,))).collect() == []
