@@ -3,16 +3,16 @@
 Spark's session windows show a session only after it has closed, and cannot count distinct events.
 Here sessions are written while they are still open. New events reopen the stored sessions of their
 recipient that they could extend or join, and those are built again from the stored events. Only
-the sessions that change are written.
+the days around the new events are read, however late those are, and only changes are written.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postledger.functions.events import ENGAGEMENTS, count_of, is_event
-from postledger.functions.times import plus, utc_date
+from postledger.functions.times import DAY, plus, utc_date
 from postledger.operators.joins import Measured, lookup, measure
 from postledger.operators.ordered import with_session_start
 from postledger.operators.payloads import timely_copies
@@ -30,7 +30,7 @@ _SESSION = ["email", "session_start"]
 
 
 def _session_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Sessions by the day they end, so that those a new event can reach lie in the last slices."""
+    """Sessions by the ``day`` they end. It is null for the few that last longer than a day."""
     columns = (
         "email string, session_start timestamp, session_end timestamp, open_count bigint, "
         "click_count bigint, day date"
@@ -57,14 +57,26 @@ def sessions_of(events: DataFrame) -> DataFrame:
     )
 
 
-def _starts(marks: DataFrame) -> tuple[Measured, date | None]:
-    """Each marked email's earliest ``since``, and the day of the earliest of all."""
-    starts = measure(marks.groupBy("email").agg(F.min("since").alias("since")))
-    return starts, starts.rows.agg(utc_date(F.min("since"))).first()[0]
+def _by_day(spans: DataFrame, days: Column) -> Measured:
+    """For each email and each of its spans' ``days``, the span that covers all those."""
+    listed = spans.withColumn("day", F.explode(days)).groupBy("email", "day")
+    return measure(listed.agg(F.min("since").alias("since"), F.max("until").alias("until")))
 
 
-def _since(rows: DataFrame, time: str, starts: Measured) -> DataFrame:
-    return lookup(rows, starts.for_join, ["email"]).where(F.col(time) >= F.col("since"))
+def _overlapping(rows: DataFrame, start: str, end: str, spans: Measured) -> DataFrame:
+    overlaps = (F.col(start) <= F.col("until")) & (F.col(end) >= F.col("since"))
+    return lookup(rows, spans.for_join, ["email", "day"]).where(overlaps).select(*rows.columns)
+
+
+def _within_reach(sessions: KeyedTable, new_events: DataFrame) -> DataFrame:
+    """The stored sessions that some new events could extend or join."""
+    spans = new_events.withColumns(
+        {"since": plus("timestamp", -SESSION_GAP), "until": plus("timestamp", SESSION_GAP)}
+    )
+    last_days = F.sequence(utc_date("since"), utc_date(plus("until", DAY)))
+    reach = _by_day(spans, F.array_append(last_days, F.lit(None).cast("date")))
+    nearby = sessions.read(sessions.slices.slices_in(reach.rows), reach.rows.select("email"))
+    return _overlapping(nearby, "session_start", "session_end", reach)
 
 
 def extend_sessions(new_events: DataFrame, table_path: str) -> None:
@@ -72,16 +84,16 @@ def extend_sessions(new_events: DataFrame, table_path: str) -> None:
     sessions = _session_table(new_events.sparkSession, table_path)
     events = _event_table(new_events.sparkSession, table_path)
     events.append(new_events.withColumn("day", utc_date("timestamp")))
+    reopened = materialize(_within_reach(sessions, new_events))
 
-    arrivals = new_events.select("email", F.col("timestamp").alias("since"))
-    reach, first_day = _starts(arrivals.withColumn("since", plus("since", -SESSION_GAP)))
-    recent = sessions.read(sessions.slices.slices_from(first_day), reach.rows.select("email"))
-    reopened = materialize(_since(recent, "session_end", reach))
-
-    starts, first_day = _starts(arrivals.union(reopened.select(*_SESSION)))
-    involved = _since(events.read(events.slices_from(first_day)), "timestamp", starts)
-    rebuilt = sessions_of(materialize(involved)).withColumn("day", utc_date("session_end"))
-    sessions.supersede(reopened, rebuilt)
+    spans = new_events.selectExpr("email", "timestamp AS since", "timestamp AS until").union(
+        reopened.select(*_SESSION, "session_end")
+    )
+    covered = _by_day(spans, F.sequence(utc_date("since"), utc_date("until")))
+    nearby = events.read(events.slices_in(covered.rows))
+    rebuilt = sessions_of(materialize(_overlapping(nearby, "timestamp", "timestamp", covered)))
+    day = F.when(F.col("session_end") <= plus("session_start", DAY), utc_date("session_end"))
+    sessions.supersede(reopened, rebuilt.withColumn("day", day))
 
 
 def track_sessions(batches: DataFrame, table_path: str, run: StreamRun) -> None:

@@ -4,7 +4,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from postledger.operators import upserts
 from postledger.plans.consent import erasure
 from postledger.sources import inputs, schemas
 from postledger.sources.sliced_table import SlicedTable, daily_table
+from postledger.sources.workspace import local_frame
 from postledger.statements import statement
 from postledger.streaming import (
     click_matching,
@@ -282,3 +283,32 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
     assert feed.send(single("open", start) + single("open", end)).count() == 2
     joined = feed.send(single("click", "2024-06-08 00:00", "2024-06-08 20:00"))
     assert values(joined, *joined.columns) == [("a@x", at(start), at(end), 2, 1)]
+
+
+def opens_at(spark, *moments):
+    columns = "email string, sg_event_id string, event string, timestamp timestamp"
+    return local_frame(spark, [("a@x", str(moment), "open", moment) for moment in moments], columns)
+
+
+def test_a_late_event_reads_only_the_days_around_it(spark, tmp_path, monkeypatch):
+    noons = [at("2024-06-01 12:00") + timedelta(days=n) for n in range(10)]
+    sessions.extend_sessions(opens_at(spark, *noons), str(tmp_path))
+    asked, read = set(), SlicedTable.read
+
+    def noting_read(table, days):
+        asked.update(days)
+        return read(table, days)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SlicedTable, "read", noting_read)
+        sessions.extend_sessions(opens_at(spark, at("2024-06-02 11:30")), str(tmp_path))
+    assert asked == {date(2024, 6, 2), date(2024, 6, 3)}
+    assert values(sessions.read_sessions(spark, str(tmp_path)), "open_count") == 9 * [1] + [2]
+
+
+def test_a_session_of_several_days_grows_at_either_end(spark, tmp_path):
+    first, *between, last = (at("2024-06-01") + n * sessions.SESSION_GAP for n in range(200))
+    for moments in (between, [first], [last]):
+        sessions.extend_sessions(opens_at(spark, *moments), str(tmp_path))
+    found = sessions.read_sessions(spark, str(tmp_path))
+    assert values(found, *found.columns) == [("a@x", first, last, 200, 0)]
