@@ -2,17 +2,20 @@
 
 Changes are appended to their slices as further files, and are resolved when the table is read. A
 slice is rewritten only once changes make up a good part of it, or have become very many files, so
-over its life each row is written a few times and not once per update.
+over its life each row is written a few times and not once per update. The counts that decide this
+are noted under ``_tallies``, so an update scans no stored row.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postledger.operators.joins import lookup, matching, measure
 from postledger.sources.files import Files
-from postledger.sources.sliced_table import SlicedTable, slices_of
+from postledger.sources.sliced_table import SlicedTable, slice_name, slices_of
 from postledger.sources.workspace import local_frame, materialize
 
 DEFAULT_BUCKETS = 16
@@ -26,6 +29,24 @@ _UPDATE = "_update"
 _DELETED = "_deleted"
 
 
+class _Tally(NamedTuple):
+    """The number of a slice's last update, its rows, and how many of those are changes."""
+
+    update: int = 0
+    rows: int = 0
+    changes: int = 0
+
+    @property
+    def needs_compaction(self) -> bool:
+        few, many = COMPACT_AFTER
+        return self.update >= (few if self.changes >= COMPACT_SHARE * self.rows else many)
+
+    def after_adding(self, rows: int) -> "_Tally":
+        if not self.rows:
+            return _Tally(rows=rows)
+        return _Tally(self.update + 1, self.rows + rows, self.changes + rows)
+
+
 class KeyedTable:
     """A table sliced by ``column`` in which the last row written for each key counts.
 
@@ -39,6 +60,8 @@ class KeyedTable:
         stored = f"{columns}, {_UPDATE} int, {_DELETED} boolean"
         self.slices = SlicedTable(spark, path, stored, column, order=self.keys[:1])
         self._columns = self.slices.schema.names[:-2]
+        self._files = Files(spark)
+        self._tally_folder = f"{self.slices.path}/_tallies"
 
     def read(self, slices: Collection | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows of all or some slices; with ``among``, only those whose key columns it holds."""
@@ -78,6 +101,8 @@ class KeyedTable:
     def compact(self, slices: Collection) -> None:
         """Rewrite some slices with just their current rows."""
         self.slices.replace(self._as_base(self._resolve(self.slices.read(slices))), slices)
+        emptied = dict.fromkeys(map(slice_name, slices), _Tally())
+        self._files.add_version(self._tally_folder, self._tallies() | emptied | self._count(slices))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_UPDATE))
@@ -87,25 +112,39 @@ class KeyedTable:
     def _as_base(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({_UPDATE: F.lit(0), _DELETED: F.lit(False)})
 
+    def _count(self, slices: Collection | None = None) -> dict[str, _Tally]:
+        if not self._files.exists(self.slices.path):
+            return {}
+        by_slice = self.slices.read(slices).groupBy(self.slices.column)
+        counts = by_slice.agg(F.max(_UPDATE), F.count("*"), F.count_if(F.col(_UPDATE) > 0))
+        return {slice_name(value): _Tally(*numbers) for value, *numbers in counts.collect()}
+
+    def _tallies(self) -> dict[str, _Tally]:
+        noted = self._files.latest_version(self._tally_folder) or self._count()
+        return defaultdict(_Tally, {name: _Tally(*numbers) for name, numbers in noted.items()})
+
     def _append(self, changes: DataFrame) -> DataFrame:
         """Append changes that are already computed, and return their slices as they were before."""
         column = self.slices.column
-        slices = slices_of(changes, column)
-        if not slices:
+        sizes = dict(changes.groupBy(column).count().collect())
+        if not sizes:
             return self.slices.read([])
-        share = F.avg((F.col(_UPDATE) > 0).cast("int"))
-        states = self.slices.read(slices).groupBy(column).agg(F.max(_UPDATE), share).collect()
-        few, many = COMPACT_AFTER
-        due = [s for s, n, part in states if n >= (few if part >= COMPACT_SHARE else many)]
-        self.compact(due)
-
-        before = self.slices.read(slices)
+        tallies = self._tallies()
+        if due := [value for value in sizes if tallies[slice_name(value)].needs_compaction]:
+            self.compact(due)
+            tallies = self._tallies()
+        for value, size in sizes.items():
+            tallies[slice_name(value)] = tallies[slice_name(value)].after_adding(size)
+        # Noted before the rows are written, so that no number is given twice after a stop.
+        self._files.add_version(self._tally_folder, tallies)
+
+        before = self.slices.read(sizes)
         numbers = local_frame(
             changes.sparkSession,
-            [(value, 1 if value in due else updates + 1) for value, updates, _ in states],
+            [(value, tallies[slice_name(value)].update) for value in sizes],
             before.select(column, _UPDATE).schema,
         )
-        self.slices.append(lookup(changes, numbers, [column], "left").fillna(0, [_UPDATE]))
+        self.slices.append(lookup(changes, numbers, [column]))
         return before
 
 
@@ -126,7 +165,6 @@ class CombinedTable(KeyedTable):
     ) -> None:
         super().__init__(spark, path, f"{columns}, bucket int", keys, "bucket")
         self._combine = combine
-        self._files = Files(spark)
         self._layout = f"{path}/_layout.json"
 
     def read(self, slices: Collection | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -137,6 +175,7 @@ class CombinedTable(KeyedTable):
     def load(self, rows: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
         """Make ``rows``, one per key, the table's whole content."""
         self.slices.overwrite(self._as_base(self._with_bucket(rows, buckets)))
+        self._files.add_version(self._tally_folder, self._count())
         self._files.write_json(self._layout, {"buckets": buckets})
 
     def merge(self, arrivals: DataFrame) -> DataFrame:

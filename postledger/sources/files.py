@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark reads a path from."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, ClassVar
@@ -9,6 +10,10 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/{number:010}.json"
+
+
 class Files:
     """Listing, marker files and renames through Hadoop's ``FileSystem``."""
 
@@ -79,14 +84,23 @@ class Files:
 
     def latest_version(self, folder: str) -> Any:
         """The content of the last JSON file that ``add_version`` put in a folder, if any."""
-        versions = self.names(folder, "[0-9]*.json")
-        return self.read_json(f"{folder}/{versions[-1]}") if versions else None
+        count = self._count_versions(folder)
+        return self.read_json(_version_path(folder, count - 1)) if count else None
 
     def add_version(self, folder: str, content: object) -> None:
         """Publish new content under the next number."""
-        versions = self.names(folder, "[0-9]*.json")
-        number = int(versions[-1].removesuffix(".json")) + 1 if versions else 0
-        self.write_json(f"{folder}/{number:010}.json", content)
+        self.write_json(_version_path(folder, self._count_versions(folder)), content)
+
+    def _count_versions(self, folder: str) -> int:
+        """Versions are numbered without gaps, so a few probes do instead of a long listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.exists(_version_path(folder, number))
+
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, free // 2, key=is_free)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

@@ -14,7 +14,6 @@ A table takes one writer at a time.
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +30,13 @@ _VISIBLE = "[^_.]*"
 _PARALLEL_FOLDERS = 8
 
 
+def slice_name(value: object) -> str:
+    """A slice's value as it stands in its folder's name."""
+    return _NULL_SLICE if value is None else str(value)
+
+
 def _names(slices: Collection) -> set[str]:
-    """Slice values as they stand in folder names."""
-    return {_NULL_SLICE if value is None else str(value) for value in slices}
+    return set(map(slice_name, slices))
 
 
 def slices_of(rows: DataFrame, column: str) -> list:
@@ -103,11 +106,6 @@ class SlicedTable:
         stored = self._stored()
         return slices_of(rows.where(self._is_among(stored)), self.column) if stored else []
 
-    def slices_from(self, first_day: date | None) -> list[str]:
-        """The stored slices of a table by day, from a day on; none without a day."""
-        days = self._stored() - {_NULL_SLICE}
-        return [day for day in days if first_day and date.fromisoformat(day) >= first_day]
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content. They must not be read from the table.
 

@@ -162,6 +162,41 @@ def test_a_small_merge_rewrites_no_stored_file(spark, tmp_path, request, large):
     assert mapping(spark.read.parquet(str(tmp_path)), "key", "value") == expected
 
 
+def test_a_merge_opens_no_stored_file(spark, tmp_path):
+    table = CombinedTable(spark, str(tmp_path), "id long", ["id"], lambda rows: rows.select("id"))
+    table.load(spark.range(100), buckets=2)
+    contents = {file: file.read_bytes() for file in data_files(tmp_path)}
+    # The files are spoilt on purpose, so that reading any of them would fail.
+    for file in contents:
+        file.write_bytes(b"spoilt for the test")
+    for start in (100, 110):
+        table.merge(spark.range(start, start + 10))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert values(table.read(), "id") == list(range(120))
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_the_update_after_a_stopped_one_wins(spark, tmp_path, after):
+    def row_of(value):
+        return local_frame(spark, [(1, value, None)], columns)
+
+    columns = "key int, value int, part int"
+    keyed = KeyedTable(spark, str(tmp_path / "table"), columns, ["key"], "part")
+    with stopped_at(SlicedTable, "append", after=after):
+        keyed.supersede(keyed.read(), row_of(1))
+    keyed.supersede(keyed.read(), row_of(2))
+    assert values(keyed.read(), "value") == [2]
+
+
+def test_the_latest_version_is_found_however_many_there_are(spark, tmp_path):
+    files = Files(spark)
+    assert files.latest_version(str(tmp_path)) is None
+    for number in range(20):
+        files.add_version(str(tmp_path), number)
+        assert files.latest_version(str(tmp_path)) == number
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(workspace.CHECKPOINT_SETTING) in workspace.new_folder(spark, "work")
 
