@@ -40,6 +40,7 @@ STREAMS = {
     "stream_engagement_sessions": (sessions.track_sessions, sessions.read_sessions),
 }
 COUNTING = {"stream_campaign_counters", "stream_bounce_alerts"}
+ENGAGEMENT_COLUMNS = "email string, sg_event_id string, event string, timestamp timestamp"
 
 
 class Feed:
@@ -286,8 +287,8 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, tmp_path):
 
 
 def opens_at(spark, *moments):
-    columns = "email string, sg_event_id string, event string, timestamp timestamp"
-    return local_frame(spark, [("a@x", str(moment), "open", moment) for moment in moments], columns)
+    opens = [("a@x", str(moment), "open", moment) for moment in moments]
+    return local_frame(spark, opens, ENGAGEMENT_COLUMNS)
 
 
 def test_a_late_event_reads_only_the_days_around_it(spark, tmp_path, monkeypatch):
@@ -312,3 +313,23 @@ def test_a_session_of_several_days_grows_at_either_end(spark, tmp_path):
         sessions.extend_sessions(opens_at(spark, *moments), str(tmp_path))
     found = sessions.read_sessions(spark, str(tmp_path))
     assert values(found, *found.columns) == [("a@x", first, last, 200, 0)]
+
+
+def test_sessions_equal_a_walk_through_the_events_however_those_arrive(spark, tmp_path):
+    chooser, arrivals, expected = random.Random(0), [[], [], [], []], []
+    for email in map(str, range(120)):
+        moment, pause_chance = at("2024-06-01 20:00"), chooser.choice([0.005, 0.02, 0.3])
+        arrival, session = chooser.choice(arrivals), []
+        for number in range(150):
+            session.append(moment)
+            arrival = chooser.choice(arrivals) if chooser.random() < 0.1 else arrival
+            arrival.append((email, str(number), "open", moment))
+            pauses = chooser.random() < pause_chance
+            if pauses or number == 149:
+                expected.append((email, session[0], moment, len(session), 0))
+                session = []
+            moment += timedelta(minutes=chooser.choice([31, 600, 4000] if pauses else [10, 30, 30]))
+    for arrival in arrivals:
+        sessions.extend_sessions(local_frame(spark, arrival, ENGAGEMENT_COLUMNS), str(tmp_path))
+    found = sessions.read_sessions(spark, str(tmp_path))
+    assert values(found, *found.columns) == sorted(expected)
