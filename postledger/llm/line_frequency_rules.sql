@@ -20,18 +20,40 @@ lines AS (
            regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', '', 'g'),
                           '[0-9]+', '0', 'g') AS normalised
     FROM (
-        SELECT doc_id, source, md5(text) AS text_key, unnest(string_split(text, chr(10))) AS line
+        SELECT doc_id, source, sha256(text) AS text_key, unnest(string_split(text, chr(10))) AS line
         FROM texts
     )
     WHERE normalised != ''
 ),
+shapes AS (
+    SELECT sha256(text) AS text_key,
+           length(regexp_replace(array_to_string(words, ''), '[0-9]+', '0', 'g')) AS total,
+           list_distinct([
+               concat_ws(' ', three[1], three[2], three[3])
+               FOR three IN list_zip(words, words[2:], words[3:])[:greatest(len(words) - 2, 1)]
+           ]) AS spellings
+    FROM (SELECT DISTINCT text, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words
+          FROM texts)
+),
+holders AS (
+    SELECT *, min(text_key) OVER same_line AS first_key
+    FROM (SELECT DISTINCT source, normalised, text_key FROM lines)
+    WINDOW same_line AS (PARTITION BY source, normalised)
+    QUALIFY count(*) OVER same_line > 4
+),
 frequent AS (
     SELECT source, normalised
-    FROM lines AS own
+    FROM holders
+    JOIN shapes AS own ON own.text_key = holders.text_key
+    JOIN shapes AS other ON other.text_key = first_key
     GROUP BY source, normalised
-    HAVING count(DISTINCT text_key) > greatest(4, 0.01 * (
-        SELECT count(DISTINCT text) FROM texts WHERE texts.source IS NOT DISTINCT FROM own.source
-    ))
+    HAVING count(*) - count(*) FILTER (
+        own.text_key != first_key
+        AND 100 * least(own.total, other.total) >= 80 * greatest(own.total, other.total)
+        AND 100 * (len(own.spellings) + len(other.spellings)
+                   - list_unique(own.spellings || other.spellings))
+            >= 80 * greatest(len(own.spellings), len(other.spellings))
+    ) > 4
 ),
 line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,

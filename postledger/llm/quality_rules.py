@@ -1,8 +1,9 @@
 """Rules that remove boilerplate lines and reject poor documents, in DataFrame functions alone.
 
-A line is boilerplate if many of a host's documents hold it. Lines are normalised and hashed where
-they are read, so only hashes are shuffled for counting. A document is rejected if too little of it
-is left without those lines, or if it fails the base rules: too short, or mostly repetition.
+A line is boilerplate if more than a set number of a host's documents hold it, however large the
+host is. Lines are normalised and hashed where they are read, so only hashes are shuffled for
+counting. A document is rejected if too little of it is left without those lines, or if it fails the
+base rules: too short, or mostly repetition.
 """
 
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postledger.functions.sharing import once
 from postledger.llm.columns import WORD, digest, text_of, words
-from postledger.operators.joins import Measured, measure, salted_lookup
+from postledger.operators.joins import Measured, lookup, measure, salted_lookup
 from postledger.sources.workspace import materialize, new_folder, stored
 
 SYMBOL = r"[#*$%&|<>]"
@@ -25,16 +26,19 @@ _LINE = ["host", "line"]
 class Limits(NamedTuple):
     """When a line is boilerplate and when a document is rejected.
 
-    A line goes if it is in more than ``max_line_documents`` of a host's documents and also in more
-    than ``max_line_share`` of them. A document is depleted if less than ``min_share_left`` of its
-    normalised characters remain.
+    A line goes if it is in more than ``max_line_documents`` of a host's documents. A caller who
+    wants to spare more lines on large hosts can also ask for more than ``max_line_share`` of them.
+    A document is depleted if less than ``min_share_left`` of its normalised characters remain. Two
+    texts are near copies if each has ``near_copy_percent`` of the other's normalised length and of
+    its distinct three-word windows.
     """
 
     max_line_documents: int = 4
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_share_left: float = 0.5
     min_words: int = 50
     max_repeat_percent: int = 50
+    near_copy_percent: int = 80
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -108,39 +112,102 @@ def _hashed_lines(text: Column) -> Column:
     )
 
 
+def _hashed_windows(text: Column) -> Column:
+    """The hashes of a text's distinct windows in lower case. A shorter text is one window."""
+
+    def hashes(tokens: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - WINDOW_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(tokens, start, WINDOW_WORDS)))
+
+    return F.array_distinct(once(words(F.lower(text)), hashes))
+
+
 def _distinct_texts(texts: DataFrame) -> DataFrame:
-    """For each ``host`` and ``text_key``: the hashed ``lines`` and the ``count`` of its rows."""
+    """Per ``host`` and ``text_key``: hashed ``lines``, ``total`` length and ``count`` of rows."""
     hashed = texts.select(*_TEXT, _hashed_lines(F.col("text")).alias("lines"))
     distinct = hashed.groupBy(*_TEXT).agg(
         F.first("lines").alias("lines"), F.count("*").alias("count")
     )
-    return stored(distinct, new_folder(texts.sparkSession, "line-hashes"))
+    total = F.aggregate("lines.chars", F.lit(0), lambda before, chars: before + chars)
+    folder = new_folder(texts.sparkSession, "line-hashes")
+    return stored(distinct.withColumn("total", total), folder)
 
 
-def _frequent_lines(distinct: DataFrame, limits: Limits) -> Measured:
-    """Each ``host`` and ``line`` above the limits, with the ``count`` of texts that hold it."""
+def _repeated_lines(distinct: DataFrame, holders: DataFrame, limits: Limits) -> Measured:
+    """Each ``host`` and ``line`` whose ``count`` of texts is above its ``limit``."""
     host_sizes = measure(distinct.groupBy("host").agg(F.count("*").alias("host_texts")))
-    filled = F.filter("lines", lambda line: line["chars"] > 0)
-    line_counts = (
-        distinct.select("host", F.explode(F.array_distinct(filled["line"])).alias("line"))
-        .groupBy(*_LINE)
-        .count()
-        .where(F.col("count") > limits.max_line_documents)
-    )
+    line_counts = holders.groupBy(*_LINE).count().where(F.col("count") > limits.max_line_documents)
+    share = limits.max_line_share * F.col("host_texts")
+    limit = F.greatest(F.lit(limits.max_line_documents), share)
     return measure(
         salted_lookup(materialize(line_counts), host_sizes, ["host"])
-        .where(F.col("count") > limits.max_line_share * F.col("host_texts"))
-        .drop("host_texts")
+        .select(*_LINE, "count", limit.alias("limit"))
+        .where(F.col("count") > F.col("limit"))
+    )
+
+
+def _near_copy_lines(
+    texts: DataFrame, holders: DataFrame, repeated: Measured, limits: Limits
+) -> Measured:
+    """The lines that are above their limit only through near copies of their first text."""
+
+    def is_most_of_both(shared: Column, *sizes: Column | str) -> Column:
+        larger = F.greatest(*sizes).cast("long")
+        return 100 * shared.cast("long") >= limits.near_copy_percent * larger
+
+    def within_limit_without(copies: DataFrame) -> Measured:
+        counted = copies.groupBy(*_LINE, "count", "limit").agg(F.count("*").alias("copies"))
+        is_within = F.col("count") - F.col("copies") <= F.col("limit")
+        return measure(counted.where(is_within).select(*_LINE))
+
+    def by_line(rows: DataFrame, lines: Measured) -> DataFrame:
+        return salted_lookup(rows, lines, _LINE, counts=repeated.rows)
+
+    held = by_line(holders, repeated)
+    firsts = held.groupBy(*_LINE).agg(
+        F.min("text_key").alias("first_key"), F.min_by("total", "text_key").alias("first_total")
+    )
+    lengths = ("total", "first_total")
+    alike = by_line(held, measure(firsts)).where(
+        (F.col("text_key") != F.col("first_key")) & is_most_of_both(F.least(*lengths), *lengths)
+    )
+    # Lengths alone settle most lines, so words are compared only for the texts of the others.
+    pairs = materialize(by_line(alike, within_limit_without(alike)))
+    keys = ["text_key", "first_key"]
+    wanted = measure(pairs.select(F.explode(F.array(*keys)).alias("text_key")).distinct())
+    windows = materialize(
+        lookup(texts.select("text_key", "text"), wanted.for_join, ["text_key"], "semi")
+        .dropDuplicates(["text_key"])
+        .select("text_key", _hashed_windows(F.col("text")).alias("windows"))
+    )
+    first_windows = windows.toDF("first_key", "first_windows").join(
+        pairs.select("first_key").distinct(), "first_key", "semi"
     )
+    compared = salted_lookup(
+        pairs.select(*keys).distinct().join(windows, "text_key"),
+        measure(first_windows),
+        ["first_key"],
+    )
+    sides = ("windows", "first_windows")
+    near = compared.where(is_most_of_both(F.size(F.array_intersect(*sides)), *map(F.size, sides)))
+    return within_limit_without(pairs.join(near.select(*keys), keys))
+
+
+def _frequent_lines(texts: DataFrame, distinct: DataFrame, limits: Limits) -> Measured:
+    """Each ``host`` and ``line`` above the limits, with the ``count`` of texts that hold it."""
+    filled = F.filter("lines", lambda line: line["chars"] > 0)
+    line = F.explode(F.array_distinct(filled["line"])).alias("line")
+    holders = distinct.select(*_TEXT, "total", line)
+    repeated = _repeated_lines(distinct, holders, limits)
+    spared = _near_copy_lines(texts, holders, repeated, limits)
+    return measure(lookup(repeated.rows.drop("limit"), spared.for_join, _LINE, "anti"))
 
 
-def _boilerplate(distinct: DataFrame, limits: Limits) -> DataFrame:
+def _boilerplate(texts: DataFrame, distinct: DataFrame, limits: Limits) -> DataFrame:
     """For each distinct text that loses lines: their positions and the share that is left."""
-    frequent = _frequent_lines(distinct, limits)
-    total = F.aggregate("lines.chars", F.lit(0), lambda before, chars: before + chars)
+    frequent = _frequent_lines(texts, distinct, limits)
     occurrences = (
-        distinct.withColumn("total", total)
-        .select(*_TEXT, "total", F.posexplode("lines").alias("position", "found"))
+        distinct.select(*_TEXT, "total", F.posexplode("lines").alias("position", "found"))
         .select("*", "found.*")
         .where("chars > 0")
     )
@@ -171,7 +238,7 @@ def _judged(docs: DataFrame, host: Column | str, limits: Limits) -> DataFrame:
     )
     share_left = F.coalesce("share_left", F.lit(1.0))
     distinct = _distinct_texts(texts)
-    losses = _boilerplate(distinct, limits)
+    losses = _boilerplate(texts, distinct, limits)
     return salted_lookup(measured, losses, _TEXT, "left", counts=distinct).select(
         "doc_id",
         *statistics,
@@ -191,9 +258,11 @@ def judge_documents(
     ``n_removed_lines``, ``share_left`` and ``clean_text``.
 
     Equal texts on a host, repeated rows included, count as one document: being copied does not make
-    a text boilerplate. Ids may be null, and null is a host like any other. A null text is empty and
-    fails the base rules. Blank lines stay. Other columns are ignored, and an empty table gives an
-    empty result. Texts are shuffled only if ``clean_text`` is used.
+    a text boilerplate. Of the texts that hold a line, that with the least digest and its near
+    copies also count as one, which leaves such groups to the deduplication. Ids may be null, and
+    null is a host like any other. A null text is empty and fails the base rules. Blank lines stay.
+    Other columns are ignored, and an empty table gives an empty result. Texts are shuffled only to
+    compare possible near copies, or if ``clean_text`` is used.
     """
     return _judged(docs, host, limits).drop("row")
 

@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from postledger.llm.quality_rules import Limits, clean_documents, judge_documents, text_statistics
+from postledger.statements import statement
 from tests.llm.corpus import (
     assert_extra_columns_survive,
     bag,
@@ -14,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support.results import executed_plan, mapping
+from tests.support.results import assert_same_rows, executed_plan, mapping, sql
 
 
 def plain_statistics(text):
@@ -72,6 +75,39 @@ def test_a_line_must_also_be_in_a_share_of_the_documents(spark):
     }
 
 
+def test_the_same_lines_go_on_a_small_and_a_hot_host(spark):
+    def text(n):
+        return prose(n) + (n < 4) * "\nThank you"
+
+    hosts = {"small": 20, "hot": 1500}
+    rows = [
+        (n, text(n) + (n < 5) * "\nAll rights reserved.", host)
+        for host, size in hosts.items()
+        for n in range(size)
+    ]
+    kept = clean_documents(documents(spark, rows))
+    assert bag(kept) == Counter((n, text(n), host) for n, _, host in rows)
+
+
+@pytest.mark.parametrize("others", [5, 1500])
+def test_near_copies_stay_whole_but_pages_of_one_template_do_not(
+    spark, as_if_large, empty_dir, others
+):
+    def near_copy(n):
+        lines = [prose(9000, 200), prose(9001, 40), prose(9002, 40)]
+        lines[n % 3] += f" edit{'x' * n}"
+        return "\n".join(lines)
+
+    clean = {n: near_copy(n) for n in range(12)} | {n: prose(n) for n in range(100, 100 + others)}
+    rows = [(n, text + (n < 105) * "\nAll rights reserved.", None) for n, text in clean.items()]
+    rows += [(n, f"{prose(9003, 60)}\n{prose(n, 30)}", None) for n in range(20, 26)]
+    docs = documents(spark, rows)
+    judged = judge_documents(docs)
+    assert mapping(judged.where("kept"), "doc_id", "clean_text") == clean
+    stated = sql(empty_dir, statement("line_frequency_rules"), documents=docs)
+    assert_same_rows(judged.drop("clean_text"), stated)
+
+
 def test_odd_documents_are_judged_without_python(spark):
     judged = judge_documents(odd_documents(spark))
     assert not re.search("Python|Pandas|Arrow", executed_plan(judged))
