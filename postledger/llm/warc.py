@@ -1,8 +1,9 @@
 """Web archives as a table of chunks.
 
 A record is any number of rows ``(record_id, chunk_no)`` with a piece of its payload each, so
-neither reading nor writing ever allocates a whole record. The first row also has the WARC fields
-and the HTTP head. When read, every row carries the length and digest of the payload so far.
+archives are read and written without allocating a whole record. A page's html is whole only where
+it is scanned. The first row also has the WARC fields and the HTTP head. When read, every row
+carries the length and digest of the payload so far.
 """
 
 import io
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from postledger.functions.sharing import once
 from postledger.llm.columns import digest, text_of
 from postledger.llm.task_files import open_stream, published
 from postledger.llm.warc_format import Chunk, read_chunks, write_record
@@ -152,20 +152,37 @@ def _record_heads(captures: DataFrame, date: str) -> DataFrame:
     )
 
 
-def _in_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
-    def pieces(payload: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(payload), F.lit(1)), F.lit(chunk_bytes))
-        return F.transform(starts, lambda start: F.substring(payload, start, chunk_bytes))
-
-    sized = records.withColumn("size", F.length("payload"))
-    cut = sized.select("*", F.posexplode_outer(once(F.col("payload"), pieces)).alias("n", "data"))
-    number = F.col("n").cast("long")
-    return cut.select(
-        "record_id",
-        number.alias("chunk_no"),
-        ((number + 1) * chunk_bytes >= F.col("size")).alias("is_last"),
-        *(F.when(number == 0, F.col(head)).alias(head) for head in ("headers", "http_head")),
-        "data",
+def _payload_chunks(payloads: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Cut each payload into rows of ``payload_key``, ``chunk_no``, ``is_last`` and ``data``."""
+    starts = F.sequence(F.lit(1), F.greatest("size", F.lit(1)), F.lit(chunk_bytes))
+    return payloads.select("*", F.posexplode(starts).alias("chunk_no", "start")).select(
+        "payload_key",
+        F.col("chunk_no").cast("long"),
+        (F.col("start") + chunk_bytes > F.col("size")).alias("is_last"),
+        F.substring("payload", F.col("start").cast("int"), chunk_bytes).alias("data"),
+    )
+
+
+def _record_chunks(heads: DataFrame, payloads: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The chunks of all records, with each record's in one partition."""
+    is_short = F.col("size") <= chunk_bytes
+    short = _payload_chunks(payloads.where(is_short), chunk_bytes).dropDuplicates(["payload_key"])
+    # Copies are dropped before the chunks are gathered, so a common payload overloads no task.
+    long = (
+        _payload_chunks(payloads.where(~is_short), chunk_bytes)
+        .dropDuplicates(["payload_key", "chunk_no"])
+        .repartition("payload_key")
+    )
+    responses = heads.where("NOT is_revisit")
+    revisits = heads.where("is_revisit").withColumns(
+        {"chunk_no": F.lit(0), "is_last": F.lit(True), "data": F.lit(b"")}
+    )
+    is_first = F.col("chunk_no") == 0
+    return (
+        responses.join(short, "payload_key")
+        .unionByName(responses.join(long, "payload_key"))
+        .unionByName(revisits)
+        .withColumns({head: F.when(is_first, F.col(head)) for head in ("headers", "http_head")})
     )
 
 
@@ -181,8 +198,8 @@ def write_pages(
     Of rows with equal payloads of at least ``min_revisit_bytes``, that with the greatest
     ``page_id`` (null least; then the greatest ``url``) is a response, and the others revisit it.
     That includes its own repeats. Null html is an empty payload, and a null or empty URL is
-    ``about:blank``. Other columns are ignored, and an empty table gives no archive. Each distinct
-    payload is shuffled once.
+    ``about:blank``. Other columns are ignored, and an empty table gives no archive. Payloads are
+    cut into chunks before any shuffle. Those of one chunk are shuffled once, and longer ones twice.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     uri = F.coalesce(F.nullif(text_of("url"), F.lit("")), F.lit("about:blank"))
@@ -200,10 +217,7 @@ def write_pages(
     )
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     heads = _record_heads(keyed.drop("payload"), date)
-    payloads = keyed.select("payload_key", "payload").dropDuplicates(["payload_key"])
-    responses = heads.where("NOT is_revisit").join(payloads, "payload_key")
-    revisits = heads.where("is_revisit").withColumn("payload", F.lit(b""))
-    _write_gathered(_in_chunks(responses.unionByName(revisits), layout.chunk_bytes), folder, layout)
+    _write_gathered(_record_chunks(heads, keyed, layout.chunk_bytes), folder, layout)
 
 
 def _read_files(

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import tracemalloc
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from postledger.llm.warc_format import Chunk, read_chunks, write_record
 from postledger.sources.workspace import local_frame
 from tests.llm.corpus import bag, prose, with_clashing_columns
 from tests.support.builders import at
+from tests.support.results import executed_plan
 
 LONG = prose(1, 30_000)
 # The payload of page 7 and the URL of page 8 are made up to look like parts of an archive.
@@ -72,6 +74,19 @@ def test_chunks_carry_the_digest_so_far(spark, tmp_path):
     assert set(payloads.values()) == {(html or "").encode() for _, _, html in PAGES}
 
 
+def test_payloads_are_cut_before_they_are_shuffled(spark, as_if_large, monkeypatch, tmp_path):
+    gathered, source = [], str(tmp_path / "pages")
+    monkeypatch.setattr(warc, "_write_gathered", lambda chunks, *_: gathered.append(chunks))
+    local_frame(spark, PAGES, "page_id long, url string, html string").write.parquet(source)
+    warc.write_pages(spark.read.parquet(source), str(tmp_path), at("2024-06-08"), layout=SMALL)
+    (chunks,) = gathered
+    sizes = [len(chunk.data) for chunk in chunks.collect()]
+    assert max(sizes) == SMALL.chunk_bytes
+    assert sum(sizes) == sum(map(len, {(html or "").encode() for _, _, html in PAGES}))
+    steps = re.findall("Exchange|Generate|FileScan", executed_plan(chunks))
+    assert {step for step, below in zip(steps, steps[1:]) if below == "FileScan"} == {"Generate"}
+
+
 def test_a_record_is_spelt_as_the_standard_says(spark, tmp_path):
     (record_id,) = write(spark, tmp_path, PAGES[:1]).select("record_id").first()
     (file,) = tmp_path.glob("*.warc.gz")
