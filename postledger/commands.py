@@ -232,9 +232,11 @@ def export_shards(
     folder: str,
     first_day: date = date.min,
     last_day: date = date.max,
+    compressed: bool = False,
 ) -> None:
     """Export the daily table, or a range of it, as one folder of JSON lines per day."""
-    shards.export_shards(inputs.read_daily(spark, daily), folder, first_day, last_day)
+    events = inputs.read_daily(spark, daily)
+    shards.export_shards(events, folder, first_day, last_day, compressed=compressed)
 
 
 def export_pseudonymous(

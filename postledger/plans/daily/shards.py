@@ -20,6 +20,8 @@ DEFAULT_SHARD_SETTINGS = ReportSettings(as_of=datetime(2024, 6, 1, tzinfo=UTC))
 SHARD_PREFIX = "mail_events_daily_"
 # The day is in the folder's name and is not repeated in its rows.
 SHARD_SCHEMA = DAILY_EVENTS[:-1]
+# One task reads a gzip file whole, so a large day is written as several.
+ROWS_PER_GZIP_FILE = 250_000
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _PARALLEL_FOLDERS = 8
@@ -37,28 +39,38 @@ def _shard_names(files: Files, folder: str, first_day: date, last_day: date) ->
 
 
 def export_shards(
-    daily: DataFrame, folder: str, first_day: date = date.min, last_day: date = date.max
+    daily: DataFrame,
+    folder: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+    *,
+    compressed: bool = False,
 ) -> None:
     """Write each day of a range to ``mail_events_daily_<yyyyMMdd>``, replacing an earlier export.
 
     A day in the range that no longer has rows is replaced by none. All days are written in one job,
     and new folders then only need a rename.
+
+    Every line repeats all column names, so large tables are best ``compressed``: the same lines
+    then go into gzip files. ``read_shards`` takes both forms, also side by side.
     """
     spark = daily.sparkSession
     files = Files(spark)
     rows = daily.select(*SHARD_SCHEMA.names, F.date_format("event_date", "yyyyMMdd").alias("day"))
     rows = rows.where(F.col("day").between(_suffix(first_day), _suffix(last_day)))
     exported = set(_shard_names(files, folder, first_day, last_day))
+    packing = {"compression": "gzip", "maxRecordsPerFile": ROWS_PER_GZIP_FILE} if compressed else {}
 
     with files.staging_folder(f"{folder}/_staging") as stage:
-        writer = clustered(rows, "day").write.partitionBy("day")
+        writer = clustered(rows, "day").write.options(**packing).partitionBy("day")
         writer.options(ignoreNullFields=False, **_JSON_OPTIONS).json(f"{stage}/days")
 
         def put_in_place(draft_name: str) -> str:
             draft = f"{stage}/days/{draft_name}"
             name = SHARD_PREFIX + draft_name.removeprefix("day=")
             if name in exported:
-                spark.read.text(draft).write.mode("overwrite").text(f"{folder}/{name}")
+                lines = spark.read.text(draft)
+                lines.write.options(**packing).mode("overwrite").text(f"{folder}/{name}")
             else:
                 files.publish(draft, f"{folder}/{name}")
             return name
@@ -96,7 +108,7 @@ def shard_reports(
 ) -> DataFrame:
     """Export all days, make the reports from the folders alone and give the written summary."""
     folder = output_folder(spark, "shard-reports")
-    export_shards(inputs.daily_events(spark, data_dir), f"{folder}/shards")
+    export_shards(inputs.daily_events(spark, data_dir), f"{folder}/shards", compressed=True)
     write_shard_reports(spark, f"{folder}/shards", settings, folder)
     campaign, summary = [CAMPAIGN_ID, CAMPAIGN_NAME], spark.read.parquet(f"{folder}/summary")
     for report, name in (("detail", "detail_rows"), ("click_ranking", "ranking_rows")):
@@ -113,7 +125,7 @@ def daily_shard_export(
 ) -> DataFrame:
     """Export all days, read a range of them back and give control totals for each."""
     folder = output_folder(spark, "shards")
-    export_shards(inputs.daily_events(spark, data_dir), folder)
+    export_shards(inputs.daily_events(spark, data_dir), folder, compressed=True)
     text_bytes = sum(F.zeroifnull(F.octet_length(c)) for c in ("url", "reason", CAMPAIGN_NAME))
     return (
         read_shards(spark, folder, first_day, last_day)

@@ -1,5 +1,6 @@
 """Building, repairing and exporting the daily table."""
 
+import gzip
 import json
 import re
 from datetime import date
@@ -19,6 +20,7 @@ from postledger.plans.daily.build import (
 from postledger.sources import inputs, schemas
 from postledger.sources.progress import Progress
 from postledger.sources.sliced_table import SlicedTable, daily_table, raw_table
+from postledger.sources.workspace import OUTPUT_SETTING
 from postledger.statements import statement
 from tests.support.builders import (
     at,
@@ -29,6 +31,7 @@ from tests.support.builders import (
     element,
     event,
     frame,
+    write_folder,
 )
 from tests.support.faults import stopped_at
 from tests.support.results import assert_same_rows, executed_plan, mapping, rows, sql, values
@@ -179,6 +182,39 @@ def test_a_second_export_replaces_only_its_days(spark, table, tmp_path):
     assert list(json.loads(file.read_text())) == shards.SHARD_SCHEMA.names
 
 
+@pytest.mark.parametrize("job", [shards.shard_reports, shards.daily_shard_export])
+def test_shard_jobs_store_whole_rows_in_a_fraction_of_their_text(spark, configure, tmp_path, job):
+    sent = [event("processed", "2024-05-01", email=f"{n}@x") for n in range(500)]
+    configure({OUTPUT_SETTING: str(tmp_path / "output")})
+    job(spark, write_folder(tmp_path / "data", mail_events_daily=sent))
+    (file,) = tmp_path.rglob("mail_events_daily_20240501/part-*")
+    lines = values(spark.read.text(str(file)), "value")
+    assert [list(json.loads(line)) for line in lines] == 500 * [shards.SHARD_SCHEMA.names]
+    assert file.stat().st_size < sum(map(len, lines)) / 10
+
+
+def test_compressed_shards_replace_plain_ones_and_are_read_with_them(spark, awkward_dir, tmp_path):
+    daily = inputs.daily_events(spark, awkward_dir)
+    *_, last_day = values(daily, "event_date")
+    shards.export_shards(daily, str(tmp_path))
+    shards.export_shards(daily, str(tmp_path), first_day=last_day, compressed=True)
+    assert {file.suffix for file in tmp_path.glob(f"*{last_day:%Y%m%d}/part-*")} == {".gz"}
+    assert {file.suffix for file in tmp_path.glob("*/part-*")} == {".gz", ".json"}
+    read = shards.read_shards(spark, str(tmp_path), date.min, date.max)
+    assert_same_rows(read.drop("suffix"), daily)
+
+
+def test_every_compressed_export_cuts_a_large_day_into_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "ROWS_PER_GZIP_FILE", 2)
+    for count in (5, 21):
+        daily = daily_frame(spark, [event("open", "2024-06-07") for _ in range(count)])
+        shards.export_shards(daily, str(tmp_path), compressed=True)
+        texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/part-*")]
+        assert max(len(text.splitlines()) for text in texts) == 2
+        read = shards.read_shards(spark, str(tmp_path), june(7), june(7))
+        assert_same_rows(read.drop("suffix"), daily)
+
+
 def test_reports_from_shards_equal_those_from_the_table(spark, awkward_dir):
     summary, detail, ranking = (
         statement(name).replace("2024-05-28", "2024-05-31").replace("2023-06-27", "2023-06-30")
