@@ -7,6 +7,7 @@ merge only adds what is missing and also suits days whose batches have expired.
 from datetime import date
 from itertools import batched
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +65,14 @@ def merge_new_events(batches: DataFrame, table: SlicedTable) -> DataFrame:
     No stored file is rewritten. A rerun appends only what a stopped run left out.
     """
     copies = _dated_copies(batches).dropna(subset=_EVENT_KEY)
-    arrived = materialize(first_copies(copies, _EVENT_KEY).select(*DAILY_EVENTS.names))
-    present = table.read(table.slices_in(arrived)).dropna(subset=_EVENT_KEY)
-    new = materialize(arrived.join(present, _EVENT_KEY, "left_anti"))
+    arrived = first_copies(copies, _EVENT_KEY).select(*DAILY_EVENTS.names)
+    # Unlike a checkpoint, this keeps the rows' partitioning and order, which the join then uses.
+    arrived.persist(StorageLevel.DISK_ONLY)
+    try:
+        present = table.read(table.slices_in(arrived)).dropna(subset=_EVENT_KEY)
+        new = materialize(arrived.join(present, _EVENT_KEY, "left_anti"))
+    finally:
+        arrived.unpersist()
     table.append(new)
     return new
 
@@ -88,10 +94,11 @@ def daily_backfill(
 def daily_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge raw events into a copy of the daily table and show the slices that grew."""
     table = copy_of_daily(spark, data_dir)
+    # A reader keeps the files that it began with, and the merge only adds others.
+    before = table.read()
     new = merge_new_events(inputs.batches_to_parse(spark, data_dir), table)
-    return (
-        table.read(table.slices_in(new))
-        .select(*_EVENT_KEY, "timestamp", "event", "email", CAMPAIGN_ID, "publish_time")
-        .join(new.select(*_EVENT_KEY, F.lit("inserted").alias("origin")), _EVENT_KEY, "left")
-        .fillna("stored", ["origin"])
+    stored = before.where(F.col("event_date").isin(table.slices_in(new)))
+    shown = [*_EVENT_KEY, "timestamp", "event", "email", CAMPAIGN_ID, "publish_time"]
+    return stored.select(*shown, F.lit("stored").alias("origin")).union(
+        new.select(*shown, F.lit("inserted"))
     )

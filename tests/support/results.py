@@ -1,11 +1,14 @@
 """Getting results out of Spark and DuckDB, and comparing them."""
 
+import re
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tests.support.builders import TABLES
 
@@ -72,3 +75,31 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after running the query, with the choices of adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def _plan_lines(node) -> Iterator[str]:
+    """Each operator of a plan once, before adaptive execution, with those behind persisted rows."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _plan_lines(node.initialPlan())
+    elif node.nodeName() == "InMemoryTableScan":
+        yield from _plan_lines(node.relation().cachedPlan())
+    else:
+        yield node.simpleString(25)
+        for index in range(node.children().size()):
+            yield from _plan_lines(node.children().apply(index))
+
+
+def shuffle_keys(job: Callable[..., DataFrame], *arguments: object) -> list[str]:
+    """The keys of each shuffle in the plans of a job's checkpoints and of its result."""
+    checkpoint, keys = ClassicDataFrame.checkpoint, []
+
+    def noted(result: DataFrame) -> DataFrame:
+        plan = "\n".join(_plan_lines(result._jdf.queryExecution().executedPlan()))
+        plan = re.sub(r"#\d+L?", "", plan)
+        keys.extend(re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan))
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", lambda result: checkpoint(noted(result)))
+        noted(job(*arguments))
+    return keys

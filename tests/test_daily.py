@@ -34,7 +34,15 @@ from tests.support.builders import (
     write_folder,
 )
 from tests.support.faults import stopped_at
-from tests.support.results import assert_same_rows, executed_plan, mapping, rows, sql, values
+from tests.support.results import (
+    assert_same_rows,
+    executed_plan,
+    mapping,
+    rows,
+    shuffle_keys,
+    sql,
+    values,
+)
 
 TODAY = Build("today", at("2024-06-08 15:00"))
 
@@ -159,6 +167,34 @@ def test_merge_only_appends_and_only_once(spark, table):
     assert data_files(table.path) == after
 
 
+def test_merge_shuffles_copies_and_stored_keys_once_each(spark, awkward_dir, as_if_large):
+    keys = shuffle_keys(repair.daily_merge_new_events, spark, awkward_dir)
+    assert keys == 2 * ["event_date, sg_event_id"]
+
+
+def test_merge_tells_stored_rows_from_inserted_ones(job_rows):
+    held = [(6, "twice"), (6, "twice"), (6, None), (7, "moved"), (8, "alone")]
+    stored = [event("open", f"2024-06-0{day}", sg_event_id=name) for day, name in held]
+    late = [arrival("2024-06-09", name, "2024-06-06") for name in ("twice", "moved", "", None)]
+    others = [
+        arrival("2024-06-10", "moved", "2024-06-06"),
+        arrival("2024-06-10", "alone", "2024-06-08"),
+        arrival("2024-06-10", "ahead", "9999-12-31", pt=None),
+        batch("2024-06-10", [{"sg_event_id": "timeless"}]),
+        batch("2024-06-10", None),
+    ]
+    merged = job_rows("daily_merge_new_events", stored, mail_batches=2 * late + others)
+    assert [(day, name, published.day, origin) for day, name, *_, published, origin in merged] == [
+        (june(6), "", 9, "inserted"),
+        (june(6), "moved", 9, "inserted"),
+        (june(6), "twice", 6, "stored"),
+        (june(6), "twice", 6, "stored"),
+        (date(9999, 12, 31), "ahead", 10, "inserted"),
+        (june(6), None, 6, "stored"),
+    ]
+    assert job_rows("daily_merge_new_events", stored, mail_batches=late[:1]) == []
+
+
 def test_shards_survive_the_trip_through_json(spark, awkward_dir, tmp_path):
     daily = inputs.daily_events(spark, awkward_dir)
     shards.export_shards(daily, str(tmp_path))
