campaign_audience_overlap: sum each pair of campaigns once

Symptom: Partial counts of campaign pairs were 8.6 of the 36.1 MB shuffled, and the fastest growing part.
Evidence: Every task sent its whole symmetric product, so each pair travelled in both directions: 1,001,924 rows.
Fix: Tasks send only the pairs with the lesser id first, and the summed pairs are mirrored after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 215 s, shuffle 0.54 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 170 -> 169 MB; at 6 GB of input CPU 712 -> 435 s, shuffle 3.27 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.45 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 789 -> 386 MB; with hot keys, at 1 GB of input CPU 260 -> 192 s, shuffle 0.51 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 136 MB.

@@ -1,7 +1,8 @@
 """For each set, the other sets with the highest Jaccard index, exactly.
 
 With one row of zeros and ones per member, all intersection sizes are the matrix product A'A. Each
-task multiplies its own slab of members and emits only the non-zero cells, already summed.
+task multiplies its own slab of members and emits only the non-zero cells, already summed. As the
+product is symmetric, those above the diagonal are enough, and they are mirrored after the shuffle.
 
 One member that is in nearly every set, such as a monitoring mailbox, would make every cell
 non-zero. Such hubs are kept out of the product, which then gives each set a bar: the index of its
@@ -44,9 +45,9 @@ def _multiply(slab: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         matrix = np.zeros((len(slab), len(ids)), np.float32)
         matrix[np.repeat(np.arange(len(slab)), lists.value_lengths()), columns] = 1
         matrices.append(matrix)
-    product = matrices[0].T @ matrices[1]
-    cells = np.nonzero(product)
-    ids = [side[1][index] for side, index in zip(sides, cells, strict=True)]
+    product = matrices[0].T @ matrices[-1]
+    cells = np.nonzero(np.triu(product, 1) if len(sides) == 1 else product)
+    ids = [side[1][index] for side, index in zip((sides[0], sides[-1]), cells, strict=True)]
     yield pa.record_batch([*ids, product[cells].astype(np.int64)], [*_PAIR, "shared"])
 
 
@@ -56,12 +57,19 @@ def _multiply_all(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _intersections(matrix_rows: DataFrame) -> DataFrame:
-    """Sum the outer products of two columns that each list a bounded number of set ids."""
+    """Sum the outer products of two columns that each list a bounded number of set ids.
+
+    A single column is multiplied with itself, and gives only the pairs with the lesser id first.
+    """
     in_order = matrix_rows.sortWithinPartitions(*matrix_rows.columns)
     cells = in_order.mapInArrow(_multiply_all, "set_id bigint, other_id bigint, shared bigint")
     return cells.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), *_PAIR, *reversed(_PAIR)).alias(*_PAIR), "shared")
+
+
 def _as_other(sets: DataFrame) -> DataFrame:
     return sets.toDF(
         *("other_id" if name == "set_id" else f"other_{name}" for name in sets.columns)
@@ -172,7 +180,7 @@ def closest_sets(memberships: DataFrame, places: int, hub_sets: int = HUB_SETS)
 
     ordinary = lookup(memberships, hubs.for_join, ["member"], "left_anti")
     rows = ordinary.groupBy("member").agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
-    pairs = _intersections(rows.select("sets", F.col("sets").alias("others")))
+    pairs = _both_ways(_intersections(rows.select("sets")))
     if hubs.size_bytes:
         hub_memberships = lookup(memberships, hubs.for_join, ["member"], "left_semi")
         pairs = _add_hubs(materialize(pairs), hub_memberships, sizes, places, hub_sets)
