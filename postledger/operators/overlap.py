campaign_audience_overlap: shuffle recipients' addresses once

Symptom: Addresses made up 27.2 of the 31.9 MB that the job shuffled.
Evidence: They moved three times: to drop repeats (10.9 MB), to find addresses in very many campaigns (6.7 MB) and to list each one's campaigns (9.6 MB).
Fix: One shuffle by address does all three. An address with very many rows is only recognised there and then read again in full, so that it fills no task and no list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 215 s, shuffle 0.54 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 170 -> 169 MB; at 6 GB of input CPU 712 -> 435 s, shuffle 3.27 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 1.45 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 789 -> 386 MB; with hot keys, at 1 GB of input CPU 260 -> 192 s, shuffle 0.51 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.25 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 136 MB.

@@ -168,20 +168,48 @@ def _add_hubs(
     )
 
 
+def _set_lists(memberships: DataFrame, most_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The ``sets`` of each member with up to ``most_rows`` rows, and all rows of any other members.
+
+    One row beyond that number tells the two kinds apart. Spark applies this limit on both sides of
+    the shuffle, so no member fills a task or a list.
+    """
+    member = Window.partitionBy("member")
+    members = materialize(
+        memberships.withColumn("rank", F.row_number().over(member.orderBy("set_id")))
+        .where(F.col("rank") <= most_rows + 1)
+        .withColumn("sets", F.collect_set("set_id").over(member))
+        .withColumn("is_busy", F.count("*").over(member) > most_rows)
+        .where("rank = 1")
+        .select("member", F.sort_array("sets").alias("sets"), "is_busy")
+    )
+    busy = measure(members.where("is_busy").select("member"))
+    rest = lookup(memberships, busy.for_join, ["member"], "left_semi") if busy.size_bytes else None
+    return members.where("NOT is_busy").select("sets"), rest
+
+
+def _sizes(rows: DataFrame, hub_memberships: DataFrame | None) -> DataFrame:
+    ids = rows.select(F.explode("sets").alias("set_id"))
+    if hub_memberships is not None:
+        ids = ids.union(hub_memberships.select("set_id"))
+    return ids.groupBy("set_id").agg(F.count("*").alias("size"))
+
+
 def closest_sets(memberships: DataFrame, places: int, hub_sets: int = HUB_SETS) -> DataFrame:
     """From rows of ``set_id`` and ``member``: ``place``, ``other_id``, ``shared`` and ``jaccard``.
 
     Sets are numbered by 64-bit ids, and ties go to the lesser id. A member of more than
-    ``hub_sets`` sets is a hub; that choice affects only the cost.
+    ``hub_sets`` sets is a hub; that choice affects only the cost. The input is read a second time
+    if some member has more rows than that.
     """
-    memberships = materialize(memberships.distinct())
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    hubs = measure(memberships.groupBy("member").count().where(F.col("count") > hub_sets))
-
-    ordinary = lookup(memberships, hubs.for_join, ["member"], "left_anti")
-    rows = ordinary.groupBy("member").agg(F.sort_array(F.collect_list("set_id")).alias("sets"))
-    pairs = _both_ways(_intersections(rows.select("sets")))
-    if hubs.size_bytes:
-        hub_memberships = lookup(memberships, hubs.for_join, ["member"], "left_semi")
+    rows, hub_memberships = _set_lists(memberships, hub_sets)
+    if hub_memberships is not None:
+        # Repeated rows alone make no hub.
+        more_rows, hub_memberships = _set_lists(materialize(hub_memberships.distinct()), hub_sets)
+        rows = rows.union(more_rows)
+
+    sizes = _sizes(rows, hub_memberships)
+    pairs = _both_ways(_intersections(rows))
+    if hub_memberships is not None:
         pairs = _add_hubs(materialize(pairs), hub_memberships, sizes, places, hub_sets)
     return _best(pairs, sizes, places)
