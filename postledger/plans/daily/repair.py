@@ -62,7 +62,8 @@ def backfill(
 def merge_new_events(batches: DataFrame, table: SlicedTable) -> DataFrame:
     """Append the events that their day's slice lacks, and return them.
 
-    No stored file is rewritten. A rerun appends only what a stopped run left out.
+    No stored file is rewritten. A rerun appends only what a stopped run left out. The work is done
+    in ``spark.sql.shuffle.partitions`` tasks, so that setting should suit the number of batches.
     """
     copies = _dated_copies(batches).dropna(subset=_EVENT_KEY)
     arrived = first_copies(copies, _EVENT_KEY).select(*DAILY_EVENTS.names)
